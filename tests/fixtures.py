@@ -1,0 +1,40 @@
+"""The session and the data folders that tests run on."""
+
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.odd_data import odd_tables, write_tables
+from tests.support import settings, start_session, supplied_data
+
+# Makes small data take the paths of large data: no broadcasts, and shuffles that keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return start_session(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(scope="session")
+def data_folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    return {
+        "supplied": supplied_data("sf0.001"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["supplied", "odd", "empty"])
+def data(request: pytest.FixtureRequest, spark: SparkSession, data_folders: dict[str, str]) -> Iterator[str]:
+    """Each data folder in turn. The odd one is also read as if it were large, and in an awkward time zone."""
+    awkward = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    with settings(spark, awkward if request.param == "odd" else {}):
+        yield data_folders[request.param]

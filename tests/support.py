@@ -95,10 +95,15 @@ def export(spark: SparkSession, *rows: dict[str, Any]) -> DataFrame:
     return frame(spark, EXPORT_SCHEMA, rows)
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, with timestamps as instants."""
+def _in_utc(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    types = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
+
+
+def tuples(table: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as tuples, with timestamps in UTC."""
+    return list(zip(*[column.to_pylist() for column in _in_utc(table).columns]))
 
 
 def _sort_key(row: Sequence[Any]) -> tuple:
@@ -124,7 +129,6 @@ def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL in DuckDB on the tables of a data folder."""
     with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             if path.stem in sql:
                 connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{path}')")
@@ -133,7 +137,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """A query's columns, types and rows are those of its SQL."""
-    found, wanted = result.toArrow(), run_sql(sql, folder)
+    found, wanted = _in_utc(result), _in_utc(run_sql(sql, folder))
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types, f"found {found.schema.types}, expected {wanted.schema.types}"
     assert_rows(tuples(found), tuples(wanted))

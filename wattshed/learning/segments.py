@@ -24,7 +24,8 @@ def market_segments(raw: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
     if points.isEmpty():
         return points.select("row_id", F.lit(1).alias("segment"))
 
-    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, predictionCol="cluster")
+    # The default block solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, solver="row", predictionCol="cluster")
     clustered = materialize(kmeans.fit(points).transform(points).select("row_id", "cluster"), "clusters")
     first_rows = clustered.groupBy("cluster").agg(F.min("row_id").alias("first")).collect()
     in_order = [row.cluster for row in sorted(first_rows, key=lambda row: row.first)]

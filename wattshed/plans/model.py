@@ -25,5 +25,7 @@ def run_model(
     dataset = latest_dataset(spark, zones.processed)
     log.info("Modelling %s", dataset.entry.path)
     processed = read_parquet(spark, dataset.entry.path)
-    position = "row_id" if "row_id" in processed.columns else F.struct("_metadata.file_path", "_metadata.row_index")
+    file_name = F.col("_metadata.file_name")
+    in_files = F.struct(F.length(file_name).alias("digits"), file_name, "_metadata.row_index")
+    position = "row_id" if "row_id" in processed.columns else in_files
     return write_star(build_star(processed, position, match_on), zones.modeled, on_written)

@@ -16,7 +16,7 @@ from wattshed.quality.validation import enforce, validate, write_report
 from wattshed.schema import SNAPSHOT, SPEC_SCHEMA
 from wattshed.session import run_concurrently
 from wattshed.sources.datasets import Dataset, latest_dataset, list_datasets, read_dataset
-from wattshed.sources.sinks import TABLE, overwrite_parquet, replace_table, replace_tables, row_counts
+from wattshed.sources.sinks import TABLE, overwrite_parquet, replace_table, replace_tables, row_counts, table_folder
 from wattshed.sources.tables import local_frame
 from wattshed.sources.zones import PROCESSED_PREFIX, Zones
 
@@ -110,3 +110,12 @@ def quarantine(raw: DataFrame, accepted_path: str, quarantine_path: str) -> tupl
     is_accepted = F.col("outcome") == ACCEPTED
     accepted = overwrite_parquet(clean(judged.filter(is_accepted).drop("outcome", "reasons")), accepted_path)
     return accepted, overwrite_parquet(judged.filter(~is_accepted), quarantine_path)
+
+
+def run_quarantine(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Process the good rows of the raw folder's last dataset, and count the rows set aside per outcome and reasons."""
+    dataset = latest_dataset(spark, zones.raw)
+    processed = table_folder(zones.processed, PROCESSED_PREFIX + dataset.name)
+    raw = read_dataset(spark, dataset, SPEC_SCHEMA)
+    _, set_aside = quarantine(raw, processed, table_folder(zones.quarantine, dataset.name))
+    return set_aside.groupBy("outcome", "reasons").count()

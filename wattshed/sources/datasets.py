@@ -73,7 +73,7 @@ def _read_irregular_csv(spark: SparkSession, entry: Entry, encoding: str, keep_e
     fault, header, other_header = scan.files.agg(F.max("fault"), F.min("header"), F.max("header")).first()
     if fault or header != other_header:
         raise BrokenCsvError(entry.path, fault or "its parts have different headers", encoding)
-    return data_records(scan.blocks, keep_empty_text).select(
+    return data_records(scan.blocks.orderBy("file_name", "first_record_no"), keep_empty_text).select(
         *[
             (F.get("fields", index) if keep_empty_text else field_at(index)).alias(name)
             for index, name in enumerate(unique_names(header))

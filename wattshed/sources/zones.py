@@ -35,6 +35,11 @@ class Zones:
         """One cleaned table per snapshot that passed the quality gate."""
         return filesystem.join(self.root, "processed")
 
+    @property
+    def quarantine(self) -> str:
+        """Per snapshot, the raw rows that were set aside so that the others could pass."""
+        return filesystem.join(self.root, "quarantine")
+
     @property
     def modeled(self) -> str:
         """The star schema."""
