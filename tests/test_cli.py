@@ -49,7 +49,7 @@ def test_results_can_be_written_as_tables(root, command, rows):
 
 
 def test_consolidate_and_query(root, capsys):
-    assert main(["consolidate", root, f"{root}/all"]) == 0
+    assert main(["consolidate", root]) == 0
     assert main(["query", "avg_speed_by_brand", supplied_data("sf0.001")]) == 0
     printed = capsys.readouterr().out
     assert "export.csv" in printed and "avg_speed" in printed

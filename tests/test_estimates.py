@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import CORE, filled, kept_rows
 from tests.support import assert_rows, read_rows, supplied_data, tuples
-from wattshed.history.snapshots import only, snapshot_names
+from wattshed.history.snapshots import last_names, only
 from wattshed.reports import queries
 from wattshed.reports.estimates import catalogue_growth, frequent_values, models_per_brand, store_snapshot_sketches
 from wattshed.sources.tables import load_table
@@ -47,7 +47,7 @@ def test_catalogue_growth(spark, data):
 
 def test_sketch_store_takes_each_snapshot_once(spark, tmp_path):
     snapshots, store = load_table(spark, supplied_data("sf0.001"), "spec_snapshots"), str(tmp_path / "store")
-    names = snapshot_names(snapshots)
+    names = last_names(snapshots, 8)
     for arrived in (names[:3], names[2:], names):
         store_snapshot_sketches(only(snapshots, arrived), store)
     assert_rows(catalogue_growth(spark, store), tuples(queries.approx_catalogue_growth(spark, supplied_data("sf0.001"))))

@@ -14,8 +14,8 @@ from tests.support import assert_rows, export, settings, supplied_data, tuples
 from wattshed.plans.analysis import run_analysis, run_reports
 from wattshed.plans.daily import DailyRun
 from wattshed.plans.extract import extract_files, run_extract
-from wattshed.plans.load import run_load
-from wattshed.plans.model import run_model
+from wattshed.plans.load import reconcile, run_load
+from wattshed.plans.model import run_merge, run_model
 from wattshed.plans.transform import run_backfill, run_quarantine, run_transform
 from wattshed.quality.validation import QualityGateError
 from wattshed.sources.datasets import BrokenCsvError
@@ -186,8 +186,34 @@ class TestModel:
             run_transform(spark, zones)
         assert_rows(run_model(spark, zones, BY_VEHICLE).brands, [(brand, n) for n, brand in enumerate(brands, 1)])
 
+    def test_a_merge_keeps_keys_and_unlisted_facts_and_spares_its_input(self, spark, zones):
+        deliver(zones, "a.csv", "Zeta,One,101", "Alpha,Two,102")
+        run_transform(spark, zones)
+        run_model(spark, zones)
+        stored = files_below(zones.modeled)
+        deliver(zones, "b.csv", "New,One,103", "Alpha,Two,104")
+        run_transform(spark, zones)
+        for _ in range(2):
+            merged = run_merge(spark, zones, zones.modeled, f"{zones.root}/merged").vehicle_full()
+            expected = [(1, "Zeta", 101), (2, "Alpha", 104), (3, "New", 103)]
+            assert_rows(merged.select("model_id", "brand", "top_speed_kmh"), expected)
+        with pytest.raises(ValueError, match="cannot replace"):
+            run_merge(spark, zones, zones.modeled, f"{zones.raw}/../modeled/")
+        assert files_below(zones.modeled) == stored
+
 
 class TestLoad:
+    def test_reconciliation_tells_faithful_copies_from_others(self, spark, zones):
+        rows = spark.range(30).selectExpr("id AS a", "cast(NULL AS long) AS b")
+        copies = {"same": rows.repartition(3), "short": rows.limit(29), "shifted": rows.select("b", "a").toDF("a", "b")}
+        for name in (*copies, "new"):
+            rows.write.parquet(table_folder(zones.processed, name))
+        for name, copy in {**copies, "old": rows}.items():
+            copy.write.parquet(table_folder(f"{zones.lake}/processed", name))
+        expected = [("same", "identical", 30, 30), ("short", "different", 30, 29), ("shifted", "different", 30, 30)]
+        expected += [("new", "unpublished", 30, None), ("old", "only_in_lake", None, 30)]
+        assert_rows(reconcile(spark, zones), expected)
+
     def test_publishes_every_part_once_to_the_configured_lake(self, spark, zones):
         spark.range(5).write.parquet(table_folder(zones.processed, "processed_a"))
         spark.range(30).repartition(3).write.parquet(table_folder(zones.processed, "processed_b"))

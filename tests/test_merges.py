@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, tuples
 from wattshed.cleaning.vehicles import clean
 from wattshed.history.feed import apply_updates, catalogue_of
-from wattshed.history.snapshots import latest_snapshot, snapshot_names
-from wattshed.history.versions import build_history, extend_history
-from wattshed.sources.scratch import materialize
+from wattshed.history.snapshots import last_names, latest_snapshot, only
+from wattshed.history.versions import build_history, update_history
 from wattshed.sources.tables import load_table
 from wattshed.star.merge import merge_dimensions, upsert_facts
 from wattshed.star.tables import STORED_TABLE_NAMES, read_star
@@ -19,12 +18,11 @@ def snapshots(spark, data_folders):
     return load_table(spark, data_folders["odd"], "spec_snapshots")
 
 
-def test_history_extended_snapshot_by_snapshot_equals_a_rebuild(snapshots):
-    names = snapshot_names(snapshots)
-    history = build_history(snapshots, [])
-    for name in names:
-        history = materialize(extend_history(history, snapshots, [name]), "history")
-    assert_rows(history, tuples(build_history(snapshots, names)))
+def test_history_extended_snapshot_by_snapshot_equals_a_rebuild(snapshots, tmp_path):
+    names = last_names(snapshots, 8)
+    for arrived in ([], names[:1], names[1:4], *[[name] for name in names[4:]], names[-2:]):
+        history = update_history(only(snapshots, arrived), str(tmp_path))
+    assert_rows(history, tuples(build_history(snapshots)))
 
 
 def test_updates_may_be_applied_in_any_order_and_again(spark, snapshots, data_folders):

@@ -145,4 +145,4 @@ def test_nearest_neighbours_are_exact(spark, rng, shape):
         others = sorted((math.sqrt((x - a) ** 2 + (y - b) ** 2), other) for other, g, a, b in rows if g != group)
         expected += [(key, place, other, distance) for place, (distance, other) in enumerate(others[:5], 1)]
     table = local_frame(spark, rows, "key long, g string, x double, y double")
-    assert_rows(nearest_of_other_groups(table, "key", "g", ["x", "y"], 5, points_per_cell=180), expected)
+    assert_rows(nearest_of_other_groups(table, "key", "g", ["x", "y"], 5, cell_sizes=(50, 100)), expected)

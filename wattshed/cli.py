@@ -9,13 +9,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.cleaning.vehicles import clean
+from wattshed.history.versions import update_history
 from wattshed.ingest.inspection import header_drift, malformed_records
 from wattshed.plans.analysis import run_analysis, run_reports
 from wattshed.plans.consolidate import consolidate
 from wattshed.plans.daily import DailyRun
 from wattshed.plans.extract import run_extract
-from wattshed.plans.load import run_load
-from wattshed.plans.model import run_model
+from wattshed.plans.load import reconcile, run_load
+from wattshed.plans.model import run_merge, run_model
 from wattshed.plans.transform import run_backfill, run_quarantine, run_transform
 from wattshed.quality.rules import GATE_RULES, Rule, load_rules, save_rules
 from wattshed.quality.suggestions import accepted_rows, back_test, learn_rules
@@ -25,7 +26,6 @@ from wattshed.session import open_session
 from wattshed.sources.csv_blocks import blocks_of_folder
 from wattshed.sources.csv_records import check_files, column_types
 from wattshed.sources.scratch import scratch_scope
-from wattshed.sources.sinks import overwrite_parquet
 from wattshed.sources.tables import read_parquet
 from wattshed.sources.zones import LAKE_SETTING, Zones
 from wattshed.star.build import BY_MODEL_NAME, BY_VEHICLE
@@ -58,10 +58,11 @@ STREAMS = {
 
 _ARGUMENTS = {
     "root": {"help": "data root: the folder or URI that holds raw/ and the other zones"},
+    "snapshots": {"help": "Parquet table of raw snapshots with row_id and snapshot_name columns"},
     "--lake": {"help": f"folder or URI of the data lake (default: the Spark setting {LAKE_SETTING})"},
     "--rules": {"help": "JSON file of quality rules to use instead of the built-in eight"},
     "--grain": {"choices": GRAINS, "default": "model-name", "help": "what a fact is matched to its model on"},
-    "--output": {"help": "overwrite this Parquet table with the result instead of printing its first rows"},
+    "--output": {"help": "write the result as a new Parquet table here instead of printing its first rows"},
 }
 
 
@@ -138,6 +139,7 @@ def build_parser() -> ArgumentParser:
     )
     for name, summary, arguments, job in [
         ("load", "publish the latest processed snapshot to the lake", "root --lake", run_load),
+        ("reconcile", "compare the processed tables with their lake copies", "root --lake --output", reconcile),
         ("analyse", "write the reports from the star", "root --output", run_analysis),
         ("reports", "transform, model and analyse in one go", "root --output", run_reports),
         ("backfill", "clean and gate every raw snapshot", "root --output", run_backfill),
@@ -153,16 +155,31 @@ def build_parser() -> ArgumentParser:
     )
     subparser.add_argument("report", choices=INSPECTIONS)
 
-    subparser = command(
+    command(
         "consolidate",
-        "turn all raw CSV files into one cleaned table",
+        "turn all raw CSV files into the cleaned table consolidated.parquet",
         "root",
-        lambda spark, args: consolidate(blocks_of_folder(spark, _zones(args).raw), args.table),
+        lambda spark, args: consolidate(blocks_of_folder(spark, _zones(args).raw), args.root),
+    )
+
+    subparser = command(
+        "merge",
+        "merge the latest processed snapshot into a star without changing its keys",
+        "root",
+        lambda spark, args: run_merge(spark, _zones(args), args.stored, args.merged),
+    )
+    subparser.add_argument("stored", help="folder of the existing star")
+    subparser.add_argument("merged", help="folder for the merged star")
+
+    subparser = command(
+        "history",
+        "extend the version history by the snapshots that it lacks",
+        "snapshots",
+        lambda spark, args: update_history(read_parquet(spark, args.snapshots), args.folder),
     )
-    subparser.add_argument("table", help="Parquet table to overwrite")
+    subparser.add_argument("folder", help="folder of the history table")
 
-    subparser = command("learn-rules", "learn quality rules from accepted snapshots", "--output", _learn_rules)
-    subparser.add_argument("snapshots", help="Parquet table of raw snapshots with a snapshot_name column")
+    subparser = command("learn-rules", "learn quality rules from accepted snapshots", "snapshots", _learn_rules)
     subparser.add_argument("rule_file", help="JSON file to write, for use with --rules")
 
     subparser = command("stream", "start or resume a streaming job", "--output", _stream)
@@ -194,7 +211,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             log.error("%s", refusal)
             return 3
         if getattr(args, "output", None):
-            overwrite_parquet(result, args.output)
+            result.write.parquet(args.output)
         elif isinstance(result, DataFrame):
             result.show(50, truncate=60)
     return 0

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import fill_names, kept_rows
 from wattshed.functions.specs import is_kept, is_withdrawal
-from wattshed.operators.ordered import as_of_join
+from wattshed.functions.times import seconds_between, utc_date
+from wattshed.operators.ordered import as_of_join, exact_quantiles
 from wattshed.operators.top import latest_per_key
 from wattshed.schema import CORE_MEASURES, RANGE, SNAPSHOT, VEHICLE
+from wattshed.sources.scratch import materialize
 
 _SPECIFICATION = (*VEHICLE, *CORE_MEASURES, "drivetrain")
 
@@ -62,3 +64,17 @@ def compare_with_known(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
     return as_of_join(messages, known, VEHICLE, "at").select(
         "update_id", SNAPSHOT, "known_row_id", "known_range_km", change
     )
+
+
+def delivery_delays(updates: DataFrame) -> DataFrame:
+    """Per UTC day of issue, how many messages came twice or too early, and exact percentiles of their delay."""
+    delay = F.floor(seconds_between("issued_at", "received_at")).alias("delay")
+    messages = updates.groupBy("update_id", utc_date("issued_at").alias("issued_day"), delay).count()
+    messages = materialize(messages.drop("update_id"), "delays")
+    counts = messages.groupBy("issued_day").agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("count") - 1).alias("repeats"),
+        F.count_if(F.col("delay") < 0).alias("early"),
+    )
+    percents = {"median_delay_s": 50, "p95_delay_s": 95, "p99_delay_s": 99, "max_delay_s": 100}
+    return counts.join(exact_quantiles(messages, ["issued_day"], "delay", percents), "issued_day")

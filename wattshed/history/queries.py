@@ -1,27 +1,29 @@
 """Queries on ``spec_snapshots``, the full exports, and ``spec_updates``, the feed of messages between them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.history import feed, trends, versions
-from wattshed.history.snapshots import latest_snapshot, only, snapshot_names
+from wattshed.history.snapshots import last_names, latest_snapshot, only
+from wattshed.schema import SNAPSHOT
 from wattshed.sources.scratch import scratch_folder
-from wattshed.sources.sinks import overwrite_parquet
+from wattshed.sources.sinks import overwrite_table
 from wattshed.sources.tables import load_table
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that the latest snapshot adds, removes or changes against the one before."""
     snapshots = load_table(spark, data_dir, "spec_snapshots")
-    names = snapshot_names(snapshots)
+    names = last_names(snapshots, 2)
     return versions.diff(only(snapshots, names[-2:-1]), only(snapshots, names[-1:]))
 
 
 def spec_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table, one row per period of unchanged measures, after merging the latest snapshot into it."""
     snapshots = load_table(spark, data_dir, "spec_snapshots")
-    names = snapshot_names(snapshots)
-    earlier = overwrite_parquet(versions.build_history(snapshots, names[:-1]), scratch_folder(spark, "history"))
-    return overwrite_parquet(versions.extend_history(earlier, snapshots, names[-1:]), scratch_folder(spark, "history"))
+    folder = scratch_folder(spark, "history")
+    versions.update_history(snapshots.filter(~F.col(SNAPSHOT).isin(last_names(snapshots, 1))), folder)
+    return versions.update_history(snapshots, folder)
 
 
 def brand_ranking_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +40,15 @@ def merge_updates_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     """Write the latest snapshot's catalogue with the feed merged in, and return the vehicles on sale."""
     catalogue = feed.catalogue_of(latest_snapshot(load_table(spark, data_dir, "spec_snapshots")))
     merged = feed.apply_updates(catalogue, load_table(spark, data_dir, "spec_updates"))
-    return feed.on_sale(overwrite_parquet(merged, scratch_folder(spark, "catalogue")))
+    return feed.on_sale(overwrite_table(merged, scratch_folder(spark, "merge"), "catalogue"))
 
 
 def updates_against_known_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each message's range differs from the listing that was known when the message was issued."""
     updates = load_table(spark, data_dir, "spec_updates")
     return feed.compare_with_known(updates, load_table(spark, data_dir, "spec_snapshots"))
+
+
+def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often each day's messages arrive, which tells how long a day's figures keep changing."""
+    return feed.delivery_delays(load_table(spark, data_dir, "spec_updates"))

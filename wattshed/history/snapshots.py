@@ -2,23 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.cleaning.vehicles import kept_rows
-from wattshed.schema import CORE_MEASURES, SNAPSHOT, VEHICLE
-from wattshed.sources.tables import local_frame
+from wattshed.schema import SNAPSHOT
+from wattshed.sources.scratch import materialize
 
-# Snapshot names are held in memory and broadcast. This many are more than a decade of hourly exports.
-MAX_SNAPSHOTS = 100_000
 
-
-def snapshot_names(snapshots: DataFrame) -> list[str]:
-    """All snapshot names in ascending order."""
-    rows = snapshots.select(SNAPSHOT).distinct().orderBy(SNAPSHOT).take(MAX_SNAPSHOTS + 1)
-    if len(rows) > MAX_SNAPSHOTS:
-        raise ValueError(f"{SNAPSHOT} has over {MAX_SNAPSHOTS} values, so it does not name whole exports")
-    return [row[SNAPSHOT] for row in rows]
+def last_names(snapshots: DataFrame, count: int) -> list[str]:
+    """The ``count`` greatest snapshot names, in ascending order."""
+    greatest = snapshots.select(SNAPSHOT).distinct().orderBy(F.desc(SNAPSHOT)).take(count)
+    return [row[SNAPSHOT] for row in reversed(greatest)]
 
 
 def only(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -28,21 +22,11 @@ def only(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rows of the snapshot with the greatest name."""
-    return only(snapshots, snapshot_names(snapshots)[-1:])
-
-
-def with_neighbours(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add to rows of the named snapshots the ``previous_name`` and ``next_name`` of their snapshot."""
-    return rows.join(F.broadcast(calendar(rows.sparkSession, names)), SNAPSHOT)
-
-
-def calendar(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """One row per name with its ``previous_name`` and ``next_name``, null at either end."""
-    neighbours = zip(names, [None, *names], [*names[1:], None])
-    return local_frame(spark, neighbours, f"{SNAPSHOT} string, previous_name string, next_name string")
+    return only(snapshots, last_names(snapshots, 1))
 
 
-def listings(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot and vehicle, the speed, battery and range of its last kept row."""
-    measures = [F.max_by(name, "row_id").alias(name) for name in CORE_MEASURES]
-    return kept_rows(snapshots).groupBy(SNAPSHOT, *VEHICLE).agg(*measures)
+def calendar(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot with its ``previous_name`` and ``next_name``, null at either end."""
+    in_order = Window.orderBy(SNAPSHOT)
+    neighbours = {"previous_name": F.lag(SNAPSHOT).over(in_order), "next_name": F.lead(SNAPSHOT).over(in_order)}
+    return materialize(snapshots.select(SNAPSHOT).distinct().withColumns(neighbours), "calendar")

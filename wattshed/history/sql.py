@@ -109,3 +109,16 @@ FROM {named(LISTING_MESSAGES, KEPT)} u
 LEFT JOIN {named("spec_snapshots", KEPT)} s ON s.brand = u.brand AND s.model = u.model AND delivered_at <= issued_at
 QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY delivered_at DESC, row_id DESC) = 1
 """
+
+FEED_DELIVERY_DELAYS = """
+WITH messages AS (
+    SELECT update_id, make_timestamp(epoch_us(issued_at))::DATE AS issued_day,
+        floor((epoch_us(received_at) - epoch_us(issued_at)) / 1e6)::BIGINT AS delay, count(*) AS deliveries
+    FROM spec_updates GROUP BY ALL),
+shares AS (SELECT *, cume_dist() OVER (PARTITION BY issued_day ORDER BY delay) AS share FROM messages)
+SELECT issued_day, count(*) AS messages, sum(deliveries - 1)::BIGINT AS repeats, count(*) FILTER (delay < 0) AS early,
+    min(delay) FILTER (share >= 0.5) AS median_delay_s, min(delay) FILTER (share >= 0.95) AS p95_delay_s,
+    min(delay) FILTER (share >= 0.99) AS p99_delay_s, max(delay) AS max_delay_s
+FROM shares
+GROUP BY issued_day
+"""

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.specs import is_plausible, named
-from wattshed.history.snapshots import calendar, snapshot_names, with_neighbours
+from wattshed.history.snapshots import calendar
+from wattshed.operators.joins import lookup
 from wattshed.operators.ordered import running
 from wattshed.reports.rankings import avg_battery, avg_speed
 from wattshed.schema import CORE_MEASURES, SNAPSHOT
@@ -15,7 +16,7 @@ def brand_trend(snapshots: DataFrame) -> DataFrame:
     """Per snapshot, each brand's averages, its place by average battery, and its place in the snapshot before."""
     averages = snapshots.filter(is_plausible()).groupBy(SNAPSHOT, named("brand")).agg(avg_battery(), avg_speed())
     by_battery = Window.partitionBy(SNAPSHOT).orderBy(F.desc("avg_battery"), "brand")
-    ranked = with_neighbours(averages.withColumn("position", F.row_number().over(by_battery)), snapshot_names(snapshots))
+    ranked = lookup(averages.withColumn("position", F.row_number().over(by_battery)), calendar(snapshots), [SNAPSHOT])
 
     last_ranked = F.lag(F.struct(SNAPSHOT, "position")).over(Window.partitionBy("brand").orderBy(SNAPSHOT))
     previous = F.when(last_ranked[SNAPSHOT] == F.col("previous_name"), last_ranked["position"])
@@ -28,14 +29,14 @@ def measure_drift(snapshots: DataFrame) -> DataFrame:
     ``mean_ratio`` is the ratio of their means and ``max_gap`` the exact Kolmogorov-Smirnov distance. Both come from
     the counts per distinct value, so the rows are read once and never sorted.
     """
-    names, comparison = snapshot_names(snapshots), [SNAPSHOT, "measure"]
+    order, comparison = calendar(snapshots), [SNAPSHOT, "measure"]
     values = snapshots.filter(is_plausible()).select(SNAPSHOT, *[F.col(name).cast("double") for name in CORE_MEASURES])
     counts = values.unpivot(SNAPSHOT, CORE_MEASURES, "measure", "value").groupBy(*comparison, "value").count()
 
     # A count serves twice: as 'now' in its own snapshot's comparison, and as 'before' in that of the next.
     count, zero = F.col("count"), F.lit(0).cast("long")
     roles = F.stack(F.lit(2), SNAPSHOT, count, zero, "next_name", zero, count).alias(SNAPSHOT, "now", "before")
-    paired = with_neighbours(counts, names).select("measure", "value", roles).dropna(subset=SNAPSHOT)
+    paired = lookup(counts, order, [SNAPSHOT]).select("measure", "value", roles).dropna(subset=SNAPSHOT)
     paired = paired.groupBy(*comparison, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     paired = materialize(paired, "histograms")
 
@@ -47,10 +48,10 @@ def measure_drift(snapshots: DataFrame) -> DataFrame:
         F.sum("before").alias("all_before"),
         (mean("now") / mean("before")).alias("mean_ratio"),
     )
-    walked = running(paired, comparison, ["value"], totals={"so_far_now": F.col("now"), "so_far_before": F.col("before")})
-    gap = F.abs(F.try_divide("so_far_now", "all_now") - F.try_divide("so_far_before", "all_before"))
-    drift = walked.join(F.broadcast(totals), comparison).groupBy(*comparison, "mean_ratio")
+    walked = running(paired, comparison, ["value"], totals={"up_to_now": F.col("now"), "up_to_before": F.col("before")})
+    gap = F.abs(F.try_divide("up_to_now", "all_now") - F.try_divide("up_to_before", "all_before"))
+    drift = lookup(walked, totals, comparison).groupBy(*comparison, "mean_ratio")
 
-    wanted = calendar(snapshots.sparkSession, names).dropna(subset="previous_name")
+    wanted = order.dropna(subset="previous_name")
     wanted = wanted.select(SNAPSHOT, F.explode(F.lit(list(CORE_MEASURES))).alias("measure"), "previous_name")
     return wanted.join(drift.agg(F.max(gap).alias("max_gap")), comparison, "left")

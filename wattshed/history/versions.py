@@ -1,14 +1,16 @@
 """Changes to single vehicles: the difference of two snapshots, and a versioned history of all of them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import kept_rows
 from wattshed.functions.specs import any_of
-from wattshed.history.snapshots import listings, only, with_neighbours
+from wattshed.history.snapshots import calendar, last_names
+from wattshed.operators.joins import lookup
 from wattshed.schema import BATTERY, CORE_MEASURES, RANGE, SNAPSHOT, SPEED, VEHICLE
+from wattshed.sources import filesystem
+from wattshed.sources.sinks import overwrite_table
+from wattshed.sources.tables import load_table
 
 _SHORT_NAMES = {SPEED: "speed", BATTERY: "battery", RANGE: "range"}
 
@@ -27,14 +29,12 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.select(*VEHICLE, change.alias("change"), *sides).dropna(subset="change")
 
 
-def _periods(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each listing as a period that lasts until the next snapshot."""
-    return with_neighbours(listings(only(snapshots, names)), names).select(
-        *VEHICLE,
-        *CORE_MEASURES,
-        F.col(SNAPSHOT).alias("valid_from"),
-        F.col("next_name").alias("valid_to"),
-    )
+def _periods(snapshots: DataFrame, order: DataFrame) -> DataFrame:
+    """Each vehicle's last kept row in each snapshot, as a period that lasts until the next snapshot."""
+    measures = [F.max_by(name, "row_id").alias(name) for name in CORE_MEASURES]
+    rows = lookup(kept_rows(snapshots), order, [SNAPSHOT])
+    rows = rows.withColumnsRenamed({SNAPSHOT: "valid_from", "next_name": "valid_to"})
+    return rows.groupBy(*VEHICLE, "valid_from", "valid_to").agg(*measures)
 
 
 def _coalesce(periods: DataFrame) -> DataFrame:
@@ -51,17 +51,40 @@ def _coalesce(periods: DataFrame) -> DataFrame:
     )
 
 
-def build_history(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per vehicle and run of consecutive snapshots, among the sorted ``names``, with equal measures.
+def build_history(snapshots: DataFrame) -> DataFrame:
+    """One row per vehicle and run of consecutive snapshots that list it with equal speed, battery and range.
 
     ``valid_to`` names the snapshot that ended the run, by a change or by an absence, and is null while it lasts.
     """
-    return _coalesce(_periods(snapshots, names))
+    return _coalesce(_periods(snapshots, calendar(snapshots)))
 
 
-def extend_history(history: DataFrame, snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
+def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Merge the snapshots that follow a history's last one into it. The result is that of building it anew."""
-    if not names:
+    order = calendar(snapshots)
+    first_new = F.lit(order.agg(F.min(SNAPSHOT)).first()[0])
+    past = history.drop("version").withColumn("valid_to", F.coalesce("valid_to", first_new))
+    return _coalesce(past.unionByName(_periods(snapshots, order)))
+
+
+def update_history(snapshots: DataFrame, folder: str) -> DataFrame:
+    """Bring the history table in a folder up to date, reading only the snapshots after its last one, and return it.
+
+    Two tables take turns, so the current one stays whole until its successor is complete.
+    """
+    spark, state_file = snapshots.sparkSession, filesystem.join(folder, "_history.json")
+    state = filesystem.read_json(spark, state_file)
+    if state is None or state["through"] is None:
+        new_snapshots, history = snapshots, None
+    else:
+        new_snapshots = snapshots.filter(F.col(SNAPSHOT) > state["through"])
+        history = load_table(spark, folder, state["table"])
+
+    through = max(last_names(new_snapshots, 1), default=None)
+    if history is not None and through is None:
         return history
-    past = history.drop("version").fillna({"valid_to": names[0]})
-    return _coalesce(past.unionByName(_periods(snapshots, names)))
+    updated = build_history(new_snapshots) if history is None else extend_history(history, new_snapshots)
+    table = "history_b" if state and state["table"] == "history_a" else "history_a"
+    written = overwrite_table(updated, folder, table)
+    filesystem.write_json(spark, state_file, {"table": table, "through": through})
+    return written

@@ -19,6 +19,11 @@ class Cell(NamedTuple):
     others: int
 
 
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Summed in one fixed order, so that a box never comes out farther away than a point inside it."""
+    return sum(coordinate * coordinate for coordinate in vectors.T)
+
+
 def place_in_run(sorted_keys: np.ndarray) -> np.ndarray:
     """For sorted keys, each one's place from 0 among its equals."""
     return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
@@ -76,7 +81,7 @@ class KdTree:
             useful = np.isfinite(self.low[node, 0]) & (self.mixed[node] | (self.label[node] != labels[point]))
             point, node = point[useful], node[useful]
             gaps = points[point] - np.clip(points[point], self.low[node], self.high[node])
-            chosen = choose(point, sum(gap**2 for gap in gaps.T))
+            chosen = choose(point, squared_lengths(gaps))
             point, node = point[chosen], node[chosen]
         return point, node - self.cells
 
@@ -93,9 +98,13 @@ class KdTree:
         point, cell = self._descend(points[starved], labels[starved], nearest)
         return np.concatenate([served, starved[point]]), np.concatenate([home[served], cell])
 
+    def within(self, points: np.ndarray, labels: np.ndarray, reach: np.ndarray) -> Visits:
+        """Cells that may hold a point of another label within the squared ``reach``."""
+        return self._descend(points, labels, lambda point, gap: gap <= reach[point])
+
     def further_visits(self, points: np.ndarray, labels: np.ndarray, k: int, reach: np.ndarray) -> Visits:
-        """Cells beyond the first visits that may hold a point of another label within the squared ``reach``."""
-        point, cell = self._descend(points, labels, lambda point, gap: gap <= reach[point])
+        """The cells within reach that are not among the first visits."""
+        point, cell = self.within(points, labels, reach)
         seen_point, seen_cell = self.first_visits(points, labels, k)
         new = ~np.isin(point * self.cells + cell, seen_point * self.cells + seen_cell)
         return point[new], cell[new]

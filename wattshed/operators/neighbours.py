@@ -10,26 +10,27 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import ROWS_PER_SALT, lookup, salt_hot_keys, shuffle_partitions
-from wattshed.operators.kdtree import Cell, KdTree, Visits, place_in_run
+from wattshed.operators.kdtree import Cell, KdTree, Visits, place_in_run, squared_lengths
 from wattshed.operators.top import top_per_group
 from wattshed.sources.scratch import materialize
 
-POINTS_PER_CELL = 16_000
+# Fewer and larger cells mean fewer visits, so there are only as many as give every task one, within these sizes.
+POINTS_PER_CELL = (2_000, 200_000)
 
-# These two bound the collected sample (about four million points) and the broadcast tree, whatever the input.
+# These two bound the collected sample (about four million points) and the tree sent to the tasks.
 MAX_DEPTH = 16
 SAMPLED_PER_CELL = 64
 
-_POINTS_PER_LEAF = 128
+_POINTS_PER_LEAF = 512
 _SEARCHED_AT_ONCE = 16_384
+_SLACK = 1e-12
 
 
-def _depth(points: int, per_cell: int) -> int:
+def _depth(points: int, per_cell: float) -> int:
     return math.ceil(math.log2(max(1.0, points / per_cell)))
 
 
@@ -41,8 +42,8 @@ class _Residents:
     """One cell's points inside a task, divided again into small leaves and searched in the same two steps."""
 
     def __init__(self, rows: pd.DataFrame, axes: list[str]):
-        self.axes = axes
-        self.points, self.labels, self.ids = rows[axes].to_numpy(), rows["label"].to_numpy(), rows["id"].to_numpy()
+        self.axes, self.points = axes, np.ascontiguousarray(rows[axes])
+        self.labels, self.ids = rows["label"].to_numpy(), rows["id"].to_numpy()
         self.tree = KdTree(self.points, _depth(len(rows), _POINTS_PER_LEAF))
         self.leaves = _indices_by_value(self.tree.locate(self.points))
         self.tree.record(self._describe(number, members) for number, members in self.leaves.items())
@@ -52,41 +53,63 @@ class _Residents:
         low, high = self.points[members].min(axis=0), self.points[members].max(axis=0)
         return Cell(number, low, high, labels[counts.argmax()], len(members) - counts.max())
 
+    def _shortlist(self, leaf: int, points: np.ndarray, labels: np.ndarray, reach: np.ndarray, k: int) -> Visits:
+        """Pair the points with those of a leaf that may count among their nearest.
+
+        One matrix product gives all distances, but only roughly, so the limits get a little slack.
+        """
+        members = self.leaves[leaf]
+        a, b = points - self.points[members[0]], self.points[members] - self.points[members[0]]
+        a_norms, b_norms = (a * a).sum(axis=1), (b * b).sum(axis=1)
+        scores = a @ (-2 * b.T)
+        scores += b_norms
+        slack = _SLACK * (a_norms + b_norms.max())
+        close = scores <= (reach - a_norms + slack)[:, None]
+        if np.count_nonzero(close) > k * len(points):
+            scores[labels[:, None] == self.labels[members]] = np.inf
+            close &= scores <= (np.partition(scores, k - 1)[:, k - 1] + slack)[:, None]
+        row, column = np.divmod(np.flatnonzero(close), len(members))
+        is_other = labels[row] != self.labels[members[column]]
+        return row[is_other], members[column[is_other]]
+
     def nearest(self, visitors: pd.DataFrame, k: int) -> pd.DataFrame:
-        points, labels = visitors[self.axes].to_numpy(), visitors["label"].to_numpy()
+        """Each visitor's ``k`` nearest residents of other labels within its squared ``reach``."""
+        points, labels = np.ascontiguousarray(visitors[self.axes]), visitors["label"].to_numpy()
         reach = visitors["reach"].to_numpy(copy=True)
 
-        def improve(best: tuple[np.ndarray, ...], visits: Visits) -> tuple[np.ndarray, ...]:
-            hits = [best]
-            for number, picked in _indices_by_value(visits[1]).items():
-                askers, members = visits[0][picked], self.leaves[number]
-                squared = sum((a[:, None] - b) ** 2 for a, b in zip(points[askers].T, self.points[members].T))
-                squared[labels[askers, None] == self.labels[members]] = np.nan
-                kth = np.sort(squared, axis=1)[:, k - 1] if len(members) >= k else np.nan
-                row, column = np.nonzero(squared <= np.fmin(reach[askers], kth)[:, None])
-                hits.append((askers[row], self.ids[members[column]], squared[row, column]))
-            asker, neighbour, squared = map(np.concatenate, zip(*hits))
-            order = np.lexsort((neighbour, squared, asker))
+        def improve(best: Visits, visits: Visits) -> Visits:
+            pairs = [best]
+            for leaf, picked in _indices_by_value(visits[1]).items():
+                askers = visits[0][picked]
+                row, resident = self._shortlist(leaf, points[askers], labels[askers], reach[askers], k)
+                pairs.append((askers[row], resident))
+            asker, resident = map(np.concatenate, zip(*pairs))
+            squared = squared_lengths(points[asker] - self.points[resident])
+            order = np.lexsort((self.ids[resident], squared, asker))
             place = place_in_run(asker[order])
             kept, last = order[place < k], order[place == k - 1]
             reach[asker[last]] = squared[last]
-            return asker[kept], neighbour[kept], squared[kept]
+            return asker[kept], resident[kept]
 
-        best = improve((np.empty(0, int), self.ids[:0], np.empty(0)), self.tree.first_visits(points, labels, k))
-        asker, neighbour, squared = improve(best, self.tree.further_visits(points, labels, k, reach))
-        return pd.DataFrame({"id": visitors["id"].to_numpy()[asker], "neighbour": neighbour, "squared": squared})
+        best = np.empty(0, int), np.empty(0, int)
+        if np.isfinite(reach).all():
+            asker, resident = improve(best, self.tree.within(points, labels, reach))
+        else:
+            best = improve(best, self.tree.first_visits(points, labels, k))
+            asker, resident = improve(best, self.tree.further_visits(points, labels, k, reach))
+        squared = squared_lengths(points[asker] - self.points[resident])
+        return pd.DataFrame({"id": visitors["id"].iloc[asker], "neighbour": self.ids[resident], "squared": squared})
 
 
-def _divide(points: DataFrame, axes: list[str], count: int, per_cell: int) -> tuple[KdTree, DataFrame]:
+def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) -> tuple[KdTree, DataFrame]:
     """Cut space along a sample, give every point its ``cell``, and record in the tree what each cell holds."""
     depth = min(MAX_DEPTH, _depth(count, per_cell))
     sample = points.select(*axes).sample(min(1.0, SAMPLED_PER_CELL * 2**depth / max(1, count)), seed=0)
     tree = KdTree(sample.toArrow().to_pandas().to_numpy(float), depth)
-    cuts = points.sparkSession.sparkContext.broadcast(tree)
 
     @F.pandas_udf("long")
     def locate(coordinates: pd.DataFrame) -> pd.Series:
-        return pd.Series(cuts.value.locate(coordinates.to_numpy()))
+        return pd.Series(tree.locate(coordinates.to_numpy()))
 
     placed = materialize(points.withColumn("cell", locate(F.struct(*axes))), "cells")
     by_label = placed.groupBy("cell", "label").agg(
@@ -104,16 +127,16 @@ def _divide(points: DataFrame, axes: list[str], count: int, per_cell: int) -> tu
     return tree, placed
 
 
-def _route(seekers: DataFrame, tree: Broadcast, axes: list[str], k: int, first: bool) -> DataFrame:
+def _route(seekers: DataFrame, tree: KdTree, axes: list[str], k: int, first: bool) -> DataFrame:
     """Repeat each seeker for every ``cell`` that it visits in the first step, or in the second."""
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             points, labels = batch[axes].to_numpy(), batch["label"].to_numpy()
             if first:
-                seeker, cell = tree.value.first_visits(points, labels, k)
+                seeker, cell = tree.first_visits(points, labels, k)
             else:
-                seeker, cell = tree.value.further_visits(points, labels, k, batch["reach"].to_numpy())
+                seeker, cell = tree.further_visits(points, labels, k, batch["reach"].to_numpy())
             yield batch.iloc[seeker].assign(cell=cell)
 
     return materialize(seekers.mapInPandas(visits, seekers.withColumn("cell", F.lit(0).cast("long")).schema), "visits")
@@ -124,17 +147,25 @@ def _search(visitors: DataFrame, residents: DataFrame, axes: list[str], k: int,
         if visiting.empty or living.empty:
             return pd.DataFrame()
         cell = _Residents(living, axes)
+        visiting = visiting.iloc[cell.tree.locate(visiting[axes].to_numpy()).argsort()]
         starts = range(0, len(visiting), _SEARCHED_AT_ONCE)
         return pd.concat([cell.nearest(visiting.iloc[start : start + _SEARCHED_AT_ONCE], k) for start in starts])
 
+    # The work is in the search and not in the bytes, so the cells are dealt out evenly to a fixed number of tasks.
     *sides, keys = salt_hot_keys(visitors, residents, ["cell"], per_task)
-    # The work is in the search and not in the bytes, so adaptive execution is kept from merging these tasks.
-    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys).groupBy(*keys) for side in sides)
+    tasks = shuffle_partitions(visitors.sparkSession)
+    sides = [side.withColumn("task", (sum(map(F.col, keys)) % tasks).cast("int")) for side in sides]
+    left, right = (side.repartitionById(tasks, "task").groupBy("task", *keys) for side in sides)
     return left.cogroup(right).applyInPandas(in_cell, "id long, neighbour long, squared double")
 
 
 def nearest_of_other_groups(
-    rows: DataFrame, key: str, group: str, features: Sequence[str], k: int, points_per_cell: int = POINTS_PER_CELL
+    rows: DataFrame,
+    key: str,
+    group: str,
+    features: Sequence[str],
+    k: int,
+    cell_sizes: tuple[int, int] = POINTS_PER_CELL,
 ) -> DataFrame:
     """For each row, its ``k`` nearest rows of other groups by Euclidean distance over finite ``features``.
 
@@ -152,16 +183,16 @@ def nearest_of_other_groups(
     copies = materialize(top_per_group(points, [*axes, "label"], ["id"], k, "copy"), "copies")
     seekers = copies.filter(F.col("copy") == 1).drop("copy")
     count = copies.count()
-    tree, residents = _divide(top_per_group(copies, axes, ["id"], 2 * k, "copy"), axes, count, points_per_cell)
-    shared_tree = rows.sparkSession.sparkContext.broadcast(tree)
+    per_cell = np.clip(count / shuffle_partitions(rows.sparkSession), *cell_sizes)
+    tree, residents = _divide(top_per_group(copies, axes, ["id"], 2 * k, "copy"), axes, count, per_cell)
     per_task = max(ROWS_PER_SALT, 4 * count // tree.cells)
 
     unbounded = seekers.withColumn("reach", F.lit(math.inf))
-    near = materialize(_search(_route(unbounded, shared_tree, axes, k, True), residents, axes, k, per_task), "near")
+    near = materialize(_search(_route(unbounded, tree, axes, k, True), residents, axes, k, per_task), "near")
     # A seeker that found fewer than k has already seen every row of the other groups.
     kth = top_per_group(near, ["id"], ["squared"], k).filter(F.col("position") == k)
     bounded = seekers.join(kth.select("id", F.col("squared").alias("reach")), "id")
-    further = _search(_route(bounded, shared_tree, axes, k, False), residents, axes, k, per_task)
+    further = _search(_route(bounded, tree, axes, k, False), residents, axes, k, per_task)
 
     best = top_per_group(near.unionByName(further), ["id"], ["squared", "neighbour"], k)
     answers = materialize(best.join(seekers, "id").drop("id"), "neighbours")

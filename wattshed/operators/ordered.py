@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import shuffle_partitions
 from wattshed.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -76,7 +77,8 @@ def running(
     through_row = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     before_row = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     carry = F.col("_carried")
-    return sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(
+    one_task_each = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    return one_task_each.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(
         *rows.columns,
         *[
             (F.zeroifnull(F.sum(value).over(through_row)) + F.zeroifnull(carry[name])).alias(name)

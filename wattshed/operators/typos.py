@@ -5,7 +5,7 @@ if they have the same gap, and by an insertion if closing a gap of one gives the
 a true pair, so the work grows with the characters read and the pairs found, never with the square of a group.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup, shuffle_partitions
@@ -15,22 +15,31 @@ from wattshed.sources.scratch import materialize
 PIECE_LENGTH = 64
 
 
+def _without(text: Column, place: Column) -> Column:
+    """The text without its character at a place from 1; unchanged for place 0."""
+    return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+
+
 def _gaps(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
-    """Per piece, the hash of the text with each one character removed, and at ``place`` 0 with none removed."""
-    whole, start, place = F.col(text), F.col("start"), F.col("place")
-    starts = F.sequence(F.lit(0), F.length(whole), F.lit(PIECE_LENGTH))
-    pieces = texts.select(key, group, text, F.explode(starts).alias("start")).select(
-        F.col(key).alias("id"),
+    """The hash of what is left of each text without the character at each ``place``, and at place 0 of all of it."""
+    whole, start, piece, offset = F.col(text), F.col("start"), F.col("piece"), F.col("offset")
+    context = F.struct(
         F.xxhash64(group, F.left(whole, start)).alias("before"),
         F.substring(whole, start + 1, PIECE_LENGTH).alias("piece"),
         F.xxhash64(F.substr(whole, start + PIECE_LENGTH + 1)).alias("after"),
         F.xxhash64(F.substr(whole, start + PIECE_LENGTH)).alias("after_if_shorter"),
     )
-    piece = F.col("piece")
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(whole), F.lit(PIECE_LENGTH))))
+    # Generated code would put off plain columns until the innermost loop; a generator's are computed once.
+    pieces = starts.select(F.col(key).alias("id"), start, F.inline(F.array(context)))
+
     untouched = F.xxhash64("before", F.left(piece, F.lit(PIECE_LENGTH - 1)), "after_if_shorter")
-    closed = F.xxhash64("before", F.concat(F.left(piece, place - 1), F.substr(piece, place + 1)), "after")
-    places = pieces.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(piece))))
-    return places.select(F.when(place == 0, untouched).otherwise(closed).alias("rest"), "place", "id")
+    closed = F.xxhash64("before", _without(piece, offset), "after")
+    return pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(piece)))).select(
+        F.when(offset == 0, untouched).otherwise(closed).alias("rest"),
+        F.when(offset == 0, 0).otherwise(start + offset).alias("place"),
+        "id",
+    )
 
 
 def one_edit_pairs(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
@@ -44,14 +53,16 @@ def one_edit_pairs(texts: DataFrame, key: str, group: str, text: str) -> DataFra
     a, b = gaps.toDF("rest", "place_a", "id_a"), gaps.toDF("rest", "place_b", "id_b")
     replaced_or_inserted = (F.col("place_a") == F.col("place_b")) | (F.least("place_a", "place_b") == 0)
     matches = a.join(b.hint("merge"), "rest").filter((F.col("id_a") < F.col("id_b")) & replaced_or_inserted)
-    pairs = materialize(matches.select("id_a", "id_b").distinct(), "pairs")
+    places = [F.max(name).alias(name) for name in ("place_a", "place_b")]
+    pairs = materialize(matches.groupBy("id_a", "id_b").agg(*places), "pairs")
 
     for side in "ab":
         rows = texts.select(F.col(key).alias(f"id_{side}"), F.struct(*texts.columns).alias(side))
         pairs = lookup(pairs, rows, [f"id_{side}"])
     first, second = F.col("a"), F.col("b")
     # Checking the texts themselves rules out hash collisions.
-    pairs = pairs.filter((first[group] == second[group]) & (F.levenshtein(first[text], second[text], 1) == 1))
+    same_rest = _without(first[text], F.col("place_a")) == _without(second[text], F.col("place_b"))
+    pairs = pairs.filter((first[group] == second[group]) & same_rest)
     in_order = first[text] < second[text]
     return pairs.select(
         F.when(in_order, first).otherwise(second).alias("a"), F.when(in_order, second).otherwise(first).alias("b")

@@ -8,7 +8,7 @@ from wattshed.operators.joins import lookup
 from wattshed.schema import SPEC_SCHEMA
 from wattshed.sources.csv_records import CsvScan, check_files, typed_records
 from wattshed.sources.scratch import materialize
-from wattshed.sources.sinks import overwrite_parquet
+from wattshed.sources.sinks import overwrite_table
 
 
 def _with_resent_files_refused(scan: CsvScan) -> CsvScan:
@@ -20,11 +20,11 @@ def _with_resent_files_refused(scan: CsvScan) -> CsvScan:
     return CsvScan(materialize(files, "files"), scan.blocks)
 
 
-def consolidate(blocks: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with the cleaned records of all CSV files and return them as written.
+def consolidate(blocks: DataFrame, folder: str) -> DataFrame:
+    """Replace ``consolidated.parquet`` in a folder with the cleaned records of all CSV files, and return it.
 
     Broken files and files that were sent twice are logged and left out.
     """
     scan = _with_resent_files_refused(check_files(blocks))
     scan.log_faults()
-    return overwrite_parquet(clean(typed_records(scan.sound_blocks(), SPEC_SCHEMA)), path)
+    return overwrite_table(clean(typed_records(scan.sound_blocks(), SPEC_SCHEMA)), folder, "consolidated")

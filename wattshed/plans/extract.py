@@ -34,6 +34,10 @@ PREVIEW_ROWS = 3
 _SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 
+class NoCsvFileError(FileNotFoundError):
+    """The raw folder holds nothing to extract."""
+
+
 @dataclass(frozen=True)
 class _Layout:
     """The rows of all small datasets that share their columns and types, and the tables among them without rows."""
@@ -86,11 +90,9 @@ def _layouts(sound: DataFrame) -> list[_Layout]:
 
     def typed(layout: Row) -> _Layout:
         names = unique_names([column.column_name for column in layout.columns], reserved=[TABLE])
-        values = [
-            f"cast(nullif(get(fields, {index}), '') AS {column.data_type}) AS {quoted(name)}"
-            for index, (column, name) in enumerate(zip(layout.columns, names))
-        ]
-        return _Layout(records.filter(F.col("layout") == layout.layout).selectExpr(*values, quoted(TABLE)), layout.empty)
+        values = [f"cast(nullif(get(fields, {position - 1}), '') AS {kind})" for position, _, kind in layout.columns]
+        rows = records.filter(F.col("layout") == layout.layout).selectExpr(*values, quoted(TABLE))
+        return _Layout(rows.toDF(*names, TABLE), layout.empty)
 
     empty = F.collect_list(F.when(F.col("row_count") == 0, F.col(TABLE))).alias("empty")
     return [typed(layout) for layout in files.groupBy("layout", "columns").agg(empty).collect()]
@@ -160,7 +162,7 @@ def extract_files(files: DataFrame, zones: Zones) -> DataFrame:
     """Extract from a raw folder that is kept as a table of files. The result is that of ``run_extract``."""
     summary, layouts = _land_small(files, zones.landed)
     if summary.isEmpty():
-        raise FileNotFoundError("There is no CSV file among the raw files")
+        raise NoCsvFileError("There is no CSV file among the raw files")
     _publish(files.sparkSession, zones, layouts)
     return summary
 
@@ -172,7 +174,7 @@ def run_extract(spark: SparkSession, zones: Zones, whole_file_bytes: int = WHOLE
     """
     datasets = [dataset for dataset in list_datasets(spark, zones.raw) if dataset.suffix == ".csv"]
     if not datasets:
-        raise FileNotFoundError(f"There is no CSV file in {zones.raw}")
+        raise NoCsvFileError(f"There is no CSV file in {zones.raw}")
     small = [item.entry for item in datasets if not item.entry.is_folder and item.entry.size <= whole_file_bytes]
     large = [item for item in datasets if item.entry.is_folder or item.entry.size > whole_file_bytes]
 

@@ -1,16 +1,22 @@
-"""Load: publish the latest processed snapshot to the data lake."""
+"""Load: publish the latest processed snapshot to the data lake, and check what the lake holds."""
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattshed.sources.datasets import latest_dataset, part_files
+from wattshed.functions.text import quoted
+from wattshed.session import run_concurrently
+from wattshed.sources import filesystem
+from wattshed.sources.datasets import Dataset, latest_dataset, list_datasets, part_files
 from wattshed.sources.sinks import replace_table
-from wattshed.sources.tables import read_parquet
+from wattshed.sources.tables import local_frame, read_parquet
 from wattshed.sources.zones import LAKE_SETTING, Zones
 
 log = logging.getLogger(__name__)
 
+RECONCILIATION_SCHEMA = "table_name string, status string, processed_rows long, lake_rows long"
+
 
 def published_zone(spark: SparkSession, zones: Zones) -> str:
     """The lake's zone for processed tables. Unlike the raw zone it is not optional."""
@@ -20,11 +26,44 @@ def published_zone(spark: SparkSession, zones: Zones) -> str:
     return zone
 
 
+def _holds_parquet(spark: SparkSession, dataset: Dataset) -> bool:
+    return any(part.name.endswith(".parquet") for part in part_files(spark, dataset.entry))
+
+
 def run_load(spark: SparkSession, zones: Zones) -> str:
     """Copy the whole of the processed zone's last table by name over its place in the lake, and return its name."""
     dataset = latest_dataset(spark, zones.processed)
-    if not any(part.name.endswith(".parquet") for part in part_files(spark, dataset.entry)):
+    if not _holds_parquet(spark, dataset):
         raise FileNotFoundError(f"{dataset.entry.path} holds no Parquet data")
     path = replace_table(read_parquet(spark, dataset.entry.path), published_zone(spark, zones), dataset.name)
     log.info("Published %s to %s", dataset.entry.path, path)
     return dataset.name
+
+
+def _fingerprint(spark: SparkSession, dataset: Dataset | None) -> tuple | None:
+    """A table's row count, checksum and column types, whatever the order of its rows and their division into files."""
+    if dataset is None or not _holds_parquet(spark, dataset):
+        return None
+    rows = read_parquet(spark, dataset.entry.path)
+    # A hash skips nulls, so the flags keep a value from moving unnoticed into a null column beside it.
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    checksum = F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)"))
+    return *rows.agg(F.count("*"), checksum).first(), rows.dtypes
+
+
+def reconcile(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Whether each processed table's lake copy is 'identical', 'different', 'unpublished' or 'only_in_lake'."""
+    local, lake = (
+        {dataset.name: dataset for dataset in list_datasets(spark, zone)} if filesystem.exists(spark, zone) else {}
+        for zone in (zones.processed, published_zone(spark, zones))
+    )
+
+    def compare(name: str) -> tuple:
+        ours, theirs = _fingerprint(spark, local.get(name)), _fingerprint(spark, lake.get(name))
+        if ours and theirs:
+            status = "identical" if ours == theirs else "different"
+        else:
+            status = "only_in_lake" if theirs else "unpublished"
+        return name, status, ours and ours[0], theirs and theirs[0]
+
+    return local_frame(spark, run_concurrently(spark, compare, sorted({*local, *lake})), RECONCILIATION_SCHEMA)

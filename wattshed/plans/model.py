@@ -1,31 +1,47 @@
-"""Model: split the latest processed snapshot into the star schema."""
+"""Model: split the latest processed snapshot into the star schema, or merge it into an existing star."""
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.sources import filesystem
 from wattshed.sources.datasets import latest_dataset
 from wattshed.sources.tables import read_parquet
 from wattshed.sources.zones import Zones
 from wattshed.star.build import BY_MODEL_NAME, build_star
-from wattshed.star.tables import Star, TableListener, write_star
+from wattshed.star.merge import merge_dimensions, upsert_facts
+from wattshed.star.tables import Star, TableListener, read_star, write_star
 
 log = logging.getLogger(__name__)
 
 
+def _latest_processed(spark: SparkSession, zones: Zones) -> tuple[DataFrame, Column]:
+    """The processed zone's last table by name, and its rows' order: ``row_id``, or else their place in its files."""
+    dataset = latest_dataset(spark, zones.processed)
+    log.info("Modelling %s", dataset.entry.path)
+    processed, file_name = read_parquet(spark, dataset.entry.path), F.col("_metadata.file_name")
+    in_files = F.struct(F.length(file_name).alias("digits"), file_name, "_metadata.row_index")
+    return processed, F.col("row_id") if "row_id" in processed.columns else in_files
+
+
 def run_model(
     spark: SparkSession, zones: Zones, match_on: Sequence[str] = BY_MODEL_NAME, on_written: TableListener | None = None
 ) -> Star:
-    """Overwrite the star from the processed zone's last table by name, and return it as written.
+    """Overwrite the star, with keys in order of first appearance, and return it as written."""
+    return write_star(build_star(*_latest_processed(spark, zones), match_on), zones.modeled, on_written)
 
-    Keys follow the order of first appearance: by ``row_id`` if the table has one, else by position in its files.
+
+def run_merge(spark: SparkSession, zones: Zones, stored_folder: str, merged_folder: str) -> Star:
+    """Write a stored star with the latest processed snapshot merged in to another folder, and return it as written.
+
+    Unlike ``run_model`` this keeps every key, and the facts of the models that the snapshot does not list.
     """
-    dataset = latest_dataset(spark, zones.processed)
-    log.info("Modelling %s", dataset.entry.path)
-    processed = read_parquet(spark, dataset.entry.path)
-    file_name = F.col("_metadata.file_name")
-    in_files = F.struct(F.length(file_name).alias("digits"), file_name, "_metadata.row_index")
-    position = "row_id" if "row_id" in processed.columns else in_files
-    return write_star(build_star(processed, position, match_on), zones.modeled, on_written)
+    if filesystem.qualified(spark, stored_folder) == filesystem.qualified(spark, merged_folder):
+        raise ValueError("The merged star cannot replace the stored star that it is read from")
+    stored = read_star(spark, stored_folder)
+    processed, position = _latest_processed(spark, zones)
+    brands, models = merge_dimensions(processed, position, stored.brands, stored.models)
+    facts = upsert_facts(processed, models, stored.facts)
+    return write_star(Star(brands, models.drop("is_new"), facts.drop("origin")), merged_folder)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from wattshed.plans.analysis import analyse
 from wattshed.plans.consolidate import consolidate
-from wattshed.plans.extract import extract_files
+from wattshed.plans.extract import SUMMARY_SCHEMA, NoCsvFileError, extract_files
 from wattshed.plans.transform import backfill, quarantine
 from wattshed.quality.screening import ACCEPTED
 from wattshed.sources.csv_blocks import blocks_of_files
 from wattshed.sources.scratch import scratch_folder
-from wattshed.sources.tables import load_table
+from wattshed.sources.tables import load_table, local_frame
 from wattshed.sources.zones import Zones
 from wattshed.star.tables import STORED_TABLE_NAMES, read_star
 
@@ -18,12 +18,15 @@ from wattshed.star.tables import STORED_TABLE_NAMES, read_star
 def extract_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and publish every CSV file of ``raw_files`` as its own Parquet table, and say how each fared."""
     zones = Zones(scratch_folder(spark, "zones"), lake=scratch_folder(spark, "lake"))
-    return extract_files(load_table(spark, data_dir, "raw_files"), zones)
+    try:
+        return extract_files(load_table(spark, data_dir, "raw_files"), zones)
+    except NoCsvFileError:
+        return local_frame(spark, [], SUMMARY_SCHEMA)
 
 
 def consolidate_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned table from all CSV files of ``raw_files``, counting files that were sent twice only once."""
-    return consolidate(blocks_of_files(load_table(spark, data_dir, "raw_files")), scratch_folder(spark, "consolidated"))
+    return consolidate(blocks_of_files(load_table(spark, data_dir, "raw_files")), scratch_folder(spark, "zones"))
 
 
 def backfill_gated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def backfill_gated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the good rows of ``vehicle_specs`` through and set the others aside; return where each row went and why."""
     raw = load_table(spark, data_dir, "vehicle_specs")
-    accepted, others = quarantine(raw, scratch_folder(spark, "processed"), scratch_folder(spark, "quarantine"))
+    accepted, others = quarantine(raw, "vehicle_specs", Zones(scratch_folder(spark, "zones")))
     accepted = accepted.select("row_id", F.lit(ACCEPTED).alias("outcome"))
     return others.select("row_id", "outcome", "reasons").unionByName(accepted, allowMissingColumns=True)
 

@@ -16,9 +16,9 @@ from wattshed.quality.validation import enforce, validate, write_report
 from wattshed.schema import SNAPSHOT, SPEC_SCHEMA
 from wattshed.session import run_concurrently
 from wattshed.sources.datasets import Dataset, latest_dataset, list_datasets, read_dataset
-from wattshed.sources.sinks import TABLE, overwrite_parquet, replace_table, replace_tables, row_counts, table_folder
-from wattshed.sources.tables import local_frame
-from wattshed.sources.zones import PROCESSED_PREFIX, Zones
+from wattshed.sources.sinks import TABLE, replace_table, replace_tables, row_counts
+from wattshed.sources.tables import local_frame, read_parquet
+from wattshed.sources.zones import PROCESSED_PREFIX, QUARANTINED_PREFIX, Zones
 
 log = logging.getLogger(__name__)
 
@@ -104,18 +104,18 @@ def run_backfill(spark: SparkSession, zones: Zones) -> DataFrame:
     return reduce(DataFrame.union, [backfill(reduce(DataFrame.union, group), zones) for group in alike.values()])
 
 
-def quarantine(raw: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def quarantine(raw: DataFrame, name: str, zones: Zones) -> tuple[DataFrame, DataFrame]:
     """Write an export's good rows cleaned, and the others raw with their outcome and reasons; return both tables."""
     judged = triage(conform(raw))
     is_accepted = F.col("outcome") == ACCEPTED
-    accepted = overwrite_parquet(clean(judged.filter(is_accepted).drop("outcome", "reasons")), accepted_path)
-    return accepted, overwrite_parquet(judged.filter(~is_accepted), quarantine_path)
+    set_aside = replace_table(judged.filter(~is_accepted), zones.quarantine, QUARANTINED_PREFIX + name)
+    accepted = clean(judged.filter(is_accepted).drop("outcome", "reasons"))
+    processed = replace_table(accepted, zones.processed, PROCESSED_PREFIX + name)
+    return read_parquet(raw.sparkSession, processed), read_parquet(raw.sparkSession, set_aside)
 
 
 def run_quarantine(spark: SparkSession, zones: Zones) -> DataFrame:
     """Process the good rows of the raw folder's last dataset, and count the rows set aside per outcome and reasons."""
     dataset = latest_dataset(spark, zones.raw)
-    processed = table_folder(zones.processed, PROCESSED_PREFIX + dataset.name)
-    raw = read_dataset(spark, dataset, SPEC_SCHEMA)
-    _, set_aside = quarantine(raw, processed, table_folder(zones.quarantine, dataset.name))
+    _, set_aside = quarantine(read_dataset(spark, dataset, SPEC_SCHEMA), dataset.name, zones)
     return set_aside.groupBy("outcome", "reasons").count()

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.text import quoted
 from wattshed.sources.tables import local_frame
 
 
@@ -18,11 +17,12 @@ def profile(rows: DataFrame) -> DataFrame:
     columns = rows.dtypes
     slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(kind for _, kind in columns))}
 
-    def cell(index: int, name: str, own_kind: str) -> Column:
-        values = [f"{quoted(name) if kind == own_kind else 'NULL'} AS {slot}" for kind, slot in slots.items()]
+    def cell(index: int, own_kind: str) -> Column:
+        values = [f"c{index} AS {slot}" if kind == own_kind else f"NULL AS {slot}" for kind, slot in slots.items()]
         return F.expr(f"struct({index} AS index, {', '.join(values)})")
 
-    cells = rows.select(F.inline(F.array(*[cell(index, *column) for index, column in enumerate(columns)])))
+    numbered = rows.toDF(*[f"c{index}" for index in range(len(columns))])
+    cells = numbered.select(F.inline(F.array(*[cell(index, kind) for index, (_, kind) in enumerate(columns)])))
     is_value = F.coalesce(*[F.when(F.col(slot).isNotNull(), True) for slot in slots.values()], F.lit(False))
     counts = (
         cells.groupBy(*cells.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.vehicles import clean, kept_rows
 from wattshed.quality.profiling import observed_values, profile
 from wattshed.quality.rules import GATE_RULES, VALUE_RULES
-from wattshed.quality.screening import implausible_consumption
+from wattshed.quality.screening import implausible_consumption, unit_repairs
 from wattshed.quality.suggestions import accepted_rows, back_test, learn_rules
 from wattshed.quality.validation import read_report, validate, write_report
 from wattshed.schema import DRIVETRAINS
@@ -45,6 +45,11 @@ def consumption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return implausible_consumption(load_table(spark, data_dir, "vehicle_specs"))
 
 
+def propose_unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batteries that seem to be in watt-hours and ranges that seem to be in miles, with the corrected values."""
+    return unit_repairs(load_table(spark, data_dir, "vehicle_specs"))
+
+
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules learned from the accepted snapshots, each with what it would have refused."""
     cleaned = clean(load_table(spark, data_dir, "spec_snapshots"))

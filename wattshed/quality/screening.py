@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.specs import FAULT_COUNTERS, any_of, is_plausible, is_valid, wh_per_km
 from wattshed.operators.joins import lookup
 from wattshed.operators.ordered import exact_quantiles
-from wattshed.schema import CORE_MEASURES
+from wattshed.schema import BATTERY, BOUNDS, CORE_MEASURES, RANGE
 from wattshed.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -16,6 +16,8 @@ ACCEPTED = "accepted"
 # Tukey's fences lie this many interquartile ranges beyond the quartiles.
 FENCE = 1.5
 
+KM_PER_MILE = 1.609344
+
 
 def triage(raw: DataFrame) -> DataFrame:
     """Add each row's ``outcome`` and, as ``reasons``, the columns that caused it.
@@ -37,14 +39,44 @@ def triage(raw: DataFrame) -> DataFrame:
     )
 
 
-def implausible_consumption(raw: DataFrame) -> DataFrame:
-    """Rows within all limits whose energy use lies outside the fences of their drivetrain, as ranges in miles do."""
-    used = raw.filter(is_plausible()).select("row_id", "drivetrain", wh_per_km().alias("wh_per_km"))
+def _with_quartiles(raw: DataFrame) -> DataFrame:
+    """The plausible rows with their ``wh_per_km``, and its quartiles ``q1`` and ``q3`` for their drivetrain."""
+    used = raw.filter(is_plausible()).withColumn("wh_per_km", wh_per_km())
     quartiles = materialize(exact_quantiles(used, ["drivetrain"], "wh_per_km", {"q1": 25, "q3": 75}), "quartiles")
 
     # Inside a struct a null drivetrain equals itself, and so finds its own quartiles.
     group = F.struct("drivetrain").alias("group")
-    judged = lookup(used.select("*", group), quartiles.select(group, "q1", "q3"), ["group"]).drop("group")
-    use, q1, q3 = F.col("wh_per_km"), F.col("q1"), F.col("q3")
-    side = F.when(use < q1 - FENCE * (q3 - q1), "low").when(use > q3 + FENCE * (q3 - q1), "high")
-    return judged.withColumn("side", side).dropna(subset="side")
+    return lookup(used.select("*", group), quartiles.select(group, "q1", "q3"), ["group"]).drop("group")
+
+
+def _side_of_fences(use: Column) -> Column:
+    q1, q3 = F.col("q1"), F.col("q3")
+    return F.when(use < q1 - FENCE * (q3 - q1), "low").when(use > q3 + FENCE * (q3 - q1), "high")
+
+
+def implausible_consumption(raw: DataFrame) -> DataFrame:
+    """Rows within all limits whose energy use lies outside the fences of their drivetrain, as ranges in miles do."""
+    side = _side_of_fences(F.col("wh_per_km")).alias("side")
+    return _with_quartiles(raw).select("row_id", "drivetrain", "wh_per_km", "q1", "q3", side).dropna(subset="side")
+
+
+def unit_repairs(raw: DataFrame) -> DataFrame:
+    """Values that are implausible as stated but ordinary in another unit, each with the value that this would give.
+
+    These are batteries beyond their limit that lie within it as watt-hours, and ranges that put the energy use
+    above the upper fence but, taken as miles, between the fences. Nothing is changed; the sender should confirm.
+    """
+
+    def proposal(rows: DataFrame, name: str, unit: str, converted: Column) -> DataFrame:
+        return rows.filter(converted.between(*BOUNDS[name])).select(
+            "row_id",
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("double").alias("stated"),
+            F.lit(unit).alias("likely_unit"),
+            converted.alias("proposed"),
+        )
+
+    use = F.col("wh_per_km")
+    fits_as_miles = (_side_of_fences(use) == "high") & _side_of_fences(use / KM_PER_MILE).isNull()
+    in_miles = proposal(_with_quartiles(raw).filter(fits_as_miles), RANGE, "mi", F.round(F.col(RANGE) * KM_PER_MILE))
+    return proposal(raw, BATTERY, "Wh", F.col(BATTERY) / 1000).union(in_miles)

@@ -93,3 +93,14 @@ SELECT *, CASE WHEN wh_per_km < q1 THEN 'low' ELSE 'high' END AS side
 FROM fenced
 WHERE wh_per_km < q1 - 1.5 * (q3 - q1) OR wh_per_km > q3 + 1.5 * (q3 - q1)
 """
+
+PROPOSE_UNIT_REPAIRS = f"""
+SELECT row_id, 'battery_capacity_kwh' AS column_name, battery_capacity_kwh AS stated, 'Wh' AS likely_unit,
+    battery_capacity_kwh / 1000 AS proposed
+FROM vehicle_specs
+WHERE battery_capacity_kwh BETWEEN 5000 AND 300000
+UNION ALL
+SELECT row_id, 'range_km', range_km, 'mi', round(range_km * 1.609344)::DOUBLE AS proposed
+FROM ({CONSUMPTION_OUTLIERS}) JOIN vehicle_specs USING (row_id)
+WHERE side = 'high' AND proposed <= 2000 AND wh_per_km / 1.609344 BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+"""

@@ -59,6 +59,11 @@ def range_rank_in_battery_class(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.rank_in_battery_class(load_table(spark, data_dir, "vehicle_specs"))
 
 
+def shared_name_bias_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far matching facts on the model name alone shifts each brand's reported averages."""
+    return summaries.shared_name_bias(load_table(spark, data_dir, "vehicle_specs"))
+
+
 def approx_models_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many models each brand has, to size the model dimension before building it."""
     return estimates.models_per_brand(kept_rows(load_table(spark, data_dir, "vehicle_specs")))

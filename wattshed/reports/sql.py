@@ -82,3 +82,17 @@ SELECT *, rank() OVER (PARTITION BY battery_class ORDER BY range_km DESC) AS ran
     median(range_km) OVER (PARTITION BY battery_class) AS class_median_km
 FROM used
 """
+
+SHARED_NAME_BIAS_BY_BRAND = f"""
+WITH used AS {named("vehicle_specs", PLAUSIBLE)},
+facts AS (
+    SELECT m.brand, battery_capacity_kwh AS battery, top_speed_kmh AS speed,
+        CASE WHEN m.brand = used.brand THEN battery END AS own_battery,
+        CASE WHEN m.brand = used.brand THEN speed END AS own_speed
+    FROM used JOIN (SELECT DISTINCT brand, model FROM used) m USING (model))
+SELECT brand, count(own_speed) AS own_facts, {rounded_mean("own_battery", 2)} AS own_avg_battery,
+    {rounded_mean("own_speed", 1)} AS own_avg_speed, count(*) AS matched_facts,
+    {rounded_mean("battery", 2)} AS matched_avg_battery, {rounded_mean("speed", 1)} AS matched_avg_speed
+FROM facts
+GROUP BY brand
+"""

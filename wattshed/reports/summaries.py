@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.vehicles import fill_names
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.specs import is_plausible
-from wattshed.functions.stats import pearson, varies
+from wattshed.functions.stats import as_decimal, pearson, rounded_ratio, varies
+from wattshed.operators.joins import lookup
+from wattshed.reports.rankings import BATTERY_PLACES, SPEED_PLACES
 from wattshed.schema import BATTERY, RANGE, SPEED, UNKNOWN, VEHICLE
+from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import local_frame
 
 BATTERY_CLASS_KWH = 10
@@ -94,3 +97,26 @@ def rank_in_battery_class(raw: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ranks), ["battery_class", RANGE]).select(
         "row_id", "battery_class", RANGE, "range_rank", "class_size", "class_median_km"
     )
+
+
+def shared_name_bias(raw: DataFrame) -> DataFrame:
+    """Each brand's averages over its own plausible rows, beside those that a star matched on model names reports.
+
+    Such a star credits a brand with every row that bears one of its model names. The sums per name give that
+    result without multiplying any rows.
+    """
+    sums = {"facts": F.lit(1), "battery": as_decimal(BATTERY), "speed": F.col(SPEED)}
+    vehicles = fill_names(raw.filter(is_plausible())).groupBy(*VEHICLE)
+    vehicles = materialize(vehicles.agg(*[F.sum(value).alias(f"own_{name}") for name, value in sums.items()]), "sums")
+    names = vehicles.groupBy("model").agg(*[F.sum(f"own_{name}").alias(f"matched_{name}") for name in sums])
+
+    def figures(side: str) -> list[Column]:
+        facts = F.sum(f"{side}_facts")
+        return [
+            facts.alias(f"{side}_facts"),
+            rounded_ratio(F.sum(f"{side}_battery"), facts, BATTERY_PLACES).alias(f"{side}_avg_battery"),
+            rounded_ratio(F.sum(f"{side}_speed"), facts, SPEED_PLACES).alias(f"{side}_avg_speed"),
+        ]
+
+    credited = lookup(vehicles, materialize(names, "names"), ["model"])
+    return credited.groupBy("brand").agg(*figures("own"), *figures("matched"))

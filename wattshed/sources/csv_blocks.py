@@ -22,7 +22,8 @@ RECORDS_PER_BLOCK = 2_000
 # A file in a folder is read by a single task up to this size, and in byte ranges beyond it.
 WHOLE_FILE_BYTES = 32 * 1024**2
 
-_BLOCK_COLUMNS = ("file_name", "modified_at", "encoding", "header", "digest", "first_record_no", "text")
+_FILE_COLUMNS = ("file_name", "modified_at", "encoding", "header", "digest")
+_BLOCK_COLUMNS = (*_FILE_COLUMNS, "first_record_no", "text")
 
 
 def is_top_level(suffix: str = "") -> Column:
@@ -60,14 +61,10 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 def blocks_of_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """Blocks of the top-level '.csv' files in a table of files. The task that reads a file only cuts it."""
-    blocks = decode_files(files).select(
-        "file_name",
-        "modified_at",
-        "encoding",
-        "header",
-        F.sha2("content", 256).alias("digest"),
-        F.posexplode_outer(csv.split_blocks(F.col("text"), records_per_block)).alias("block_no", "text"),
-    )
+    # The digest is taken in a step of its own: beside the generator it would be taken once per block.
+    decoded = decode_files(files).withColumn("digest", F.sha2("content", 256))
+    pieces = F.posexplode_outer(csv.split_blocks(F.col("text"), records_per_block)).alias("block_no", "text")
+    blocks = decoded.select(*_FILE_COLUMNS, pieces)
     blocks = blocks.withColumn("first_record_no", F.zeroifnull("block_no").cast("long") * records_per_block)
     tasks = shuffle_partitions(files.sparkSession)
     return blocks.select(*_BLOCK_COLUMNS).repartition(tasks, "file_name", "first_record_no")

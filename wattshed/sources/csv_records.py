@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def typed_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
 
     Columns that a file lacks, and numbers that cannot be read, are null.
     """
-    names = F.transform("header", lambda name: F.lower(name))
+    names = F.transform("header", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     places = F.transform(F.lit([name.lower() for name in schema.names]), lambda name: F.array_position(names, name))
     records = data_records(blocks.withColumn("places", places.cast("array<int>")))
     values = [

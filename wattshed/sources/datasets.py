@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattshed.functions import csv
 from wattshed.functions.numbers import TYPE_LADDER, type_rank
@@ -111,7 +111,7 @@ def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = Fal
 
     rows = spark.read.csv(
         path,
-        schema=", ".join(f"{quoted(name)} string" for name in unique_names(first[encoding])),
+        schema=StructType([StructField(name, StringType()) for name in unique_names(first[encoding])]),
         header=True,
         escape='"',
         encoding="UTF-8" if all_utf8 else "ISO-8859-1",

@@ -53,10 +53,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Bytes in a file, or in all files below a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, so that two spellings of it compare equal."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
@@ -71,16 +71,26 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda entry: entry.name)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small file by renaming a finished draft over it, so that no reader sees half of it."""
-    system, target = locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(target.getParent(), f".draft-{uuid4().hex}")
-    stream = system.create(draft)
+def _create(system: JavaObject, location: JavaObject, text: str) -> None:
+    stream = system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file by renaming a finished draft over it, so that no reader sees half of it.
+
+    A file system whose connector has no overwriting rename gets the file written in place.
+    """
+    system, target = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if not system.getConf().get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl"):
+        _create(system, target, text)
+        return
+    draft = hadoop.Path(target.getParent(), f".draft-{uuid4().hex}")
+    _create(system, draft, text)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, options)

@@ -55,13 +55,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into a scratch table and return that table.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into a scratch table and return that table, in the frame's session or the given one.
 
     This cuts the lineage, fixes values that depend on partitioning, and gives later steps real size statistics
     and column pruning.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattshed.session import run_concurrently
 from wattshed.sources import filesystem
-from wattshed.sources.tables import local_frame
+from wattshed.sources.tables import local_frame, table_file
 
 TABLE = "table"
 MAX_REPORT_ROWS = 10_000
@@ -29,8 +29,9 @@ def table_folder(zone: str, name: str) -> str:
     return filesystem.join(zone, f"{TABLE}={escaped}")
 
 
-def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at a path and return it as written."""
+def overwrite_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the table ``<name>.parquet`` in a folder and return it as written."""
+    path = table_file(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
@@ -59,8 +60,8 @@ def row_counts(spark: SparkSession, zone: str) -> DataFrame:
     """The ``row_count`` of each ``table`` with rows in a zone, from the files' footers and whatever their columns."""
     if not filesystem.exists(spark, zone):
         return local_frame(spark, [], f"`{TABLE}` string, row_count long")
-    tables = spark.read.schema(f"`{TABLE}` string").parquet(filesystem.literal(zone))
-    return tables.groupBy(TABLE).agg(F.count("*").alias("row_count"))
+    reader = spark.read.schema(f"`{TABLE}` string").option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(filesystem.literal(zone)).groupBy(TABLE).agg(F.count("*").alias("row_count"))
 
 
 def write_csv_report(report: DataFrame, path: str, order: Sequence[Column | str]) -> None:

@@ -11,6 +11,7 @@ LAKE_SETTING = "spark.wattshed.lake"
 
 RAW_PREFIX = "raw_"
 PROCESSED_PREFIX = "processed_"
+QUARANTINED_PREFIX = "quarantined_"
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ from wattshed.history.snapshots import latest_snapshot
 from wattshed.operators.joins import lookup
 from wattshed.schema import FACT_MEASURES
 from wattshed.sources.scratch import scratch_folder
-from wattshed.sources.sinks import overwrite_parquet
-from wattshed.sources.tables import load_table, table_file
+from wattshed.sources.sinks import overwrite_table
+from wattshed.sources.tables import load_table
 from wattshed.star.audit import integrity_problems, name_fanout
 from wattshed.star.build import BY_VEHICLE, build_dimensions, build_star, distinct_vehicles
 from wattshed.star.merge import merge_dimensions, new_models, upsert_facts
@@ -46,8 +46,8 @@ def merge_dimensions_stable_keys(spark: SparkSession, data_dir: str) -> DataFram
         rows, "row_id", load_table(spark, data_dir, "stored_brands"), load_table(spark, data_dir, "stored_models")
     )
     folder = scratch_folder(spark, "dimensions")
-    overwrite_parquet(brands, table_file(folder, "dim_brand"))
-    written = overwrite_parquet(models, table_file(folder, "dim_model"))
+    overwrite_table(brands, folder, "dim_brand")
+    written = overwrite_table(models, folder, "dim_model")
     return written.select("model_id", "model", "brand", "brand_id", "is_new")
 
 
@@ -57,7 +57,7 @@ def upsert_facts_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_models = load_table(spark, data_dir, "stored_models").drop("brand_id")
     models = stored_models.unionByName(new_models(distinct_vehicles(cleaned, "row_id"), stored_models))
     facts = upsert_facts(cleaned, models, load_table(spark, data_dir, "stored_facts"))
-    return overwrite_parquet(facts, table_file(scratch_folder(spark, "upsert"), "fact_vehicle_spec"))
+    return overwrite_table(facts, scratch_folder(spark, "upsert"), "fact_vehicle_spec")
 
 
 def vehicle_full(spark: SparkSession, data_dir: str) -> DataFrame:

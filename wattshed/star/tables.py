@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.operators.joins import lookup
 from wattshed.schema import CARGO, CORE_MEASURES, TOWING
 from wattshed.sources import filesystem
-from wattshed.sources.sinks import overwrite_parquet
+from wattshed.sources.sinks import overwrite_table
 from wattshed.sources.tables import load_table, table_file
 
 TABLE_NAMES = ("dim_brand", "dim_model", "fact_vehicle_spec")
@@ -56,7 +56,7 @@ def write_star(star: Star, folder: str, on_written: TableListener | None = None)
     filesystem.write_json(spark, state, {"complete": False})
     written = []
     for name, rows in zip(TABLE_NAMES, (star.brands, star.models, star.facts)):
-        written.append(overwrite_parquet(rows, table_file(folder, name)))
+        written.append(overwrite_table(rows, folder, name))
         if on_written:
             on_written(name, table_file(folder, name))
     filesystem.write_json(spark, state, {"complete": True})

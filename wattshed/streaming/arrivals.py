@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.csv import LATIN_1
+from wattshed.functions.times import utc_date
 from wattshed.plans.transform import gate_snapshots
 from wattshed.schema import SNAPSHOT, SPEC_SCHEMA
 from wattshed.sources.csv_blocks import blocks_of_entries, blocks_of_files
@@ -63,9 +64,9 @@ class RawFileLander(StreamJob):
 
     def result(self) -> DataFrame:
         """The ledger per UTC day of the files' last change."""
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86_400).cast("int"))
         landed = F.col("fault").isNull()
-        return self.files().groupBy(day.alias("modified_day")).agg(
+        days = self.files().groupBy(utc_date("modified_at").alias("modified_day"))
+        return days.agg(
             F.count_if(landed).alias("landed_files"),
             F.count_if(~landed).alias("failed_files"),
             F.count_if(landed & (F.col("encoding") == LATIN_1)).alias("latin1_files"),

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattshed.functions.specs import is_withdrawal
+from wattshed.operators.joins import shuffle_partitions
 from wattshed.schema import UPDATE_SCHEMA
 from wattshed.sources import filesystem
-from wattshed.sources.scratch import scratch_scope
+from wattshed.sources.scratch import materialize, scratch_scope
 from wattshed.sources.tables import local_frame
 
 BATCH = "batch"
@@ -19,6 +20,8 @@ BATCH = "batch"
 # Spark would otherwise ignore a file that is moved in with a modification time a week behind the others.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def watch(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the rows of the Parquet files that appear anywhere below a folder."""
@@ -40,33 +43,47 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job below ``folder``. It handles what has arrived and stops, or keeps running every ``interval``."""
+    """A job below ``folder``. It handles what has arrived and stops, or keeps running every ``interval``.
+
+    ``state_partitions`` is fixed by the job's first start, and defaults to the session's shuffle partitions.
+    """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         """The place of one of the job's tables."""
         return filesystem.join(self.folder, name)
 
-    def _writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.path("_checkpoint"))
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-
-    def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        def handle_once(batch: DataFrame, batch_id: int) -> None:
-            # Counting runs every partition, which commits the stream's state even if the handler skips a replay.
-            batch.persist().count()
-            try:
-                with scratch_scope(self.spark):
-                    handle(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return self._writer(stream, mode).foreachBatch(handle_once).start()
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        usual = shuffle_partitions(self.spark)
+        # A query copies the session's settings as it starts.
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", self.path("_checkpoint")).start()
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+    def _for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
+        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy))
+
+    def _for_each_stateful_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Run each batch in full exactly once, which commits the state however often or little the handler reads it.
+
+        The handler gets the rows in the job's own session, since that of a stateful stream has no adaptive execution.
+        """
+
+        def handle_written(batch: DataFrame, batch_id: int) -> None:
+            handle(materialize(batch, "batch", self.spark), batch_id)
+
+        return self._for_each_batch(stream, handle_written, mode)
 
 
 @dataclass(frozen=True)

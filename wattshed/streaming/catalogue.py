@@ -39,7 +39,7 @@ class CurrentSpecs(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
-        return self._for_each_batch(_winning_messages(feed, is_kept()), self.handle, "update")
+        return self._for_each_stateful_batch(_winning_messages(feed, is_kept()), self.handle, "update")
 
     def handle(self, winners: DataFrame, batch_id: int) -> None:
         """Upsert the vehicles that the batch touched, and delete the withdrawn ones."""
@@ -51,7 +51,7 @@ class CurrentSpecs(StreamJob):
 
 
 class BrandReport(CurrentSpecs):
-    """Keep each brand's averages and longest range current without reading all its vehicles again.
+    """Keep each brand's averages and longest range current without aggregating all its vehicles again.
 
     A revised or withdrawn vehicle is subtracted from exact sums. These are kept per brand and range, at most 1,981
     rows a brand, so that the next longest range is at hand when the longest goes.
@@ -69,7 +69,7 @@ class BrandReport(CurrentSpecs):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. Only plausible listings count."""
-        return self._for_each_batch(_winning_messages(feed, is_plausible()), self.handle, "update")
+        return self._for_each_stateful_batch(_winning_messages(feed, is_plausible()), self.handle, "update")
 
     def handle(self, winners: DataFrame, batch_id: int) -> None:
         """Correct the sums first, while the vehicle table still holds the values that have to be taken out."""

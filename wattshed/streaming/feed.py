@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.cleaning.vehicles import clean, kept_rows
 from wattshed.functions.specs import FAULT_COUNTERS, all_of, is_kept, is_valid
+from wattshed.functions.times import seconds_between
 from wattshed.operators.joins import lookup
 from wattshed.operators.ordered import running
 from wattshed.schema import CLEANED_COLUMNS, RANGE, UPDATE_SCHEMA, VEHICLE
@@ -26,7 +27,7 @@ class CleanUpdates(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. Spark's file sink logs what it has written, so a replay adds nothing."""
-        return self._writer(self._cleaned(feed)).format("parquet").start(self.path("processed"))
+        return self._launch(self._cleaned(feed).writeStream.format("parquet").option("path", self.path("processed")))
 
     def result(self) -> DataFrame:
         """The processed table."""
@@ -44,16 +45,16 @@ class HourlyQuality(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. There is no watermark, so an hour stays open for late messages; it costs one row of state."""
-        delay = F.unix_micros("received_at") - F.unix_micros("issued_at")
-        hours = first_deliveries(feed).groupBy(F.window("issued_at", "1 hour")).agg(
+        by_hour = first_deliveries(feed).groupBy(F.window("issued_at", "1 hour"))
+        hours = by_hour.agg(
             F.count("*").alias("messages"),
-            F.count_if(delay > LATE_AFTER_SECONDS * 1_000_000).alias("late"),
+            F.count_if(seconds_between("issued_at", "received_at") > LATE_AFTER_SECONDS).alias("late"),
             F.count_if(is_kept()).alias("kept"),
             *[F.count_if(is_kept() & ~is_valid(name)).alias(counter) for name, counter in FAULT_COUNTERS.items()],
         )
         passed = all_of(F.col(counter) == 0 for counter in FAULT_COUNTERS.values())
         hours = hours.withColumns({"hour_start": F.col("window.start"), "passed": passed})
-        return self._for_each_batch(hours, self._hours.apply, "update")
+        return self._for_each_stateful_batch(hours, self._hours.apply, "update")
 
     def result(self) -> DataFrame:
         """The stored results per hour."""
@@ -80,7 +81,7 @@ class RangeAlerts(StreamJob):
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
         messages = kept_rows(first_deliveries(feed.filter(is_kept())))
-        return self._for_each_batch(messages.select(*VEHICLE, "issued_at", "update_id", RANGE), self.handle)
+        return self._for_each_stateful_batch(messages.select(*VEHICLE, "issued_at", "update_id", RANGE), self.handle)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Judge the new messages, and again those that now follow a new one."""

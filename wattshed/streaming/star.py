@@ -45,7 +45,7 @@ class StarLoader(StreamJob):
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
         cleaned = clean(first_deliveries(feed.filter(is_kept())))
-        return self._for_each_batch(cleaned.select("update_id", *VEHICLE, *FACT_MEASURES), self.handle)
+        return self._for_each_stateful_batch(cleaned.select("update_id", *VEHICLE, *FACT_MEASURES), self.handle)
 
     def handle(self, cleaned: DataFrame, batch_id: int) -> None:
         """Write new brands, then new models, then facts, so that no row ever refers to a missing member."""
