@@ -42,7 +42,9 @@ def kept_rows(folder: str, table: str) -> list[dict[str, Any]]:
 
 def measured(folder: str) -> tuple[list[dict[str, Any]], np.ndarray]:
     """The fully measured rows of the export, and their six standardised measures."""
-    rows = [row for row in read_rows(folder, "vehicle_specs") if is_valid(row) and all((row[s] or 0) > 0 for s in SIZES)]
+    rows = [
+        row for row in read_rows(folder, "vehicle_specs") if is_valid(row) and all((row[s] or 0) > 0 for s in SIZES)
+    ]
     values = np.array([[row[name] for name in CORE + SIZES] for row in rows], float)
     return rows, (values - values.mean(axis=0)) / values.std(axis=0) if rows else values
 
@@ -106,7 +108,9 @@ class CsvFile:
         self.is_sound = bool(self.header) and all(record and len(record) <= len(self.header) for record in self.records)
 
     def padded(self) -> list[list[str | None]]:
-        return [[field or None for field in record + [""] * (len(self.header) - len(record))] for record in self.records[1:]]
+        return [
+            [field or None for field in record + [""] * (len(self.header) - len(record))] for record in self.records[1:]
+        ]
 
     def types(self) -> list[str]:
         ladder, rows = ["int", "bigint", "double", "string"], self.padded()

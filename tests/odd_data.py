@@ -48,9 +48,11 @@ SCHEMAS = {
 }
 
 _BIG = 2**62
-_BRANDS = ["Alpha", "Alpha", "Alpha", "alpha", " Alpha", "Ålpha", "Ålpha", "Beta, Inc", "ΟΔΟΣ", "岚汐", "￮", "🚗"]
+_BRANDS = ["Alpha", "Alpha", "Alpha", "alpha", " Alpha", "Ålpha", "A\u030alpha", "Beta, Inc", "ΟΔΟΣ", "岚汐", "￮", "🚗"]
 _BRANDS += ["ALL", "Unknown", "\t", "", "  ", None]
-_MODELS = ["One", "one ", "Ona", "On", "Oen", "Onee", 'Two "X"', "Line\r\nbreak", "007", "🚗", "🚙", "\xa0", "", " ", None]
+_MODELS = [
+    "One", "one ", "Ona", "On", "Oen", "Onee", 'Two "X"', "Line\r\nbreak", "007", "🚗", "🚙", "\xa0", "", " ", None
+]
 _CARGO = ["450", "450 L", "1,350", "22 banana boxes", "22 Banana Boxes", "400-500", "approx. 450", "450 l.", "banana"]
 _CARGO += ["1.2.3", ".", "９５５", "12\n", "", None]
 _SNAPSHOTS = ["s", "s (copy)", "s.1", "s/50%:[a]", "s_v10", "s_v9", "só"]
@@ -92,7 +94,7 @@ def odd_files(rng: random.Random) -> dict[str, bytes]:
     files = {
         "plain.csv": f"{header}\n{row}\n{row}\n".encode(),
         "plain (copy).csv": f"{header}\n{row}\n{row}\n".encode(),
-        "bom.csv": f"﻿\r\n{header.upper()}\r\n\r\n{row}".encode(),
+        "bom.csv": f"\ufeff\r\n{header.upper()}\r\n\r\n{row}".encode(),
         "latin.csv": b"\xef\xbb\xbfmodel,Brand,br\xe4nd\nC4,Citro\xebn\n\xc3\xa9,\n",
         "numbers.csv": b"range_km,battery_capacity_kwh,top_speed_kmh,a,b\n+07,.5e1, 7,2147483648,1\n"
         b'2147483648,5.,NA,-1,9223372036854775808\n"7\n",NaN,7.0,"",2\n',
@@ -129,7 +131,11 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict[str, Any]]]:
 
     specs = [_spec(rng) if number % 3 else popular for number in range(600)]
     snapshots = [
-        {"snapshot_name": name, "delivered_at": at(day * 24 + rng.randrange(3)), **_spec(rng, name not in ("s.1", "s_v10"))}
+        {
+            "snapshot_name": name,
+            "delivered_at": at(day * 24 + rng.randrange(3)),
+            **_spec(rng, passes_gate=name not in ("s.1", "s_v10")),
+        }
         for name, day in zip(_SNAPSHOTS, [2, 1, 0, 6, 3, 3, 4])
         for _ in range(150)
     ]
@@ -138,12 +144,22 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict[str, Any]]]:
     updates = []
     for number in range(500):
         issued = rng.randrange(150)
-        message = {"update_id": next(ids), "issued_at": at(issued), "received_at": at(issued + rng.choice([-1, 0, 1, 90]))}
+        message = {
+            "update_id": next(ids), "issued_at": at(issued), "received_at": at(issued + rng.choice([-1, 0, 1, 90]))
+        }
         message.update(_spec(rng), withdrawn=rng.choice([True, None, False, False, False]))
-        updates += [{**message, "brand": "Alpha", "model": "One"} if number % 3 == 0 else message] * rng.choice([1, 1, 2])
+        if number % 3 == 0:
+            message.update(brand="Alpha", model="One")
+        updates += [message] * rng.choice([1, 1, 2])
 
-    brands = [{"brand_id": number * 3, "brand": name} for number, name in enumerate(["Alpha", "Unknown", "🚗", "￮", "Idle"])]
-    pairs = [(brand, model) for brand in ("Alpha", "Unknown", "🚗", "alpha") for model in ("One", "Unknown", "M1", "M2", "007")]
+    brands = [
+        {"brand_id": number * 3, "brand": name} for number, name in enumerate(["Alpha", "Unknown", "🚗", "￮", "Idle"])
+    ]
+    pairs = [
+        (brand, model)
+        for brand in ("Alpha", "Unknown", "🚗", "alpha")
+        for model in ("One", "Unknown", "M1", "M2", "007")
+    ]
     models = [
         {"model_id": _BIG + 7 * number, "brand": brand, "model": model, "brand_id": rng.choice([0, 3, 6, 9, 13])}
         for number, (brand, model) in enumerate(pairs)

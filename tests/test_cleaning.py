@@ -41,6 +41,8 @@ def test_sizes_become_metres_and_unknown_columns_pass_through(spark):
 
 def test_columns_in_another_case_and_numbers_sent_as_text(spark):
     raw = export(spark, {}, {}).withColumnRenamed("battery_capacity_kwh", "battery_capacity_kWh")
-    raw = raw.withColumns({"range_km": F.when(F.col("row_id") == 1, "400.5").otherwise("NA"), "price (k.EUR)": F.lit(9)})
+    raw = raw.withColumns(
+        {"range_km": F.when(F.col("row_id") == 1, "400.5").otherwise("NA"), "price (k.EUR)": F.lit(9)}
+    )
     (row,) = clean(raw).collect()
     assert (row["battery_capacity_kwh"], row["range_km"], row["price (k.EUR)"]) == (60.0, 400.5, 9)

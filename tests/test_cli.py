@@ -34,9 +34,15 @@ def test_a_refused_export_reaches_the_lake_and_the_reports_through_quarantine(ro
     assert main(["daily", root, "--lake", f"{root}/lake"]) == main(["transform", root]) == main(["reports", root]) == 3
     for command in (["quarantine"], ["model", "--grain", "vehicle"], ["load", "--lake", f"{root}/lake"], ["analyse"]):
         assert main([*command, root]) == 0
-    assert len(pq.read_table(f"{root}/lake/processed")) == len(pq.read_table(f"{root}/modeled/fact_vehicle_spec.parquet"))
+    facts = pq.read_table(f"{root}/modeled/fact_vehicle_spec.parquet")
+    assert len(pq.read_table(f"{root}/lake/processed")) == len(facts)
     assert len(list(Path(root, "analysis").glob("*.csv"))) == 3
 
+    assert main(["reconcile", root, "--lake", f"{root}/lake", "--output", f"{root}/check"]) == 0
+    assert pq.read_table(f"{root}/check")["status"].to_pylist() == ["identical"]
+    assert main(["merge", root, f"{root}/modeled", f"{root}/merged"]) == 0
+    assert len(pq.read_table(f"{root}/merged/fact_vehicle_spec.parquet")) == len(facts)
+
 
 @pytest.mark.parametrize(
     ("command", "rows"),
@@ -48,11 +54,12 @@ def test_results_can_be_written_as_tables(root, command, rows):
     assert len(pq.read_table(f"{root}/out")) == rows
 
 
-def test_consolidate_and_query(root, capsys):
+def test_results_are_printed(root, capsys):
+    assert main(["history", f"{supplied_data('sf0.001')}/spec_snapshots.parquet", f"{root}/history"]) == 0
     assert main(["consolidate", root]) == 0
     assert main(["query", "avg_speed_by_brand", supplied_data("sf0.001")]) == 0
     printed = capsys.readouterr().out
-    assert "export.csv" in printed and "avg_speed" in printed
+    assert "valid_from" in printed and "export.csv" in printed and "avg_speed" in printed
 
 
 def test_learned_rules_drive_the_gate(root):

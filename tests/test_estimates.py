@@ -50,7 +50,9 @@ def test_sketch_store_takes_each_snapshot_once(spark, tmp_path):
     names = last_names(snapshots, 8)
     for arrived in (names[:3], names[2:], names):
         store_snapshot_sketches(only(snapshots, arrived), store)
-    assert_rows(catalogue_growth(spark, store), tuples(queries.approx_catalogue_growth(spark, supplied_data("sf0.001"))))
+    assert_rows(
+        catalogue_growth(spark, store), tuples(queries.approx_catalogue_growth(spark, supplied_data("sf0.001")))
+    )
 
 
 def test_measure_quantiles(spark, data):

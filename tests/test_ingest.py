@@ -111,7 +111,9 @@ def test_consolidation_cleans_and_counts_resent_files_once(spark, files):
 @pytest.mark.parametrize("in_ranges", [False, True])
 def test_files_in_a_folder_read_alike_whole_or_in_byte_ranges(spark, tmp_path, in_ranges):
     contents = odd_files(random.Random(1)).items()
-    files = [CsvFile(name, data) for name, data in contents if name.endswith(".csv") and "/" not in name and len(data) < 999]
+    files = [
+        CsvFile(name, data) for name, data in contents if name.endswith(".csv") and "/" not in name and len(data) < 999
+    ]
     for file in files:
         (tmp_path / file.name).write_bytes(file.content)
     entries = filesystem.list_folder(spark, str(tmp_path))

@@ -39,7 +39,9 @@ def zones(tmp_path):
 
 def deliver(zones, name, *vehicles, encoding="utf-8"):
     """Write a snapshot of vehicles, each given as 'brand,model,speed'."""
-    rows = [f"{vehicle},{60 + n % 9}.5,Li,{400 + n % 9},,450 L,FWD,4500,1800,1500,5" for n, vehicle in enumerate(vehicles)]
+    rows = [
+        f"{vehicle},{60 + n % 9}.5,Li,{400 + n % 9},,450 L,FWD,4500,1800,1500,5" for n, vehicle in enumerate(vehicles)
+    ]
     Path(zones.raw, name).write_text("\n".join([HEADER, *rows]), encoding)
 
 
@@ -74,7 +76,7 @@ class TestExtract:
     def test_a_broken_file_leaves_its_earlier_table_and_the_others_alone(self, spark, zones, whole_file_bytes, caplog):
         contents = {
             "a.csv": b"brand,n\r\nCitro\xebn,1\r\n\r\n# x \r\n",
-            "b.csv": '﻿brand,n\n"Škoda\n""Auto""",2.5\n'.encode(),
+            "b.csv": '\ufeffbrand,n\n"Škoda\n""Auto""",2.5\n'.encode(),
             "c.csv": b"x\n",
             "d.csv": b'x\n"open\n',
             "e.csv": b"",

@@ -21,14 +21,18 @@ SCALES = ("sf0.001", "sf0.01")
 
 
 def _examples(predictions, held_out):
-    return [(row_id, known, guess) for row_id, held, known, guess in predictions if held == held_out and known is not None]
+    return [
+        (row_id, known, guess) for row_id, held, known, guess in predictions if held == held_out and known is not None
+    ]
 
 
 def test_tradeoff_tiers(spark, data):
     rows = list(filter(is_valid, read_rows(data, "vehicle_specs")))
     points = [(row["top_speed_kmh"], row["range_km"], row["battery_capacity_kwh"]) for row in rows]
     tiers = peel_tiers(points, 5)
-    expected = [(row["row_id"], tiers[point], *map(row.get, CORE)) for row, point in zip(rows, points) if point in tiers]
+    expected = [
+        (row["row_id"], tiers[point], *map(row.get, CORE)) for row, point in zip(rows, points) if point in tiers
+    ]
     assert_rows(queries.best_tradeoff_tiers(spark, data), expected)
 
 
@@ -119,7 +123,11 @@ def _plain_litres(row):
             lambda row: is_valid(row, *CORE[:2]),
             lambda row: row["range_km"] if is_valid(row, "range_km") else None,
         ),
-        (queries.predict_drivetrain, is_valid, lambda row: row["drivetrain"] if row["drivetrain"] in DRIVETRAINS else None),
+        (
+            queries.predict_drivetrain,
+            is_valid,
+            lambda row: row["drivetrain"] if row["drivetrain"] in DRIVETRAINS else None,
+        ),
         (queries.impute_cargo_volume, lambda row: True, _plain_litres),
     ],
     ids=["range", "drivetrain", "cargo"],

@@ -26,7 +26,8 @@ def test_history_extended_snapshot_by_snapshot_equals_a_rebuild(snapshots, tmp_p
 
 
 def test_updates_may_be_applied_in_any_order_and_again(spark, snapshots, data_folders):
-    updates, catalogue = load_table(spark, data_folders["odd"], "spec_updates"), catalogue_of(latest_snapshot(snapshots))
+    updates = load_table(spark, data_folders["odd"], "spec_updates")
+    catalogue = catalogue_of(latest_snapshot(snapshots))
     withdrawals_first = apply_updates(catalogue, updates.filter(F.col("withdrawn")))
     twice = apply_updates(apply_updates(withdrawals_first, updates), updates)
     assert_rows(twice, tuples(apply_updates(catalogue, updates)))

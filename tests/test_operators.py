@@ -34,7 +34,8 @@ def _skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, how):
-    rows, partners = _skewed(spark), spark.range(900).select((F.col("id") % 600).alias("key"), F.col("id").alias("value"))
+    rows = _skewed(spark)
+    partners = spark.range(900).select((F.col("id") % 600).alias("key"), F.col("id").alias("value"))
     salted, plain = lookup(rows, partners, ["key"], how), rows.join(partners, "key", how)
     assert_rows(salted.groupBy(*salted.columns).count(), tuples(plain.groupBy(*plain.columns).count()))
 
@@ -60,7 +61,9 @@ def test_numbering_is_gapless_across_slices(spark, rng):
 
 def test_running_values_carry_over_slices(spark, rng):
     groups = ["hot"] * 6 + [None, None, "a", "z"]
-    rows = [(rng.choice(groups), step, rng.randrange(9), step if rng.random() < 0.005 else None) for step in range(3000)]
+    rows = [
+        (rng.choice(groups), step, rng.randrange(9), step if rng.random() < 0.005 else None) for step in range(3000)
+    ]
     expected, total, mark = [], Counter(), {}
     for row in rows:
         total[row[0]] += row[2]
@@ -73,8 +76,13 @@ def test_running_values_carry_over_slices(spark, rng):
 
 
 def test_exact_quantiles(spark, rng):
-    groups = {name: sorted(float(rng.randrange(500)) for _ in range(size)) for name, size in {"a": 1, "b": 4, None: 999}.items()}
-    table = local_frame(spark, [(name, x) for name, values in groups.items() for x in [*values, None]], "g string, x double")
+    groups = {
+        name: sorted(float(rng.randrange(500)) for _ in range(size))
+        for name, size in {"a": 1, "b": 4, None: 999}.items()
+    }
+    table = local_frame(
+        spark, [(name, x) for name, values in groups.items() for x in [*values, None]], "g string, x double"
+    )
     expected = [(name, *[xs[math.ceil(len(xs) * p / 100) - 1] for p in (25, 100)]) for name, xs in groups.items()]
     assert_rows(exact_quantiles(table, ["g"], "x", {"low": 25, "top": 100}), expected)
 
@@ -86,7 +94,9 @@ def test_as_of_join_takes_the_latest_state_at_or_before(spark, rng):
         for key, time, event in events
     ]
     events = local_frame(spark, events, "key string, time int, event int")
-    assert_rows(as_of_join(events, local_frame(spark, states, "key string, time int, state int"), ["key"], "time"), expected)
+    assert_rows(
+        as_of_join(events, local_frame(spark, states, "key string, time int, state int"), ["key"], "time"), expected
+    )
 
 
 def test_sample_meets_each_quota_however_the_rows_are_stored(spark):
@@ -103,7 +113,8 @@ def test_sample_meets_each_quota_however_the_rows_are_stored(spark):
 
 def test_components_of_a_long_chain_a_large_star_and_pairs(spark):
     groups = [range(600), range(1000, 3000), range(5000, 5002), range(-9, -6)]
-    edges = [(a, a + 1) for group in (groups[0], *groups[2:]) for a in group[:-1]] + [(2000, leaf) for leaf in groups[1]]
+    edges = [(a, a + 1) for group in (groups[0], *groups[2:]) for a in group[:-1]]
+    edges += [(2000, leaf) for leaf in groups[1]]
     found = defaultdict(list)
     for node, component in tuples(connected_components(local_frame(spark, edges, "a long, b long"))):
         found[component].append(node)
@@ -115,7 +126,9 @@ def test_one_edit_pairs_at_every_length_and_piece_boundary(spark, rng):
     for length in (62, 63, 64, 65, 127, 128, 129, 300):
         base = "".join(rng.choices("ab🚗", k=length))
         places = {place for place in (0, 62, 63, 64, 65, 127, 128, length - 1, length) if place <= length}
-        texts |= {base, *[base[:p] + new + base[p + cut :] for p in places for new, cut in (("é", 0), ("é", 1), ("", 1))]}
+        texts |= {
+            base, *[base[:p] + new + base[p + cut :] for p in places for new, cut in (("é", 0), ("é", 1), ("", 1))]
+        }
     rows = [(key, "g" if key % 9 else "h", text) for key, text in enumerate(sorted(texts))]
     expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and one_edit_apart(a[2], b[2])]
     pairs = one_edit_pairs(local_frame(spark, rows, "key long, g string, text string"), "key", "g", "text")
@@ -130,7 +143,7 @@ def test_pareto_tiers(spark, rng):
 
 SHAPES = {
     "mixed": lambda rng, n: (rng.choice("abcde"), rng.random(), rng.random()),
-    "grid with copies": lambda rng, n: (rng.choice("aaab"), *([rng.randrange(9), rng.randrange(9)] if n % 3 else [4, 4])),
+    "grid with copies": lambda rng, n: (rng.choice("aaab"), *(rng.choices(range(9), k=2) if n % 3 else [4, 4])),
     "groups far apart": lambda rng, n: ("abc"[n % 3], n % 3 * 100 + rng.random(), rng.random()),
     "three rivals in all": lambda rng, n: ("b" if n < 3 else "a", rng.random(), rng.random()),
     "no rivals": lambda rng, n: ("a", rng.random(), rng.random()),

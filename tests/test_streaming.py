@@ -28,10 +28,10 @@ from wattshed.streaming.star import StarLoader
 from wattshed.streaming.upserts import UpsertTable
 
 FEED = odd_tables()["spec_updates"]
-MESSAGES = sorted(
-    ({**row, "brand": filled(row["brand"]), "model": filled(row["model"])} for row in {m["update_id"]: m for m in FEED}.values()),
-    key=lambda row: (row["issued_at"], row["update_id"]),
-)
+MESSAGES = [
+    {**row, "brand": filled(row["brand"]), "model": filled(row["model"])}
+    for _, row in sorted({(row["issued_at"], row["update_id"]): row for row in FEED}.items())
+]
 LISTINGS = [row for row in MESSAGES if not row["withdrawn"] and is_kept(row)]
 
 
@@ -116,7 +116,9 @@ def test_brand_report_retracts_once_wherever_a_batch_is_cut_off(spark, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="went away"):
         patch.setattr(BatchLog, "append", append_and_fail)
-        _run_feed(job, watched, [[_message(4, 1, model="Far", range_km=300), _message(5, 1, brand="Gone", withdrawn=True)]])
+        _run_feed(
+            job, watched, [[_message(4, 1, model="Far", range_km=300), _message(5, 1, brand="Gone", withdrawn=True)]]
+        )
     job.start(watch_feed(spark, str(watched))).awaitTermination()
     assert_rows(job.result(), [("Alpha", 2, 60.0, 180.0, 400)])
 
@@ -183,7 +185,9 @@ def test_raw_files_land_once_and_a_broken_one_stops_nothing(spark, tmp_path, wat
         for name, content in files.items():
             (watched / name).write_bytes(content)
         job.start(watch_raw_folder(spark, str(watched))).awaitTermination()
-    expected = [("a b+%20.csv", "Citroën", "Citroën,1"), ("a b+%20.csv", "Beta", "Beta"), ("c.csv", "Gamma", "One,Gamma")]
+    expected = [
+        ("a b+%20.csv", "Citroën", "Citroën,1"), ("a b+%20.csv", "Beta", "Beta"), ("c.csv", "Gamma", "One,Gamma")
+    ]
     assert_rows(job.records().select("file_name", "brand", "record"), expected)
     assert_rows(job.result().groupBy().sum(), [(3, 1, 1, 3)])
 
@@ -196,7 +200,9 @@ def test_refused_and_late_snapshots_never_displace_the_served_one(spark, tmp_pat
         row = {**SOUND_VEHICLE, "row_id": hour, "snapshot_name": name, "delivered_at": at(hour), "top_speed_kmh": speed}
         _arrive(watched, "spec_snapshots", [row] * size)
         job.start(watch(spark, str(watched), SNAPSHOT_SCHEMA)).awaitTermination()
-    served = [("x", 1, 1, False, None, None), ("c", 2, 2, True, "c", 2), ("a", 3, 3, True, "c", 2), ("d", 4, 4, True, "d", 4)]
+    served = [
+        ("x", 1, 1, False, None, None), ("c", 2, 2, True, "c", 2), ("a", 3, 3, True, "c", 2), ("d", 4, 4, True, "d", 4)
+    ]
     assert_rows(job.result(), served)
     zones = Zones(job.folder)
     assert_rows(row_counts(spark, zones.processed), [("processed_c", 2), ("processed_a", 3), ("processed_d", 4)])

@@ -56,14 +56,9 @@ STREAMS = {
     "star": (StarLoader, watch_feed),
 }
 
-_ARGUMENTS = {
-    "root": {"help": "data root: the folder or URI that holds raw/ and the other zones"},
-    "snapshots": {"help": "Parquet table of raw snapshots with row_id and snapshot_name columns"},
-    "--lake": {"help": f"folder or URI of the data lake (default: the Spark setting {LAKE_SETTING})"},
-    "--rules": {"help": "JSON file of quality rules to use instead of the built-in eight"},
-    "--grain": {"choices": GRAINS, "default": "model-name", "help": "what a fact is matched to its model on"},
-    "--output": {"help": "write the result as a new Parquet table here instead of printing its first rows"},
-}
+REFUSED = 3
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -77,26 +72,138 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _zones(args: Namespace) -> Zones:
-    return Zones(args.root, getattr(args, "lake", None))
+_ARGUMENTS = {
+    "root": {"help": "data root: the folder or URI that holds raw/ and the other zones"},
+    "snapshots": {"help": "Parquet table of raw snapshots with row_id and snapshot_name columns"},
+    "tables": {"help": "folder that holds the tables as <name>.parquet"},
+    "watched": {"help": "folder in which the input arrives"},
+    "folder": {"help": "folder in which the job keeps its tables"},
+    "stored": {"help": "folder of the existing star"},
+    "merged": {"help": "folder for the merged star"},
+    "rule_file": {"help": "JSON file to write, for use with --rules"},
+    "report": {"choices": INSPECTIONS},
+    "job": {"choices": STREAMS},
+    "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "--lake": {"help": f"folder or URI of the data lake (default: the Spark setting {LAKE_SETTING})"},
+    "--rules": {"help": "JSON file of quality rules to use instead of the built-in eight"},
+    "--grain": {"choices": GRAINS, "default": "model-name", "help": "what a fact is matched to its model on"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
+    "--seed-star": {"help": "for the star job: folder of a star whose dimensions it starts from"},
+    "--output": {"help": "write the result as a new Parquet table here instead of printing its first rows"},
+}
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def _command(*arguments: str) -> Callable[[Command], Command]:
+    """Offer a function as a subcommand with these of ``_ARGUMENTS``. Its docstring is the help text."""
+
+    def register(command: Command) -> Command:
+        _COMMANDS[command] = arguments
+        return command
+
+    return register
 
 
 def _rules(spark: SparkSession, args: Namespace) -> Sequence[Rule]:
     return load_rules(spark, args.rules) if args.rules else GATE_RULES
 
 
+@_command("root", "--lake", "--rules", "--grain")
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
-    return DailyRun(spark, _zones(args), rules=_rules(spark, args), match_on=GRAINS[args.grain]).run()
+    """Extract, transform, model and load, resuming a run that stopped."""
+    return DailyRun(spark, Zones(args.root, args.lake), rules=_rules(spark, args), match_on=GRAINS[args.grain]).run()
+
+
+@_command("root", "--lake", "--output")
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land each raw CSV dataset as Parquet and publish the raw zone."""
+    return run_extract(spark, Zones(args.root, args.lake))
+
+
+@_command("root", "--rules")
+def _transform(spark: SparkSession, args: Namespace) -> None:
+    """Clean and gate the latest raw snapshot."""
+    run_transform(spark, Zones(args.root), _rules(spark, args))
 
 
+@_command("root", "--grain")
+def _model(spark: SparkSession, args: Namespace) -> None:
+    """Build the star from the latest processed snapshot."""
+    run_model(spark, Zones(args.root), GRAINS[args.grain])
+
+
+@_command("root", "--lake")
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Publish the latest processed snapshot to the lake."""
+    run_load(spark, Zones(args.root, args.lake))
+
+
+@_command("root", "--output")
+def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the reports from the star."""
+    return run_analysis(spark, Zones(args.root))
+
+
+@_command("root", "--output")
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Transform, model and analyse in one go."""
+    return run_reports(spark, Zones(args.root))
+
+
+@_command("root", "--output")
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean and gate every raw snapshot."""
+    return run_backfill(spark, Zones(args.root))
+
+
+@_command("root", "--output")
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Process the latest snapshot's good rows and set the others aside."""
+    return run_quarantine(spark, Zones(args.root))
+
+
+@_command("root", "--lake", "--output")
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the processed tables with their copies in the lake."""
+    return reconcile(spark, Zones(args.root, args.lake))
+
+
+@_command("root", "report", "--output")
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on the raw folder's CSV files."""
+    return INSPECTIONS[args.report](blocks_of_folder(spark, Zones(args.root).raw))
+
+
+@_command("root")
+def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn all raw CSV files into the cleaned table consolidated.parquet."""
+    return consolidate(blocks_of_folder(spark, Zones(args.root).raw), args.root)
+
+
+@_command("root", "stored", "merged")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the latest processed snapshot into a star without changing its keys."""
+    run_merge(spark, Zones(args.root), args.stored, args.merged)
+
+
+@_command("snapshots", "folder")
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extend the version history by the snapshots after its last one."""
+    return update_history(read_parquet(spark, args.snapshots), args.folder)
+
+
+@_command("snapshots", "rule_file", "--output")
 def _learn_rules(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn quality rules from the accepted snapshots."""
     cleaned = clean(read_parquet(spark, args.snapshots))
     rules = learn_rules(accepted_rows(cleaned))
     save_rules(spark, args.rule_file, rules)
     return back_test(cleaned, rules)
 
 
+@_command("job", "watched", "folder", "--every", "--seed-star", "--output")
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a streaming job."""
     job_type, source = STREAMS[args.job]
     job = job_type(spark, args.folder, args.every)
     if args.seed_star and isinstance(job, StarLoader):
@@ -106,100 +213,27 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+@_command("name", "tables", "--output")
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a query on a folder of tables."""
+    return find_queries()[args.name](spark, args.tables)
+
+
 def build_parser() -> ArgumentParser:
-    """The parser. Each subcommand sets ``run``, a function of the session and the parsed arguments."""
+    """The parser. Each subcommand sets ``run`` to its function."""
     parser = ArgumentParser(prog="wattshed", description="A Spark warehouse for electric-vehicle specifications.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, summary: str, arguments: str, run: Callable[[SparkSession, Namespace], object]) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        for argument in arguments.split():
+    subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for command, arguments in _COMMANDS.items():
+        name = command.__name__.strip("_").replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(run=command)
+        for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
-        subparser.set_defaults(run=run)
-        return subparser
-
-    command("daily", "extract, transform, model and load, resuming a stopped run", "root --lake --rules --grain", _daily)
-    command(
-        "extract",
-        "land each raw CSV dataset as Parquet and publish the raw zone",
-        "root --lake --output",
-        lambda spark, args: run_extract(spark, _zones(args)),
-    )
-    command(
-        "transform",
-        "clean and gate the latest raw snapshot",
-        "root --rules",
-        lambda spark, args: run_transform(spark, _zones(args), _rules(spark, args)),
-    )
-    command(
-        "model",
-        "build the star from the latest processed snapshot",
-        "root --grain",
-        lambda spark, args: run_model(spark, _zones(args), GRAINS[args.grain]),
-    )
-    for name, summary, arguments, job in [
-        ("load", "publish the latest processed snapshot to the lake", "root --lake", run_load),
-        ("reconcile", "compare the processed tables with their lake copies", "root --lake --output", reconcile),
-        ("analyse", "write the reports from the star", "root --output", run_analysis),
-        ("reports", "transform, model and analyse in one go", "root --output", run_reports),
-        ("backfill", "clean and gate every raw snapshot", "root --output", run_backfill),
-        ("quarantine", "process the latest snapshot's good rows and set the others aside", "root", run_quarantine),
-    ]:
-        command(name, summary, arguments, lambda spark, args, job=job: job(spark, _zones(args)))
-
-    subparser = command(
-        "inspect",
-        "report on the raw folder's CSV files",
-        "root --output",
-        lambda spark, args: INSPECTIONS[args.report](blocks_of_folder(spark, _zones(args).raw)),
-    )
-    subparser.add_argument("report", choices=INSPECTIONS)
-
-    command(
-        "consolidate",
-        "turn all raw CSV files into the cleaned table consolidated.parquet",
-        "root",
-        lambda spark, args: consolidate(blocks_of_folder(spark, _zones(args).raw), args.root),
-    )
-
-    subparser = command(
-        "merge",
-        "merge the latest processed snapshot into a star without changing its keys",
-        "root",
-        lambda spark, args: run_merge(spark, _zones(args), args.stored, args.merged),
-    )
-    subparser.add_argument("stored", help="folder of the existing star")
-    subparser.add_argument("merged", help="folder for the merged star")
-
-    subparser = command(
-        "history",
-        "extend the version history by the snapshots that it lacks",
-        "snapshots",
-        lambda spark, args: update_history(read_parquet(spark, args.snapshots), args.folder),
-    )
-    subparser.add_argument("folder", help="folder of the history table")
-
-    subparser = command("learn-rules", "learn quality rules from accepted snapshots", "snapshots", _learn_rules)
-    subparser.add_argument("rule_file", help="JSON file to write, for use with --rules")
-
-    subparser = command("stream", "start or resume a streaming job", "--output", _stream)
-    subparser.add_argument("job", choices=STREAMS)
-    subparser.add_argument("watched", help="folder in which the input arrives")
-    subparser.add_argument("folder", help="folder for the job's tables and checkpoint")
-    subparser.add_argument("--every", help="keep running at this interval, such as '5 minutes' (default: catch up and stop)")
-    subparser.add_argument("--seed-star", help="for the star job: folder of a star whose dimensions it starts from")
-
-    queries = find_queries()
-    subparser = command(
-        "query", "run a query on a folder of tables", "--output", lambda spark, args: queries[args.name](spark, args.tables)
-    )
-    subparser.add_argument("name", choices=sorted(queries), metavar="name", help=", ".join(sorted(queries)))
-    subparser.add_argument("tables", help="folder that holds the tables as <name>.parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 3 if the quality gate refused the data; other errors raise."""
+    """Run one command. The exit status is ``REFUSED`` if the quality gate refused the data; other errors raise."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)
@@ -209,7 +243,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = args.run(spark, args)
         except QualityGateError as refusal:
             log.error("%s", refusal)
-            return 3
+            return REFUSED
         if getattr(args, "output", None):
             result.write.parquet(args.output)
         elif isinstance(result, DataFrame):

@@ -27,7 +27,7 @@ def encoding_name(is_utf8: Column) -> Column:
 
 def decode(content: Column, encoding: Column) -> Column:
     """Bytes as text in the named encoding."""
-    return F.when(encoding == UTF_8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
+    return F.when(encoding.isin(UTF_8), content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
 
 
 def without_byte_order_mark(content: Column) -> Column:

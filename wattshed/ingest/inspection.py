@@ -55,6 +55,11 @@ def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SPEC_SCHEMA.n
     )
 
 
+def _distinct_texts(column: pa.Array) -> list[str]:
+    values = column if pa.types.is_nested(column.type) else column.unique()
+    return list({str(value) for value in values.to_pylist() if value not in (None, "", b"")})
+
+
 def _parquet_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read Parquet files from their bytes, giving each batch's row count and brands, or a null count on an error."""
     schema = pa.schema({"file_name": pa.string(), "row_count": pa.int64(), "brands": pa.list_(pa.string())})
@@ -65,9 +70,8 @@ def _parquet_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 columns = [column.lower() for column in parquet.schema_arrow.names]
                 yield pa.record_batch([[name], [0], [[]]], schema=schema)
                 for rows in parquet.iter_batches():
-                    values = rows.column(columns.index("brand")).to_pylist() if "brand" in columns else []
-                    brands = {str(value) for value in values if value not in (None, "", b"")}
-                    yield pa.record_batch([[name], [len(rows)], [list(brands)]], schema=schema)
+                    brands = _distinct_texts(rows.column(columns.index("brand"))) if "brand" in columns else []
+                    yield pa.record_batch([[name], [len(rows)], [brands]], schema=schema)
             except (pa.ArrowException, OSError, ValueError):
                 yield pa.record_batch([[name], [None], [[]]], schema=schema)
 

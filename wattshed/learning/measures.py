@@ -41,7 +41,7 @@ class Moments:
         ]
 
     def principal_axes(self) -> list[tuple[float, np.ndarray]]:
-        """Eigenvalues and unit eigenvectors of the correlation matrix, greatest first; none if a measure is constant."""
+        """The correlation matrix's eigenvalues and unit eigenvectors, greatest first; none if a measure is constant."""
         if not self.deviation.all():
             return []
         values, vectors = np.linalg.eigh(self.covariance / np.outer(self.deviation, self.deviation))
@@ -81,7 +81,8 @@ def principal_components(raw: DataFrame) -> DataFrame:
         for component, (value, vector) in enumerate(moments(measured_rows(raw)).principal_axes(), 1)
         for name, loading in zip(SIX_MEASURES, vector.tolist())
     ]
-    return local_frame(raw.sparkSession, loadings, "component int, measure string, loading double, variance_share double")
+    schema = "component int, measure string, loading double, variance_share double"
+    return local_frame(raw.sparkSession, loadings, schema)
 
 
 def anomaly_scores(raw: DataFrame) -> DataFrame:

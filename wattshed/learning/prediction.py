@@ -45,7 +45,8 @@ def _training_rows(rows: DataFrame) -> DataFrame:
 
 
 def _result(rows: DataFrame, predicted: Column, name: str) -> DataFrame:
-    return rows.select("row_id", "held_out", F.col("known").alias(f"known_{name}"), predicted.alias(f"predicted_{name}"))
+    known = F.col("known").alias(f"known_{name}")
+    return rows.select("row_id", "held_out", known, predicted.alias(f"predicted_{name}"))
 
 
 def _regress(rows: DataFrame, bounds: tuple[int, int], name: str) -> DataFrame:

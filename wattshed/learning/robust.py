@@ -72,7 +72,8 @@ def robust_lines(raw: DataFrame) -> DataFrame:
         for name, fit in fits.items():
             remaining = next_fits[name].rows
             if remaining == fit.rows or fit_count == MAX_FITS:
-                finished.append((name, fit.slope, fit.intercept, fit_count, remaining, first_fits[name].rows - remaining))
+                removed = first_fits[name].rows - remaining
+                finished.append((name, fit.slope, fit.intercept, fit_count, remaining, removed))
                 del next_fits[name]
         fits = next_fits
     return local_frame(

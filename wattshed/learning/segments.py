@@ -1,8 +1,10 @@
 """Divisions of the market: segments of similar vehicles, and tiers of the best trade-offs."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattshed.functions.specs import is_plausible
@@ -12,28 +14,45 @@ from wattshed.operators.joins import lookup
 from wattshed.schema import BATTERY, BOUNDS, CORE_MEASURES, RANGE, SPEED
 from wattshed.sources.scratch import materialize
 
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 100
+
+# Training first ends once no centre moves by more than this many standard deviations. It is repeated to the very
+# end only if that leaves too many rows nearer to another segment's mean than to their own.
+ROUGHLY_SETTLED = 0.01
+MAX_MISPLACED = 0.03
+
+
+def _misplaced_share(clustered: DataFrame, clusters: Sequence[Row]) -> float:
+    def distance(cluster: Row) -> Column:
+        squared = sum(F.pow(F.col(name) - cluster[name], 2) for name in SIX_MEASURES)
+        return F.struct(squared.alias("squared"), F.lit(cluster.cluster).alias("cluster"))
 
-# Training ends once no centre moves by more than this many standard deviations.
-SETTLED = 0.02
+    nearest = F.array_min(F.array(*map(distance, clusters)))["cluster"]
+    return clustered.agg(F.avg((nearest != F.col("cluster")).cast("int"))).first()[0]
 
 
 def market_segments(raw: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Each fully measured row's k-means ``segment``, numbered from 1 by the segments' smallest ``row_id``."""
-    points = standardised(measured_rows(raw)).select("row_id", array_to_vector(F.array(*SIX_MEASURES)).alias("features"))
+    points = standardised(measured_rows(raw)).select("row_id", *SIX_MEASURES)
     if points.isEmpty():
         return points.select("row_id", F.lit(1).alias("segment"))
+    points = points.withColumn("features", array_to_vector(F.array(*SIX_MEASURES)))
 
     # The default block solver fails when there are fewer distinct points than segments.
-    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, solver="row", predictionCol="cluster")
-    clustered = materialize(kmeans.fit(points).transform(points).select("row_id", "cluster"), "clusters")
-    first_rows = clustered.groupBy("cluster").agg(F.min("row_id").alias("first")).collect()
-    in_order = [row.cluster for row in sorted(first_rows, key=lambda row: row.first)]
-    return clustered.select("row_id", F.array_position(F.lit(in_order), F.col("cluster")).cast("int").alias("segment"))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
+    means = [F.avg(name).alias(name) for name in SIX_MEASURES]
+    for tolerance in (ROUGHLY_SETTLED, 0.0):
+        model = kmeans.setTol(tolerance).fit(points)
+        clustered = materialize(model.transform(points).drop("features"), "clusters")
+        clusters = sorted(clustered.groupBy("cluster").agg(F.min("row_id"), *means).collect(), key=lambda row: row[1])
+        if _misplaced_share(clustered, clusters) <= MAX_MISPLACED:
+            break
+    segment = F.array_position(F.lit([row.cluster for row in clusters]), F.col("cluster"))
+    return clustered.select("row_id", segment.cast("int").alias("segment"))
 
 
 def tradeoff_tiers(raw: DataFrame, tiers: int = 5) -> DataFrame:
-    """The plausible rows that nothing beats in range, speed and small battery together, then the next best, and so on."""
+    """The plausible rows that nothing beats in range, speed and small battery together, and the tiers behind them."""
     rows = raw.filter(is_plausible()).select("row_id", *CORE_MEASURES)
     tiered = pareto_tiers(rows, grade=SPEED, gain=RANGE, cost=BATTERY, max_grade=BOUNDS[SPEED][1], tiers=tiers)
     return lookup(rows, materialize(tiered, "tiers"), CORE_MEASURES).select("row_id", "tier", *CORE_MEASURES)

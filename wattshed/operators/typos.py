@@ -1,8 +1,8 @@
 """All pairs of texts that are exactly one edit apart, found by equi-joins instead of comparing texts pairwise.
 
 Take one character out of a text and call what stands before and after it a gap. Two texts differ by a replacement
-if they have the same gap, and by an insertion if closing a gap of one gives the other. Every match of such keys is
-a true pair, so the work grows with the characters read and the pairs found, never with the square of a group.
+if they have the same gap, and by an insertion if closing a gap of one gives the other. Only texts that are nearly
+equal ever meet, so the work grows with the characters read and the pairs found, not with the square of a group.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -36,12 +36,12 @@ def analyse(star: Star, folder: str) -> DataFrame:
     vehicles = star.register_views().select(*VEHICLE, *CORE_MEASURES).persist()
     try:
         correlation = battery_range_correlation(vehicles).first().correlation
-        reports = run_concurrently(spark, lambda ranking: _as_lines(ranking, ranking.publish(vehicles, folder)), RANKINGS)
+        reports = run_concurrently(spark, lambda ranking: ranking.publish(vehicles, folder), RANKINGS)
     finally:
         vehicles.unpersist()
     log.info("Correlation of battery and range: %s", correlation)
     last_line = local_frame(spark, [("corr_battery_range", 1, None, None, correlation)], REPORTS_SCHEMA)
-    return reduce(DataFrame.union, [*reports, last_line])
+    return reduce(DataFrame.union, [*map(_as_lines, RANKINGS, reports), last_line])
 
 
 def run_analysis(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -50,6 +50,6 @@ def run_analysis(spark: SparkSession, zones: Zones) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, zones: Zones) -> DataFrame:
-    """Take the latest raw snapshot through cleaning, gate and star to the reports. A refusal leaves them as they are."""
+    """Take the latest raw snapshot through cleaning, gate and star to the reports. A refusal leaves them alone."""
     run_transform(spark, zones)
     return analyse(run_model(spark, zones), zones.analysis)

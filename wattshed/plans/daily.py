@@ -106,7 +106,8 @@ class DailyRun:
 
     def _count(self, stage: str, tables: list[str]) -> DataFrame:
         if stage == "model":
-            rows = [load_table(self.spark, self.zones.modeled, name).select(F.lit(name).alias(TABLE)) for name in tables]
+            star = {name: load_table(self.spark, self.zones.modeled, name) for name in tables}
+            rows = [table.select(F.lit(name).alias(TABLE)) for name, table in star.items()]
             counts = reduce(DataFrame.union, rows).groupBy(TABLE).agg(F.count("*").alias("row_count"))
         elif stage == "load":
             counts = row_counts(self.spark, published_zone(self.spark, self.zones))

@@ -65,11 +65,16 @@ class _Layout:
         return unsaved
 
 
+def _dataset_name() -> Column:
+    return F.regexp_replace("file_name", r"\.csv\z", "")
+
+
 def _log_previews(scan: CsvScan, sound: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         preview = F.array_join(F.slice(csv.split_records(F.col("text")), 2, PREVIEW_ROWS), "\n").alias("preview")
-        previews = sound.filter(F.col("first_record_no") == 0).select("file_name", preview).join(scan.files, "file_name")
-        for row in previews.select("file_name", "encoding", "row_count", F.size("header"), "preview").toLocalIterator():
+        previews = sound.filter(F.col("first_record_no") == 0).select("file_name", preview)
+        shapes = scan.files.select("file_name", "encoding", "row_count", F.size("header"))
+        for row in shapes.join(previews, "file_name").toLocalIterator():
             log.info("%s (%s): %d rows, %d columns\n%s", *row)
 
 
@@ -98,10 +103,6 @@ def _layouts(sound: DataFrame) -> list[_Layout]:
     return [typed(layout) for layout in files.groupBy("layout", "columns").agg(empty).collect()]
 
 
-def _dataset_name() -> Column:
-    return F.regexp_replace("file_name", r"\.csv\z", "")
-
-
 def _land_small(files: DataFrame, zone: str) -> tuple[DataFrame, list[_Layout]]:
     scan = check_files(blocks_of_files(files))
     sound = scan.sound_blocks()

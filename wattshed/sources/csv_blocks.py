@@ -152,7 +152,9 @@ def blocks_of_large_files(
         .select("file_name", "encoding", "record_no", "line", "range_start", "line_no")
     )
     # An unclosed record runs to the end of its file and has no fields, so a lone quote stands in for its text.
-    unclosed = starts.select("file_name", "encoding", F.col("unclosed_no").alias("record_no"), F.lit(b'"').alias("line"))
+    unclosed = starts.select(
+        "file_name", "encoding", F.col("unclosed_no").alias("record_no"), F.lit(b'"').alias("line")
+    )
     numbered = numbered.unionByName(unclosed.dropna().distinct(), allowMissingColumns=True)
 
     in_order = F.struct(record_no, "range_start", "line_no", csv.decode(F.col("line"), F.col("encoding")).alias("text"))

@@ -73,12 +73,9 @@ def _read_irregular_csv(spark: SparkSession, entry: Entry, encoding: str, keep_e
     fault, header, other_header = scan.files.agg(F.max("fault"), F.min("header"), F.max("header")).first()
     if fault or header != other_header:
         raise BrokenCsvError(entry.path, fault or "its parts have different headers", encoding)
-    return data_records(scan.blocks.orderBy("file_name", "first_record_no"), keep_empty_text).select(
-        *[
-            (F.get("fields", index) if keep_empty_text else field_at(index)).alias(name)
-            for index, name in enumerate(unique_names(header))
-        ]
-    )
+    records = data_records(scan.blocks.orderBy("file_name", "first_record_no"), keep_empty_text)
+    fields = [F.get("fields", index) if keep_empty_text else field_at(index) for index in range(len(header))]
+    return records.select(*fields).toDF(*unique_names(header))
 
 
 def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = False) -> tuple[DataFrame, str]:
@@ -91,18 +88,16 @@ def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = Fal
     """
     path, line = filesystem.literal(entry.path), F.col("value")
     lines = spark.read.text(path, lineSep="\n")
-    first_lines = lines.filter(~line.isin("", "\r")).select(
-        line.cast("binary").alias("line"),
-        *[csv.header_fields(csv.decode(line.cast("binary"), F.lit(name))).alias(name) for name in (csv.UTF_8, csv.LATIN_1)],
-    )
-    first = first_lines.first()
+    content = line.cast("binary")
+    headers = [csv.header_fields(csv.decode(content, F.lit(name))).alias(name) for name in (csv.UTF_8, csv.LATIN_1)]
+    first = lines.filter(~line.isin("", "\r")).select(content.alias("content"), *headers).first()
     if first is None:
         raise BrokenCsvError(entry.path, "no_header", csv.UTF_8)
 
     width = F.lit(len(first[csv.LATIN_1] or [""]))
     parts = lines.groupBy("_metadata.file_name").agg(
         F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-        (F.bool_and(csv.is_plain_line(line, width)) & F.bool_or(line.cast("binary") == first["line"])).alias("is_plain"),
+        (F.bool_and(csv.is_plain_line(line, width)) & F.bool_or(content == first.content)).alias("is_plain"),
     )
     all_utf8, any_utf8, plain = parts.agg(F.bool_and("is_utf8"), F.bool_or("is_utf8"), F.bool_and("is_plain")).first()
     encoding = csv.UTF_8 if all_utf8 else csv.LATIN_1

@@ -47,8 +47,8 @@ SELECT 'brand_without_model', brand_id, 1 FROM stored_brands ANTI JOIN stored_mo
 _NEW_MODELS = f"""
 kept AS {cleaned(LATEST_SNAPSHOT)},
 new_models AS (
-    SELECT (SELECT coalesce(max(model_id), 0) FROM stored_models) + row_number() OVER (ORDER BY min(row_id)) AS model_id,
-        model, brand
+    SELECT (SELECT coalesce(max(model_id), 0) FROM stored_models) + row_number() OVER (ORDER BY min(row_id))
+        AS model_id, model, brand
     FROM kept ANTI JOIN stored_models USING (brand, model)
     GROUP BY brand, model)"""
 

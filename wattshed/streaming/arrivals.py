@@ -36,7 +36,10 @@ class RawFileLander(StreamJob):
 
     @property
     def _files(self) -> BatchLog:
-        schema = "file_name string, modified_at timestamp, encoding string, header array<string>, row_count long, fault string"
+        schema = (
+            "file_name string, modified_at timestamp, encoding string, "
+            "header array<string>, row_count long, fault string"
+        )
         return BatchLog(self.spark, self.path("files"), schema)
 
     def start(self, files: DataFrame) -> StreamingQuery:
@@ -48,8 +51,8 @@ class RawFileLander(StreamJob):
         if "content" in files.columns:
             blocks = blocks_of_files(files)
         else:
-            listing = files.select("path", "length", F.unix_millis("modificationTime")).collect()
-            blocks = blocks_of_entries(self.spark, [Entry.of(path, False, size, millis) for path, size, millis in listing])
+            listing = files.select("path", F.lit(False), "length", F.unix_millis("modificationTime"))
+            blocks = blocks_of_entries(self.spark, [Entry.of(*row) for row in listing.collect()])
         scan = check_files(blocks)
         self._records.append(typed_records(scan.sound_blocks(), SPEC_SCHEMA, keep=["record"]), batch_id)
         self._files.append(scan.files, batch_id)

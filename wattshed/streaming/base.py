@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from wattshed.functions.specs import is_withdrawal
 from wattshed.operators.joins import shuffle_partitions
@@ -36,9 +37,15 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return watch(spark, folder, UPDATE_SCHEMA, files_per_batch)
 
 
+def _is_first(ids: pd.Series) -> pd.Series:
+    return ~ids.duplicated()
+
+
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each message that lists a vehicle, once. No repeat is too late to be caught, so the state holds every id."""
-    return feed.filter(~is_withdrawal()).dropDuplicates(["update_id"])
+    # Streaming de-duplication shuffles every copy to one task, so each input task first drops those it can see.
+    first_in_task = F.pandas_udf(_is_first, BooleanType()).asNondeterministic()
+    return feed.filter(~is_withdrawal()).filter(first_in_task("update_id")).dropDuplicates(["update_id"])
 
 
 @dataclass(frozen=True)

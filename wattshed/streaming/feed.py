@@ -41,10 +41,11 @@ class HourlyQuality(StreamJob):
     @property
     def _hours(self) -> UpsertTable:
         counters = ", ".join(f"{name} long" for name in ("messages", "late", "kept", *FAULT_COUNTERS.values()))
-        return UpsertTable(self.spark, self.path("hours"), f"hour_start timestamp, {counters}, passed boolean", ["hour_start"])
+        schema = f"hour_start timestamp, {counters}, passed boolean"
+        return UpsertTable(self.spark, self.path("hours"), schema, ["hour_start"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
-        """Start or resume. There is no watermark, so an hour stays open for late messages; it costs one row of state."""
+        """Start or resume. Without a watermark each hour stays open for late messages, at one row of state."""
         by_hour = first_deliveries(feed).groupBy(F.window("issued_at", "1 hour"))
         hours = by_hour.agg(
             F.count("*").alias("messages"),
@@ -75,7 +76,9 @@ class RangeAlerts(StreamJob):
 
     @property
     def _alerts(self) -> UpsertTable:
-        schema = "update_id long, brand string, model string, range_km int, previous_update_id long, previous_range_km int"
+        schema = (
+            "update_id long, brand string, model string, range_km int, previous_update_id long, previous_range_km int"
+        )
         return UpsertTable(self.spark, self.path("alerts"), schema, ["update_id"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
