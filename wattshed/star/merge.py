@@ -19,10 +19,9 @@ def new_brands(vehicles: DataFrame, brands: DataFrame, after: int) -> DataFrame:
     return key_brands(lookup(vehicles, brands.select("brand"), ["brand"], "left_anti"), after)
 
 
-def new_models(vehicles: DataFrame, models: DataFrame) -> DataFrame:
-    """The vehicles that the model dimension lacks, keyed after its greatest key in order of first appearance."""
-    unknown = materialize(vehicles.join(models, list(VEHICLE), "left_anti"), "unknown")
-    return key_models(unknown, greatest_key(models, "model_id"))
+def new_models(vehicles: DataFrame, models: DataFrame, after: int) -> DataFrame:
+    """The vehicles that the model dimension lacks, keyed in order of first appearance."""
+    return key_models(materialize(vehicles.join(models, list(VEHICLE), "left_anti"), "unknown"), after)
 
 
 def merge_dimensions(
@@ -32,7 +31,7 @@ def merge_dimensions(
     vehicles = distinct_vehicles(rows, position)
     all_brands = new_brands(vehicles, brands, greatest_key(brands, "brand_id"))
     all_brands = all_brands.unionByName(brands.select(*all_brands.columns))
-    added = with_brand_keys(new_models(vehicles, models), all_brands)
+    added = with_brand_keys(new_models(vehicles, models, greatest_key(models, "model_id")), all_brands)
     stored = models.select(*added.columns, F.lit(False).alias("is_new"))
     return all_brands, stored.unionByName(added.withColumn("is_new", F.lit(True)))
 

@@ -11,7 +11,7 @@ from wattshed.sources.sinks import overwrite_table
 from wattshed.sources.tables import load_table
 from wattshed.star.audit import integrity_problems, name_fanout
 from wattshed.star.build import BY_VEHICLE, build_dimensions, build_star, distinct_vehicles
-from wattshed.star.merge import merge_dimensions, new_models, upsert_facts
+from wattshed.star.merge import greatest_key, merge_dimensions, new_models, upsert_facts
 from wattshed.star.tables import STORED_TABLE_NAMES, read_star, write_star
 
 
@@ -55,8 +55,8 @@ def upsert_facts_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored facts with those of the latest snapshot's models replaced or added, and return them."""
     cleaned = clean(latest_snapshot(load_table(spark, data_dir, "spec_snapshots")))
     stored_models = load_table(spark, data_dir, "stored_models").drop("brand_id")
-    models = stored_models.unionByName(new_models(distinct_vehicles(cleaned, "row_id"), stored_models))
-    facts = upsert_facts(cleaned, models, load_table(spark, data_dir, "stored_facts"))
+    added = new_models(distinct_vehicles(cleaned, "row_id"), stored_models, greatest_key(stored_models, "model_id"))
+    facts = upsert_facts(cleaned, stored_models.unionByName(added), load_table(spark, data_dir, "stored_facts"))
     return overwrite_table(facts, scratch_folder(spark, "upsert"), "fact_vehicle_spec")
 
 

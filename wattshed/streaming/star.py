@@ -8,6 +8,7 @@ from wattshed.cleaning.vehicles import clean
 from wattshed.functions.specs import is_kept
 from wattshed.operators.joins import lookup
 from wattshed.schema import CORE_MEASURES, FACT_MEASURES, VEHICLE
+from wattshed.sources.scratch import materialize
 from wattshed.star.build import BY_VEHICLE, build_facts, distinct_vehicles, with_brand_keys
 from wattshed.star.merge import greatest_key, new_brands, new_models
 from wattshed.streaming.base import BATCH, BatchLog, StreamJob, first_deliveries
@@ -48,15 +49,22 @@ class StarLoader(StreamJob):
         return self._for_each_stateful_batch(cleaned.select("update_id", *VEHICLE, *FACT_MEASURES), self.handle)
 
     def handle(self, cleaned: DataFrame, batch_id: int) -> None:
-        """Write new brands, then new models, then facts, so that no row ever refers to a missing member."""
+        """Write new brands, then new models, then facts, so that no row ever refers to a missing member.
+
+        New keys depend only on the batch and on the batches before it, so a replay arrives at the same ones.
+        """
         vehicles = distinct_vehicles(cleaned, "update_id")
         brands, models = self._brands.read(batch_id - 1), self._models.read(batch_id - 1)
         # Stored models may refer to brands that are gone; a new brand must not inherit such a key.
         last_brand = greatest_key(brands.select("brand_id").union(models.select("brand_id")), "brand_id")
         self._brands.append(new_brands(vehicles, brands, last_brand), batch_id)
-        self._models.append(with_brand_keys(new_models(vehicles, models), self._brands.read(batch_id)), batch_id)
 
-        members = self._models.read(batch_id).join(vehicles, list(VEHICLE), "left_semi")
+        # Narrowing the dimension to the batch's vehicles first spares it a shuffle whenever the batch is small.
+        known = materialize(lookup(models, vehicles.select(*VEHICLE), VEHICLE, "left_semi"), "known")
+        added = new_models(vehicles, known, greatest_key(models, "model_id"))
+        self._models.append(with_brand_keys(added, self._brands.read(batch_id)), batch_id)
+
+        members = added.unionByName(known.select(*added.columns))
         self._facts.append(build_facts(cleaned, members, BY_VEHICLE, keep=["update_id"]), batch_id)
 
     def result(self) -> DataFrame:
