@@ -25,6 +25,14 @@ def test_history_extended_snapshot_by_snapshot_equals_a_rebuild(snapshots, tmp_p
     assert_rows(history, tuples(build_history(snapshots)))
 
 
+def test_a_late_snapshot_takes_its_place_in_the_history(snapshots, tmp_path):
+    first, late, last = names = last_names(snapshots, 3)
+    update_history(only(snapshots, [first, last]), str(tmp_path))
+    with pytest.raises(ValueError, match="came late"):
+        update_history(only(snapshots, [late]), str(tmp_path))
+    assert_rows(update_history(only(snapshots, names), str(tmp_path)), tuples(build_history(only(snapshots, names))))
+
+
 def test_updates_may_be_applied_in_any_order_and_again(spark, snapshots, data_folders):
     updates = load_table(spark, data_folders["odd"], "spec_updates")
     catalogue = catalogue_of(latest_snapshot(snapshots))

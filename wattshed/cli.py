@@ -188,7 +188,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 @_command("snapshots", "folder")
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Extend the version history by the snapshots after its last one."""
+    """Extend the version history by the snapshots that it lacks."""
     return update_history(read_parquet(spark, args.snapshots), args.folder)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import kept_rows
 from wattshed.functions.specs import any_of
-from wattshed.history.snapshots import calendar, last_names
+from wattshed.history.snapshots import calendar, only
 from wattshed.operators.joins import lookup
 from wattshed.schema import BATTERY, CORE_MEASURES, RANGE, SNAPSHOT, SPEED, VEHICLE
 from wattshed.sources import filesystem
@@ -38,7 +38,7 @@ def _periods(snapshots: DataFrame, order: DataFrame) -> DataFrame:
 
 
 def _coalesce(periods: DataFrame) -> DataFrame:
-    """Join a vehicle's periods where they touch and agree. It has at most one period per snapshot."""
+    """Join a vehicle's periods where they touch and agree. Its window holds at most one row per snapshot."""
     in_order = Window.partitionBy(*VEHICLE).orderBy("valid_from")
     start = F.struct(F.col("valid_from").alias("at"), *CORE_MEASURES)
     end = F.struct(F.col("valid_to").alias("at"), *CORE_MEASURES)
@@ -68,23 +68,28 @@ def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def update_history(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Bring the history table in a folder up to date, reading only the snapshots after its last one, and return it.
+    """Merge the snapshots that the history table in a folder lacks into it, and return the table.
 
-    Two tables take turns, so the current one stays whole until its successor is complete.
+    A snapshot that arrives after one with a greater name belongs in the middle, so the history is then built anew
+    and ``snapshots`` must hold them all. Two tables take turns, so the current one stays whole while the next is
+    written.
     """
     spark, state_file = snapshots.sparkSession, filesystem.join(folder, "_history.json")
-    state = filesystem.read_json(spark, state_file)
-    if state is None or state["through"] is None:
-        new_snapshots, history = snapshots, None
+    state = filesystem.read_json(spark, state_file) or {"table": None, "snapshots": []}
+    covered = set(state["snapshots"])
+    given = {row[SNAPSHOT] for row in snapshots.select(SNAPSHOT).distinct().collect()}
+    new = sorted(given - covered)
+
+    if covered and not new:
+        return load_table(spark, folder, state["table"])
+    if covered and new[0] > max(covered):
+        history = extend_history(load_table(spark, folder, state["table"]), only(snapshots, new))
+    elif covered <= given:
+        history = build_history(snapshots)
     else:
-        new_snapshots = snapshots.filter(F.col(SNAPSHOT) > state["through"])
-        history = load_table(spark, folder, state["table"])
-
-    through = max(last_names(new_snapshots, 1), default=None)
-    if history is not None and through is None:
-        return history
-    updated = build_history(new_snapshots) if history is None else extend_history(history, new_snapshots)
-    table = "history_b" if state and state["table"] == "history_a" else "history_a"
-    written = overwrite_table(updated, folder, table)
-    filesystem.write_json(spark, state_file, {"table": table, "through": through})
+        raise ValueError(f"Snapshot {new[0]} came late; pass all snapshots so that the history can be rebuilt")
+
+    table = "history_b" if state["table"] == "history_a" else "history_a"
+    written = overwrite_table(history, folder, table)
+    filesystem.write_json(spark, state_file, {"table": table, "snapshots": sorted(covered | given)})
     return written

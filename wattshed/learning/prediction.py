@@ -5,7 +5,7 @@ the models are linear in logarithms. Every fifth ``row_id`` is held out of train
 which lets a reader of the result judge each model on rows it never saw.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -26,18 +26,23 @@ _PLAIN_LITRES = r"\A[0-9]{1,4}\z"
 _LITRE_BOUNDS = (0, 9999)
 
 
-def _with_features(rows: DataFrame, known: Column, features: Sequence[Column]) -> DataFrame:
-    """Add the logarithms of the sizes to the features. A missing size counts as the training rows' mean."""
+def _with_features(rows: DataFrame, known: Column, features: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    """The rows with their features, and the features' names.
+
+    The logarithms of the sizes are added to the given ones. A missing size counts as the training rows' mean.
+    """
     held_out = F.col("row_id") % HOLD_OUT_EVERY == 0
     sizes = [F.log(name) for name in SIZES_MM]
     typical = rows.filter(~held_out).agg(*[F.zeroifnull(F.avg(size)) for size in sizes]).first()
     values = [*features, *[F.zeroifnull(size - mean) for size, mean in zip(sizes, typical)]]
-    return rows.select(
-        "row_id",
-        held_out.alias("held_out"),
-        known.alias("known"),
-        array_to_vector(F.array(*[value.cast("double") for value in values])).alias("features"),
-    )
+    columns = {f"x{index}": value.cast("double") for index, value in enumerate(values)}
+    rows = rows.withColumns({"held_out": held_out, "known": known, **columns})
+    return rows.withColumn("features", array_to_vector(F.array(*columns))), list(columns)
+
+
+def _linear(names: Sequence[str], weights: Iterable[float], intercept: float) -> Column:
+    """A fitted linear function as a plain expression, which is several times faster than scoring vectors."""
+    return sum(F.col(name) * float(weight) for name, weight in zip(names, weights)) + float(intercept)
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:
@@ -49,45 +54,49 @@ def _result(rows: DataFrame, predicted: Column, name: str) -> DataFrame:
     return rows.select("row_id", "held_out", known, predicted.alias(f"predicted_{name}"))
 
 
-def _regress(rows: DataFrame, bounds: tuple[int, int], name: str) -> DataFrame:
+def _regress(rows: DataFrame, features: Sequence[str], bounds: tuple[int, int], name: str) -> DataFrame:
     training = _training_rows(rows).withColumn("label", F.log1p("known"))
     lowest, highest = training.agg(F.min("known"), F.max("known")).first()
     if lowest == highest:
         return _result(rows, F.lit(lowest).cast("double"), name)
 
-    # The slight ridge keeps the normal equations solvable where features are constant or collinear.
-    regression = LinearRegression(solver="normal", regParam=1e-8, standardization=False)
-    first = regression.fit(training)
-    limit = OUTLIER_ERRORS * first.summary.rootMeanSquaredError
-    inliers = first.transform(training).filter(F.abs(F.col("label") - F.col("prediction")) <= limit)
-    model = regression.fit(inliers.drop("prediction"))
-    within_bounds = F.least(F.greatest(F.expm1("prediction"), F.lit(bounds[0])), F.lit(bounds[1]))
-    return _result(model.transform(rows), within_bounds, name)
+    def fit(examples: DataFrame) -> Column:
+        # The slight ridge keeps the normal equations solvable where features are constant or collinear.
+        model = LinearRegression(solver="normal", regParam=1e-8, standardization=False).fit(examples)
+        return _linear(features, model.coefficients.toArray(), model.intercept)
+
+    squared_error = F.pow(F.col("label") - fit(training), 2)
+    limit = OUTLIER_ERRORS**2 * training.agg(F.avg(squared_error)).first()[0]
+    predicted = F.expm1(fit(training.filter(squared_error <= limit)))
+    return _result(rows, F.least(F.greatest(predicted, F.lit(bounds[0])), F.lit(bounds[1])), name)
 
 
 def predicted_ranges(raw: DataFrame) -> DataFrame:
     """Range from battery, speed, size and drivetrain, for every row with a plausible speed and battery."""
     features = [F.log(BATTERY), F.log(SPEED), *[F.col("drivetrain").eqNullSafe(value) for value in DRIVETRAINS]]
     usable = raw.filter(is_valid(SPEED) & is_valid(BATTERY))
-    return _regress(_with_features(usable, F.when(is_valid(RANGE), F.col(RANGE)), features), BOUNDS[RANGE], RANGE)
+    return _regress(*_with_features(usable, F.when(is_valid(RANGE), F.col(RANGE)), features), BOUNDS[RANGE], RANGE)
 
 
 def predicted_cargo(raw: DataFrame) -> DataFrame:
     """Cargo litres from the outer size for every row, learned from the texts that are plain numbers."""
     known = F.when(F.col(CARGO).rlike(_PLAIN_LITRES), F.col(CARGO).try_cast("double"))
-    return _regress(_with_features(raw, known, []), _LITRE_BOUNDS, "litres")
+    return _regress(*_with_features(raw, known, []), _LITRE_BOUNDS, "litres")
 
 
 def predicted_drivetrains(raw: DataFrame) -> DataFrame:
     """The likeliest drivetrain of every plausible row, by multinomial logistic regression on its measures."""
     known = F.when(is_valid("drivetrain"), F.col("drivetrain"))
-    rows = _with_features(raw.filter(is_plausible()), known, [F.log(name) for name in CORE_MEASURES])
+    rows, features = _with_features(raw.filter(is_plausible()), known, [F.log(name) for name in CORE_MEASURES])
     training = _training_rows(rows)
     seen = sorted(row.known for row in training.select("known").distinct().collect())
     if len(seen) < 2:
         return _result(rows, F.lit(seen[0] if seen else None).cast("string"), "drivetrain")
 
-    classes = F.lit(seen)
-    labelled = training.withColumn("label", F.array_position(classes, F.col("known")) - 1)
+    labelled = training.withColumn("label", F.array_position(F.lit(seen), F.col("known")) - 1)
     model = LogisticRegression(family="multinomial", regParam=1e-6, maxIter=30, tol=1e-4).fit(labelled)
-    return _result(model.transform(rows), classes[F.col("prediction").cast("int")], "drivetrain")
+    scores = [
+        F.struct(_linear(features, weights, intercept).alias("score"), F.lit(name).alias("name"))
+        for name, weights, intercept in zip(seen, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    ]
+    return _result(rows, F.greatest(*scores)["name"], "drivetrain")

@@ -47,7 +47,9 @@ class DailyRun:
     on_star_table: TableListener | None = None
 
     def run(self) -> DataFrame:
-        """Run the stages that are still to do, and return ``written_tables``."""
+        """Run the stages that are still to do, and return ``written_tables``. A missing lake fails it at once."""
+        if "load" in self.stages:
+            log.info("The run will publish to %s", published_zone(self.spark, self.zones))
         signature = self._signature()
         journal = filesystem.read_json(self.spark, self.zones.journal)
         if journal is None or journal["complete"] or journal["signature"] != signature:
