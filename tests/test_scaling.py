@@ -7,6 +7,8 @@ import pytest
 
 from tests.support import supplied_data
 from wattshed.cli import find_queries
+from wattshed.operators.joins import lookup
+from wattshed.operators.ordered import number_rows
 from wattshed.sources.scratch import materialize, scratch_scope, shared_folder
 
 
@@ -41,6 +43,18 @@ def test_dimensions_are_broadcast_only_while_they_are_small(plan, request):
     assert "Broadcast" not in plan("vehicle_full")
 
 
+def test_keys_and_salted_joins_survive_the_loss_of_all_shuffle_data(spark, as_if_large):
+    keyed = number_rows(spark.range(1000).toDF("key"), ["key"], "n")
+    rows = spark.range(300_000, numPartitions=6).selectExpr("if(id % 3 = 0, id % 1000, 7) AS key")
+    joined = lookup(rows, keyed, ["key"]).rdd.map(tuple)
+    before = joined.countByValue()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert joined.countByValue() == before
+    assert sum(before.values()) == 300_000 and all(n == key + 1 for key, n in before)
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = materialize(spark.range(3), "outside")
     before = set(Path(shared_folder(spark)).iterdir())

@@ -192,9 +192,10 @@ def test_raw_files_land_once_and_a_broken_one_stops_nothing(spark, tmp_path, wat
     assert_rows(job.result().groupBy().sum(), [(3, 1, 1, 3)])
 
 
-def test_refused_and_late_snapshots_never_displace_the_served_one(spark, tmp_path, watched):
+def test_refused_late_and_repeated_snapshots_never_displace_the_served_one(spark, tmp_path, watched):
     job = SnapshotGate(spark, str(tmp_path / "job"))
-    for hour, (name, size, speed) in enumerate([("x", 1, 999), ("c", 2, 180), ("a", 3, 180), ("d", 4, 180)]):
+    arrivals = [("x", 1, 999), ("c", 2, 180), ("a", 3, 180), ("d", 4, 180), ("d", 1, 180)]
+    for hour, (name, size, speed) in enumerate(arrivals):
         if hour == 2:
             _forget_last_commit(job)
         row = {**SOUND_VEHICLE, "row_id": hour, "snapshot_name": name, "delivered_at": at(hour), "top_speed_kmh": speed}

@@ -21,6 +21,7 @@ REPORTS_SCHEMA = "report string, position int, brand string, model string, value
 
 
 def _as_lines(ranking: Ranking, report: DataFrame) -> DataFrame:
+    """Number the ten rows of a report and give them the columns that all reports share."""
     return report.select(
         F.lit(ranking.name).alias("report"),
         F.row_number().over(Window.orderBy(*ranking.order())).alias("position"),

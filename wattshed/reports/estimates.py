@@ -42,7 +42,7 @@ def store_snapshot_sketches(snapshots: DataFrame, path: str) -> None:
 
 
 def catalogue_growth(spark: SparkSession, path: str) -> DataFrame:
-    """From the stored sketches alone, the distinct vehicles in each snapshot and in all snapshots up to it."""
+    """From the stored sketches alone, one per snapshot, the distinct vehicles in each and in all up to it."""
     so_far = Window.orderBy("snapshot_name").rowsBetween(Window.unboundedPreceding, 0)
     return read_parquet(spark, path).select(
         "snapshot_name",

@@ -1,5 +1,7 @@
 """Jobs for whole deliveries: raw files and full snapshots as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +13,13 @@ from wattshed.schema import SNAPSHOT, SPEC_SCHEMA
 from wattshed.sources.csv_blocks import blocks_of_entries, blocks_of_files
 from wattshed.sources.csv_records import check_files, typed_records
 from wattshed.sources.filesystem import Entry
+from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import local_frame
 from wattshed.sources.zones import Zones
 from wattshed.streaming.base import ANY_FILE_AGE, BATCH, BatchLog, StreamJob
 
+log = logging.getLogger(__name__)
+
 
 def watch_raw_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the ``path``, ``length`` and ``modificationTime`` of the CSV files that appear in a folder.
@@ -81,6 +86,7 @@ class SnapshotGate(StreamJob):
     """Clean and gate snapshots as they arrive, and always serve the accepted one with the greatest name.
 
     ``folder`` is a data root. A snapshot must appear all at once: as one file, or as a folder that is moved in.
+    Each name is handled once, so a corrected snapshot needs a new one.
     """
 
     @property
@@ -94,11 +100,17 @@ class SnapshotGate(StreamJob):
 
     def handle(self, snapshots: DataFrame, batch_id: int) -> None:
         """Write each snapshot's report, and its processed table if it passes. A refusal stops nothing."""
-        reports = gate_snapshots(snapshots, Zones(self.folder))
-        verdicts = [(report[SNAPSHOT], report.checked_rows, report.success) for report in reports]
-        verdicts = local_frame(self.spark, verdicts, f"{SNAPSHOT} string, kept_rows long, passed boolean")
         deliveries = snapshots.groupBy(SNAPSHOT).agg(F.max("delivered_at").alias("delivered_at"))
-        self._arrivals.append(verdicts.join(deliveries, SNAPSHOT), batch_id)
+        earlier = self._arrivals.read(batch_id - 1).select(SNAPSHOT, BATCH)
+        deliveries = materialize(deliveries.join(earlier, SNAPSHOT, "left"), "deliveries")
+        repeated = [row[SNAPSHOT] for row in deliveries.dropna(subset=BATCH).select(SNAPSHOT).collect()]
+        if repeated:
+            log.warning("Ignoring further rows of snapshots that have already been handled: %s", repeated)
+
+        reports = gate_snapshots(snapshots.filter(~F.col(SNAPSHOT).isin(repeated)), Zones(self.folder))
+        verdicts = [(report[SNAPSHOT], report.checked_rows, report.success) for report in reports]
+        ledger = local_frame(self.spark, verdicts, f"{SNAPSHOT} string, kept_rows long, passed boolean")
+        self._arrivals.append(ledger.join(deliveries, SNAPSHOT), batch_id)
 
     def result(self) -> DataFrame:
         """The ledger: one row per snapshot in order of arrival, with what was served once it had been handled."""
