@@ -43,6 +43,7 @@ def test_gate_writes_its_report_before_refusing(spark, tmp_path):
     report = json.loads(path.read_text())
     assert report["statistics"] == {"evaluated": 8, "successful": 7, "unsuccessful": 1}
     assert [result["rule_id"] for result in report["results"]] == list(range(1, 9))
+    assert (report["results"][2]["lower"], report["results"][2]["upper"]) == (1, 500)
 
 
 def test_tolerance_on_a_derived_measure(spark):

@@ -85,6 +85,16 @@ def test_clean_updates(spark, tmp_path, watched):
     assert_rows(result.select("update_id", "brand", "cargo_volume_l"), expected)
 
 
+def test_ids_can_be_forgotten_without_losing_late_messages(spark, tmp_path, watched):
+    job = CleanUpdates(spark, str(tmp_path / "job"), remember_ids_for="0 seconds")
+    for update_id in range(4):
+        _arrive(watched, "spec_updates", [_message(update_id, -1000 * update_id)] * 2)
+        query = job.start(watch_feed(spark, str(watched)))
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 1
+    assert_rows(job.result().select("update_id"), zip(range(4)))
+
+
 def test_current_specs(spark, tmp_path, watched):
     result = _run_feed(CurrentSpecs(spark, str(tmp_path / "job")), watched)
     assert_rows(result, [tuple(map(row.get, result.columns)) for row in _on_sale(is_kept)])
@@ -123,7 +133,8 @@ def test_brand_report_retracts_once_wherever_a_batch_is_cut_off(spark, tmp_path,
     assert_rows(job.result(), [("Alpha", 2, 60.0, 180.0, 400)])
 
 
-def test_hourly_quality(spark, tmp_path, watched):
+@pytest.mark.parametrize("memory", [None, "1 day"])
+def test_hourly_quality(spark, tmp_path, watched, memory):
     hours = defaultdict(list)
     for row in MESSAGES:
         if not row["withdrawn"]:
@@ -135,7 +146,7 @@ def test_hourly_quality(spark, tmp_path, watched):
         faults = [sum(not is_valid(row, name) for row in kept) for name in CORE]
         faults.append(sum(row["drivetrain"] not in (None, *DRIVETRAINS) for row in kept))
         expected.append((hour, len(rows), late, len(kept), *faults, not any(faults)))
-    assert_rows(_run_feed(HourlyQuality(spark, str(tmp_path / "job")), watched), expected)
+    assert_rows(_run_feed(HourlyQuality(spark, str(tmp_path / "job"), remember_ids_for=memory), watched), expected)
 
 
 def test_range_alerts_are_added_and_cancelled_by_late_messages(spark, tmp_path, watched):

@@ -88,6 +88,7 @@ _ARGUMENTS = {
     "--rules": {"help": "JSON file of quality rules to use instead of the built-in eight"},
     "--grain": {"choices": GRAINS, "default": "model-name", "help": "what a fact is matched to its model on"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
+    "--remember-ids": {"help": "how long repeats of a message are recognised, such as '14 days' (default: for ever)"},
     "--seed-star": {"help": "for the star job: folder of a star whose dimensions it starts from"},
     "--output": {"help": "write the result as a new Parquet table here instead of printing its first rows"},
 }
@@ -201,11 +202,11 @@ def _learn_rules(spark: SparkSession, args: Namespace) -> DataFrame:
     return back_test(cleaned, rules)
 
 
-@_command("job", "watched", "folder", "--every", "--seed-star", "--output")
+@_command("job", "watched", "folder", "--every", "--remember-ids", "--seed-star", "--output")
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume a streaming job."""
     job_type, source = STREAMS[args.job]
-    job = job_type(spark, args.folder, args.every)
+    job = job_type(spark, args.folder, args.every, remember_ids_for=args.remember_ids)
     if args.seed_star and isinstance(job, StarLoader):
         star = read_star(spark, args.seed_star)
         job.seed(star.brands, star.models)

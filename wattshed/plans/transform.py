@@ -54,7 +54,7 @@ def gate_snapshots(snapshots: DataFrame, zones: Zones, rules: Sequence[Rule] = G
     spark, rows = snapshots.sparkSession, standardise(snapshots)
     reports = validate(rows, rules, by=[SNAPSHOT], where=is_kept()).collect()
     for report in reports:
-        write_report(spark, report, zones.validation_report(report[SNAPSHOT]))
+        write_report(spark, report, rules, zones.validation_report(report[SNAPSHOT]))
         if not report.success:
             log.warning("Snapshot %s is refused; see %s", report[SNAPSHOT], zones.validation_report(report[SNAPSHOT]))
 

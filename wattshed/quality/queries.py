@@ -23,7 +23,8 @@ def validate_raw_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's eight rules applied to the cleaned export, read back from the JSON report."""
     path = Zones(scratch_folder(spark, "validation")).validation_report("vehicle_specs")
-    write_report(spark, validate(clean(load_table(spark, data_dir, "vehicle_specs")), GATE_RULES).first(), path)
+    report = validate(clean(load_table(spark, data_dir, "vehicle_specs")), GATE_RULES).first()
+    write_report(spark, report, GATE_RULES, path)
     return read_report(spark, path)
 
 

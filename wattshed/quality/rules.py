@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ class Rule:
         if self.expectation not in EXPECTATIONS:
             raise ValueError(f"Unknown expectation {self.expectation!r}; choose one of {EXPECTATIONS}")
 
+    def settings(self) -> dict[str, Any]:
+        """The fields that are set, as they appear in JSON files."""
+        return {name: value for name, value in asdict(self).items() if value not in (None, ())}
+
     def broken(self) -> Column | None:
         """True for the rows that break the rule; None for a rule on the schema. Null breaks only 'not_null'."""
         value = measure(self.column_name)
@@ -79,7 +84,7 @@ GATE_RULES = (*VALUE_RULES, of_type("length_m", "double"), of_type(CARGO, "doubl
 
 def save_rules(spark: SparkSession, path: str, rules: Sequence[Rule]) -> None:
     """Write a suite as a JSON file that people can read and edit."""
-    filesystem.write_json(spark, path, {"rules": [asdict(rule) for rule in rules]})
+    filesystem.write_json(spark, path, {"rules": [rule.settings() for rule in rules]})
 
 
 def load_rules(spark: SparkSession, path: str) -> list[Rule]:

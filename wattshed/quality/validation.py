@@ -59,9 +59,12 @@ def validate(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), whe
     )
 
 
-def write_report(spark: SparkSession, report: Row, path: str) -> None:
-    """Replace a JSON file with one row of ``validate``."""
-    filesystem.write_json(spark, path, report.asDict(recursive=True))
+def write_report(spark: SparkSession, report: Row, rules: Sequence[Rule], path: str) -> None:
+    """Replace a JSON file with one row of ``validate``, stating beside each result what its rule asked for."""
+    document = report.asDict(recursive=True)
+    for result, rule in zip(document["results"], rules):
+        result.update(rule.settings())
+    filesystem.write_json(spark, path, document)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +80,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def enforce(rows: DataFrame, rules: Sequence[Rule], report_path: str) -> None:
     """The quality gate: write the report whatever it says, then raise if any rule is broken."""
     report = validate(rows, rules).first()
-    write_report(rows.sparkSession, report, report_path)
+    write_report(rows.sparkSession, report, rules, report_path)
     if not report.success:
         broken = ", ".join(f"{rule.column_name} {rule.expectation}" for rule in report.results if not rule.success)
         raise QualityGateError(f"Refused for breaking these rules: {broken}. See {report_path}")

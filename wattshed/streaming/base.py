@@ -41,11 +41,19 @@ def _is_first(ids: pd.Series) -> pd.Series:
     return ~ids.duplicated()
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message that lists a vehicle, once. No repeat is too late to be caught, so the state holds every id."""
+def first_deliveries(feed: DataFrame, remember_for: str | None = None) -> DataFrame:
+    """Each message that lists a vehicle, once.
+
+    The state holds every id, unless ``remember_for`` says how long after a message's arrival a repeat can follow.
+    That time runs on the clock and not on the messages' own times, so no message is ever dropped for being late.
+    """
     # Streaming de-duplication shuffles every copy to one task, so each input task first drops those it can see.
     first_in_task = F.pandas_udf(_is_first, BooleanType()).asNondeterministic()
-    return feed.filter(~is_withdrawal()).filter(first_in_task("update_id")).dropDuplicates(["update_id"])
+    listings = feed.filter(~is_withdrawal()).filter(first_in_task("update_id"))
+    if remember_for is None:
+        return listings.dropDuplicates(["update_id"])
+    stamped = listings.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember_for)
+    return stamped.dropDuplicatesWithinWatermark(["update_id"]).drop("_seen_at")
 
 
 @dataclass(frozen=True)
@@ -53,12 +61,14 @@ class StreamJob:
     """A job below ``folder``. It handles what has arrived and stops, or keeps running every ``interval``.
 
     ``state_partitions`` is fixed by the job's first start, and defaults to the session's shuffle partitions.
+    ``remember_ids_for``, such as '14 days', bounds the state of the jobs that drop repeated messages.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    remember_ids_for: str | None = None
 
     def path(self, name: str) -> str:
         """The place of one of the job's tables."""

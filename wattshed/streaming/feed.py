@@ -22,12 +22,13 @@ class CleanUpdates(StreamJob):
     """Append each listing message once, cleaned, to a processed table."""
 
     @staticmethod
-    def _cleaned(feed: DataFrame) -> DataFrame:
-        return clean(first_deliveries(feed.filter(is_kept()))).select("update_id", "issued_at", *CLEANED_COLUMNS)
+    def _cleaned(messages: DataFrame) -> DataFrame:
+        return clean(messages).select("update_id", "issued_at", *CLEANED_COLUMNS)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. Spark's file sink logs what it has written, so a replay adds nothing."""
-        return self._launch(self._cleaned(feed).writeStream.format("parquet").option("path", self.path("processed")))
+        cleaned = self._cleaned(first_deliveries(feed.filter(is_kept()), self.remember_ids_for))
+        return self._launch(cleaned.writeStream.format("parquet").option("path", self.path("processed")))
 
     def result(self) -> DataFrame:
         """The processed table."""
@@ -46,7 +47,7 @@ class HourlyQuality(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. Without a watermark each hour stays open for late messages, at one row of state."""
-        by_hour = first_deliveries(feed).groupBy(F.window("issued_at", "1 hour"))
+        by_hour = first_deliveries(feed, self.remember_ids_for).groupBy(F.window("issued_at", "1 hour"))
         hours = by_hour.agg(
             F.count("*").alias("messages"),
             F.count_if(seconds_between("issued_at", "received_at") > LATE_AFTER_SECONDS).alias("late"),
@@ -83,7 +84,7 @@ class RangeAlerts(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
-        messages = kept_rows(first_deliveries(feed.filter(is_kept())))
+        messages = kept_rows(first_deliveries(feed.filter(is_kept()), self.remember_ids_for))
         return self._for_each_stateful_batch(messages.select(*VEHICLE, "issued_at", "update_id", RANGE), self.handle)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -45,7 +45,7 @@ class StarLoader(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
-        cleaned = clean(first_deliveries(feed.filter(is_kept())))
+        cleaned = clean(first_deliveries(feed.filter(is_kept()), self.remember_ids_for))
         return self._for_each_stateful_batch(cleaned.select("update_id", *VEHICLE, *FACT_MEASURES), self.handle)
 
     def handle(self, cleaned: DataFrame, batch_id: int) -> None:
