@@ -1,5 +1,6 @@
 """A k-d partitioner: which cell a point lies in, and which cells can hold its nearest points of another label."""
 
+import math
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -19,6 +20,11 @@ class Cell(NamedTuple):
     others: int
 
 
+def depth_for(points: int, per_cell: float) -> int:
+    """How often to halve so many points to leave at most ``per_cell`` in a cell."""
+    return math.ceil(math.log2(max(1.0, points / per_cell)))
+
+
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     """Summed in one fixed order, so that a box never comes out farther away than a point inside it."""
     return sum(coordinate * coordinate for coordinate in vectors.T)

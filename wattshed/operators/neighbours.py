@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.operators.cell_search import search_cell
 from wattshed.operators.joins import ROWS_PER_SALT, lookup, salt_hot_keys, shuffle_partitions
-from wattshed.operators.kdtree import Cell, KdTree, Visits, place_in_run, squared_lengths
+from wattshed.operators.kdtree import Cell, KdTree, depth_for
 from wattshed.operators.top import top_per_group
 from wattshed.sources.scratch import materialize
 
@@ -25,85 +26,10 @@ POINTS_PER_CELL = (2_000, 200_000)
 MAX_DEPTH = 16
 SAMPLED_PER_CELL = 64
 
-_POINTS_PER_LEAF = 512
-_SEARCHED_AT_ONCE = 16_384
-_SLACK = 1e-12
-
-
-def _depth(points: int, per_cell: float) -> int:
-    return math.ceil(math.log2(max(1.0, points / per_cell)))
-
-
-def _indices_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    return pd.Series(values).groupby(values).indices
-
-
-class _Residents:
-    """One cell's points inside a task, divided again into small leaves and searched in the same two steps."""
-
-    def __init__(self, rows: pd.DataFrame, axes: list[str]):
-        self.axes, self.points = axes, np.ascontiguousarray(rows[axes])
-        self.labels, self.ids = rows["label"].to_numpy(), rows["id"].to_numpy()
-        self.tree = KdTree(self.points, _depth(len(rows), _POINTS_PER_LEAF))
-        self.leaves = _indices_by_value(self.tree.locate(self.points))
-        self.tree.record(self._describe(number, members) for number, members in self.leaves.items())
-
-    def _describe(self, number: int, members: np.ndarray) -> Cell:
-        labels, counts = np.unique(self.labels[members], return_counts=True)
-        low, high = self.points[members].min(axis=0), self.points[members].max(axis=0)
-        return Cell(number, low, high, labels[counts.argmax()], len(members) - counts.max())
-
-    def _shortlist(self, leaf: int, points: np.ndarray, labels: np.ndarray, reach: np.ndarray, k: int) -> Visits:
-        """Pair the points with those of a leaf that may count among their nearest.
-
-        One matrix product gives all distances, but only roughly, so the limits get a little slack.
-        """
-        members = self.leaves[leaf]
-        a, b = points - self.points[members[0]], self.points[members] - self.points[members[0]]
-        a_norms, b_norms = (a * a).sum(axis=1), (b * b).sum(axis=1)
-        scores = a @ (-2 * b.T)
-        scores += b_norms
-        slack = _SLACK * (a_norms + b_norms.max())
-        close = scores <= (reach - a_norms + slack)[:, None]
-        if np.count_nonzero(close) > k * len(points):
-            scores[labels[:, None] == self.labels[members]] = np.inf
-            close &= scores <= (np.partition(scores, k - 1)[:, k - 1] + slack)[:, None]
-        row, column = np.divmod(np.flatnonzero(close), len(members))
-        is_other = labels[row] != self.labels[members[column]]
-        return row[is_other], members[column[is_other]]
-
-    def nearest(self, visitors: pd.DataFrame, k: int) -> pd.DataFrame:
-        """Each visitor's ``k`` nearest residents of other labels within its squared ``reach``."""
-        points, labels = np.ascontiguousarray(visitors[self.axes]), visitors["label"].to_numpy()
-        reach = visitors["reach"].to_numpy(copy=True)
-
-        def improve(best: Visits, visits: Visits) -> Visits:
-            pairs = [best]
-            for leaf, picked in _indices_by_value(visits[1]).items():
-                askers = visits[0][picked]
-                row, resident = self._shortlist(leaf, points[askers], labels[askers], reach[askers], k)
-                pairs.append((askers[row], resident))
-            asker, resident = map(np.concatenate, zip(*pairs))
-            squared = squared_lengths(points[asker] - self.points[resident])
-            order = np.lexsort((self.ids[resident], squared, asker))
-            place = place_in_run(asker[order])
-            kept, last = order[place < k], order[place == k - 1]
-            reach[asker[last]] = squared[last]
-            return asker[kept], resident[kept]
-
-        best = np.empty(0, int), np.empty(0, int)
-        if np.isfinite(reach).all():
-            asker, resident = improve(best, self.tree.within(points, labels, reach))
-        else:
-            best = improve(best, self.tree.first_visits(points, labels, k))
-            asker, resident = improve(best, self.tree.further_visits(points, labels, k, reach))
-        squared = squared_lengths(points[asker] - self.points[resident])
-        return pd.DataFrame({"id": visitors["id"].iloc[asker], "neighbour": self.ids[resident], "squared": squared})
-
 
 def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) -> tuple[KdTree, DataFrame]:
     """Cut space along a sample, give every point its ``cell``, and record in the tree what each cell holds."""
-    depth = min(MAX_DEPTH, _depth(count, per_cell))
+    depth = min(MAX_DEPTH, depth_for(count, per_cell))
     sample = points.select(*axes).sample(min(1.0, SAMPLED_PER_CELL * 2**depth / max(1, count)), seed=0)
     tree = KdTree(sample.toArrow().to_pandas().to_numpy(float), depth)
 
@@ -144,12 +70,7 @@ def _route(seekers: DataFrame, tree: KdTree, axes: list[str], k: int, first: boo
 
 def _search(visitors: DataFrame, residents: DataFrame, axes: list[str], k: int, per_task: int) -> DataFrame:
     def in_cell(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
-        if visiting.empty or living.empty:
-            return pd.DataFrame()
-        cell = _Residents(living, axes)
-        visiting = visiting.iloc[cell.tree.locate(visiting[axes].to_numpy()).argsort()]
-        starts = range(0, len(visiting), _SEARCHED_AT_ONCE)
-        return pd.concat([cell.nearest(visiting.iloc[start : start + _SEARCHED_AT_ONCE], k) for start in starts])
+        return search_cell(visiting, living, axes, k)
 
     # The work is in the search and not in the bytes, so the cells are dealt out evenly to a fixed number of tasks.
     *sides, keys = salt_hot_keys(visitors, residents, ["cell"], per_task)
