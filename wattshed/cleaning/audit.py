@@ -1,4 +1,4 @@
-"""What cleaning drops, fills, converts and loses."""
+"""The side effects of cleaning, made visible."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

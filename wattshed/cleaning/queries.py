@@ -8,15 +8,27 @@ from wattshed.sources.tables import load_table
 
 
 def clean_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export with names filled, non-positive rows dropped, sizes in metres and cargo in litres."""
+    """Make a raw export fit for analysis, without asking the quality gate.
+
+    Rows need a positive speed, battery and range. Blank names become 'Unknown', sizes metres, cargo text litres and a
+    missing towing limit 0.
+    """
     return clean(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def normalize_cargo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each free-text cargo volume turns into litres, and which texts may lose their meaning on the way."""
+    """Let a person check the cargo conversion against the texts that really occur.
+
+    One row per distinct text. It is ``ambiguous`` if it has a dash or several numbers, which the conversion runs
+    together: '400-500' becomes 400500.
+    """
     return cargo_readings(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def cleaning_audit_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning drops, fills, converts and loses, per brand."""
+    """Tell which makers' data suffers most in cleaning.
+
+    One row per brand. Kept and dropped rows add up to its raw rows; the counts of filled, converted and lost values
+    refer to the kept ones.
+    """
     return audit_by_brand(load_table(spark, data_dir, "vehicle_specs"))

@@ -83,7 +83,6 @@ _ARGUMENTS = {
     "rule_file": {"help": "JSON file to write, for use with --rules"},
     "report": {"choices": INSPECTIONS},
     "job": {"choices": STREAMS},
-    "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--lake": {"help": f"folder or URI of the data lake (default: the Spark setting {LAKE_SETTING})"},
     "--rules": {"help": "JSON file of quality rules to use instead of the built-in eight"},
     "--grain": {"choices": GRAINS, "default": "model-name", "help": "what a fact is matched to its model on"},
@@ -214,22 +213,30 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
-@_command("name", "tables", "--output")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a query on a folder of tables."""
     return find_queries()[args.name](spark, args.tables)
 
 
+def _configure(parser: ArgumentParser, command: Command, arguments: Sequence[str]) -> None:
+    parser.set_defaults(run=command)
+    for argument in arguments:
+        parser.add_argument(argument, **_ARGUMENTS[argument])
+
+
 def build_parser() -> ArgumentParser:
     """The parser. Each subcommand sets ``run`` to its function."""
     parser = ArgumentParser(prog="wattshed", description="A Spark warehouse for electric-vehicle specifications.")
     subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
     for command, arguments in _COMMANDS.items():
         name = command.__name__.strip("_").replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(run=command)
-        for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
+        _configure(subparsers.add_parser(name, help=command.__doc__, description=command.__doc__), command, arguments)
+
+    query_parser = subparsers.add_parser("query", help="Run a query on a folder of tables.")
+    queries = query_parser.add_subparsers(dest="name", metavar="name", required=True)
+    for name, query in find_queries().items():
+        about = inspect.getdoc(query)
+        subparser = queries.add_parser(name, help=about.splitlines()[0], description=about)
+        _configure(subparser, _query, ("tables", "--output"))
     return parser
 
 

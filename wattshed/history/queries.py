@@ -12,14 +12,22 @@ from wattshed.sources.tables import load_table
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that the latest snapshot adds, removes or changes against the one before."""
+    """Produce the change log of the latest export.
+
+    One row per vehicle that is 'added', 'removed' or 'changed' in speed, battery or range since the snapshot whose
+    name comes just before.
+    """
     snapshots = load_table(spark, data_dir, "spec_snapshots")
     names = last_names(snapshots, 2)
     return versions.diff(only(snapshots, names[-2:-1]), only(snapshots, names[-1:]))
 
 
 def spec_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table, one row per period of unchanged measures, after merging the latest snapshot into it."""
+    """Record what was said about each vehicle when, as a slowly changing dimension.
+
+    The table is built up to the last snapshot but one and then extended by the latest, as a daily run would. A
+    version holds from ``valid_from`` until before ``valid_to``.
+    """
     snapshots = load_table(spark, data_dir, "spec_snapshots")
     folder = scratch_folder(spark, "history")
     versions.update_history(snapshots.filter(~F.col(SNAPSHOT).isin(last_names(snapshots, 1))), folder)
@@ -27,28 +35,46 @@ def spec_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_ranking_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's averages and its place in the battery ranking from snapshot to snapshot."""
+    """Show which makers climb or fall in the battery ranking.
+
+    One row per snapshot and brand with plausible rows, with its averages, its position and its position one snapshot
+    earlier.
+    """
     return trends.brand_trend(load_table(spark, data_dir, "spec_snapshots"))
 
 
 def snapshot_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shifts in the distribution of speed, battery or range between snapshots, which fixed bounds do not catch."""
+    """Notice an export that is wrong as a whole although every row is within the limits.
+
+    One row per measure and snapshot after the first. ``max_gap`` runs from 0, the same distribution as before, to 1.
+    """
     return trends.measure_drift(load_table(spark, data_dir, "spec_snapshots"))
 
 
 def merge_updates_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the latest snapshot's catalogue with the feed merged in, and return the vehicles on sale."""
+    """Give today's catalogue: the latest export, overruled by any newer message.
+
+    One row per vehicle that is not withdrawn, with the time and the ``origin`` of the record that won.
+    """
     catalogue = feed.catalogue_of(latest_snapshot(load_table(spark, data_dir, "spec_snapshots")))
     merged = feed.apply_updates(catalogue, load_table(spark, data_dir, "spec_updates"))
     return feed.on_sale(overwrite_table(merged, scratch_folder(spark, "merge"), "catalogue"))
 
 
 def updates_against_known_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each message's range differs from the listing that was known when the message was issued."""
+    """Tell how much news each message brought when it was issued.
+
+    One row per kept listing message, beside its vehicle's most recently delivered snapshot row at that time, or nulls
+    if there was none.
+    """
     updates = load_table(spark, data_dir, "spec_updates")
     return feed.compare_with_known(updates, load_table(spark, data_dir, "spec_snapshots"))
 
 
 def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how often each day's messages arrive, which tells how long a day's figures keep changing."""
+    """Tell how long a day's figures keep changing, and how long streams should remember ids.
+
+    One row per UTC day of issue, with its repeated and early messages and exact percentiles of their delay in
+    seconds.
+    """
     return feed.delivery_delays(load_table(spark, data_dir, "spec_updates"))

@@ -10,27 +10,47 @@ from wattshed.sources.tables import load_table
 
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of all sound CSV files as one typed table, matched by header name, with each record's origin."""
+    """Load the whole raw folder as a single typed table that remembers where each row came from.
+
+    One row per record, keyed by ``file_name`` and ``record_no``. Senders may order their columns freely. A column
+    they omit and a number that cannot be read are null; broken files are logged and left out.
+    """
     scan = check_files(blocks_of_files(load_table(spark, data_dir, "raw_files")))
     scan.log_faults()
     return typed_records(scan.sound_blocks(), SPEC_SCHEMA)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and null count of every column of every sound CSV file, judged from all its values."""
+    """Show what each sender's columns really hold, such as a number column spoilt by 'NA'.
+
+    One row per sound file and header field. The type is the narrowest of int, bigint, double and string that fits
+    every value.
+    """
     return column_types(check_files(blocks_of_files(load_table(spark, data_dir, "raw_files"))).sound_blocks())
 
 
 def read_folder_by_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files can be read as CSV or Parquet, with their numbers of rows and brands."""
+    """Take stock of a folder of mixed files before loading it.
+
+    One row per top-level file, which is 'read', 'failed' or 'unsupported'. Only the lower-case suffixes '.csv' and
+    '.parquet' are supported, and only a file that was read has counts of rows and brands.
+    """
     return folder_inventory(load_table(spark, data_dir, "raw_files"))
 
 
 def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the broken records are, so that senders can repair their files."""
+    """Make the repair list that goes back to the senders.
+
+    One row per 'long', 'short' or 'open_quote' record, numbered with the header as 0, and a 'no_header' row for each
+    file without any record.
+    """
     return malformed_records(blocks_of_files(load_table(spark, data_dir, "raw_files")))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose header departs from the twelve specification columns."""
+    """Warn of senders who have changed their export's columns.
+
+    One row per file whose header, in lower case, is not exactly the declared one, with the names it lacks, the names
+    it adds and whether the rest have moved.
+    """
     return header_drift(decode_files(load_table(spark, data_dir, "raw_files")))

@@ -10,40 +10,65 @@ from wattshed.sources.tables import load_table
 
 
 def best_tradeoff_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best tiers of vehicles by the most range and speed for the least battery."""
+    """Shortlist the vehicles that get the most out of their battery.
+
+    Tier 1 is the Pareto front of long range, high speed and small battery. Tiers 2 to 5 are the fronts that remain as
+    each is taken away.
+    """
     return tradeoff_tiers(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def robust_range_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range against battery size per drivetrain, without the rows that lie far from the line."""
+    """Estimate the usual range per kilowatt-hour of each drivetrain, unswayed by wrong values.
+
+    One row per drivetrain with its final line, the number of fits, and the rows kept and set aside.
+    """
     return robust_lines(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def predict_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted range for every row, to fill missing ranges and question stated ones."""
+    """Say what range each vehicle should have, as a stand-in for a missing one or a check on a stated one.
+
+    One row per listing with a plausible speed and battery. Those marked ``held_out`` took no part in training.
+    """
     return predicted_ranges(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def predict_drivetrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed drivetrain for every row, for where it is missing or breaks the quality rule."""
+    """Offer a likely drivetrain for rows that lack one or would be refused for theirs.
+
+    One row per plausible listing. Those marked ``held_out`` took no part in training.
+    """
     return predicted_drivetrains(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def impute_cargo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted cargo litres for every row, for where the text is missing or unclear."""
+    """Estimate the boot from the body, for rows whose cargo text cannot be trusted.
+
+    One row per listing. Only texts that are a plain number are learned from, and never those marked ``held_out``.
+    """
     return predicted_cargo(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def cluster_vehicle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight market segments by speed, battery, range and size."""
+    """Sort the market into at most eight classes of similar vehicles.
+
+    One row per fully measured listing, with its k-means cluster as ``segment``.
+    """
     return market_segments(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def spec_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few directions, such as size and performance, that explain how specifications vary together."""
+    """Reduce the six measures to the factors behind them.
+
+    One row per component and measure, strongest component first. There are none if a measure is constant.
+    """
     return principal_components(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def spec_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlikely each vehicle's combination of measures is, to catch what rules on single columns miss."""
+    """Flag vehicles whose measures are each fine but make no sense together.
+
+    One row per fully measured listing with its squared Mahalanobis distance, which averages 6.
+    """
     return anomaly_scores(load_table(spark, data_dir, "vehicle_specs"))

@@ -8,25 +8,42 @@ from wattshed.sources.tables import load_table
 
 
 def best_record_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated listings collapsed into one record per vehicle, with conflicts flagged."""
+    """Build a golden record for every vehicle that the export lists.
+
+    Each measure comes from the last row in which it is valid, so a record may draw on several. ``conflicting`` marks
+    vehicles whose valid values disagree.
+    """
     return best_records(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One name for the brand spellings that differ only in case, padding or accents."""
+    """Provide a lookup table that reunites makers split by capitals, spaces or accents.
+
+    One row per spelling, pointing to the most used one of its group.
+    """
     return brand_spellings(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def near_duplicate_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model names of one brand that are a single typing error apart, as candidates for merging."""
+    """List likely typos in the model dimension for someone to merge.
+
+    One row per two names of a brand that differ by one inserted, deleted or replaced character. No such pair is
+    missed.
+    """
     return mistyped_models(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def resolve_vehicle_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The physical vehicle behind each listing, across respellings, typing errors, revisions and rebadging."""
+    """Count real vehicles instead of listings, by giving all rows of one vehicle the same id.
+
+    One row per listing. Rows belong together if a chain of equal names or equal measures connects them.
+    """
     return identities(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def similar_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's five closest rivals from other brands, by speed, battery, range and size."""
+    """Name the competitors of each vehicle: the five most alike that other makers offer.
+
+    Likeness is Euclidean distance over the six standardised measures, and the neighbours are the true nearest.
+    """
     return closest_rivals(load_table(spark, data_dir, "vehicle_specs"))

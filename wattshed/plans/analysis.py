@@ -1,4 +1,4 @@
-"""Analysis: from the star, write the three top-ten reports and state the correlation of battery and range."""
+"""Analysis: turn the star into the CSV reports that analysts read."""
 
 import logging
 from functools import reduce

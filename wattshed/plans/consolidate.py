@@ -1,4 +1,4 @@
-"""Consolidate: turn thousands of small raw CSV files into one cleaned Parquet table."""
+"""Consolidate: gather the records of a folder of many CSV files, cleaned, in a single table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -88,9 +88,9 @@ def _layouts(sound: DataFrame) -> list[_Layout]:
 
     staged = scratch_folder(spark, "staged")
     blocks = lookup(sound, files.select("file_name", "layout", TABLE), ["file_name"])
-    blocks = blocks.select("layout", TABLE, "first_record_no", "text")
-    in_order = blocks.repartitionByRange(shuffle_partitions(spark), "layout", TABLE, "first_record_no")
-    in_order.write.partitionBy("layout").parquet(staged)
+    order = ("layout", TABLE, "first_record_no")
+    blocks = blocks.select(*order, "text").repartitionByRange(shuffle_partitions(spark), *order)
+    blocks.sortWithinPartitions(*order).write.partitionBy("layout").parquet(staged)
     records = data_records(spark.read.schema(blocks.schema).parquet(filesystem.literal(staged)))
 
     def typed(layout: Row) -> _Layout:

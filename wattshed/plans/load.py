@@ -1,4 +1,4 @@
-"""Load: publish the latest processed snapshot to the data lake, and check what the lake holds."""
+"""Load: hand processed tables over to the data lake, and check that its copies are faithful."""
 
 import logging
 

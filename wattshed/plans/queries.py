@@ -16,7 +16,10 @@ from wattshed.star.tables import STORED_TABLE_NAMES, read_star
 
 
 def extract_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and publish every CSV file of ``raw_files`` as its own Parquet table, and say how each fared."""
+    """Run the extract job on ``raw_files``, so that every sender's file becomes a queryable table.
+
+    One row per top-level '.csv' file, 'landed' or 'failed', with its encoding and the shape of its table.
+    """
     zones = Zones(scratch_folder(spark, "zones"), lake=scratch_folder(spark, "lake"))
     try:
         return extract_files(load_table(spark, data_dir, "raw_files"), zones)
@@ -25,17 +28,26 @@ def extract_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned table from all CSV files of ``raw_files``, counting files that were sent twice only once."""
+    """Replace the many small files of ``raw_files`` by one cleaned table, and return it.
+
+    Broken files are left out, and so are all but the first, by name, of files with equal bytes.
+    """
     return consolidate(blocks_of_files(load_table(spark, data_dir, "raw_files")), scratch_folder(spark, "zones"))
 
 
 def backfill_gated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and gate each snapshot of ``spec_snapshots``, write those that pass and report those refused."""
+    """Fill an empty processed zone from all of ``spec_snapshots``.
+
+    One row per snapshot with its faults per rule, the gate's verdict and the rows that the zone then holds for it.
+    """
     return backfill(load_table(spark, data_dir, "spec_snapshots"), Zones(scratch_folder(spark, "zones")))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the good rows of ``vehicle_specs`` through and set the others aside; return where each row went and why."""
+    """Salvage ``vehicle_specs``, which the gate would refuse as a whole, by splitting it into two tables.
+
+    One row per input row: 'accepted', 'dropped' or 'quarantined', with the columns to blame.
+    """
     raw = load_table(spark, data_dir, "vehicle_specs")
     accepted, others = quarantine(raw, "vehicle_specs", Zones(scratch_folder(spark, "zones")))
     accepted = accepted.select("row_id", F.lit(ACCEPTED).alias("outcome"))
@@ -43,5 +55,8 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored star's three top-ten reports as CSV, and return them with the battery-range correlation."""
+    """Run the analysis job on the stored star.
+
+    One row per line of the three top-ten CSV reports, and one for the correlation, told apart by ``report``.
+    """
     return analyse(read_star(spark, data_dir, STORED_TABLE_NAMES), scratch_folder(spark, "analysis"))

@@ -16,12 +16,18 @@ from wattshed.sources.zones import Zones
 
 
 def validate_raw_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The not-null, range and value-set rules applied before cleaning, as a measure of the source's quality."""
+    """Grade an export as it was delivered, since cleaning hides missing names and drops rows.
+
+    One row for each of the six rules on values, with the number of rows that break it.
+    """
     return validate(load_table(spark, data_dir, "vehicle_specs"), VALUE_RULES).select(F.inline("results"))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's eight rules applied to the cleaned export, read back from the JSON report."""
+    """Write the JSON report that the gate would leave for the cleaned export, and return what it says.
+
+    One row for each of the eight rules, with the verdict on the whole suite. A failing suite raises nothing here.
+    """
     path = Zones(scratch_folder(spark, "validation")).validation_report("vehicle_specs")
     report = validate(clean(load_table(spark, data_dir, "vehicle_specs")), GATE_RULES).first()
     write_report(spark, report, GATE_RULES, path)
@@ -29,29 +35,46 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_drivetrains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivetrain values in each snapshot, and which of them are not allowed."""
+    """Explain a refusal for the drivetrain rule by naming the offending values.
+
+    One row per snapshot and exact non-null value among its kept rows, with a ``first_row_id`` to look up.
+    """
     kept = kept_rows(load_table(spark, data_dir, "spec_snapshots"))
     return observed_values(kept, "snapshot_name", "drivetrain", DRIVETRAINS)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, nulls and distinct values of every column before and after cleaning."""
+    """Compare the shape of the export on either side of cleaning.
+
+    One row per ``stage``, 'raw' or 'clean', and column. All counts are exact.
+    """
     raw = load_table(spark, data_dir, "vehicle_specs")
     before = profile(raw).select(F.lit("raw").alias("stage"), "*")
     return before.union(profile(clean(raw)).select(F.lit("clean"), "*"))
 
 
 def consumption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that pass the range rules although their battery and range do not fit together."""
+    """Catch rows whose battery and range are each believable but not together.
+
+    One row per plausible listing whose Wh/km lies over 1.5 interquartile ranges outside the exact quartiles of its
+    drivetrain.
+    """
     return implausible_consumption(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def propose_unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batteries that seem to be in watt-hours and ranges that seem to be in miles, with the corrected values."""
+    """Suggest corrections for values that were sent in the wrong unit.
+
+    One row per battery that seems to be in watt-hours and per range that seems to be in miles.
+    """
     return unit_repairs(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules learned from the accepted snapshots, each with what it would have refused."""
+    """Derive tighter rules than the hand-set ones from the snapshots that passed the gate.
+
+    One row per learned rule, with the share of breaking rows it tolerates and a back-test: how many snapshots it
+    refuses, and how many of those the gate had let through.
+    """
     cleaned = clean(load_table(spark, data_dir, "spec_snapshots"))
     return back_test(cleaned, learn_rules(accepted_rows(cleaned)))

@@ -15,77 +15,125 @@ def _stored_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_longest_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten vehicles with the longest range, also written as a CSV report."""
+    """Write and return the top ten facts by range.
+
+    Ties go by brand and model. A model with several facts can take several places.
+    """
     return rankings.LONGEST_RANGE.publish(_stored_vehicles(spark, data_dir), scratch_folder(spark, "analysis"))
 
 
 def avg_battery_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten brands with the largest average battery, also written as a CSV report."""
+    """Write and return the top ten brands by mean battery size.
+
+    The mean is over facts with a finite battery, and is rounded to two places before ranking.
+    """
     return rankings.LARGEST_BATTERY.publish(_stored_vehicles(spark, data_dir), scratch_folder(spark, "analysis"))
 
 
 def avg_speed_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten brands with the highest average top speed, also written as a CSV report."""
+    """Write and return the top ten brands by mean top speed.
+
+    The mean is over facts, and is rounded to one place before ranking.
+    """
     return rankings.HIGHEST_SPEED.publish(_stored_vehicles(spark, data_dir), scratch_folder(spark, "analysis"))
 
 
 def corr_battery_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly battery size and range go together across all vehicles."""
+    """Sum up in one number whether bigger batteries go further.
+
+    Always one row: Pearson's r over the facts with a finite battery, to three places, or null if it is undefined.
+    """
     return rankings.battery_range_correlation(_stored_vehicles(spark, data_dir))
 
 
 def top_range_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's three longest-range models, with their distance from the overall leader."""
+    """Set each maker's best three models against the market's best range.
+
+    A model counts once, with the greatest range among its facts. ``gap_km`` is its shortfall.
+    """
     return rankings.range_leaders(_stored_vehicles(spark, data_dir))
 
 
 def brand_drivetrain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Battery, speed and range by brand and drivetrain, with subtotals and a grand total."""
+    """Feed a dashboard that drills down by maker, by drivetrain or by both.
+
+    One row per group at each ``level``, over the plausible rows. 'ALL' stands in a column that the level does not
+    split by.
+    """
     return summaries.brand_drivetrain_cube(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every pair of the fact table's eight measures."""
+    """Find out which of the stored measures move together.
+
+    Always 28 rows, one per two measures, each over the facts in which both are finite.
+    """
     return summaries.correlation_matrix(load_table(spark, data_dir, "stored_facts"), FACT_MEASURES)
 
 
 def range_battery_fit_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, the kilometres that each extra kilowatt-hour buys."""
+    """Compare how well the makers turn battery into range.
+
+    One row per brand with its regression line, whose ``slope`` is in kilometres per kilowatt-hour. A brand with a
+    single battery size has no line.
+    """
     return summaries.range_on_battery_by_brand(_stored_vehicles(spark, data_dir))
 
 
 def range_rank_in_battery_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's rank by range among vehicles with a battery of similar size."""
+    """Judge each listing's range against its peers, those in the same 10 kWh band.
+
+    One row per plausible listing. Equal ranges share a rank, and the band's median is exact.
+    """
     return summaries.rank_in_battery_class(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def shared_name_bias_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far matching facts on the model name alone shifts each brand's reported averages."""
+    """Measure how much shared model names distort the brand reports.
+
+    One row per brand, with its facts and averages on its own rows and in a star that is matched on model names.
+    """
     return summaries.shared_name_bias(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def approx_models_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many models each brand has, to size the model dimension before building it."""
+    """Forecast the size of the model dimension from a single cheap pass.
+
+    One row per brand, with its exact kept rows and a count of its model names that is good to about 1%.
+    """
     return estimates.models_per_brand(kept_rows(load_table(spark, data_dir, "vehicle_specs")))
 
 
 def approx_catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many vehicles each snapshot lists, and all snapshots up to it, from one stored sketch per snapshot."""
+    """Follow the size of the catalogue over time from one small stored sketch per snapshot.
+
+    One row per snapshot, with the vehicles it lists and all vehicles listed up to it, both good to about 1%.
+    """
     store = scratch_folder(spark, "sketches")
     estimates.store_snapshot_sketches(load_table(spark, data_dir, "spec_snapshots"), store)
     return estimates.catalogue_growth(spark, store)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of speed, battery and range per brand, to judge the quality rules' bounds."""
+    """Show where each maker's speeds, batteries and ranges lie in relation to the gate's limits.
+
+    One row per brand, measure and percentile from 1 to 99. Each value occurs in the data, and its rank is off by at
+    most 0.05%.
+    """
     return estimates.measure_quantiles(load_table(spark, data_dir, "vehicle_specs"))
 
 
 def frequent_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model names on a thousandth or more of all snapshots' rows, such as placeholders that skew the star."""
+    """Spot placeholder names such as 'Concept' before they become hot keys in the star.
+
+    One row per name on at least a thousandth of the kept rows of all snapshots.
+    """
     return estimates.frequent_values(kept_rows(load_table(spark, data_dir, "spec_snapshots")), "model", 0.001)
 
 
 def brand_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random hundredth of every brand's rows, five at least, for checking by hand."""
+    """Pick rows for a person to check, with small makers represented too.
+
+    Each brand gives a hundredth of its kept rows, and five if it has them. The same input always gives the same rows.
+    """
     return estimates.review_sample(kept_rows(load_table(spark, data_dir, "vehicle_specs")))

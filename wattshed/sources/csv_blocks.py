@@ -17,7 +17,8 @@ from wattshed.sources.filesystem import Entry
 from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import local_frame
 
-RECORDS_PER_BLOCK = 2_000
+# Small enough for the 4,096 rows that Spark reads from Parquet at a time to fit a task.
+RECORDS_PER_BLOCK = 250
 
 # A file in a folder is read by a single task up to this size, and in byte ranges beyond it.
 WHOLE_FILE_BYTES = 32 * 1024**2
@@ -32,8 +33,8 @@ def is_top_level(suffix: str = "") -> Column:
 
 
 def _listing(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
-    rows = [(entry.path, entry.name, entry.modified_at, entry.size) for entry in entries]
-    return local_frame(spark, rows, "path string, file_name string, modified_at timestamp, size long")
+    rows = [(entry.name, entry.modified_at, entry.size) for entry in entries]
+    return local_frame(spark, rows, "file_name string, modified_at timestamp, size long")
 
 
 def read_files(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
@@ -165,7 +166,7 @@ def blocks_of_large_files(
     )
 
     first_blocks = _listing(spark, entries).join(blocks.filter(F.col("first_record_no") == 0), "file_name", "left")
-    first_blocks = first_blocks.withColumn("header", csv.header_fields(F.col("text"))).drop("path")
+    first_blocks = first_blocks.withColumn("header", csv.header_fields(F.col("text")))
     first_blocks = materialize(first_blocks.fillna({"encoding": csv.UTF_8, "first_record_no": 0}), "headers")
     headers = first_blocks.select("file_name", "modified_at", "size", "header")
     blocks = first_blocks.unionByName(lookup(blocks.filter(F.col("first_record_no") > 0), headers, ["file_name"]))

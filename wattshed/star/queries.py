@@ -16,13 +16,21 @@ from wattshed.star.tables import STORED_TABLE_NAMES, read_star, write_star
 
 
 def dimension_keys_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model dimension of ``vehicle_specs``, with gapless brand and model keys in order of first appearance."""
+    """Key the export's brands and models 1, 2, 3 and so on as they first turn up.
+
+    One row per brand and model among the kept rows. Only ``row_id`` decides the order, so the keys survive any
+    repartitioning.
+    """
     _, models = build_dimensions(kept_rows(load_table(spark, data_dir, "vehicle_specs")), "row_id")
     return models
 
 
 def star_at_vehicle_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a star with exactly one fact per cleaned row and keys in name order, and return its facts."""
+    """Write a star in which every cleaned row is exactly one fact, and return those facts.
+
+    Rows find their member by brand and model together. Keys follow the alphabet, by code point, and not the rows'
+    order.
+    """
     star = build_star(clean(load_table(spark, data_dir, "vehicle_specs")), None, BY_VEHICLE, keep=["row_id"])
     written = write_star(star, scratch_folder(spark, "star"))
     facts = lookup(written.facts, written.models.select("model_id", "brand_id"), ["model_id"])
@@ -30,17 +38,29 @@ def star_at_vehicle_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_name_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far matching facts on the model name alone inflates the fact table, name by name."""
+    """Name the models responsible for the surplus facts of a star that is matched on model names.
+
+    One row per name that several brands use. Each of its rows becomes one fact per brand, and all but one of those
+    are surplus.
+    """
     return name_fanout(kept_rows(load_table(spark, data_dir, "vehicle_specs")))
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is wrong with the stored star, to be known before reports rely on it."""
+    """Check that the three stored tables still belong together.
+
+    One row per ``problem`` and member: a missing parent, an unused member, a contradicting brand name or repeated
+    facts.
+    """
     return integrity_problems(read_star(spark, data_dir, STORED_TABLE_NAMES))
 
 
 def merge_dimensions_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored dimensions with the latest snapshot's new members added, and return the model dimension."""
+    """Grow the stored dimensions by the latest snapshot while every existing key keeps its meaning.
+
+    Both dimensions are written, and the model dimension is returned. New members continue after the greatest key in
+    order of first appearance, and have ``is_new``.
+    """
     rows = kept_rows(latest_snapshot(load_table(spark, data_dir, "spec_snapshots")))
     brands, models = merge_dimensions(
         rows, "row_id", load_table(spark, data_dir, "stored_brands"), load_table(spark, data_dir, "stored_models")
@@ -52,7 +72,11 @@ def merge_dimensions_stable_keys(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_facts_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored facts with those of the latest snapshot's models replaced or added, and return them."""
+    """Refresh the stored facts from the latest snapshot without forgetting the models it omits.
+
+    A listed model's facts are replaced by one per kept row. The written table is returned, with each fact's
+    ``origin``.
+    """
     cleaned = clean(latest_snapshot(load_table(spark, data_dir, "spec_snapshots")))
     stored_models = load_table(spark, data_dir, "stored_models").drop("brand_id")
     added = new_models(distinct_vehicles(cleaned, "row_id"), stored_models, greatest_key(stored_models, "model_id"))
@@ -61,5 +85,8 @@ def upsert_facts_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the stored star as SQL views and return the wide one: every fact with its model and brand names."""
+    """Give analysts the stored star as SQL views, and return the joined one.
+
+    One row per fact that has both a model and a brand; repeated facts stay.
+    """
     return read_star(spark, data_dir, STORED_TABLE_NAMES).register_views()

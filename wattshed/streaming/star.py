@@ -1,4 +1,4 @@
-"""Load the feed into the star continuously, adding dimension members with lasting keys as they appear."""
+"""A star that grows with the feed. A key, once given to a brand or a model, is never changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
