@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from tests.by_hand import CORE, SIZES, filled, is_blank, measured, one_edit_apart
-from tests.support import assert_rows, read_rows, tuples
+from tests.support import assert_rows, export, read_rows, tuples
 from wattshed.matching import queries
+from wattshed.matching.listings import closest_rivals
 
 
 def test_brand_spellings(spark, data):
@@ -69,3 +70,11 @@ def test_closest_rivals(spark, data):
     for row_id, _, rival, distance in found:
         assert brands[index[row_id]] != brands[index[rival]]
         assert distance == pytest.approx(math.dist(points[index[row_id]], points[index[rival]]), abs=1e-9)
+
+
+def test_equally_distant_rivals_are_ordered_by_row_id(spark):
+    grid = [(km, mm) for km in range(301, 331, 3) for mm in range(4001, 4071, 7)]
+    rows = [{"brand": str(number), "range_km": km, "length_mm": mm} for number, (km, mm) in enumerate(grid)]
+    found = sorted(tuples(closest_rivals(export(spark, *rows))))
+    assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
+    assert found == sorted(found, key=lambda row: (row[0], round(row[3], 9), row[2]))

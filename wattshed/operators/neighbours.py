@@ -26,6 +26,9 @@ POINTS_PER_CELL = (2_000, 200_000)
 MAX_DEPTH = 16
 SAMPLED_PER_CELL = 64
 
+# Distances are given to twelve places, so that equal ones tie instead of being ordered by floating-point noise.
+_STEPS_PER_UNIT = 1e12
+
 
 def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) -> tuple[KdTree, DataFrame]:
     """Cut space along a sample, give every point its ``cell``, and record in the tree what each cell holds."""
@@ -91,7 +94,7 @@ def nearest_of_other_groups(
     """For each row, its ``k`` nearest rows of other groups by Euclidean distance over finite ``features``.
 
     The result has the unique bigint ``key``, a ``position`` from 1, the ``neighbour``'s key and the ``distance``.
-    Ties go to the smaller key.
+    Neighbours at the same distance are ordered by key.
     """
     axes = [f"x{index}" for index in range(len(features))]
     points = rows.select(
@@ -115,8 +118,8 @@ def nearest_of_other_groups(
     bounded = seekers.join(kth.select("id", F.col("squared").alias("reach")), "id")
     further = _search(_route(bounded, tree, axes, k, False), residents, axes, k, per_task)
 
-    best = top_per_group(near.unionByName(further), ["id"], ["squared", "neighbour"], k)
-    answers = materialize(best.join(seekers, "id").drop("id"), "neighbours")
-    return lookup(points, answers, [*axes, "label"]).select(
-        F.col("id").alias(key), "position", "neighbour", F.sqrt("squared").alias("distance")
-    )
+    distance = F.rint(F.sqrt("squared") * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+    found = near.unionByName(further).select("id", "neighbour", distance.alias("distance"))
+    best = top_per_group(found, ["id"], ["distance", "neighbour"], k)
+    answers = lookup(points, materialize(best.join(seekers, "id").drop("id"), "neighbours"), [*axes, "label"])
+    return answers.select(F.col("id").alias(key), "position", "neighbour", "distance")
