@@ -114,6 +114,21 @@ class TestExtract:
         assert run_extract(spark, Zones(zones.root, "nowhere://lake")).first().status == "landed"
         assert "Publishing the raw zone to nowhere://lake/raw failed" in caplog.text
 
+    def test_only_new_changed_and_failed_files_are_read_again(self, spark, zones):
+        def extracted(target=zones):
+            return sorted(row.dataset for row in run_extract(spark, target, only_changed=True).collect())
+
+        for name, text in {"a": "n\n1", "b": "n\n1", "broken": '"'}.items():
+            Path(zones.raw, f"{name}.csv").write_text(text)
+        failing_lake = Zones(zones.root, "nowhere://lake")
+        assert extracted(failing_lake) == extracted(failing_lake) == extracted() == ["a", "b", "broken"]
+        assert extracted() == ["broken"]
+        for name in ("b", "broken", "c"):
+            Path(zones.raw, f"{name}.csv").write_text("n\n22")
+        assert extracted() == ["b", "broken", "c"]
+        assert extracted() == []
+        assert_rows(read_parquet(spark, f"{zones.lake}/raw").select("n"), [(1,), (22,), (22,), (22,)])
+
     def test_fails_without_any_csv_file(self, spark, zones):
         Path(zones.raw, "notes.txt").write_text("x")
         with pytest.raises(FileNotFoundError):

@@ -86,6 +86,7 @@ _ARGUMENTS = {
     "--lake": {"help": f"folder or URI of the data lake (default: the Spark setting {LAKE_SETTING})"},
     "--rules": {"help": "JSON file of quality rules to use instead of the built-in eight"},
     "--grain": {"choices": GRAINS, "default": "model-name", "help": "what a fact is matched to its model on"},
+    "--only-changed": {"action": "store_true", "help": "extract only the datasets that are new or have changed"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--remember-ids": {"help": "how long repeats of a message are recognised, such as '14 days' (default: for ever)"},
     "--seed-star": {"help": "for the star job: folder of a star whose dimensions it starts from"},
@@ -108,16 +109,17 @@ def _rules(spark: SparkSession, args: Namespace) -> Sequence[Rule]:
     return load_rules(spark, args.rules) if args.rules else GATE_RULES
 
 
-@_command("root", "--lake", "--rules", "--grain")
+@_command("root", "--lake", "--rules", "--grain", "--only-changed")
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract, transform, model and load, resuming a run that stopped."""
-    return DailyRun(spark, Zones(args.root, args.lake), rules=_rules(spark, args), match_on=GRAINS[args.grain]).run()
+    zones, rules = Zones(args.root, args.lake), _rules(spark, args)
+    return DailyRun(spark, zones, rules=rules, match_on=GRAINS[args.grain], only_changed=args.only_changed).run()
 
 
-@_command("root", "--lake", "--output")
+@_command("root", "--lake", "--only-changed", "--output")
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land each raw CSV dataset as Parquet and publish the raw zone."""
-    return run_extract(spark, Zones(args.root, args.lake))
+    return run_extract(spark, Zones(args.root, args.lake), only_changed=args.only_changed)
 
 
 @_command("root", "--rules")

@@ -3,7 +3,6 @@
 A journal records the finished stages. A run that finds an unfinished one on the same input continues from there.
 """
 
-import hashlib
 import logging
 import time
 from collections.abc import Callable, Sequence
@@ -20,6 +19,7 @@ from wattshed.plans.transform import run_transform
 from wattshed.quality.rules import GATE_RULES, Rule
 from wattshed.quality.validation import QualityGateError
 from wattshed.sources import filesystem
+from wattshed.sources.datasets import signature
 from wattshed.sources.scratch import scratch_scope
 from wattshed.sources.sinks import TABLE, row_counts
 from wattshed.sources.tables import load_table, local_frame
@@ -34,7 +34,11 @@ STAGES = ("extract", "transform", "model", "load")
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run from the raw folder of ``zones`` to its lake."""
+    """One run from the raw folder of ``zones`` to its lake.
+
+    ``only_changed`` goes to the extract job, ``rules`` and ``keep_empty_text`` to the transform job, and ``match_on``
+    and ``on_star_table`` to the model job. A refusal by the quality gate is final and is not retried.
+    """
 
     spark: SparkSession
     zones: Zones
@@ -42,6 +46,7 @@ class DailyRun:
     rules: Sequence[Rule] = GATE_RULES
     match_on: Sequence[str] = BY_MODEL_NAME
     keep_empty_text: bool = False
+    only_changed: bool = False
     retries: int = 1
     retry_seconds: float = 180
     on_star_table: TableListener | None = None
@@ -50,10 +55,10 @@ class DailyRun:
         """Run the stages that are still to do, and return ``written_tables``. A missing lake fails it at once."""
         if "load" in self.stages:
             log.info("The run will publish to %s", published_zone(self.spark, self.zones))
-        signature = self._signature()
+        current = self._signature()
         journal = filesystem.read_json(self.spark, self.zones.journal)
-        if journal is None or journal["complete"] or journal["signature"] != signature:
-            journal = {"signature": signature, "complete": False, "tables": {}}
+        if journal is None or journal["complete"] or journal["signature"] != current:
+            journal = {"signature": current, "complete": False, "tables": {}}
             filesystem.write_json(self.spark, self.zones.journal, journal)
 
         steps = {"extract": self._extract, "transform": self._transform, "model": self._model, "load": self._load}
@@ -74,10 +79,8 @@ class DailyRun:
 
     def _signature(self) -> str:
         """Changes whenever finished stages would now give other tables."""
-        entries = filesystem.list_folder(self.spark, self.zones.raw)
-        parts = [filesystem.list_folder(self.spark, entry.path) for entry in entries if entry.is_folder]
         settings = (self.zones, tuple(self.stages), tuple(self.rules), tuple(self.match_on), self.keep_empty_text)
-        return hashlib.sha256(repr((entries, parts, settings)).encode()).hexdigest()
+        return signature(self.spark, filesystem.list_folder(self.spark, self.zones.raw), *settings)
 
     def _with_retries(self, stage: str, step: Callable[[], list[str]]) -> list[str]:
         retries_left = self.retries
@@ -93,7 +96,8 @@ class DailyRun:
             time.sleep(self.retry_seconds)
 
     def _extract(self) -> list[str]:
-        landed = run_extract(self.spark, self.zones).filter(F.col("status") == "landed")
+        summary = run_extract(self.spark, self.zones, only_changed=self.only_changed)
+        landed = summary.filter(F.col("status") == "landed")
         return sorted(RAW_PREFIX + row.dataset for row in landed.select("dataset").collect())
 
     def _transform(self) -> list[str]:

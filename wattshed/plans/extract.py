@@ -20,7 +20,14 @@ from wattshed.session import run_concurrently
 from wattshed.sources import filesystem
 from wattshed.sources.csv_blocks import WHOLE_FILE_BYTES, blocks_of_files, read_files
 from wattshed.sources.csv_records import CsvScan, check_files, column_types, data_records, unique_names
-from wattshed.sources.datasets import BrokenCsvError, Dataset, list_datasets, read_csv_text, with_inferred_types
+from wattshed.sources.datasets import (
+    BrokenCsvError,
+    Dataset,
+    list_datasets,
+    read_csv_text,
+    signature,
+    with_inferred_types,
+)
 from wattshed.sources.scratch import materialize, scratch_folder
 from wattshed.sources.sinks import TABLE, replace_table, replace_tables, table_folder
 from wattshed.sources.tables import local_frame, read_parquet
@@ -142,12 +149,12 @@ def _land_large(spark: SparkSession, dataset: Dataset, zone: str) -> tuple:
     return dataset.name, "landed", encoding, *shape
 
 
-def _publish(spark: SparkSession, zones: Zones, layouts: Sequence[_Layout], large_tables: Sequence[str] = ()) -> None:
-    """The lake's raw zone is a convenience copy, so a missing or failing lake does not fail the extract."""
+def _publish(spark: SparkSession, zones: Zones, layouts: Sequence[_Layout], large_tables: Sequence[str] = ()) -> bool:
+    """Return False if publishing failed. The lake's raw zone is only a copy, so that does not fail the extract."""
     lake = zones.lake_zone(spark, "raw")
     if lake is None:
         log.warning("No lake is configured (%s); the raw zone is not published", LAKE_SETTING)
-        return
+        return True
 
     def copy(table: str) -> str:
         return replace_table(read_parquet(spark, table_folder(zones.landed, table)), lake, table)
@@ -157,6 +164,8 @@ def _publish(spark: SparkSession, zones: Zones, layouts: Sequence[_Layout], larg
         run_concurrently(spark, copy, large_tables)
     except _SPARK_ERRORS:
         log.exception("Publishing the raw zone to %s failed", lake)
+        return False
+    return True
 
 
 def extract_files(files: DataFrame, zones: Zones) -> DataFrame:
@@ -168,21 +177,42 @@ def extract_files(files: DataFrame, zones: Zones) -> DataFrame:
     return summary
 
 
-def run_extract(spark: SparkSession, zones: Zones, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Land the raw folder's CSV datasets and return each one's status, encoding and shape.
-
-    A dataset that cannot be read or saved is logged and skipped, and its earlier table stays as it was.
-    """
-    datasets = [dataset for dataset in list_datasets(spark, zones.raw) if dataset.suffix == ".csv"]
-    if not datasets:
-        raise NoCsvFileError(f"There is no CSV file in {zones.raw}")
-    small = [item.entry for item in datasets if not item.entry.is_folder and item.entry.size <= whole_file_bytes]
-    large = [item for item in datasets if item.entry.is_folder or item.entry.size > whole_file_bytes]
+def _extract(
+    spark: SparkSession, datasets: Sequence[Dataset], zones: Zones, small_bytes: int
+) -> tuple[DataFrame, bool]:
+    small = [item.entry for item in datasets if not item.entry.is_folder and item.entry.size <= small_bytes]
+    large = [item for item in datasets if item.entry.is_folder or item.entry.size > small_bytes]
 
     outcomes = run_concurrently(spark, lambda dataset: _land_large(spark, dataset, zones.landed), large)
     summary, layouts = local_frame(spark, outcomes, SUMMARY_SCHEMA), []
     if small:
         of_small, layouts = _land_small(read_files(spark, small), zones.landed)
         summary = summary.union(of_small)
-    _publish(spark, zones, layouts, [RAW_PREFIX + name for name, status, *_ in outcomes if status == "landed"])
+    large_tables = [RAW_PREFIX + name for name, status, *_ in outcomes if status == "landed"]
+    return summary, _publish(spark, zones, layouts, large_tables)
+
+
+def run_extract(
+    spark: SparkSession, zones: Zones, whole_file_bytes: int = WHOLE_FILE_BYTES, only_changed: bool = False
+) -> DataFrame:
+    """Land the raw folder's CSV datasets and return each one's status, encoding and shape.
+
+    A dataset that cannot be read or saved is logged and skipped, and its earlier table stays as it was. With
+    ``only_changed``, datasets are left out that such a run has already landed and published as they are now, so
+    that a day costs its new deliveries and not the whole folder.
+    """
+    datasets = [dataset for dataset in list_datasets(spark, zones.raw) if dataset.suffix == ".csv"]
+    if not datasets:
+        raise NoCsvFileError(f"There is no CSV file in {zones.raw}")
+    if not only_changed:
+        return _extract(spark, datasets, zones, whole_file_bytes)[0]
+
+    manifest, lake = filesystem.join(zones.landed, "_landed.json"), zones.lake_zone(spark, "raw")
+    done = filesystem.read_json(spark, manifest) or {}
+    current = {dataset.name: signature(spark, [dataset.entry], lake) for dataset in datasets}
+    changed = [dataset for dataset in datasets if done.get(dataset.name) != current[dataset.name]]
+    summary, is_published = _extract(spark, changed, zones, whole_file_bytes)
+    if is_published:
+        failed = {row.dataset for row in summary.filter(F.col("status") == "failed").collect()}
+        filesystem.write_json(spark, manifest, {name: value for name, value in current.items() if name not in failed})
     return summary

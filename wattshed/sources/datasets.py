@@ -3,6 +3,8 @@
 A dataset is a single file or a folder of part files, and may be of any size.
 """
 
+import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -68,6 +70,12 @@ def part_files(spark: SparkSession, entry: Entry) -> list[Entry]:
     return [part for part in entries if not part.is_folder]
 
 
+def signature(spark: SparkSession, entries: Iterable[Entry], *settings: object) -> str:
+    """A digest that changes with the name, size or modification time of any file of the entries, or with a setting."""
+    files = [part for entry in entries for part in part_files(spark, entry)]
+    return hashlib.sha256(repr((files, settings)).encode()).hexdigest()
+
+
 def _read_irregular_csv(spark: SparkSession, entry: Entry, encoding: str, keep_empty_text: bool) -> DataFrame:
     scan = check_files(blocks_of_large_files(spark, [part for part in part_files(spark, entry) if part.size]))
     fault, header, other_header = scan.files.agg(F.max("fault"), F.min("header"), F.max("header")).first()
