@@ -16,6 +16,8 @@ CONCURRENT_JOBS = 8
 # Settings that apply unless the cluster or the submit command chose otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark would start a task for each of thousands of raw files just to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,7 +26,7 @@ DEFAULT_SETTINGS = {
 
 
 def open_session(name: str) -> SparkSession:
-    """Return the running session untouched, or start one with the default settings."""
+    """Return the running session untouched, or start one with the default settings and no web page."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
