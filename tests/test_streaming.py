@@ -54,7 +54,7 @@ def _arrive(watched, table, rows):
 
 def _forget_last_commit(job):
     """Leave the checkpoint as a stop does that comes after a batch's writes and before its commit."""
-    commits = Path(job.path("_checkpoint"), "commits")
+    commits = Path(job.checkpoint, "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -182,6 +182,13 @@ def test_star_loader_gives_each_member_one_lasting_key(spark, tmp_path, watched,
     assert integrity_problems(read_star(spark, job.folder)).filter("problem = 'fact_without_model'").isEmpty()
 
 
+def test_seeding_a_star_that_has_given_keys_changes_nothing(spark, tmp_path, watched, data_folders):
+    job = StarLoader(spark, str(tmp_path / "job"))
+    _run_feed(job, watched, [[_message(1, 0)]])
+    job.seed(*[load_table(spark, data_folders["supplied"], name) for name in ("stored_brands", "stored_models")])
+    assert_rows(read_star(spark, job.folder).brands.select("brand", "brand_id"), [("Alpha", 1)])
+
+
 def test_raw_files_land_once_and_a_broken_one_stops_nothing(spark, tmp_path, watched):
     job = RawFileLander(spark, str(tmp_path / "job"))
     # Made-up files, one of them deliberately cut off.

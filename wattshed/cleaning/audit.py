@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.logic import any_of
 from wattshed.functions.numbers import extract_number
-from wattshed.functions.specs import any_of, cargo_litres, is_kept, named
+from wattshed.functions.specs import cargo_litres, is_kept, named
 from wattshed.functions.text import is_blank
 from wattshed.schema import CARGO, CARGO_UNITS, TOWING
 

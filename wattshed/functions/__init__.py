@@ -1 +1 @@
-"""Column expressions for text, numbers, times, CSV, statistics and the specification columns."""
+"""Column expressions for logic, text, numbers, times, CSV, statistics and the specification columns."""

@@ -1,12 +1,9 @@
 """Conditions and expressions on the specification columns, shared by every job."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattshed.functions.logic import all_of
 from wattshed.functions.numbers import quantity
 from wattshed.functions.text import or_default
 from wattshed.schema import BATTERY, BOUNDS, CARGO, CARGO_UNITS, DRIVETRAINS, RANGE, SIZES_MM, SPEED, UNKNOWN
@@ -15,16 +12,6 @@ from wattshed.schema import BATTERY, BOUNDS, CARGO, CARGO_UNITS, DRIVETRAINS, RA
 FAULT_COUNTERS = {SPEED: "bad_speed", BATTERY: "bad_battery", RANGE: "bad_range", "drivetrain": "bad_drivetrain"}
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(or_, conditions)
-
-
 def named(name: str) -> Column:
     """A name column with 'Unknown' in place of blanks."""
     return or_default(name, UNKNOWN).alias(name)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions import csv
+from wattshed.functions.logic import computed_once
 from wattshed.schema import SPEC_SCHEMA
 from wattshed.sources.csv_blocks import blocks_of_files, is_top_level
 from wattshed.sources.csv_records import check_files, explode_records, typed_records
@@ -21,7 +22,7 @@ def malformed_records(blocks: DataFrame) -> DataFrame:
         "file_name",
         "record_no",
         "record",
-        F.explode(F.array(F.when(csv.is_closed(record), F.array_size(csv.split_fields(record))))).alias("field_count"),
+        computed_once(F.when(csv.is_closed(record), F.array_size(csv.split_fields(record)))).alias("field_count"),
         F.array_size("header").alias("header_count"),
     )
     problem = (
@@ -30,9 +31,8 @@ def malformed_records(blocks: DataFrame) -> DataFrame:
         .when(field_count > header_count, "long")
         .when(field_count < header_count, "short")
     )
-    return counted.select("file_name", "record_no", problem.alias("problem"), field_count, header_count).dropna(
-        subset="problem"
-    )
+    faulty = counted.withColumn("problem", problem).dropna(subset="problem")
+    return faulty.select("file_name", "record_no", "problem", field_count, header_count)
 
 
 def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SPEC_SCHEMA.names)) -> DataFrame:
@@ -44,7 +44,7 @@ def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SPEC_SCHEMA.n
         return F.array_join(F.sort_array(columns), ",")
 
     return (
-        files.select("file_name", F.explode(F.array(lowered)).alias("names"))
+        files.select("file_name", computed_once(lowered).alias("names"))
         .filter(names != wanted)
         .select(
             "file_name",

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.specs import any_of, is_plausible, is_valid
+from wattshed.functions.logic import any_of
+from wattshed.functions.specs import is_plausible, is_valid
 from wattshed.functions.stats import varies
 from wattshed.schema import BATTERY, RANGE
 from wattshed.sources.scratch import materialize

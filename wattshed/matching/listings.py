@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import fill_names
-from wattshed.functions.specs import FAULT_COUNTERS, all_of, any_of, is_valid, named
+from wattshed.functions.logic import all_of, any_of
+from wattshed.functions.specs import FAULT_COUNTERS, is_valid, named
 from wattshed.functions.text import fold_case, is_blank
 from wattshed.learning.measures import SIX_MEASURES, measured_rows, standardised
 from wattshed.operators.components import connected_components

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.specs import FAULT_COUNTERS, any_of, is_plausible, is_valid, wh_per_km
+from wattshed.functions.logic import any_of
+from wattshed.functions.specs import FAULT_COUNTERS, is_plausible, is_valid, wh_per_km
 from wattshed.operators.joins import lookup
 from wattshed.operators.ordered import exact_quantiles
 from wattshed.schema import BATTERY, BOUNDS, CORE_MEASURES, RANGE

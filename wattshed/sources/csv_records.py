@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattshed.functions import csv
+from wattshed.functions.logic import computed_once
 from wattshed.functions.numbers import parse_as, type_name, type_rank
 from wattshed.operators.joins import lookup
 from wattshed.sources.scratch import materialize
@@ -70,8 +71,7 @@ def explode_records(blocks: DataFrame) -> DataFrame:
 def data_records(blocks: DataFrame, keep_empty_text: bool = False) -> DataFrame:
     """One row per record after the header, with its ``fields``."""
     records = explode_records(blocks).filter(F.col("record_no") > 0)
-    # As a generator's output the fields are split once, and not again in every filter that Spark pushes down.
-    return records.withColumn("fields", F.explode(F.array(csv.split_fields(F.col("record"), keep_empty_text))))
+    return records.withColumn("fields", computed_once(csv.split_fields(F.col("record"), keep_empty_text)))
 
 
 def field_at(index: Column | int) -> Column:

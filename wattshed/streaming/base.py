@@ -74,13 +74,18 @@ class StreamJob:
         """The place of one of the job's tables."""
         return filesystem.join(self.folder, name)
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark keeps the job's progress and state from its first start on."""
+        return self.path("_checkpoint")
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         usual = shuffle_partitions(self.spark)
         # A query copies the session's settings as it starts.
         self.spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions or usual)
         try:
-            return writer.option("checkpointLocation", self.path("_checkpoint")).start()
+            return writer.option("checkpointLocation", self.checkpoint).start()
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", usual)
 

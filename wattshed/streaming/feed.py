@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.cleaning.vehicles import clean, kept_rows
-from wattshed.functions.specs import FAULT_COUNTERS, all_of, is_kept, is_valid
+from wattshed.functions.logic import all_of
+from wattshed.functions.specs import FAULT_COUNTERS, is_kept, is_valid
 from wattshed.functions.times import seconds_between
 from wattshed.operators.joins import lookup
 from wattshed.operators.ordered import running

@@ -8,6 +8,7 @@ from wattshed.cleaning.vehicles import clean
 from wattshed.functions.specs import is_kept
 from wattshed.operators.joins import lookup
 from wattshed.schema import CORE_MEASURES, FACT_MEASURES, VEHICLE
+from wattshed.sources import filesystem
 from wattshed.sources.scratch import materialize
 from wattshed.star.build import BY_VEHICLE, build_facts, distinct_vehicles, with_brand_keys
 from wattshed.star.merge import greatest_key, new_brands, new_models
@@ -40,6 +41,8 @@ class StarLoader(StreamJob):
 
     def seed(self, brands: DataFrame, models: DataFrame) -> None:
         """Copy existing dimensions into the star before its first start. Later calls change nothing."""
+        if filesystem.exists(self.spark, self.checkpoint):
+            return
         self._brands.append(brands, _STORED)
         self._models.append(models, _STORED)
 
