@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import kept_rows
 from wattshed.functions.logic import any_of
-from wattshed.functions.specs import any_of
 from wattshed.history.snapshots import calendar, only
 from wattshed.operators.joins import lookup
 from wattshed.schema import BATTERY, CORE_MEASURES, RANGE, SNAPSHOT, SPEED, VEHICLE
