@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.by_hand import SIZES, CsvFile, csv_files, filled, is_kept, litres
+from tests.by_hand import CORE, DRIVETRAINS, SIZES, CsvFile, csv_files, filled, is_kept, is_valid, litres
 from tests.odd_data import odd_files
 from tests.support import assert_rows, read_rows, settings, supplied_data, tuples
 from wattshed.ingest import queries
@@ -72,6 +72,18 @@ def test_header_drift(spark, files):
     assert_rows(queries.csv_header_drift(spark, files), expected)
 
 
+def test_gate_verdict_per_file(spark, files):
+    expected = []
+    for file in csv_files(files):
+        if file.is_sound:
+            kept = list(filter(is_kept, file.specifications()))
+            failing = [name for name in CORE if not all(is_valid(row, name) for row in kept)]
+            if any(row["drivetrain"] not in (None, *DRIVETRAINS) for row in kept):
+                failing.append("drivetrain")
+            expected.append((file.name, len(file.padded()), len(kept), not failing, ",".join(failing)))
+    assert_rows(queries.gate_raw_files(spark, files), expected)
+
+
 def test_inventory_by_suffix(spark, files):
     def counts(header, rows):
         names = [name.lower() for name in header]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.history import feed, trends, versions
-from wattshed.history.snapshots import last_names, latest_snapshot, only
+from wattshed.history.snapshots import calendar, last_names, latest_snapshot, only
 from wattshed.schema import SNAPSHOT
 from wattshed.sources.scratch import scratch_folder
 from wattshed.sources.sinks import overwrite_table
@@ -34,6 +34,15 @@ def spec_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.update_history(snapshots, folder)
 
 
+def catalogue_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expose an export that was cut short or rewritten wholesale, which no rule on single rows can see.
+
+    One row per snapshot, with the vehicles it lists and those that are new, returned, changed or removed.
+    """
+    snapshots = load_table(spark, data_dir, "spec_snapshots")
+    return versions.churn(versions.build_history(snapshots), calendar(snapshots))
+
+
 def brand_ranking_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which makers climb or fall in the battery ranking.
 

@@ -49,6 +49,21 @@ SELECT brand, model, (row_number() OVER (PARTITION BY brand, model ORDER BY plac
 FROM runs JOIN calendar USING (place)
 """
 
+CATALOGUE_CHURN = f"""
+WITH {_CALENDAR}, {_LISTINGS},
+specs AS (
+    SELECT place, brand, model, ({CORE_MEASURES}) AS spec, min(place) OVER (PARTITION BY brand, model) AS first_place
+    FROM listings),
+compared AS (
+    SELECT place, n.first_place, n.spec AS current, o.spec AS earlier
+    FROM specs n FULL JOIN (SELECT * REPLACE (place + 1 AS place) FROM specs) o USING (place, brand, model))
+SELECT snapshot_name, count(current) AS listed, count(*) FILTER (first_place = place) AS new,
+    count(*) FILTER (first_place < place AND earlier IS NULL) AS returned,
+    count(*) FILTER (current <> earlier) AS changed, count(earlier) FILTER (current IS NULL) AS removed
+FROM calendar LEFT JOIN compared USING (place)
+GROUP BY snapshot_name
+"""
+
 BRAND_RANKING_TREND = f"""
 WITH {_CALENDAR},
 averages AS (

@@ -67,6 +67,21 @@ def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return _coalesce(past.unionByName(_periods(snapshots, order)))
 
 
+def churn(history: DataFrame, order: DataFrame) -> DataFrame:
+    """For each snapshot in a ``calendar``, the vehicles it lists and how many of them came, went or changed."""
+    versions = Window.partitionBy(*VEHICLE).orderBy("valid_from")
+    start, end = F.col("valid_from"), F.col("valid_to")
+    previous_end, next_start = F.lag(end).over(versions), F.lead(start).over(versions)
+    arrival = F.when(previous_end.isNull(), "new").when(previous_end == start, "changed").otherwise("returned")
+    marked = history.withColumns({"arrival": arrival, "departure": F.when(~end.eqNullSafe(next_start), "removed")})
+
+    events = marked.select(F.stack(F.lit(2), start, "arrival", end, "departure").alias(SNAPSHOT, "event"))
+    kinds = ("new", "returned", "changed", "removed")
+    counts = events.groupBy(SNAPSHOT).agg(*[F.count_if(F.col("event") == kind).alias(kind) for kind in kinds])
+    listed = F.sum(F.col("new") + F.col("returned") - F.col("removed")).over(Window.orderBy(SNAPSHOT))
+    return order.join(counts, SNAPSHOT, "left").fillna(0).select(SNAPSHOT, listed.alias("listed"), *kinds)
+
+
 def update_history(snapshots: DataFrame, folder: str) -> DataFrame:
     """Merge the snapshots that the history table in a folder lacks into it, and return the table.
 

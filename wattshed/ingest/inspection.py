@@ -7,11 +7,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.cleaning.vehicles import standardise
 from wattshed.functions import csv
 from wattshed.functions.logic import computed_once
+from wattshed.functions.specs import is_kept
+from wattshed.quality.rules import GATE_RULES, Rule
+from wattshed.quality.validation import validate
 from wattshed.schema import SPEC_SCHEMA
 from wattshed.sources.csv_blocks import blocks_of_files, is_top_level
-from wattshed.sources.csv_records import check_files, explode_records, typed_records
+from wattshed.sources.csv_records import CsvScan, check_files, explode_records, typed_records
 
 
 def malformed_records(blocks: DataFrame) -> DataFrame:
@@ -55,6 +59,21 @@ def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SPEC_SCHEMA.n
     )
 
 
+def file_verdicts(scan: CsvScan, rules: Sequence[Rule] = GATE_RULES) -> DataFrame:
+    """What the quality gate would say to each sound file if it were the snapshot of the day."""
+    records = standardise(typed_records(scan.sound_blocks(), SPEC_SCHEMA))
+    reports = validate(records, rules, by=["file_name"], where=is_kept())
+    broken = F.filter("results", lambda result: ~result["success"])
+    sound = scan.files.filter(F.col("fault").isNull())
+    return sound.join(reports, "file_name", "left").select(
+        "file_name",
+        F.col("row_count").alias("raw_rows"),
+        F.zeroifnull("checked_rows").alias("kept_rows"),
+        F.coalesce("success", F.lit(True)).alias("passed"),
+        F.concat_ws(",", broken["column_name"]).alias("failing_columns"),
+    )
+
+
 def _distinct_texts(column: pa.Array) -> list[str]:
     values = column if pa.types.is_nested(column.type) else column.unique()
     return list({str(value) for value in values.to_pylist() if value not in (None, "", b"")})

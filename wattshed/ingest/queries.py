@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.ingest.inspection import folder_inventory, header_drift, malformed_records
+from wattshed.ingest.inspection import file_verdicts, folder_inventory, header_drift, malformed_records
 from wattshed.schema import SPEC_SCHEMA
 from wattshed.sources.csv_blocks import blocks_of_files, decode_files
 from wattshed.sources.csv_records import check_files, column_types, typed_records
@@ -54,3 +54,12 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     it adds and whether the rest have moved.
     """
     return header_drift(decode_files(load_table(spark, data_dir, "raw_files")))
+
+
+def gate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace bad values to the files that bring them, before they get a whole snapshot refused.
+
+    One row per sound file, with the rows that survive cleaning, the gate's verdict and the columns to blame. A file
+    that lacks a measure keeps no rows, and so passes.
+    """
+    return file_verdicts(check_files(blocks_of_files(load_table(spark, data_dir, "raw_files"))))

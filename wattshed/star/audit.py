@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup
-from wattshed.schema import VEHICLE
+from wattshed.schema import SNAPSHOT, VEHICLE
 from wattshed.star.tables import Star
 
 
@@ -49,3 +49,12 @@ def integrity_problems(star: Star) -> DataFrame:
     return of_models.select("problem", F.col("model_id").alias("member_id"), "row_count").union(
         unused_brands.select(F.lit("brand_without_model"), "brand_id", one)
     )
+
+
+def off_the_market(models: DataFrame, catalogue: DataFrame, listings: DataFrame) -> DataFrame:
+    """The models that a current catalogue does not have on sale, with why and the last snapshot that listed them."""
+    last_listed = listings.groupBy(*VEHICLE).agg(F.max(SNAPSHOT).alias("last_listed"))
+    known = models.join(catalogue.select(*VEHICLE, "withdrawn"), list(VEHICLE), "left")
+    gone = known.filter(~F.col("withdrawn").eqNullSafe(False)).join(last_listed, list(VEHICLE), "left")
+    reason = F.when(F.col("withdrawn"), "withdrawn").when(F.isnull("last_listed"), "never_listed").otherwise("delisted")
+    return gone.select("model_id", *VEHICLE, reason.alias("reason"), "last_listed")

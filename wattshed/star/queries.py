@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.cleaning.vehicles import clean, kept_rows
+from wattshed.history.feed import apply_updates, catalogue_of
 from wattshed.history.snapshots import latest_snapshot
 from wattshed.operators.joins import lookup
 from wattshed.schema import FACT_MEASURES
 from wattshed.sources.scratch import scratch_folder
 from wattshed.sources.sinks import overwrite_table
 from wattshed.sources.tables import load_table
-from wattshed.star.audit import integrity_problems, name_fanout
+from wattshed.star.audit import integrity_problems, name_fanout, off_the_market
 from wattshed.star.build import BY_VEHICLE, build_dimensions, build_star, distinct_vehicles
 from wattshed.star.merge import greatest_key, merge_dimensions, new_models, upsert_facts
 from wattshed.star.tables import STORED_TABLE_NAMES, read_star, write_star
@@ -84,6 +85,16 @@ def upsert_facts_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(facts, scratch_folder(spark, "upsert"), "fact_vehicle_spec")
 
 
+def retired_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored models that still count in every report although they are no longer sold.
+
+    One row per model that is 'withdrawn' by the feed, 'delisted' from the latest snapshot or 'never_listed' in any.
+    """
+    snapshots = load_table(spark, data_dir, "spec_snapshots")
+    catalogue = apply_updates(catalogue_of(latest_snapshot(snapshots)), load_table(spark, data_dir, "spec_updates"))
+    return off_the_market(load_table(spark, data_dir, "stored_models"), catalogue, kept_rows(snapshots))
+
+
 def vehicle_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give analysts the stored star as SQL views, and return the joined one.
 

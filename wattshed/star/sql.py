@@ -1,6 +1,7 @@
 """The star queries in DuckDB's SQL, for the tests to compare with."""
 
 from wattshed.functions.sql import CORE_MEASURES, FACT_MEASURES, KEPT, LATEST_SNAPSHOT, cleaned, named
+from wattshed.history.sql import MERGE_UPDATES_INTO_SNAPSHOT
 
 
 def keyed_by_first_row(table: str) -> str:
@@ -74,6 +75,17 @@ UNION ALL
 SELECT model_id, {FACT_MEASURES}, 'stored' FROM stored_facts WHERE model_id NOT IN (SELECT model_id FROM fresh)
 """
 
+RETIRED_MODELS = f"""
+SELECT model_id, brand, model,
+    CASE WHEN in_feed THEN 'withdrawn' WHEN last_listed IS NULL THEN 'never_listed' ELSE 'delisted' END AS reason,
+    last_listed
+FROM stored_models
+ANTI JOIN ({MERGE_UPDATES_INTO_SNAPSHOT}) USING (brand, model)
+LEFT JOIN (SELECT DISTINCT brand, model, true AS in_feed FROM {named("spec_updates", "withdrawn")}) USING (brand, model)
+LEFT JOIN (SELECT brand, model, max(snapshot_name) AS last_listed FROM {named("spec_snapshots", KEPT)} GROUP BY ALL)
+    USING (brand, model)
+"""
+
 VEHICLE_FULL = f"""
 SELECT model_id, model, b.brand, {CORE_MEASURES}, cargo_volume_l, towing_capacity_kg
 FROM stored_facts JOIN stored_models USING (model_id) JOIN stored_brands b USING (brand_id)
