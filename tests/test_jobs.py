@@ -152,6 +152,9 @@ class TestTransform:
         deliver(zones, "b.csv", "Alpha,One,too,180")
         with pytest.raises(BrokenCsvError, match="long"):
             run_transform(spark, zones)
+        Path(zones.raw, "c.csv").write_text(HEADER.replace("range_km", "range_mi"))
+        with pytest.raises(ValueError, match="lacks the columns range_km"):
+            run_transform(spark, zones)
         Path(zones.raw, "z.json").write_text("{}")
         with pytest.raises(ValueError, match="neither"):
             run_transform(spark, zones)
@@ -178,7 +181,8 @@ class TestTransform:
         run_backfill(spark, zones)
         deliver(zones, "b.csv", "Alpha,One,999")
         export(spark, {"range_km": 0}).write.parquet(f"{zones.raw}/c.parquet")
-        Path(zones.raw, "d.txt").write_text("x")
+        for unusable in ("d.txt", "e.csv"):
+            Path(zones.raw, unusable).write_text("x")
         summary = run_backfill(spark, zones).select("snapshot_name", "passed", "written_rows")
         assert_rows(summary, [("a", True, 1), ("b", False, 2), ("c", True, 0)])
         assert all(Path(zones.validation_report(name)).exists() for name in "abc")

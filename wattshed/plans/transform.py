@@ -25,6 +25,15 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
+def read_snapshot(spark: SparkSession, dataset: Dataset, keep_empty_text: bool = False) -> DataFrame:
+    """Read a raw dataset, and fail with a plain message if it lacks a column that cleaning or the gate needs."""
+    raw = read_dataset(spark, dataset, SPEC_SCHEMA, keep_empty_text)
+    missing = set(SPEC_SCHEMA.names) - {"battery_type", *map(str.lower, raw.columns)}
+    if missing:
+        raise ValueError(f"{dataset.entry.path} lacks the columns {', '.join(sorted(missing))}")
+    return raw
+
+
 def transform_snapshot(raw: DataFrame, name: str, zones: Zones, rules: Sequence[Rule] = GATE_RULES) -> str:
     """Clean one snapshot, write its validation report, and replace its processed table, whose name is returned.
 
@@ -46,7 +55,7 @@ def run_transform(
     """Transform the raw folder's last dataset by name."""
     dataset = latest_dataset(spark, zones.raw)
     log.info("Transforming %s", dataset.entry.path)
-    return transform_snapshot(read_dataset(spark, dataset, SPEC_SCHEMA, keep_empty_text), dataset.name, zones, rules)
+    return transform_snapshot(read_snapshot(spark, dataset, keep_empty_text), dataset.name, zones, rules)
 
 
 def gate_snapshots(snapshots: DataFrame, zones: Zones, rules: Sequence[Rule] = GATE_RULES) -> list[Row]:
@@ -89,7 +98,7 @@ def run_backfill(spark: SparkSession, zones: Zones) -> DataFrame:
 
     def read(dataset: Dataset) -> DataFrame | None:
         try:
-            return conform(read_dataset(spark, dataset, SPEC_SCHEMA)).withColumn(SNAPSHOT, F.lit(dataset.name))
+            return conform(read_snapshot(spark, dataset)).withColumn(SNAPSHOT, F.lit(dataset.name))
         except ValueError as error:
             log.warning("Skipping %s: %s", dataset.entry.name, error)
             return None
@@ -117,5 +126,5 @@ def quarantine(raw: DataFrame, name: str, zones: Zones) -> tuple[DataFrame, Data
 def run_quarantine(spark: SparkSession, zones: Zones) -> DataFrame:
     """Process the good rows of the raw folder's last dataset, and count the rows set aside per outcome and reasons."""
     dataset = latest_dataset(spark, zones.raw)
-    _, set_aside = quarantine(read_dataset(spark, dataset, SPEC_SCHEMA), dataset.name, zones)
+    _, set_aside = quarantine(read_snapshot(spark, dataset), dataset.name, zones)
     return set_aside.groupBy("outcome", "reasons").count()

@@ -36,6 +36,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def safe_name(name: str) -> str:
+    """Percent-encode what cannot stand in a file name, exactly as Spark does for a partition folder."""
+    return re.sub(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""", lambda match: f"%{ord(match[0]):02X}", name)
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars in it as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

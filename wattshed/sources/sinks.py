@@ -6,7 +6,6 @@ and leave the others alone, and a write that fails before its commit changes not
 
 import csv
 import io
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +18,10 @@ from wattshed.sources.tables import local_frame, table_file
 TABLE = "table"
 MAX_REPORT_ROWS = 10_000
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
-
 
 def table_folder(zone: str, name: str) -> str:
     """Where a zone keeps the table of that name."""
-    escaped = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", name)
-    return filesystem.join(zone, f"{TABLE}={escaped}")
+    return filesystem.join(zone, f"{TABLE}={filesystem.safe_name(name)}")
 
 
 def overwrite_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The folders below a data root through which a snapshot moves, and the lake it is published to."""
 
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +57,7 @@ class Zones:
 
     def validation_report(self, snapshot: str) -> str:
         """The JSON report on one snapshot's quality."""
-        return filesystem.join(self.root, "validation", f"report_{quote(snapshot, safe=' ()')}.json")
+        return filesystem.join(self.root, "validation", f"report_{filesystem.safe_name(snapshot)}.json")
 
     def lake_zone(self, spark: SparkSession, zone: str) -> str | None:
         """A zone of the lake, which is ``lake`` or else the session's ``spark.wattshed.lake``; None without either."""
