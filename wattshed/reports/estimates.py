@@ -18,7 +18,7 @@ SNAPSHOT_SKETCH_BITS = 16
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# A percentile's rank is off by at most one part in this many.
+# A percentile's rank is off by about one part in this many.
 QUANTILE_ACCURACY = 2_000
 
 

@@ -117,8 +117,8 @@ def approx_catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each maker's speeds, batteries and ranges lie in relation to the gate's limits.
 
-    One row per brand, measure and percentile from 1 to 99. Each value occurs in the data, and its rank is off by at
-    most 0.05%.
+    One row per brand, measure and percentile from 1 to 99. Each value occurs in the data, and its rank is off by
+    about 0.05%.
     """
     return estimates.measure_quantiles(load_table(spark, data_dir, "vehicle_specs"))
 
