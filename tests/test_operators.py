@@ -47,6 +47,28 @@ def test_salting_divides_identical_rows_and_repeats_only_their_partners(spark):
     assert partners.filter("key != 7").count() == 9
 
 
+def test_a_hot_key_within_one_input_partition_is_divided(spark):
+    rows = spark.range(400_001, numPartitions=1).withColumn("key", F.least("id", F.lit(7)))
+    joined = lookup(rows, spark.range(10).toDF("key"), ["key"])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 160_000
+
+
+def test_exact_copies_are_divided_by_the_skew_join(spark):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with settings(spark, {f"spark.sql.adaptive.{name}": 1000 for name in sizes}):
+        copies = spark.range(400_000, numPartitions=8).select(F.least("id", F.lit(7)).alias("key"))
+        joined = lookup(copies, spark.range(10).toDF("key"), ["key"])
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100_000
+
+
+def test_a_filter_reaches_the_scan_despite_a_hot_key(spark, tmp_path, capsys):
+    _skewed(spark).withColumn("range_km", F.monotonically_increasing_id()).write.parquet(str(tmp_path / "rows"))
+    joined = lookup(spark.read.parquet(str(tmp_path / "rows")), spark.range(10).toDF("key"), ["key"])
+    joined.filter("range_km > 600").explain("formatted")
+    plan = capsys.readouterr().out
+    assert SALT in plan and "GreaterThan(range_km,600)" in plan
+
+
 def test_broadcast_goes_by_uncompressed_size(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert fits_broadcast(spark.range(100).withColumn("text", F.lit("x")))

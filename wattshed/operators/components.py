@@ -8,7 +8,7 @@ logarithmic number of ever cheaper steps. No neighbourhood is ever gathered into
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import lookup
+from wattshed.operators.joins import broadcast_if_small
 from wattshed.sources.scratch import materialize
 
 
@@ -27,8 +27,11 @@ def _new_names(edges: DataFrame, step: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min_by("name", priority("name")).alias("name")), "names")
 
 
-def _rename(edges: DataFrame, end: str, names: DataFrame) -> DataFrame:
-    return lookup(edges, names.withColumnRenamed("node", end), [end]).drop(end).withColumnRenamed("name", end)
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    names = broadcast_if_small(names)
+    for end in "ab":
+        edges = edges.join(names.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("name", end)
+    return edges
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,12 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         names = _new_names(edges, len(steps))
         steps.append(names)
-        edges = _simple_graph(_rename(_rename(edges, "a", names), "b", names))
+        edges = _simple_graph(_renamed(edges, names))
     if not steps:
         return edges.toDF("node", "component")
 
     components = steps.pop().toDF("node", "component")
     for names in reversed(steps):
-        traced = lookup(names, components.toDF("name", "component"), ["name"], "left")
+        traced = names.join(broadcast_if_small(components.toDF("name", "component")), "name", "left")
         components = materialize(traced.select("node", F.coalesce("component", "name").alias("component")), "traced")
     return components

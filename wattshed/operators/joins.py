@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from wattshed.functions.text import quoted
 from wattshed.sources.tables import local_frame
 
 SALT = "_salt"
@@ -39,19 +40,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     width = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.zeroifnull(F.octet_length(field.name))
+            width += F.zeroifnull(F.octet_length(quoted(field.name)))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            width += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+            width += F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
     return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(partners: DataFrame) -> DataFrame:
+    """Measure a frame once for several joins. If it is large, Spark's adaptive skew join divides the hot keys."""
+    return F.broadcast(partners) if fits_broadcast(partners) else partners
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    fields = [field for field in rows.schema if not re.search("map<|variant", field.dataType.simpleString())]
+    return F.xxhash64(*[quoted(field.name) for field in fields])
+
+
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+    spread_by: Column | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Return both sides and the columns to match them on, such that no key of ``rows`` overloads a task.
 
     A sample finds the hot keys. Their rows are divided among several salts and their partners repeated under each;
-    all other keys stay as they are. The sample affects only the balance, never the result.
+    all other keys stay as they are. The sample affects only the balance, never the result. By default a row's salt
+    follows its values and its input partition, which a retried task finds unchanged.
     """
     spark = rows.sparkSession
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
@@ -75,8 +91,9 @@ def salt_hot_keys(
         marked = side.join(salted_keys, key_hash == F.col("_key_hash"), "left")
         return marked.withColumn(SALT, salt).drop("_key_hash", "_salts")
 
-    # The input partition is a salt that also parts exact copies, and that a retried task draws again unchanged.
-    divided = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
+    if spread_by is None:
+        spread_by = F.pmod(_row_hash(rows), salts) + F.spark_partition_id()
+    divided = with_salt(rows, F.pmod(spread_by, salts).cast("int"))
     repeated = with_salt(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
     return divided, repeated, [*on, SALT]
 
@@ -84,6 +101,9 @@ def salt_hot_keys(
 def lookup(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by broadcast if ``partners`` is measured to be small, and otherwise by a shuffle with hot keys salted.
 
+    The salt is a hash of the row, so filters on the result still reach the scan. Exact copies share a salt, and
+    Spark's adaptive skew join divides them.
+
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Either side may be evaluated twice, so materialize a
     side that is costly to compute.
     """
@@ -91,5 +111,5 @@ def lookup(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "
         raise ValueError(f"A lookup cannot be a {how!r} join")
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), list(on), how)
-    rows, partners, keys = salt_hot_keys(rows, partners, on)
+    rows, partners, keys = salt_hot_keys(rows, partners, on, spread_by=_row_hash(rows))
     return rows.join(partners.hint("merge"), keys, how).drop(SALT)

@@ -5,10 +5,10 @@ if they have the same gap, and by an insertion if closing a gap of one gives the
 equal ever meet, so the work grows with the characters read and the pairs found, not with the square of a group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import lookup, shuffle_partitions
+from wattshed.operators.joins import broadcast_if_small, shuffle_partitions
 from wattshed.sources.scratch import materialize
 
 # Long texts are handled piece by piece, with what lies outside a piece hashed once instead of once per character.
@@ -42,6 +42,17 @@ def _gaps(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
     )
 
 
+def _matches(gaps: DataFrame) -> DataFrame:
+    """Pair gaps at one place, and gaps with whole texts. The many gaps that no other text shares go first."""
+    sharers = F.count("*").over(Window.partitionBy("rest"))
+    shared = materialize(gaps.withColumn("sharers", sharers).filter(F.col("sharers") > 1).drop("sharers"), "gaps")
+    gap, whole = shared.filter(F.col("place") > 0), shared.filter(F.col("place") == 0)
+    replaced = gap.join(gap.withColumnRenamed("id", "other"), ["rest", "place"]).filter(F.col("id") < F.col("other"))
+    inserted = gap.join(whole.select("rest", F.col("id").alias("other")), "rest")
+    matches = replaced.select("id", "other", "place", "place").union(inserted.select("id", "other", "place", F.lit(0)))
+    return matches.toDF("id_a", "id_b", "place_a", "place_b")
+
+
 def one_edit_pairs(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
     """Pair the rows of one ``group`` whose ``text`` differs by one inserted, deleted or replaced code point.
 
@@ -49,16 +60,12 @@ def one_edit_pairs(texts: DataFrame, key: str, group: str, text: str) -> DataFra
     ``b``, the smaller text first.
     """
     texts = materialize(texts.repartition(shuffle_partitions(texts.sparkSession), key), "texts")
-    gaps = _gaps(texts, key, group, text)
-    a, b = gaps.toDF("rest", "place_a", "id_a"), gaps.toDF("rest", "place_b", "id_b")
-    replaced_or_inserted = (F.col("place_a") == F.col("place_b")) | (F.least("place_a", "place_b") == 0)
-    matches = a.join(b.hint("merge"), "rest").filter((F.col("id_a") < F.col("id_b")) & replaced_or_inserted)
     places = [F.max(name).alias(name) for name in ("place_a", "place_b")]
-    pairs = materialize(matches.groupBy("id_a", "id_b").agg(*places), "pairs")
+    pairs = _matches(_gaps(texts, key, group, text)).groupBy("id_a", "id_b").agg(*places)
 
+    rows = broadcast_if_small(texts.select(key, F.struct(*texts.columns).alias("row")))
     for side in "ab":
-        rows = texts.select(F.col(key).alias(f"id_{side}"), F.struct(*texts.columns).alias(side))
-        pairs = lookup(pairs, rows, [f"id_{side}"])
+        pairs = pairs.join(rows.toDF(f"id_{side}", side), f"id_{side}")
     first, second = F.col("a"), F.col("b")
     # Checking the texts themselves rules out hash collisions.
     same_rest = _without(first[text], F.col("place_a")) == _without(second[text], F.col("place_b"))
