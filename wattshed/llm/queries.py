@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.llm.archive import Archive
 from wattshed.llm.columns import text_of
 from wattshed.llm.decontamination import find_contamination
+from wattshed.llm.html_extraction import extract_main_text
+from wattshed.llm.jaccard_join import jaccard_classes
+from wattshed.llm.mixing import mix_sources
 from wattshed.llm.quality_rules import judge_documents
 from wattshed.llm.secret_scan import find_secrets, span_list
 from wattshed.llm.sharding import assign_shards, rendezvous_shard
 from wattshed.llm.token_counts import count_tokens
+from wattshed.llm.warc import describe_records, page_records, read_warc_files, write_warc_files
+from wattshed.sources.scratch import scratch_folder, scratch_scope
 from wattshed.sources.tables import load_table
 
 CONTEXT_TOKENS = 1024
@@ -40,6 +46,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text under the wrapper of its host."""
+    extracted = extract_main_text(load_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class and its number of links at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_classes(_texts(spark, data_dir))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its size with a separator, its checksum, its place among eight shards, and its shard among nine."""
     content = text_of("text").cast("binary")
@@ -57,6 +74,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(_texts(spark, data_dir)).drop("text", "clean_text")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its record after a round trip: into the content-addressed archive, out as WARC files, and read back."""
+    pages, files = load_table(spark, data_dir, "pages"), scratch_folder(spark, "warc")
+    with scratch_scope(spark):
+        archive = Archive(spark, scratch_folder(spark, "archive"))
+        archive.add(page_records(pages))
+        write_warc_files(archive.records(), files)
+    ids = {name: F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to")}
+    return describe_records(read_warc_files(spark, files)).withColumns(ids)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words inside ten-word runs of benchmark items or whole shorter items, and which items."""
     items = load_table(spark, data_dir, "benchmark")
@@ -69,3 +97,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its time window and position in an interleaving of the sources by smoothed weights."""
+    return mix_sources(load_table(spark, data_dir, "documents").select("doc_id", "source"))
