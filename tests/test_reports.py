@@ -14,6 +14,11 @@ def test_means_round_half_away_from_zero_in_decimal(spark):
     assert tuples(HIGHEST_SPEED.top(speeds)) == [("Alpha", 180.3)]
 
 
+def test_means_of_huge_values_are_exact_too(spark):
+    rows = [{"battery_capacity_kwh": value} for value in (1e20, 0.02, -1e20, 0.0)]
+    assert tuples(LARGEST_BATTERY.top(export(spark, *rows).coalesce(1))) == [("Alpha", 0.01)]
+
+
 def test_brands_rank_by_their_rounded_mean_and_then_by_name(spark):
     rows = export(spark, {"brand": "b", "battery_capacity_kwh": 60.004}, {"brand": "a", "battery_capacity_kwh": 60.001})
     assert tuples(LARGEST_BATTERY.top(rows, length=1)) == [("a", 60.0)]

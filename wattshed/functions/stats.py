@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 
 def as_decimal(name: str) -> Column:
-    """A measure taken to six decimal places, so that sums of it are exact. Null from 10^12 upwards."""
-    return F.col(name).try_cast("decimal(18,6)")
+    """A measure taken to six decimal places, so that sums of it are exact. Null from 10^22 upwards."""
+    return F.col(name).try_cast("decimal(28,6)")
 
 
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
-    """``total / count`` rounded half away from zero, by integer division so that nothing is rounded twice."""
+    """``total / count`` rounded half away from zero, in whole units so that nothing is rounded twice."""
     scale = 10**places
-    units = F.call_function("div", F.abs(total) * (2 * scale) + count, 2 * F.nullifzero(count))
-    return F.when(total < 0, -units).otherwise(units) / scale
+    dividend, divisor = F.abs(total).cast("decimal(38,6)") * (2 * scale) + count, 2 * F.nullifzero(count)
+    units = (dividend - dividend % divisor) / divisor
+    return (F.when(total < 0, -units).otherwise(units) / scale).cast("double")
 
 
 def rounded_mean(name: str, places: int) -> Column:
     """The exact decimal mean of a column, rounded half away from zero: 64.08 and 64.09 give 64.09.
 
-    A group with values too large for a decimal gets the floating-point mean instead.
+    Values too large for ``as_decimal`` are a million times beyond the last double that has decimal places. A group
+    with one gets the floating-point mean.
     """
     exact = as_decimal(name)
     mean = rounded_ratio(F.try_sum(exact), F.count(name), places)
