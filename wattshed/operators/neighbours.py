@@ -2,15 +2,18 @@
 
 Space is divided into cells of about equal population. Each point first searches its own cell, which bounds how far
 away its k-th neighbour can be, and is then shuffled only to the other cells that lie within this reach. Copies of a
-point search once, and a cell that attracts too many points is served by several tasks.
+point search once, and a cell that attracts too many points is served by several tasks. Where the tree has
+reached its greatest depth, cells are searched in parts, so that no task holds more points at any scale.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.operators.cell_search import search_cell
@@ -30,15 +33,23 @@ SAMPLED_PER_CELL = 64
 _STEPS_PER_UNIT = 1e12
 
 
+def _shared(spark: SparkSession, tree: KdTree) -> Callable[[], KdTree]:
+    """Send the tree to each executor once, with its class, and return how a task gets at it."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(tree))
+    return lambda: pickle.loads(packed.value)
+
+
 def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) -> tuple[KdTree, DataFrame]:
     """Cut space along a sample, give every point its ``cell``, and record in the tree what each cell holds."""
     depth = min(MAX_DEPTH, depth_for(count, per_cell))
     sample = points.select(*axes).sample(min(1.0, SAMPLED_PER_CELL * 2**depth / max(1, count)), seed=0)
     tree = KdTree(sample.toArrow().to_pandas().to_numpy(float), depth)
+    get_tree = _shared(points.sparkSession, tree)
 
     @F.pandas_udf("long")
-    def locate(coordinates: pd.DataFrame) -> pd.Series:
-        return pd.Series(tree.locate(coordinates.to_numpy()))
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        cuts = get_tree()
+        return (pd.Series(cuts.locate(coordinates.to_numpy())) for coordinates in batches)
 
     placed = materialize(points.withColumn("cell", locate(F.struct(*axes))), "cells")
     by_label = placed.groupBy("cell", "label").agg(
@@ -56,10 +67,11 @@ def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) ->
     return tree, placed
 
 
-def _route(seekers: DataFrame, tree: KdTree, axes: list[str], k: int, first: bool) -> DataFrame:
+def _route(seekers: DataFrame, get_tree: Callable[[], KdTree], axes: list[str], k: int, first: bool) -> DataFrame:
     """Repeat each seeker for every ``cell`` that it visits in the first step, or in the second."""
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = get_tree()
         for batch in batches:
             points, labels = batch[axes].to_numpy(), batch["label"].to_numpy()
             if first:
@@ -71,10 +83,16 @@ def _route(seekers: DataFrame, tree: KdTree, axes: list[str], k: int, first: boo
     return materialize(seekers.mapInPandas(visits, seekers.withColumn("cell", F.lit(0).cast("long")).schema), "visits")
 
 
-def _search(visitors: DataFrame, residents: DataFrame, axes: list[str], k: int, per_task: int) -> DataFrame:
+def _search(
+    visitors: DataFrame, residents: DataFrame, axes: list[str], k: int, per_task: int, parts: int
+) -> DataFrame:
     def in_cell(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
         return search_cell(visiting, living, axes, k)
 
+    if parts > 1:
+        first_part = F.col("cell") * parts
+        residents = residents.withColumn("cell", first_part + F.pmod(F.xxhash64("id"), F.lit(parts)))
+        visitors = visitors.withColumn("cell", F.explode(F.sequence(first_part, first_part + parts - 1)))
     # The work is in the search and not in the bytes, so the cells are dealt out evenly to a fixed number of tasks.
     *sides, keys = salt_hot_keys(visitors, residents, ["cell"], per_task)
     tasks = shuffle_partitions(visitors.sparkSession)
@@ -109,14 +127,19 @@ def nearest_of_other_groups(
     count = copies.count()
     per_cell = np.clip(count / shuffle_partitions(rows.sparkSession), *cell_sizes)
     tree, residents = _divide(top_per_group(copies, axes, ["id"], 2 * k, "copy"), axes, count, per_cell)
-    per_task = max(ROWS_PER_SALT, 4 * count // tree.cells)
+    parts = max(1, math.ceil(count / tree.cells / cell_sizes[1]))
+    per_task = max(ROWS_PER_SALT, 4 * count // (tree.cells * parts))
+    get_tree = _shared(rows.sparkSession, tree)
+
+    def search(seeking: DataFrame, first: bool) -> DataFrame:
+        return _search(_route(seeking, get_tree, axes, k, first), residents, axes, k, per_task, parts)
 
     unbounded = seekers.withColumn("reach", F.lit(math.inf))
-    near = materialize(_search(_route(unbounded, tree, axes, k, True), residents, axes, k, per_task), "near")
+    near = materialize(search(unbounded, first=True), "near")
     # A seeker that found fewer than k has already seen every row of the other groups.
     kth = top_per_group(near, ["id"], ["squared"], k).filter(F.col("position") == k)
     bounded = seekers.join(kth.select("id", F.col("squared").alias("reach")), "id")
-    further = _search(_route(bounded, tree, axes, k, False), residents, axes, k, per_task)
+    further = search(bounded, first=False)
 
     distance = F.rint(F.sqrt("squared") * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
     found = near.unionByName(further).select("id", "neighbour", distance.alias("distance"))
