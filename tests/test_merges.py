@@ -25,6 +25,20 @@ def test_history_extended_snapshot_by_snapshot_equals_a_rebuild(snapshots, tmp_p
     assert_rows(history, tuples(build_history(snapshots)))
 
 
+def test_a_new_snapshot_never_meets_the_archived_versions(snapshots, tmp_path):
+    names = last_names(snapshots, 8)
+    for arrived in (names[:4], names[4:5]):
+        update_history(only(snapshots, arrived), str(tmp_path))
+    archived = {path: path.read_bytes() for path in tmp_path.glob("archive_*/*/*.parquet")}
+    assert archived
+    for path in archived:
+        path.write_bytes(b"made unreadable for the test")
+    update_history(only(snapshots, names[5:]), str(tmp_path))
+    for path, content in archived.items():
+        path.write_bytes(content)
+    assert_rows(update_history(snapshots, str(tmp_path)), tuples(build_history(snapshots)))
+
+
 def test_a_late_snapshot_takes_its_place_in_the_history(snapshots, tmp_path):
     first, late, last = names = last_names(snapshots, 3)
     update_history(only(snapshots, [first, last]), str(tmp_path))

@@ -9,6 +9,11 @@ from wattshed.schema import SNAPSHOT
 from wattshed.sources.scratch import materialize
 
 
+def all_names(snapshots: DataFrame) -> list[str]:
+    """The snapshots' names in ascending order."""
+    return sorted(row[SNAPSHOT] for row in snapshots.select(SNAPSHOT).distinct().collect())
+
+
 def last_names(snapshots: DataFrame, count: int) -> list[str]:
     """The ``count`` greatest snapshot names, in ascending order."""
     greatest = snapshots.select(SNAPSHOT).distinct().orderBy(F.desc(SNAPSHOT)).take(count)

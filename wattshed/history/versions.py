@@ -1,16 +1,18 @@
 """Changes to single vehicles: the difference of two snapshots, and a versioned history of all of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import kept_rows
 from wattshed.functions.logic import any_of
-from wattshed.history.snapshots import calendar, only
-from wattshed.operators.joins import lookup
+from wattshed.history.snapshots import all_names, only
 from wattshed.schema import BATTERY, CORE_MEASURES, RANGE, SNAPSHOT, SPEED, VEHICLE
 from wattshed.sources import filesystem
+from wattshed.sources.batch_log import BATCH, BatchLog, read_parts
 from wattshed.sources.sinks import overwrite_table
-from wattshed.sources.tables import load_table
+from wattshed.sources.tables import table_file
 
 _SHORT_NAMES = {SPEED: "speed", BATTERY: "battery", RANGE: "range"}
 
@@ -29,25 +31,33 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.select(*VEHICLE, change.alias("change"), *sides).dropna(subset="change")
 
 
-def _periods(snapshots: DataFrame, order: DataFrame) -> DataFrame:
-    """Each vehicle's last kept row in each snapshot, as a period that lasts until the next snapshot."""
+def _periods(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each vehicle's last kept row in each of the snapshots of these sorted names, lasting until the next one."""
     measures = [F.max_by(name, "row_id").alias(name) for name in CORE_MEASURES]
-    rows = lookup(kept_rows(snapshots), order, [SNAPSHOT])
-    rows = rows.withColumnsRenamed({SNAPSHOT: "valid_from", "next_name": "valid_to"})
-    return rows.groupBy(*VEHICLE, "valid_from", "valid_to").agg(*measures)
+    periods = kept_rows(snapshots).groupBy(*VEHICLE, F.col(SNAPSHOT).alias("valid_from")).agg(*measures)
+    in_order = F.lit(list(names)).cast("array<string>")
+    return periods.withColumn("valid_to", F.get(in_order, F.array_position(in_order, F.col("valid_from")).cast("int")))
 
 
 def _coalesce(periods: DataFrame) -> DataFrame:
-    """Join a vehicle's periods where they touch and agree. Its window holds at most one row per snapshot."""
+    """Join a vehicle's periods where they touch and agree, counting on from the ``version`` that its first may have.
+
+    Its window holds at most one row per snapshot. ``is_latest`` marks each vehicle's last version.
+    """
     in_order = Window.partitionBy(*VEHICLE).orderBy("valid_from")
     start = F.struct(F.col("valid_from").alias("at"), *CORE_MEASURES)
     end = F.struct(F.col("valid_to").alias("at"), *CORE_MEASURES)
-    is_new = ~start.eqNullSafe(F.lag(end).over(in_order))
+    marks = {"is_new": ~start.eqNullSafe(F.lag(end).over(in_order)), "is_latest": F.lead(start).over(in_order).isNull()}
+    earlier = F.zeroifnull(F.max("version").over(in_order) - 1) if "version" in periods.columns else 0
     return (
-        periods.withColumn("is_new", is_new)
-        .withColumn("version", F.count_if("is_new").over(in_order).cast("int"))
+        periods.withColumns(marks)
+        .withColumn("version", (F.count_if("is_new").over(in_order) + earlier).cast("int"))
         .groupBy(*VEHICLE, "version", *CORE_MEASURES)
-        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.bool_or("is_latest").alias("is_latest"),
+        )
     )
 
 
@@ -56,15 +66,7 @@ def build_history(snapshots: DataFrame) -> DataFrame:
 
     ``valid_to`` names the snapshot that ended the run, by a change or by an absence, and is null while it lasts.
     """
-    return _coalesce(_periods(snapshots, calendar(snapshots)))
-
-
-def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge the snapshots that follow a history's last one into it. The result is that of building it anew."""
-    order = calendar(snapshots)
-    first_new = F.lit(order.agg(F.min(SNAPSHOT)).first()[0])
-    past = history.drop("version").withColumn("valid_to", F.coalesce("valid_to", first_new))
-    return _coalesce(past.unionByName(_periods(snapshots, order)))
+    return _coalesce(_periods(snapshots, all_names(snapshots))).drop("is_latest")
 
 
 def churn(history: DataFrame, order: DataFrame) -> DataFrame:
@@ -83,28 +85,36 @@ def churn(history: DataFrame, order: DataFrame) -> DataFrame:
 
 
 def update_history(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Merge the snapshots that the history table in a folder lacks into it, and return the table.
+    """Merge the snapshots that the history in a folder lacks into it, and return the history.
+
+    New snapshots meet only each vehicle's latest version. The outcome is the head, for which two tables take turns so
+    that the current one stays whole while the next is written. The versions that a head has superseded are appended
+    to an archive at the next step, and never merged again.
 
     A snapshot that arrives after one with a greater name belongs in the middle, so the history is then built anew
-    and ``snapshots`` must hold them all. Two tables take turns, so the current one stays whole while the next is
-    written.
+    and ``snapshots`` must hold them all.
     """
     spark, state_file = snapshots.sparkSession, filesystem.join(folder, "_history.json")
-    state = filesystem.read_json(spark, state_file) or {"table": None, "snapshots": []}
-    covered = set(state["snapshots"])
-    given = {row[SNAPSHOT] for row in snapshots.select(SNAPSHOT).distinct().collect()}
-    new = sorted(given - covered)
-
-    if covered and not new:
-        return load_table(spark, folder, state["table"])
-    if covered and new[0] > max(covered):
-        history = extend_history(load_table(spark, folder, state["table"]), only(snapshots, new))
-    elif covered <= given:
-        history = build_history(snapshots)
-    else:
-        raise ValueError(f"Snapshot {new[0]} came late; pass all snapshots so that the history can be rebuilt")
-
-    table = "history_b" if state["table"] == "history_a" else "history_a"
-    written = overwrite_table(history, folder, table)
-    filesystem.write_json(spark, state_file, {"table": table, "snapshots": sorted(covered | given)})
-    return written
+    state = filesystem.read_json(spark, state_file) or {"step": 0, "snapshots": []}
+    covered, given = set(state["snapshots"]), all_names(snapshots)
+    new, step = [name for name in given if name not in covered], state["step"] + 1
+
+    def head() -> DataFrame:
+        return read_parts(spark, [table_file(folder, f"head_{state['step'] % 2}")], state["schema"])
+
+    def archive() -> BatchLog:
+        return BatchLog(spark, filesystem.join(folder, state["archive"]), state["schema"])
+
+    if new or not covered:
+        if covered and new[0] > max(covered):
+            archive().append(head().filter(~F.col("is_latest")), state["step"])
+            latest = head().filter("is_latest").withColumn("valid_to", F.coalesce("valid_to", F.lit(new[0])))
+            periods = latest.unionByName(_periods(only(snapshots, new), new), allowMissingColumns=True)
+        elif covered <= set(given):
+            periods, state["archive"] = _periods(snapshots, given), f"archive_{step}"
+        else:
+            raise ValueError(f"Snapshot {new[0]} came late; pass all snapshots so that the history can be rebuilt")
+        written = overwrite_table(_coalesce(periods), folder, f"head_{step % 2}")
+        state.update(step=step, schema=written.schema.toDDL(), snapshots=sorted(covered.union(given)))
+        filesystem.write_json(spark, state_file, state)
+    return head().union(archive().read(state["step"] - 1).drop(BATCH)).drop("is_latest")
