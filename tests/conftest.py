@@ -1,12 +1,14 @@
 """The session and the data folders that tests run on."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables, write_tables
 from tests.support import settings, start_session, supplied_data
+from wattshed.sources.zones import Zones
 
 # Makes small data take the paths of large data: no broadcasts, and shuffles that keep all their partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,3 +40,9 @@ def data(request: pytest.FixtureRequest, spark: SparkSession, data_folders: dict
     awkward = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
     with settings(spark, awkward if request.param == "odd" else {}):
         yield data_folders[request.param]
+
+
+@pytest.fixture
+def zones(tmp_path: Path) -> Zones:
+    (tmp_path / "data [1]" / "raw").mkdir(parents=True)
+    return Zones(str(tmp_path / "data [1]"), str(tmp_path / "lake"))

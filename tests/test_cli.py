@@ -34,19 +34,28 @@ def test_a_refused_export_reaches_the_lake_and_the_reports_through_quarantine(ro
     assert main(["daily", root, "--lake", f"{root}/lake"]) == main(["transform", root]) == main(["reports", root]) == 3
     for command in (["quarantine"], ["model", "--grain", "vehicle"], ["load", "--lake", f"{root}/lake"], ["analyse"]):
         assert main([*command, root]) == 0
-    facts = pq.read_table(f"{root}/modeled/fact_vehicle_spec.parquet")
+    facts = pq.read_table(f"{root}/modeled/version_a/fact_vehicle_spec.parquet")
     assert len(pq.read_table(f"{root}/lake/processed")) == len(facts)
     assert len(list(Path(root, "analysis").glob("*.csv"))) == 3
 
     assert main(["reconcile", root, "--lake", f"{root}/lake", "--output", f"{root}/check"]) == 0
     assert pq.read_table(f"{root}/check")["status"].to_pylist() == ["identical"]
     assert main(["merge", root, f"{root}/modeled", f"{root}/merged"]) == 0
-    assert len(pq.read_table(f"{root}/merged/fact_vehicle_spec.parquet")) == len(facts)
+    assert len(pq.read_table(f"{root}/merged/version_a/fact_vehicle_spec.parquet")) == len(facts)
+    assert main(["repair", f"{root}/merged", f"{root}/repaired", "--output", f"{root}/outcomes"]) == 0
+    assert len(pq.read_table(f"{root}/outcomes")) == len(facts)
 
 
 @pytest.mark.parametrize(
     ("command", "rows"),
-    [("extract", 1), ("backfill", 1), ("inspect malformed", 0), ("inspect headers", 1), ("inspect types", 14)],
+    [
+        ("extract", 1),
+        ("backfill", 1),
+        ("salvage", 0),
+        ("inspect malformed", 0),
+        ("inspect headers", 1),
+        ("inspect types", 14),
+    ],
 )
 def test_results_can_be_written_as_tables(root, command, rows):
     name, *more = command.split()

@@ -2,6 +2,7 @@
 
 import io
 import random
+from copy import copy
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests.odd_data import odd_files
 from tests.support import assert_rows, read_rows, settings, supplied_data, tuples
 from wattshed.ingest import queries
 from wattshed.ingest.inspection import malformed_records
-from wattshed.plans.queries import consolidate_csv_folder
+from wattshed.plans.queries import consolidate_csv_folder, salvage_broken_csv_files
 from wattshed.schema import CLEANED_COLUMNS, SPEC_SCHEMA
 from wattshed.sources import filesystem
 from wattshed.sources.csv_blocks import blocks_of_entries, blocks_of_large_files
@@ -73,15 +74,40 @@ def test_header_drift(spark, files):
 
 
 def test_gate_verdict_per_file(spark, files):
+    def number(text):
+        try:
+            return float(text)
+        except (TypeError, ValueError):
+            return None
+
+    def verdict(file):
+        if not file.is_sound:
+            return None, None, False, ""
+        names = [name.lower() for name in file.header]
+        if missing := [name for name in SPEC_SCHEMA.names if name not in (*names, "battery_type")]:
+            return len(file.padded()), None, False, ",".join(missing)
+        rows = [{name: row[names.index(name)] for name in (*CORE, "drivetrain")} for row in file.padded()]
+        kept = list(filter(is_kept, [row | {name: number(row[name]) for name in CORE} for row in rows]))
+        failing = [name for name in CORE if not all(is_valid(row, name) for row in kept)]
+        if any(row["drivetrain"] not in (None, *DRIVETRAINS) for row in kept):
+            failing.append("drivetrain")
+        return len(rows), len(kept), not failing, ",".join(failing)
+
+    expected = [(file.name, *verdict(file)) for file in csv_files(files)]
+    assert_rows(queries.gate_raw_files(spark, files).drop("reason"), expected)
+
+
+def test_salvage_gives_every_record_of_the_broken_files(spark, files):
     expected = []
-    for file in csv_files(files):
-        if file.is_sound:
-            kept = list(filter(is_kept, file.specifications()))
-            failing = [name for name in CORE if not all(is_valid(row, name) for row in kept)]
-            if any(row["drivetrain"] not in (None, *DRIVETRAINS) for row in kept):
-                failing.append("drivetrain")
-            expected.append((file.name, len(file.padded()), len(kept), not failing, ",".join(failing)))
-    assert_rows(queries.gate_raw_files(spark, files), expected)
+    for file in (file for file in csv_files(files) if not file.is_sound):
+        for number, record in enumerate(file.records):
+            if record is None or len(record) > len(file.header):
+                expected.append((file.name, number, "long" if record else "open_quote", *[None] * 12))
+            elif number:
+                alone = copy(file)
+                alone.records = [file.header, record]
+                expected.append((file.name, number, "recovered", *alone.specifications()[0].values()))
+    assert_rows(salvage_broken_csv_files(spark, files).drop("record_text"), expected)
 
 
 def test_inventory_by_suffix(spark, files):
@@ -150,4 +176,4 @@ def test_a_field_of_many_megabytes_is_read_whole(spark, tmp_path):
 
 
 def test_header_fields_become_unique_column_names():
-    assert unique_names(["a", "A", "", "a_1", "Table"], reserved=["table"]) == ["a", "A_1", "_c2", "a_1_1", "Table_1"]
+    assert unique_names(["a", "A", "", "a_1", "Table"]) == ["a", "A_1", "_c2", "a_1_1", "Table"]

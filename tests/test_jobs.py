@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.by_hand import csv_files, parsed
+from tests.folders import HEADER, deliver, table
 from tests.support import assert_rows, export, settings, supplied_data, tuples
 from wattshed.plans.analysis import run_analysis, run_reports
 from wattshed.plans.daily import DailyRun
@@ -23,36 +24,13 @@ from wattshed.sources.sinks import table_folder
 from wattshed.sources.tables import load_table, read_parquet
 from wattshed.sources.zones import LAKE_SETTING, Zones
 from wattshed.star.build import BY_VEHICLE
-from wattshed.star.tables import IncompleteStarError, read_star
-
-HEADER = (
-    "brand,model,top_speed_kmh,battery_capacity_kWh,battery_type,range_km,"
-    "towing_capacity_kg,cargo_volume_l,drivetrain,length_mm,width_mm,height_mm,seats"
-)
-
-
-@pytest.fixture
-def zones(tmp_path):
-    (tmp_path / "data [1]" / "raw").mkdir(parents=True)
-    return Zones(str(tmp_path / "data [1]"), str(tmp_path / "lake"))
-
-
-def deliver(zones, name, *vehicles, encoding="utf-8"):
-    """Write a snapshot of vehicles, each given as 'brand,model,speed'."""
-    rows = [
-        f"{vehicle},{60 + n % 9}.5,Li,{400 + n % 9},,450 L,FWD,4500,1800,1500,5" for n, vehicle in enumerate(vehicles)
-    ]
-    Path(zones.raw, name).write_text("\n".join([HEADER, *rows]), encoding)
+from wattshed.star.tables import TABLE_NAMES, read_star
 
 
 def files_below(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def table(spark, zone, name):
-    return read_parquet(spark, table_folder(zone, name))
-
-
 class TestExtract:
     @pytest.mark.parametrize("source", ["supplied", "odd"])
     def test_each_file_lands_with_its_own_columns_and_types(self, spark, zones, data_folders, source):
@@ -144,6 +122,14 @@ class TestTransform:
         assert tuples(processed.select("brand", "model", "top_speed_kmh", "seats")) == [("Citroën", "007", 180.5, 5)]
         assert dict(processed.dtypes)["range_km"] == "int"
 
+    def test_logs_both_schemas_and_five_cleaned_rows(self, spark, zones, caplog):
+        deliver(zones, "a.csv", *[f"Alpha,M{number},180" for number in range(7)])
+        with caplog.at_level(logging.INFO, "wattshed"):
+            run_transform(spark, zones)
+        _, before, after, rows = caplog.messages
+        assert "length_mm: integer" in before and "length_m: double" in after and "battery_type" not in after
+        assert [f"model='M{number}'" in rows for number in range(7)] == [True] * 5 + [False] * 2
+
     def test_reads_parquet_and_refuses_other_formats(self, spark, zones):
         with pytest.raises(FileNotFoundError):
             run_transform(spark, zones)
@@ -288,8 +274,7 @@ class TestDailyRun:
             replace(daily, on_star_table=stop).run()
         assert attempts == ["dim_brand"] * 2
         assert not Path(table_folder(f"{zones.lake}/processed", "processed_b")).exists()
-        with pytest.raises(IncompleteStarError):
-            read_star(spark, zones.modeled)
+        assert_rows(read_star(spark, zones.modeled).vehicle_full().select("brand", "model"), [("Old", "One")])
 
         processed = files_below(zones.processed)
         daily.run()
@@ -299,3 +284,25 @@ class TestDailyRun:
         assert table(spark, f"{zones.lake}/processed", "processed_b").count() == 2
         leftovers = ("_temporary", ".spark-staging", ".draft")
         assert not [path for path in Path(zones.root).rglob("*") if any(word in path.name for word in leftovers)]
+
+    def test_the_star_stays_whole_through_any_stop_and_a_refusal_after_it(self, spark, zones):
+        daily = DailyRun(spark, zones, stages=("transform", "model"), retries=0)
+        deliver(zones, "a.csv", "Old,One,180")
+        daily.run()
+        before = list(map(tuples, read_star(spark, zones.modeled).tables()))
+
+        deliver(zones, "b.csv", "New,Two,170", "Newer,Three,160")
+        for last in TABLE_NAMES:
+
+            def stop(name, _, last=last):
+                if name == last:
+                    raise OSError("storage went away")
+
+            with pytest.raises(OSError, match="went away"):
+                replace(daily, on_star_table=stop).run()
+            assert list(map(tuples, read_star(spark, zones.modeled).tables())) == before
+
+        deliver(zones, "c.csv", "Bad,One,999")
+        with pytest.raises(QualityGateError):
+            daily.run()
+        assert list(map(tuples, read_star(spark, zones.modeled).tables())) == before

@@ -17,6 +17,7 @@ from wattshed.plans.daily import DailyRun
 from wattshed.plans.extract import run_extract
 from wattshed.plans.load import reconcile, run_load
 from wattshed.plans.model import run_merge, run_model
+from wattshed.plans.salvage import run_salvage
 from wattshed.plans.transform import run_backfill, run_quarantine, run_transform
 from wattshed.quality.rules import GATE_RULES, Rule, load_rules, save_rules
 from wattshed.quality.suggestions import accepted_rows, back_test, learn_rules
@@ -29,6 +30,7 @@ from wattshed.sources.scratch import scratch_scope
 from wattshed.sources.tables import read_parquet
 from wattshed.sources.zones import LAKE_SETTING, Zones
 from wattshed.star.build import BY_MODEL_NAME, BY_VEHICLE
+from wattshed.star.repair import write_repaired
 from wattshed.star.tables import read_star
 from wattshed.streaming.arrivals import RawFileLander, SnapshotGate, watch_raw_folder
 from wattshed.streaming.base import watch, watch_feed
@@ -80,6 +82,7 @@ _ARGUMENTS = {
     "folder": {"help": "folder in which the job keeps its tables"},
     "stored": {"help": "folder of the existing star"},
     "merged": {"help": "folder for the merged star"},
+    "repaired": {"help": "folder for the repaired star and the facts set aside"},
     "rule_file": {"help": "JSON file to write, for use with --rules"},
     "report": {"choices": INSPECTIONS},
     "job": {"choices": STREAMS},
@@ -182,6 +185,18 @@ def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
     return consolidate(blocks_of_folder(spark, Zones(args.root).raw), args.root)
 
 
+@_command("root", "--output")
+def _salvage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recover the sound records of broken CSV files and set the others aside."""
+    return run_salvage(spark, Zones(args.root))
+
+
+@_command("stored", "repaired", "--output")
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a consistent copy of a star, without orphaned and repeated facts."""
+    return write_repaired(read_star(spark, args.stored), args.repaired)
+
+
 @_command("root", "stored", "merged")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the latest processed snapshot into a star without changing its keys."""

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattshed.cleaning.vehicles import standardise
 from wattshed.functions import csv
@@ -13,8 +14,8 @@ from wattshed.functions.logic import computed_once
 from wattshed.functions.specs import is_kept
 from wattshed.quality.rules import GATE_RULES, Rule
 from wattshed.quality.validation import validate
-from wattshed.schema import SPEC_SCHEMA
-from wattshed.sources.csv_blocks import blocks_of_files, is_top_level
+from wattshed.schema import REQUIRED_COLUMNS, SPEC_SCHEMA
+from wattshed.sources.csv_blocks import UNREADABLE, blocks_of_files, is_top_level
 from wattshed.sources.csv_records import CsvScan, check_files, explode_records, typed_records
 
 
@@ -26,11 +27,13 @@ def malformed_records(blocks: DataFrame) -> DataFrame:
         "file_name",
         "record_no",
         "record",
+        "encoding",
         computed_once(F.when(csv.is_closed(record), F.array_size(csv.split_fields(record)))).alias("field_count"),
         F.array_size("header").alias("header_count"),
     )
     problem = (
-        F.when(record.isNull(), "no_header")
+        F.when(F.isnull("encoding"), UNREADABLE)
+        .when(record.isNull(), "no_header")
         .when(field_count.isNull(), "open_quote")
         .when(field_count > header_count, "long")
         .when(field_count < header_count, "short")
@@ -60,17 +63,24 @@ def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SPEC_SCHEMA.n
 
 
 def file_verdicts(scan: CsvScan, rules: Sequence[Rule] = GATE_RULES) -> DataFrame:
-    """What the quality gate would say to each sound file if it were the snapshot of the day."""
-    records = standardise(typed_records(scan.sound_blocks(), SPEC_SCHEMA))
+    """What the transform job would say to each file if it were the snapshot of the day."""
+    # Cleaning reads numbers from text as leniently as a snapshot's reader does.
+    as_text = StructType([StructField(name, StringType()) for name in SPEC_SCHEMA.names])
+    records = standardise(typed_records(scan.sound_blocks(), as_text))
     reports = validate(records, rules, by=["file_name"], where=is_kept())
-    broken = F.filter("results", lambda result: ~result["success"])
-    sound = scan.files.filter(F.col("fault").isNull())
-    return sound.join(reports, "file_name", "left").select(
+
+    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.transform("header", lambda name: F.lower(name)))
+    broken = F.filter("results", lambda result: ~result["success"])["column_name"]
+    reason = F.coalesce("fault", F.when(F.size(missing) > 0, "missing_columns").when(~F.col("success"), "rules"))
+    is_gated = F.coalesce(reason == "rules", F.lit(True))
+    blamed = F.when(reason == "missing_columns", missing).otherwise(broken)
+    return scan.files.join(reports, "file_name", "left").select(
         "file_name",
         F.col("row_count").alias("raw_rows"),
-        F.zeroifnull("checked_rows").alias("kept_rows"),
-        F.coalesce("success", F.lit(True)).alias("passed"),
-        F.concat_ws(",", broken["column_name"]).alias("failing_columns"),
+        F.when(is_gated, F.zeroifnull("checked_rows")).alias("kept_rows"),
+        reason.isNull().alias("passed"),
+        F.concat_ws(",", blamed).alias("failing_columns"),
+        reason.alias("reason"),
     )
 
 

@@ -59,7 +59,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace bad values to the files that bring them, before they get a whole snapshot refused.
 
-    One row per sound file, with the rows that survive cleaning, the gate's verdict and the columns to blame. A file
-    that lacks a measure keeps no rows, and so passes.
+    One row per CSV file, with the rows that survive cleaning and whether the transform job would let it through. If
+    not, ``reason`` is the file's fault, 'missing_columns' or 'rules', and ``failing_columns`` names those to blame.
     """
     return file_verdicts(check_files(blocks_of_files(load_table(spark, data_dir, "raw_files"))))

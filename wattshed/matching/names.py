@@ -10,9 +10,9 @@ from wattshed.schema import VEHICLE
 from wattshed.sources.scratch import materialize
 
 
-def brand_spellings(raw: DataFrame) -> DataFrame:
+def canonical_brands(rows: DataFrame) -> DataFrame:
     """Map each brand to the commonest of the spellings that differ from it only in case, padding or accents."""
-    counts = raw.filter(~is_blank("brand")).groupBy("brand").agg(F.count("*").alias("row_count"))
+    counts = rows.groupBy("brand").agg(F.count("*").alias("row_count"))
     spellings = materialize(counts.withColumn("folded", fold_case(strip_accents("brand"))), "spellings")
     groups = spellings.groupBy("folded").agg(
         F.min_by("brand", F.struct(-F.col("row_count"), "brand")).alias("canonical_brand"),
@@ -21,6 +21,11 @@ def brand_spellings(raw: DataFrame) -> DataFrame:
     return lookup(spellings, groups, ["folded"]).select("brand", "canonical_brand", "row_count", "spellings")
 
 
+def brand_spellings(raw: DataFrame) -> DataFrame:
+    """The ``canonical_brands`` of an export's rows that name a brand."""
+    return canonical_brands(raw.filter(~is_blank("brand")))
+
+
 def mistyped_models(raw: DataFrame) -> DataFrame:
     """Every pair of a brand's model names that are one typing error apart, with the rows that bear each name."""
     names = (

@@ -7,7 +7,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,13 @@ from wattshed.plans.transform import run_transform
 from wattshed.quality.rules import GATE_RULES, Rule
 from wattshed.quality.validation import QualityGateError
 from wattshed.sources import filesystem
-from wattshed.sources.datasets import signature
+from wattshed.sources.datasets import CsvParser, parse_csv, signature
 from wattshed.sources.scratch import scratch_scope
 from wattshed.sources.sinks import TABLE, row_counts
-from wattshed.sources.tables import load_table, local_frame
+from wattshed.sources.tables import local_frame
 from wattshed.sources.zones import RAW_PREFIX, Zones
 from wattshed.star.build import BY_MODEL_NAME
-from wattshed.star.tables import TABLE_NAMES, TableListener
+from wattshed.star.tables import TABLE_NAMES, TableListener, read_star
 
 log = logging.getLogger(__name__)
 
@@ -61,14 +61,22 @@ class DailyRun:
             journal = {"signature": current, "complete": False, "tables": {}}
             filesystem.write_json(self.spark, self.zones.journal, journal)
 
-        steps = {"extract": self._extract, "transform": self._transform, "model": self._model, "load": self._load}
-        for stage in self.stages:
-            if stage in journal["tables"]:
-                log.info("Stage %s has already finished", stage)
-                continue
-            journal["tables"][stage] = self._with_retries(stage, steps[stage])
-            journal["complete"] = stage == self.stages[-1]
-            filesystem.write_json(self.spark, self.zones.journal, journal)
+        # The transform job takes over the snapshot that the extract job has parsed.
+        parse = cache(partial(parse_csv, self.spark, keep_empty_text=self.keep_empty_text))
+        steps = {
+            "extract": partial(self._extract, parse),
+            "transform": partial(self._transform, parse),
+            "model": self._model,
+            "load": self._load,
+        }
+        with scratch_scope(self.spark):
+            for stage in self.stages:
+                if stage in journal["tables"]:
+                    log.info("Stage %s has already finished", stage)
+                    continue
+                journal["tables"][stage] = self._with_retries(stage, steps[stage])
+                journal["complete"] = stage == self.stages[-1]
+                filesystem.write_json(self.spark, self.zones.journal, journal)
         return self.written_tables()
 
     def written_tables(self) -> DataFrame:
@@ -80,14 +88,15 @@ class DailyRun:
     def _signature(self) -> str:
         """Changes whenever finished stages would now give other tables."""
         settings = (self.zones, tuple(self.stages), tuple(self.rules), tuple(self.match_on), self.keep_empty_text)
-        return signature(self.spark, filesystem.list_folder(self.spark, self.zones.raw), *settings)
+        entries = filesystem.list_folder(self.spark, self.zones.raw, hidden=True)
+        inputs = [entry for entry in entries if not entry.is_hidden or entry.name.endswith(".csv")]
+        return signature(self.spark, inputs, *settings)
 
     def _with_retries(self, stage: str, step: Callable[[], list[str]]) -> list[str]:
         retries_left = self.retries
         while True:
             try:
-                with scratch_scope(self.spark):
-                    return step()
+                return step()
             except Exception as error:
                 if isinstance(error, QualityGateError) or not retries_left:
                     raise
@@ -95,13 +104,13 @@ class DailyRun:
             retries_left -= 1
             time.sleep(self.retry_seconds)
 
-    def _extract(self) -> list[str]:
-        summary = run_extract(self.spark, self.zones, only_changed=self.only_changed)
+    def _extract(self, parse: CsvParser) -> list[str]:
+        summary = run_extract(self.spark, self.zones, only_changed=self.only_changed, parse=parse)
         landed = summary.filter(F.col("status") == "landed")
         return sorted(RAW_PREFIX + row.dataset for row in landed.select("dataset").collect())
 
-    def _transform(self) -> list[str]:
-        return [run_transform(self.spark, self.zones, self.rules, self.keep_empty_text)]
+    def _transform(self, parse: CsvParser) -> list[str]:
+        return [run_transform(self.spark, self.zones, self.rules, parse)]
 
     def _model(self) -> list[str]:
         run_model(self.spark, self.zones, self.match_on, self.on_star_table)
@@ -112,8 +121,8 @@ class DailyRun:
 
     def _count(self, stage: str, tables: list[str]) -> DataFrame:
         if stage == "model":
-            star = {name: load_table(self.spark, self.zones.modeled, name) for name in tables}
-            rows = [table.select(F.lit(name).alias(TABLE)) for name, table in star.items()]
+            star = zip(tables, read_star(self.spark, self.zones.modeled).tables())
+            rows = [table.select(F.lit(name).alias(TABLE)) for name, table in star]
             counts = reduce(DataFrame.union, rows).groupBy(TABLE).agg(F.count("*").alias("row_count"))
         elif stage == "load":
             counts = row_counts(self.spark, published_zone(self.spark, self.zones))

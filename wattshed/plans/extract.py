@@ -5,32 +5,24 @@ types, however many files share it. Each large dataset gets a job of its own.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions import csv
 from wattshed.functions.text import quoted
 from wattshed.operators.joins import lookup, shuffle_partitions
-from wattshed.session import run_concurrently
+from wattshed.session import SPARK_ERRORS, failing_items, run_concurrently
 from wattshed.sources import filesystem
-from wattshed.sources.csv_blocks import WHOLE_FILE_BYTES, blocks_of_files, read_files
+from wattshed.sources.csv_blocks import WHOLE_FILE_BYTES, blocks_of_entries, blocks_of_files
 from wattshed.sources.csv_records import CsvScan, check_files, column_types, data_records, unique_names
-from wattshed.sources.datasets import (
-    BrokenCsvError,
-    Dataset,
-    list_datasets,
-    read_csv_text,
-    signature,
-    with_inferred_types,
-)
+from wattshed.sources.datasets import BrokenCsvError, CsvParser, Dataset, list_datasets, parse_csv, signature
 from wattshed.sources.scratch import materialize, scratch_folder
-from wattshed.sources.sinks import TABLE, replace_table, replace_tables, table_folder
-from wattshed.sources.tables import local_frame, read_parquet
+from wattshed.sources.sinks import TABLE, replace_table, replace_tables
+from wattshed.sources.tables import local_frame
 from wattshed.sources.zones import LAKE_SETTING, RAW_PREFIX, Zones
 
 log = logging.getLogger(__name__)
@@ -38,7 +30,8 @@ log = logging.getLogger(__name__)
 SUMMARY_SCHEMA = "dataset string, status string, encoding string, row_count long, column_count int"
 PREVIEW_ROWS = 3
 
-_SPARK_ERRORS = (Py4JJavaError, PySparkException)
+# Writes tables that have landed to the zone it is given.
+_Copier = Callable[[str], object]
 
 
 class NoCsvFileError(FileNotFoundError):
@@ -47,29 +40,24 @@ class NoCsvFileError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class _Layout:
-    """The rows of all small datasets that share their columns and types, and the tables among them without rows."""
+    """The parsed records of all small datasets that share their columns and types, and each table's number of rows."""
 
-    rows: DataFrame
-    empty_tables: Sequence[str]
+    records: DataFrame
+    columns: Sequence[Column]
+    sizes: Mapping[str, int]
+
+    def only(self, tables: Sequence[str]) -> "_Layout":
+        if len(tables) == len(self.sizes):
+            return self
+        records = self.records.filter(F.col(TABLE).isin(list(tables)))
+        return replace(self, records=records, sizes={table: self.sizes[table] for table in tables})
 
     def write(self, zone: str) -> None:
-        replace_tables(self.rows, zone, self.empty_tables)
+        replace_tables(self.records, F.col(TABLE), self.columns, zone, self.sizes)
 
     def land(self, zone: str) -> list[str]:
-        """Write the tables and return those that could not be saved. After an error each is tried alone."""
-        try:
-            self.write(zone)
-            return []
-        except _SPARK_ERRORS:
-            tables = [row[TABLE] for row in self.rows.select(TABLE).distinct().collect()] + list(self.empty_tables)
-        unsaved = []
-        for table in tables:
-            try:
-                replace_table(self.rows.filter(F.col(TABLE) == table).drop(TABLE), zone, table)
-            except _SPARK_ERRORS:
-                log.exception("Could not save %s", table)
-                unsaved.append(table)
-        return unsaved
+        """Write the tables, and return those that could not be saved."""
+        return failing_items(self.records.sparkSession, lambda tables: self.only(tables).write(zone), list(self.sizes))
 
 
 def _dataset_name() -> Column:
@@ -85,45 +73,44 @@ def _log_previews(scan: CsvScan, sound: DataFrame) -> None:
             log.info("%s (%s): %d rows, %d columns\n%s", *row)
 
 
-def _layouts(sound: DataFrame) -> list[_Layout]:
-    """Infer each file's types and stage the blocks by layout, so that a layout's write reads only its own."""
+def _layouts(scan: CsvScan, sound: DataFrame) -> list[_Layout]:
+    """Infer each file's types and stage the parsed records by layout, so that a layout's writes read only its own."""
     spark = sound.sparkSession
     columns = F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type"))).alias("columns")
     files = column_types(sound).groupBy("file_name", "row_count").agg(columns)
     table = F.concat(F.lit(RAW_PREFIX), _dataset_name())
     files = materialize(files.withColumns({"layout": F.md5(F.to_json("columns")), TABLE: table}), "layouts")
 
-    staged = scratch_folder(spark, "staged")
-    blocks = lookup(sound, files.select("file_name", "layout", TABLE), ["file_name"])
-    order = ("layout", TABLE, "first_record_no")
+    staged, order = scratch_folder(spark, "staged"), ("layout", TABLE, "first_record_no")
+    blocks = lookup(scan.blocks, files.select("file_name", "layout", TABLE), ["file_name"])
     blocks = blocks.select(*order, "text").repartitionByRange(shuffle_partitions(spark), *order)
-    blocks.sortWithinPartitions(*order).write.partitionBy("layout").parquet(staged)
-    records = data_records(spark.read.schema(blocks.schema).parquet(filesystem.literal(staged)))
+    records = data_records(blocks.sortWithinPartitions(*order)).select(TABLE, "fields", "layout")
+    records.write.partitionBy("layout").parquet(staged)
+    records = spark.read.schema(records.schema).parquet(filesystem.literal(staged))
 
     def typed(layout: Row) -> _Layout:
-        names = unique_names([column.column_name for column in layout.columns], reserved=[TABLE])
-        values = [f"cast(nullif(get(fields, {position - 1}), '') AS {kind})" for position, _, kind in layout.columns]
-        rows = records.filter(F.col("layout") == layout.layout).selectExpr(*values, quoted(TABLE))
-        return _Layout(rows.toDF(*names, TABLE), layout.empty)
+        names = unique_names([column.column_name for column in layout.columns])
+        values = [
+            F.expr(f"cast(nullif(get(fields, {position - 1}), '') AS {kind}) AS {quoted(name)}")
+            for name, (position, _, kind) in zip(names, layout.columns)
+        ]
+        return _Layout(records.filter(F.col("layout") == layout.layout), values, dict(layout.sizes))
 
-    empty = F.collect_list(F.when(F.col("row_count") == 0, F.col(TABLE))).alias("empty")
-    return [typed(layout) for layout in files.groupBy("layout", "columns").agg(empty).collect()]
+    sizes = F.collect_list(F.struct(TABLE, "row_count")).alias("sizes")
+    layouts = files.groupBy("layout", "columns").agg(sizes).collect()
+    return [typed(layout) for layout in sorted(layouts, key=lambda layout: -len(layout.sizes))]
 
 
-def _land_small(files: DataFrame, zone: str) -> tuple[DataFrame, list[_Layout]]:
-    scan = check_files(blocks_of_files(files))
+def _land_small(blocks: DataFrame, zone: str) -> tuple[DataFrame, list[_Copier]]:
+    scan = check_files(blocks)
     sound = scan.sound_blocks()
     scan.log_faults()
     _log_previews(scan, sound)
 
-    layouts = _layouts(sound)
-    outcomes = run_concurrently(files.sparkSession, lambda layout: layout.land(zone), layouts)
-    landed = [
-        _Layout(layout.rows.filter(~F.col(TABLE).isin(unsaved)), sorted(set(layout.empty_tables) - set(unsaved)))
-        for layout, unsaved in zip(layouts, outcomes)
-    ]
-    unsaved = [table.removeprefix(RAW_PREFIX) for outcome in outcomes for table in outcome]
-    has_landed = F.col("fault").isNull() & ~_dataset_name().isin(unsaved)
+    layouts = _layouts(scan, sound)
+    outcomes = run_concurrently(blocks.sparkSession, lambda layout: layout.land(zone), layouts)
+    unsaved = {table for outcome in outcomes for table in outcome}
+    has_landed = F.col("fault").isNull() & ~_dataset_name().isin([table.removeprefix(RAW_PREFIX) for table in unsaved])
     summary = scan.files.select(
         _dataset_name().alias("dataset"),
         F.when(has_landed, "landed").otherwise("failed").alias("status"),
@@ -131,38 +118,35 @@ def _land_small(files: DataFrame, zone: str) -> tuple[DataFrame, list[_Layout]]:
         F.when(has_landed, F.col("row_count")).alias("row_count"),
         F.when(has_landed, F.size("header")).alias("column_count"),
     )
-    return summary, landed
+    return summary, [layout.only(sorted(layout.sizes.keys() - unsaved)).write for layout in layouts]
 
 
-def _land_large(spark: SparkSession, dataset: Dataset, zone: str) -> tuple:
-    encoding = None
+def _land_large(dataset: Dataset, zone: str, parse: CsvParser) -> tuple[tuple, _Copier | None]:
+    encoding, table = None, RAW_PREFIX + dataset.name
     try:
-        texts, encoding = read_csv_text(spark, dataset.entry)
-        landed = read_parquet(spark, replace_table(with_inferred_types(texts), zone, RAW_PREFIX + dataset.name))
-    except (BrokenCsvError, *_SPARK_ERRORS) as error:
+        parsed = parse(dataset.entry)
+        encoding, (rows, row_count) = parsed.encoding, parsed.typed()
+        path = replace_table(rows, zone, table, row_count > 0)
+    except (BrokenCsvError, *SPARK_ERRORS) as error:
         log.warning("Skipping %s: %s", dataset.entry.name, error)
-        return dataset.name, "failed", getattr(error, "encoding", encoding), None, None
-    shape = landed.count(), len(landed.columns)
+        return (dataset.name, "failed", getattr(error, "encoding", encoding), None, None), None
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+    shape = row_count, len(landed.columns)
     if log.isEnabledFor(logging.INFO):
         preview = "\n".join(map(str, landed.take(PREVIEW_ROWS)))
         log.info("%s (%s): %d rows, %d columns\n%s", dataset.entry.name, encoding, *shape, preview)
-    return dataset.name, "landed", encoding, *shape
+    return (dataset.name, "landed", encoding, *shape), lambda lake: replace_table(landed, lake, table, row_count > 0)
 
 
-def _publish(spark: SparkSession, zones: Zones, layouts: Sequence[_Layout], large_tables: Sequence[str] = ()) -> bool:
+def _publish(spark: SparkSession, zones: Zones, copiers: Sequence[_Copier]) -> bool:
     """Return False if publishing failed. The lake's raw zone is only a copy, so that does not fail the extract."""
     lake = zones.lake_zone(spark, "raw")
     if lake is None:
         log.warning("No lake is configured (%s); the raw zone is not published", LAKE_SETTING)
         return True
-
-    def copy(table: str) -> str:
-        return replace_table(read_parquet(spark, table_folder(zones.landed, table)), lake, table)
-
     try:
-        run_concurrently(spark, lambda layout: layout.write(lake), layouts)
-        run_concurrently(spark, copy, large_tables)
-    except _SPARK_ERRORS:
+        run_concurrently(spark, lambda copy: copy(lake), copiers)
+    except SPARK_ERRORS:
         log.exception("Publishing the raw zone to %s failed", lake)
         return False
     return True
@@ -170,48 +154,54 @@ def _publish(spark: SparkSession, zones: Zones, layouts: Sequence[_Layout], larg
 
 def extract_files(files: DataFrame, zones: Zones) -> DataFrame:
     """Extract from a raw folder that is kept as a table of files. The result is that of ``run_extract``."""
-    summary, layouts = _land_small(files, zones.landed)
-    if summary.isEmpty():
+    summary, copiers = _land_small(blocks_of_files(files), zones.landed)
+    if not copiers and summary.isEmpty():
         raise NoCsvFileError("There is no CSV file among the raw files")
-    _publish(files.sparkSession, zones, layouts)
+    _publish(files.sparkSession, zones, copiers)
     return summary
 
 
 def _extract(
-    spark: SparkSession, datasets: Sequence[Dataset], zones: Zones, small_bytes: int
+    spark: SparkSession, datasets: Sequence[Dataset], zones: Zones, small_bytes: int, parse: CsvParser
 ) -> tuple[DataFrame, bool]:
     small = [item.entry for item in datasets if not item.entry.is_folder and item.entry.size <= small_bytes]
     large = [item for item in datasets if item.entry.is_folder or item.entry.size > small_bytes]
 
-    outcomes = run_concurrently(spark, lambda dataset: _land_large(spark, dataset, zones.landed), large)
-    summary, layouts = local_frame(spark, outcomes, SUMMARY_SCHEMA), []
+    outcomes = run_concurrently(spark, lambda dataset: _land_large(dataset, zones.landed, parse), large)
+    summary = local_frame(spark, [outcome for outcome, _ in outcomes], SUMMARY_SCHEMA)
+    copiers = [copy for _, copy in outcomes if copy]
     if small:
-        of_small, layouts = _land_small(read_files(spark, small), zones.landed)
-        summary = summary.union(of_small)
-    large_tables = [RAW_PREFIX + name for name, status, *_ in outcomes if status == "landed"]
-    return summary, _publish(spark, zones, layouts, large_tables)
+        of_small, more = _land_small(blocks_of_entries(spark, small, small_bytes), zones.landed)
+        summary, copiers = summary.union(of_small), copiers + more
+    return summary, _publish(spark, zones, copiers)
 
 
 def run_extract(
-    spark: SparkSession, zones: Zones, whole_file_bytes: int = WHOLE_FILE_BYTES, only_changed: bool = False
+    spark: SparkSession,
+    zones: Zones,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only_changed: bool = False,
+    parse: CsvParser | None = None,
 ) -> DataFrame:
     """Land the raw folder's CSV datasets and return each one's status, encoding and shape.
 
     A dataset that cannot be read or saved is logged and skipped, and its earlier table stays as it was. With
     ``only_changed``, datasets are left out that such a run has already landed and published as they are now, so
-    that a day costs its new deliveries and not the whole folder.
+    that a day costs its new deliveries and not the whole folder. ``parse`` lets a later job share the large
+    datasets that this one has parsed.
     """
-    datasets = [dataset for dataset in list_datasets(spark, zones.raw) if dataset.suffix == ".csv"]
+    parse = parse or partial(parse_csv, spark)
+    datasets = [dataset for dataset in list_datasets(spark, zones.raw, hidden=True) if dataset.suffix == ".csv"]
     if not datasets:
         raise NoCsvFileError(f"There is no CSV file in {zones.raw}")
     if not only_changed:
-        return _extract(spark, datasets, zones, whole_file_bytes)[0]
+        return _extract(spark, datasets, zones, whole_file_bytes, parse)[0]
 
     manifest, lake = filesystem.join(zones.landed, "_landed.json"), zones.lake_zone(spark, "raw")
     done = filesystem.read_json(spark, manifest) or {}
     current = {dataset.name: signature(spark, [dataset.entry], lake) for dataset in datasets}
     changed = [dataset for dataset in datasets if done.get(dataset.name) != current[dataset.name]]
-    summary, is_published = _extract(spark, changed, zones, whole_file_bytes)
+    summary, is_published = _extract(spark, changed, zones, whole_file_bytes, parse)
     if is_published:
         failed = {row.dataset for row in summary.filter(F.col("status") == "failed").collect()}
         filesystem.write_json(spark, manifest, {name: value for name, value in current.items() if name not in failed})

@@ -29,7 +29,7 @@ def _latest_processed(spark: SparkSession, zones: Zones) -> tuple[DataFrame, Col
 def run_model(
     spark: SparkSession, zones: Zones, match_on: Sequence[str] = BY_MODEL_NAME, on_written: TableListener | None = None
 ) -> Star:
-    """Overwrite the star, with keys in order of first appearance, and return it as written."""
+    """Replace the star, with keys in order of first appearance, and return it as written."""
     return write_star(build_star(*_latest_processed(spark, zones), match_on), zones.modeled, on_written)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.plans.analysis import analyse
 from wattshed.plans.consolidate import consolidate
 from wattshed.plans.extract import SUMMARY_SCHEMA, NoCsvFileError, extract_files
+from wattshed.plans.salvage import salvage
 from wattshed.plans.transform import backfill, quarantine
 from wattshed.quality.screening import ACCEPTED
 from wattshed.sources.csv_blocks import blocks_of_files
@@ -35,6 +36,14 @@ def consolidate_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate(blocks_of_files(load_table(spark, data_dir, "raw_files")), scratch_folder(spark, "zones"))
 
 
+def salvage_broken_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescue what can be read from the files of ``raw_files`` that the extract job skips.
+
+    One row per record of such a file: 'recovered' with its typed columns, or 'long' or 'open_quote' with its text.
+    """
+    return salvage(blocks_of_files(load_table(spark, data_dir, "raw_files")), scratch_folder(spark, "salvaged"))
+
+
 def backfill_gated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty processed zone from all of ``spec_snapshots``.
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from wattshed.cleaning.vehicles import clean, conform, standardise
 from wattshed.functions.specs import FAULT_COUNTERS, is_kept
+from wattshed.functions.text import quoted
 from wattshed.quality.rules import GATE_RULES, Rule
 from wattshed.quality.screening import ACCEPTED, triage
 from wattshed.quality.validation import enforce, validate, write_report
-from wattshed.schema import SNAPSHOT, SPEC_SCHEMA
+from wattshed.schema import REQUIRED_COLUMNS, SNAPSHOT, SPEC_SCHEMA
 from wattshed.session import run_concurrently
-from wattshed.sources.datasets import Dataset, latest_dataset, list_datasets, read_dataset
+from wattshed.sources.datasets import CsvParser, Dataset, latest_dataset, list_datasets, read_dataset
 from wattshed.sources.sinks import TABLE, replace_table, replace_tables, row_counts
 from wattshed.sources.tables import local_frame, read_parquet
 from wattshed.sources.zones import PROCESSED_PREFIX, QUARANTINED_PREFIX, Zones
@@ -25,10 +26,10 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def read_snapshot(spark: SparkSession, dataset: Dataset, keep_empty_text: bool = False) -> DataFrame:
+def read_snapshot(spark: SparkSession, dataset: Dataset, parse: CsvParser | None = None) -> DataFrame:
     """Read a raw dataset, and fail with a plain message if it lacks a column that cleaning or the gate needs."""
-    raw = read_dataset(spark, dataset, SPEC_SCHEMA, keep_empty_text)
-    missing = set(SPEC_SCHEMA.names) - {"battery_type", *map(str.lower, raw.columns)}
+    raw = read_dataset(spark, dataset, SPEC_SCHEMA, parse)
+    missing = set(REQUIRED_COLUMNS) - set(map(str.lower, raw.columns))
     if missing:
         raise ValueError(f"{dataset.entry.path} lacks the columns {', '.join(sorted(missing))}")
     return raw
@@ -50,12 +51,12 @@ def transform_snapshot(raw: DataFrame, name: str, zones: Zones, rules: Sequence[
 
 
 def run_transform(
-    spark: SparkSession, zones: Zones, rules: Sequence[Rule] = GATE_RULES, keep_empty_text: bool = False
+    spark: SparkSession, zones: Zones, rules: Sequence[Rule] = GATE_RULES, parse: CsvParser | None = None
 ) -> str:
     """Transform the raw folder's last dataset by name."""
     dataset = latest_dataset(spark, zones.raw)
     log.info("Transforming %s", dataset.entry.path)
-    return transform_snapshot(read_snapshot(spark, dataset, keep_empty_text), dataset.name, zones, rules)
+    return transform_snapshot(read_snapshot(spark, dataset, parse), dataset.name, zones, rules)
 
 
 def gate_snapshots(snapshots: DataFrame, zones: Zones, rules: Sequence[Rule] = GATE_RULES) -> list[Row]:
@@ -69,11 +70,9 @@ def gate_snapshots(snapshots: DataFrame, zones: Zones, rules: Sequence[Rule] = G
 
     passed = [report for report in reports if report.success]
     accepted = rows.filter(is_kept() & F.col(SNAPSHOT).isin([report[SNAPSHOT] for report in passed]))
-    replace_tables(
-        accepted.withColumn(TABLE, F.concat(F.lit(PROCESSED_PREFIX), SNAPSHOT)),
-        zones.processed,
-        empty=[PROCESSED_PREFIX + report[SNAPSHOT] for report in passed if not report.checked_rows],
-    )
+    sizes = {PROCESSED_PREFIX + report[SNAPSHOT]: report.checked_rows for report in passed}
+    columns = [F.col(quoted(name)) for name in accepted.columns]
+    replace_tables(accepted, F.concat(F.lit(PROCESSED_PREFIX), SNAPSHOT), columns, zones.processed, sizes)
     return reports
 
 

@@ -59,6 +59,9 @@ SPEC_SCHEMA = StructType(
     )
 )
 
+# The columns without which a snapshot can be neither cleaned nor gated.
+REQUIRED_COLUMNS = tuple(name for name in SPEC_SCHEMA.names if name != "battery_type")
+
 SNAPSHOT_SCHEMA = StructType(
     _fields(row_id=LongType(), snapshot_name=StringType(), delivered_at=TimestampType()) + SPEC_SCHEMA.fields
 )

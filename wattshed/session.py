@@ -1,17 +1,23 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 # Settings that apply unless the cluster or the submit command chose otherwise.
 DEFAULT_SETTINGS = {
@@ -43,3 +49,23 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def failing_items(spark: SparkSession, job: Callable[[Sequence[Item]], object], items: Sequence[Item]) -> list[Item]:
+    """Run a job on all items at once, and on halves of them wherever it fails. Return those that fail alone."""
+    failed, groups = [], [items] if items else []
+
+    def fails(group: Sequence[Item]) -> bool:
+        try:
+            job(group)
+        except SPARK_ERRORS as error:
+            if len(group) == 1:
+                log.warning("A job failed on %s: %s", group[0], error)
+            return True
+        return False
+
+    while groups:
+        groups = [group for group, has_failed in zip(groups, run_concurrently(spark, fails, groups)) if has_failed]
+        failed += [group[0] for group in groups if len(group) == 1]
+        groups = [half for group in groups if len(group) > 1 for half in (group[::2], group[1::2])]
+    return failed

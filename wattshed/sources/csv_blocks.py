@@ -2,7 +2,8 @@
 
 Blocks are what Spark shuffles and parses, so one huge file among many small ones is shared among all tasks. Their
 columns are ``file_name``, ``modified_at``, ``encoding``, ``header``, ``digest``, ``first_record_no`` and ``text``.
-The header is record 0, and a file without records has one block with null text.
+The header is record 0, and a file without records has one block with null text. That of an unreadable file has no
+encoding either.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wattshed.functions import csv
 from wattshed.operators.joins import lookup, shuffle_partitions
+from wattshed.session import SPARK_ERRORS
 from wattshed.sources import filesystem
 from wattshed.sources.filesystem import Entry
+from wattshed.sources.raw_files import is_read_error, listed_name, load_entries, unreadable_files
 from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import local_frame
 
@@ -23,6 +26,8 @@ RECORDS_PER_BLOCK = 250
 # A file in a folder is read by a single task up to this size, and in byte ranges beyond it.
 WHOLE_FILE_BYTES = 32 * 1024**2
 
+UNREADABLE = "unreadable"
+
 _FILE_COLUMNS = ("file_name", "modified_at", "encoding", "header", "digest")
 _BLOCK_COLUMNS = (*_FILE_COLUMNS, "first_record_no", "text")
 
@@ -42,10 +47,10 @@ def read_files(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
     # Spark's file sources leave empty files out, so those come from the listing.
     empty = _listing(spark, [entry for entry in entries if not entry.size])
     files = empty.select("file_name", "modified_at", F.lit(b"").alias("content"))
-    paths = [filesystem.literal(entry.path) for entry in entries if entry.size]
-    if paths:
-        filled = spark.read.format("binaryFile").load(paths)
-        files = files.union(filled.select(F.substring_index("path", "/", -1), "modificationTime", "content"))
+    if any(entry.size for entry in entries):
+        filled = load_entries(spark, [entry for entry in entries if entry.size], "binaryFile")
+        name = listed_name(F.substring_index("path", "/", -1))
+        files = files.union(filled.select(name, "modificationTime", "content"))
     return files
 
 
@@ -71,6 +76,22 @@ def blocks_of_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
     return blocks.select(*_BLOCK_COLUMNS).repartition(tasks, "file_name", "first_record_no")
 
 
+def judge_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks as a scratch table with each one's ``fault`` and ``record_count``, unless they already are one."""
+    if "fault" in blocks.columns:
+        return blocks
+    text = F.col("text")
+    fault = (
+        F.when(F.isnull("encoding"), UNREADABLE)
+        .when(text.isNull(), "no_header")
+        .when(csv.fits_width(text, F.array_size("header")), None)
+        .when(csv.fits_width(text, F.lit(None)), "long")
+        .otherwise("open_quote")
+    )
+    judged = blocks.withColumns({"fault": fault, "record_count": F.array_size(csv.split_records(text))})
+    return materialize(judged, "blocks")
+
+
 def _compose_quoting(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
     """Extend ``from_outside`` and ``from_inside`` from each row's own text to all text up to its end.
 
@@ -90,8 +111,9 @@ def _compose_quoting(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
 def _lines_by_range(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
     """Each line, with the quoting state and the records ended so far for either state its byte range may start in."""
     line = F.col("value")
-    lines = spark.read.text([filesystem.literal(entry.path) for entry in entries], lineSep="\n").select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = load_entries(spark, entries, "text", lineSep="\n").select(
+        listed_name(name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("line_no"),
         line.cast("binary").alias("line"),
@@ -105,13 +127,21 @@ def _lines_by_range(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
         f"ended_{start}": F.count_if(~F.col(start) & ~F.col("is_empty")).over(so_far)
         for start in ("from_outside", "from_inside")
     }
-    return materialize(_compose_quoting(lines, so_far).withColumns(ended), "lines")
+    lines = _compose_quoting(lines, so_far).withColumns({**ended, "line_no": F.row_number().over(so_far)})
+    return materialize(lines, "lines")
 
 
 def _range_starts(lines: DataFrame) -> DataFrame:
-    """Per byte range, whether it really starts inside a quoted field and how many records end before it."""
+    """Per byte range, whether it really starts inside a quoted field and how many records end before it.
+
+    A file's ``line_hash`` covers the bytes and the place of every line, blank ones too. Files of one size that are
+    read together have the same ranges, so it is equal exactly where their bytes are.
+    """
+    hashes = {f"hash_{half}": F.xxhash64(F.lit(half), "range_start", "line_no", "line") for half in (1, 2)}
     ranges = lines.groupBy("file_name", "range_start").agg(
         F.bool_and("is_utf8").alias("is_utf8"),
+        F.sum(F.length("line") + 1).alias("line_bytes"),
+        *[F.bit_xor(value).alias(name) for name, value in hashes.items()],
         *[
             F.max_by(name, "line_no").alias(name)
             for name in ("from_outside", "from_inside", "ended_from_outside", "ended_from_inside")
@@ -130,16 +160,27 @@ def _range_starts(lines: DataFrame) -> DataFrame:
             (F.sum(ended).over(in_order) - ended).alias("ended_before"),
             F.when(F.last("from_outside").over(whole_file), F.sum(ended).over(whole_file)).alias("unclosed_no"),
             csv.encoding_name(F.bool_and("is_utf8").over(whole_file)).alias("encoding"),
+            F.sum("line_bytes").over(whole_file).alias("line_bytes"),
+            F.concat_ws(":", *[F.bit_xor(name).over(whole_file) for name in hashes]).alias("line_hash"),
         )
     )
 
 
 def blocks_of_large_files(
-    spark: SparkSession, entries: Sequence[Entry], records_per_block: int = RECORDS_PER_BLOCK
+    spark: SparkSession,
+    entries: Sequence[Entry],
+    records_per_block: int = RECORDS_PER_BLOCK,
+    keep_unclosed: bool = False,
 ) -> DataFrame:
-    """Blocks of files that many tasks read in byte ranges, even where quoted line breaks cross the ranges."""
+    """Blocks of files that many tasks read in byte ranges, even where quoted line breaks cross the ranges.
+
+    An unclosed record runs to the end of its file and has no fields, so a lone quote stands in for its text unless
+    ``keep_unclosed`` asks for all of it.
+    """
     lines = _lines_by_range(spark, entries)
     starts = materialize(_range_starts(lines), "ranges")
+    of_file = ("encoding", "unclosed_no", "line_bytes", "line_hash")
+    files = _listing(spark, entries).join(starts.select("file_name", *of_file).distinct(), "file_name", "left")
 
     def as_started(prefix: str) -> Column:
         return F.when(F.col("starts_inside"), F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
@@ -149,14 +190,15 @@ def blocks_of_large_files(
         lines.join(starts, ["file_name", "range_start"])
         .filter(inside | ~F.col("is_empty"))
         .withColumn("record_no", F.col("ended_before") + as_started("ended_from") - (~inside).cast("int"))
-        .filter(~record_no.eqNullSafe(F.col("unclosed_no")))
+        .filter(F.lit(keep_unclosed) | ~record_no.eqNullSafe(F.col("unclosed_no")))
         .select("file_name", "encoding", "record_no", "line", "range_start", "line_no")
     )
-    # An unclosed record runs to the end of its file and has no fields, so a lone quote stands in for its text.
-    unclosed = starts.select(
-        "file_name", "encoding", F.col("unclosed_no").alias("record_no"), F.lit(b'"').alias("line")
-    )
-    numbered = numbered.unionByName(unclosed.dropna().distinct(), allowMissingColumns=True)
+    unclosed = files.dropna(subset="unclosed_no")
+    if keep_unclosed:
+        # A file ends in a line feed if its lines, each with one, fill it but for a byte-order mark.
+        unclosed = unclosed.filter((F.col("size") - F.col("line_bytes")).isin(0, 3))
+    last_line = F.lit(b"" if keep_unclosed else b'"')
+    numbered = numbered.union(unclosed.select("file_name", "encoding", "unclosed_no", last_line, "size", F.lit(0)))
 
     in_order = F.struct(record_no, "range_start", "line_no", csv.decode(F.col("line"), F.col("encoding")).alias("text"))
     blocks = materialize(
@@ -165,24 +207,40 @@ def blocks_of_large_files(
         "blocks",
     )
 
-    first_blocks = _listing(spark, entries).join(blocks.filter(F.col("first_record_no") == 0), "file_name", "left")
+    files = files.select("file_name", "modified_at", F.concat_ws(":", "size", "line_hash").alias("digest"))
+    first_blocks = files.join(blocks.filter(F.col("first_record_no") == 0), "file_name", "left")
     first_blocks = first_blocks.withColumn("header", csv.header_fields(F.col("text")))
     first_blocks = materialize(first_blocks.fillna({"encoding": csv.UTF_8, "first_record_no": 0}), "headers")
-    headers = first_blocks.select("file_name", "modified_at", "size", "header")
+    headers = first_blocks.select("file_name", "modified_at", "digest", "header")
     blocks = first_blocks.unionByName(lookup(blocks.filter(F.col("first_record_no") > 0), headers, ["file_name"]))
-    return blocks.withColumn("digest", F.sha2(F.concat_ws(":", "size", "text"), 256)).select(*_BLOCK_COLUMNS)
+    return blocks.select(*_BLOCK_COLUMNS)
 
 
 def blocks_of_entries(
-    spark: SparkSession, entries: Sequence[Entry], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, entries: Sequence[Entry], whole_file_bytes: int = WHOLE_FILE_BYTES, keep_unclosed: bool = False
 ) -> DataFrame:
-    """Blocks of the '.csv' files among one folder's entries, each read in the way that suits its size."""
-    files = [entry for entry in entries if entry.name.endswith(".csv") and not entry.is_folder]
-    blocks = blocks_of_files(read_files(spark, [entry for entry in files if entry.size <= whole_file_bytes]))
-    large = [entry for entry in files if entry.size > whole_file_bytes]
-    return blocks.unionByName(blocks_of_large_files(spark, large)) if large else blocks
+    """Judged blocks of the '.csv' files among one folder's entries. A file that cannot be read stops no other."""
 
+    def read(files: Sequence[Entry]) -> DataFrame:
+        blocks = blocks_of_files(read_files(spark, [file for file in files if file.size <= whole_file_bytes]))
+        if large := [file for file in files if file.size > whole_file_bytes]:
+            blocks = blocks.unionByName(blocks_of_large_files(spark, large, keep_unclosed=keep_unclosed))
+        return blocks
 
-def blocks_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Blocks of the '.csv' files directly in a folder."""
-    return blocks_of_entries(spark, filesystem.list_folder(spark, folder))
+    files = [entry for entry in entries if entry.name.endswith(".csv") and not entry.is_folder]
+    try:
+        return judge_blocks(read(files))
+    except SPARK_ERRORS as error:
+        if not is_read_error(error):
+            raise
+    unreadable = set(unreadable_files(spark, files))
+    unread = _listing(spark, list(unreadable)).select("file_name", "modified_at", F.lit(0).alias("first_record_no"))
+    blocks = read([file for file in files if file not in unreadable])
+    return judge_blocks(blocks.unionByName(unread, allowMissingColumns=True))
+
+
+def blocks_of_folder(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, keep_unclosed: bool = False
+) -> DataFrame:
+    """Judged blocks of all '.csv' files directly in a folder, hidden ones too."""
+    return blocks_of_entries(spark, filesystem.list_folder(spark, folder, hidden=True), whole_file_bytes, keep_unclosed)

@@ -13,6 +13,7 @@ from wattshed.functions import csv
 from wattshed.functions.logic import computed_once
 from wattshed.functions.numbers import parse_as, type_name, type_rank
 from wattshed.operators.joins import lookup
+from wattshed.sources.csv_blocks import judge_blocks
 from wattshed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ class CsvScan:
     """Checked CSV files.
 
     ``files`` has one row per file: ``file_name``, ``modified_at``, ``encoding``, ``header``, ``digest`` (equal for
-    equal contents), ``row_count`` and ``fault``, which is null, 'no_header', 'open_quote' or 'long'.
+    equal contents), ``row_count`` and ``fault``, which is null, 'unreadable', 'no_header', 'open_quote' or 'long'.
     """
 
     files: DataFrame
@@ -42,16 +43,7 @@ class CsvScan:
 
 def check_files(blocks: DataFrame) -> CsvScan:
     """Find out which files are broken. Every block is judged where it lies, and a file by its blocks."""
-    text = F.col("text")
-    fault = (
-        F.when(text.isNull(), "no_header")
-        .when(csv.fits_width(text, F.array_size("header")), None)
-        .when(csv.fits_width(text, F.lit(None)), "long")
-        .otherwise("open_quote")
-    )
-    judged = materialize(
-        blocks.withColumns({"fault": fault, "record_count": F.array_size(csv.split_records(text))}), "blocks"
-    )
+    judged = judge_blocks(blocks)
     digest_halves = [F.bit_xor(F.xxhash64(F.lit(half), "digest", "first_record_no")) for half in (1, 2)]
     files = judged.groupBy("file_name", "modified_at", "encoding", "header").agg(
         F.array(*digest_halves).alias("digest"),
@@ -107,9 +99,9 @@ def column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
-def unique_names(header: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+def unique_names(header: Iterable[str]) -> list[str]:
     """Column names for a header: an empty field becomes ``_c<position>``, and a repeated one gets a counter."""
-    taken, names = {name.lower() for name in reserved}, []
+    taken, names = set(), []
     for position, field in enumerate(header):
         name = stem = field or f"_c{position}"
         repeat = 0

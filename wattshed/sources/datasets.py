@@ -4,7 +4,7 @@ A dataset is a single file or a folder of part files, and may be of any size.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,6 +19,8 @@ from wattshed.sources import filesystem
 from wattshed.sources.csv_blocks import blocks_of_large_files
 from wattshed.sources.csv_records import check_files, data_records, field_at, unique_names
 from wattshed.sources.filesystem import Entry
+from wattshed.sources.raw_files import load_entries
+from wattshed.sources.scratch import materialize
 from wattshed.sources.sinks import TABLE
 from wattshed.sources.tables import read_parquet
 
@@ -45,10 +47,10 @@ class Dataset:
     entry: Entry
 
 
-def list_datasets(spark: SparkSession, folder: str) -> list[Dataset]:
+def list_datasets(spark: SparkSession, folder: str, hidden: bool = False) -> list[Dataset]:
     """A folder's datasets in code-point order of their names, so that 'v9' comes after 'v10'."""
     datasets = []
-    for entry in filesystem.list_folder(spark, folder):
+    for entry in filesystem.list_folder(spark, folder, hidden):
         is_table = entry.is_folder and entry.name.startswith(f"{TABLE}=")
         name = unquote(entry.name.partition("=")[2]) if is_table else entry.name
         suffix = next((suffix for suffix in SUFFIXES if name.endswith(suffix)), "")
@@ -86,7 +88,7 @@ def _read_irregular_csv(spark: SparkSession, entry: Entry, encoding: str, keep_e
     return records.select(*fields).toDF(*unique_names(header))
 
 
-def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = False) -> tuple[DataFrame, str]:
+def _read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool) -> tuple[DataFrame, str]:
     """A CSV dataset with every column as text, and its encoding: UTF-8, or Latin-1 if any byte is invalid.
 
     One pass over the lines settles the encoding and whether every line is a sound record of its own. If so, Spark's
@@ -94,8 +96,7 @@ def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = Fal
     multi-line mode would give each file to a single task. Empty fields are null, even quoted ones unless
     ``keep_empty_text`` is set.
     """
-    path, line = filesystem.literal(entry.path), F.col("value")
-    lines = spark.read.text(path, lineSep="\n")
+    lines, line = load_entries(spark, [entry], "text", lineSep="\n"), F.col("value")
     content = line.cast("binary")
     headers = [csv.header_fields(csv.decode(content, F.lit(name))).alias(name) for name in (csv.UTF_8, csv.LATIN_1)]
     first = lines.filter(~line.isin("", "\r")).select(content.alias("content"), *headers).first()
@@ -112,8 +113,10 @@ def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = Fal
     if not plain or all_utf8 != any_utf8:
         return _read_irregular_csv(spark, entry, encoding, keep_empty_text), encoding
 
-    rows = spark.read.csv(
-        path,
+    rows = load_entries(
+        spark,
+        [entry],
+        "csv",
         schema=StructType([StructField(name, StringType()) for name in unique_names(first[encoding])]),
         header=True,
         escape='"',
@@ -123,35 +126,54 @@ def read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool = Fal
     return rows, encoding
 
 
-def with_inferred_types(texts: DataFrame, declared: StructType | None = None) -> DataFrame:
-    """Give each text column the narrowest type that holds all of its values.
+@dataclass(frozen=True)
+class ParsedCsv:
+    """A CSV dataset as a scratch table of text columns, from which it is typed, checked and written."""
 
-    Columns of the ``declared`` schema keep their kind instead: text stays text, and numbers stay numbers, widened
-    if the values need it and null where one cannot be read.
-    """
-    floors = {field.name.lower(): TYPE_LADDER.index(field.dataType.simpleString()) for field in declared or []}
+    texts: DataFrame
+    encoding: str
+
+    def typed(self, declared: StructType | None = None, keep_empty_text: bool = False) -> tuple[DataFrame, int]:
+        """The rows, with the narrowest type that holds all values of each column, and their number.
+
+        Columns of the ``declared`` schema keep their kind instead: text stays text, and numbers stay numbers, widened
+        if the values need it and null where one cannot be read.
+        """
+        floors = {field.name.lower(): TYPE_LADDER.index(field.dataType.simpleString()) for field in declared or []}
+        names = list(map(quoted, self.texts.columns))
+        texts = self.texts if keep_empty_text else self.texts.selectExpr(*[f"nullif({n}, '') AS {n}" for n in names])
+
+        def rank(name: str) -> Column:
+            text, floor = F.col(quoted(name)), floors.get(name.lower())
+            if floor is None:
+                return F.max(type_rank(text))
+            double = TYPE_LADDER.index("double")
+            if floor >= double:
+                return F.lit(floor)
+            needed = F.when(text.try_cast("double").isNotNull(), F.least(type_rank(F.trim(text)), F.lit(double)))
+            return F.greatest(F.max(needed), F.lit(floor))
+
+        row_count, *ranks = texts.agg(F.count("*"), *map(rank, texts.columns)).first()
+        types = ["string" if found is None else TYPE_LADDER[found] for found in ranks]
+        return texts.selectExpr(*[f"try_cast({n} AS {kind}) AS {n}" for n, kind in zip(names, types)]), row_count
+
+
+CsvParser = Callable[[Entry], ParsedCsv]
 
-    def rank(name: str) -> Column:
-        text, floor = F.col(quoted(name)), floors.get(name.lower())
-        if floor is None:
-            return F.max(type_rank(text))
-        double = TYPE_LADDER.index("double")
-        if floor >= double:
-            return F.lit(floor)
-        needed = F.when(text.try_cast("double").isNotNull(), F.least(type_rank(F.trim(text)), F.lit(double)))
-        return F.greatest(F.max(needed), F.lit(floor))
 
-    ranks = texts.agg(*map(rank, texts.columns)).first()
-    types = ["string" if found is None else TYPE_LADDER[found] for found in ranks]
-    return texts.select(*[F.col(quoted(name)).try_cast(kind).alias(name) for name, kind in zip(texts.columns, types)])
+def parse_csv(spark: SparkSession, entry: Entry, keep_empty_text: bool = False) -> ParsedCsv:
+    """Read a CSV dataset in two passes over its text: one checks the lines, and one parses them."""
+    texts, encoding = _read_csv_text(spark, entry, keep_empty_text)
+    return ParsedCsv(materialize(texts, "parsed"), encoding)
 
 
 def read_dataset(
-    spark: SparkSession, dataset: Dataset, declared: StructType | None = None, keep_empty_text: bool = False
+    spark: SparkSession, dataset: Dataset, declared: StructType | None = None, parse: CsvParser | None = None
 ) -> DataFrame:
     """Read a dataset as typed CSV with a header, or as Parquet, by its suffix. Other formats are refused."""
     if dataset.suffix == ".parquet":
         return read_parquet(spark, dataset.entry.path)
     if dataset.suffix == ".csv":
-        return with_inferred_types(read_csv_text(spark, dataset.entry, keep_empty_text)[0], declared)
+        parsed = parse(dataset.entry) if parse else parse_csv(spark, dataset.entry)
+        return parsed.typed(declared, keep_empty_text=True)[0]
     raise ValueError(f"{dataset.entry.path} is neither a '.csv' nor a '.parquet' dataset")

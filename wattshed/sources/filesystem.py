@@ -11,6 +11,7 @@ from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +31,11 @@ class Entry:
         modified_at = datetime.fromtimestamp(modified_millis / 1000, timezone.utc)
         return cls(path.rpartition("/")[2], path, is_folder, size, modified_at)
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether its name starts with '_' or '.', as those of markers and unfinished uploads do."""
+        return self.name.startswith(("_", "."))
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -64,16 +70,35 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """A folder's entries by name, without the markers and unfinished uploads that start with '_' or '.'."""
+def _ask_all(spark: SparkSession, statuses: JavaObject, getter: str) -> list[str]:
+    """What a getter says of every file status. The JVM runs the loop, unless the statuses' class is not public."""
+    commons = spark._jvm.org.apache.commons
+    ask = commons.collections4.functors.InvokerTransformer.invokerTransformer(getter)
+    try:
+        answers = commons.collections4.CollectionUtils.collect(statuses, ask)
+    except Py4JJavaError:
+        answers = [getattr(status, getter)() for status in statuses]
+    joined = commons.lang3.StringUtils.join(answers, "\0")
+    return joined.split("\0") if joined else []
+
+
+def list_folder(spark: SparkSession, folder: str, hidden: bool = False) -> list[Entry]:
+    """A folder's entries by name, the hidden ones only if asked for."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         raise FileNotFoundError(f"There is no folder {folder}")
-    entries = [
-        Entry.of(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-    ]
-    return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda entry: entry.name)
+    iterators = spark._jvm.org.apache.commons.collections4.IteratorUtils
+    statuses = iterators.toList(iterators.getIterator(system.listStatus(location)))
+    answers = [_ask_all(spark, statuses, name) for name in ("getPath", "isDirectory", "getLen", "getModificationTime")]
+    entries = [Entry.of(path, flag == "true", int(size), int(millis)) for path, flag, size, millis in zip(*answers)]
+    return sorted((entry for entry in entries if hidden or not entry.is_hidden), key=lambda entry: entry.name)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def _create(system: JavaObject, location: JavaObject, text: str) -> None:

@@ -6,13 +6,14 @@ and leave the others alone, and a write that fails before its commit changes not
 
 import csv
 import io
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.session import run_concurrently
 from wattshed.sources import filesystem
+from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import local_frame, table_file
 
 TABLE = "table"
@@ -31,26 +32,45 @@ def overwrite_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
-def replace_tables(rows: DataFrame, zone: str, empty: Iterable[str] = ()) -> None:
-    """Replace the tables that the ``table`` column names; those named in ``empty`` get the columns but no rows."""
+def _has_table_column(rows: DataFrame) -> bool:
+    return TABLE in map(str.lower, rows.columns)
+
+
+def _write_partitions(rows: DataFrame, zone: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TABLE).parquet(zone)
-    run_concurrently(
-        rows.sparkSession,
-        lambda name: rows.drop(TABLE).limit(0).write.mode("overwrite").parquet(table_folder(zone, name)),
-        empty,
-    )
 
 
-def replace_table(rows: DataFrame, zone: str, name: str) -> str:
-    """Replace one table of a zone and return its path."""
+def replace_table(rows: DataFrame, zone: str, name: str, has_rows: bool | None = None) -> str:
+    """Replace one table of a zone and return its path. ``has_rows``, if known, spares a look at the rows."""
     path = table_folder(zone, name)
-    if TABLE in map(str.lower, rows.columns) or rows.isEmpty():
-        rows.write.mode("overwrite").parquet(path)
+    if _has_table_column(rows):
+        # The folder is emptied before this write, so whatever can fail in the rows has to fail first.
+        materialize(rows, "table").write.mode("overwrite").parquet(path)
+    elif has_rows or (has_rows is None and not rows.isEmpty()):
+        _write_partitions(rows.withColumn(TABLE, F.lit(name)), zone)
     else:
-        replace_tables(rows.withColumn(TABLE, F.lit(name)), zone)
+        rows.limit(0).write.mode("overwrite").parquet(path)
     return path
 
 
+def replace_tables(
+    rows: DataFrame, table: Column, columns: Sequence[Column], zone: str, sizes: Mapping[str, int]
+) -> None:
+    """Replace the tables of ``sizes`` by the ``columns`` of the rows, each of which ``table`` assigns to one.
+
+    One write does it, except for tables without rows and for those that have a column called 'table' themselves.
+    """
+    is_apart = _has_table_column(rows.select(*columns))
+    together = {name for name, count in sizes.items() if count and not is_apart}
+    if together:
+        _write_partitions(rows.select(*columns, table.alias(TABLE)), zone)
+    run_concurrently(
+        rows.sparkSession,
+        lambda name: replace_table(rows.filter(table == name).select(*columns), zone, name, sizes[name] > 0),
+        sizes.keys() - together,
+    )
+
+
 def row_counts(spark: SparkSession, zone: str) -> DataFrame:
     """The ``row_count`` of each ``table`` with rows in a zone, from the files' footers and whatever their columns."""
     if not filesystem.exists(spark, zone):

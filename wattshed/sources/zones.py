@@ -40,6 +40,11 @@ class Zones:
         """Per snapshot, the raw rows that were set aside so that the others could pass."""
         return filesystem.join(self.root, "quarantine")
 
+    @property
+    def salvaged(self) -> str:
+        """The records of broken CSV files: those that could be recovered, and the others."""
+        return filesystem.join(self.root, "salvaged")
+
     @property
     def modeled(self) -> str:
         """The star schema."""

@@ -13,6 +13,7 @@ from wattshed.sources.tables import load_table
 from wattshed.star.audit import integrity_problems, name_fanout, off_the_market
 from wattshed.star.build import BY_VEHICLE, build_dimensions, build_star, distinct_vehicles
 from wattshed.star.merge import greatest_key, merge_dimensions, new_models, upsert_facts
+from wattshed.star.repair import write_repaired
 from wattshed.star.tables import STORED_TABLE_NAMES, read_star, write_star
 
 
@@ -56,6 +57,14 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_problems(read_star(spark, data_dir, STORED_TABLE_NAMES))
 
 
+def repair_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a consistent copy of the stored star, with respelled members merged and bad facts set aside.
+
+    One row per stored fact with its repaired member: 'kept', a 'repeat' of a kept one, or an 'orphan' without a model.
+    """
+    return write_repaired(read_star(spark, data_dir, STORED_TABLE_NAMES), scratch_folder(spark, "star"))
+
+
 def merge_dimensions_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the stored dimensions by the latest snapshot while every existing key keeps its meaning.
 

@@ -1,13 +1,15 @@
 """The star's three tables: storing them, reading them and serving them as SQL views."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.operators.joins import lookup
+from wattshed.operators.joins import broadcast_if_small, lookup
 from wattshed.schema import CARGO, CORE_MEASURES, TOWING
 from wattshed.sources import filesystem
+from wattshed.sources.batch_log import read_parts
 from wattshed.sources.sinks import overwrite_table
 from wattshed.sources.tables import load_table, table_file
 
@@ -17,16 +19,12 @@ STORED_TABLE_NAMES = ("stored_brands", "stored_models", "stored_facts")
 BRAND_COLUMNS = ("brand", "brand_id")
 MODEL_COLUMNS = ("model", "brand", "brand_id", "model_id")
 
-_STATE_FILE = "_star.json"
+_MANIFEST = "_star.json"
 
 # Told the name and the path of each table as soon as it is written.
 TableListener = Callable[[str, str], None]
 
 
-class IncompleteStarError(RuntimeError):
-    """The star is being replaced, or its replacement stopped half-way, so its tables may not belong together."""
-
-
 @dataclass(frozen=True)
 class Star:
     """Facts refer to models by ``model_id``, and models to brands by ``brand_id``."""
@@ -35,10 +33,14 @@ class Star:
     models: DataFrame
     facts: DataFrame
 
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The tables in the order of ``TABLE_NAMES``."""
+        return self.brands, self.models, self.facts
+
     def vehicle_full(self) -> DataFrame:
         """Every fact that has a model and a brand, with their names. The brand dimension decides the brand's name."""
         with_models = lookup(self.facts, self.models.select("model_id", "model", "brand_id"), ["model_id"])
-        named = lookup(with_models, self.brands.select(*BRAND_COLUMNS), ["brand_id"])
+        named = with_models.join(broadcast_if_small(self.brands.select(*BRAND_COLUMNS)), "brand_id")
         return named.select("model_id", "model", "brand", *CORE_MEASURES, CARGO, TOWING)
 
     def register_views(self) -> DataFrame:
@@ -50,22 +52,56 @@ class Star:
         return self.facts.sparkSession.table("vehicle_full")
 
 
-def write_star(star: Star, folder: str, on_written: TableListener | None = None) -> Star:
-    """Overwrite the three tables and return them as written. Until the last is in place, ``read_star`` refuses."""
-    spark, state = star.facts.sparkSession, filesystem.join(folder, _STATE_FILE)
-    filesystem.write_json(spark, state, {"complete": False})
-    written = []
-    for name, rows in zip(TABLE_NAMES, (star.brands, star.models, star.facts)):
-        written.append(overwrite_table(rows, folder, name))
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What ``publish_tables`` last wrote for a folder; empty if it never has."""
+    return filesystem.read_json(spark, filesystem.join(folder, _MANIFEST)) or {}
+
+
+def publish_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, tuple[str, Sequence[str]]], **notes: Any
+) -> None:
+    """Switch all readers at once to these tables, each given by its schema and its parts below the folder."""
+    prefix = filesystem.join(folder, "")
+    listed = {
+        name: {"schema": schema, "parts": [part.removeprefix(prefix) for part in parts]}
+        for name, (schema, parts) in tables.items()
+    }
+    filesystem.write_json(spark, filesystem.join(folder, _MANIFEST), {**notes, "tables": listed})
+
+
+def write_version(
+    tables: Mapping[str, DataFrame], folder: str, on_written: TableListener | None = None
+) -> list[DataFrame]:
+    """Replace tables that belong together, and return them as written.
+
+    Two version folders take turns. The spare one is written and then published, so after a stop at any moment
+    readers still find the whole earlier version.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = "version_b" if read_manifest(spark, folder).get("version") == "version_a" else "version_a"
+    spare, written = filesystem.join(folder, version), {}
+    for name, rows in tables.items():
+        written[name] = overwrite_table(rows, spare, name)
         if on_written:
-            on_written(name, table_file(folder, name))
-    filesystem.write_json(spark, state, {"complete": True})
-    return Star(*written)
+            on_written(name, table_file(spare, name))
+    parts = {name: (rows.schema.toDDL(), [table_file(spare, name)]) for name, rows in written.items()}
+    publish_tables(spark, folder, parts, version=version)
+    return list(written.values())
+
+
+def write_star(star: Star, folder: str, on_written: TableListener | None = None) -> Star:
+    """Replace the three tables at once, and return them as written."""
+    return Star(*write_version(dict(zip(TABLE_NAMES, star.tables())), folder, on_written))
 
 
 def read_star(spark: SparkSession, folder: str, names: tuple[str, str, str] = TABLE_NAMES) -> Star:
-    """Read the brand, model and fact tables of those names from a folder."""
-    state = filesystem.read_json(spark, filesystem.join(folder, _STATE_FILE))
-    if state is not None and not state["complete"]:
-        raise IncompleteStarError(f"The star in {folder} is incomplete; run the model job again")
-    return Star(*[load_table(spark, folder, name) for name in names])
+    """Read a folder's published brand, model and fact tables, or else its plain tables of those names."""
+    published = read_manifest(spark, folder).get("tables")
+    if not published:
+        return Star(*[load_table(spark, folder, name) for name in names])
+
+    def table(name: str) -> DataFrame:
+        parts = [filesystem.join(folder, part) for part in published[name]["parts"]]
+        return read_parts(spark, parts, published[name]["schema"])
+
+    return Star(*map(table, names))
