@@ -15,13 +15,14 @@ from tests.by_hand import CORE, DRIVETRAINS, filled, is_kept, is_valid, litres
 from tests.odd_data import SCHEMAS, odd_tables
 from tests.support import SOUND_VEHICLE, assert_rows, at, settings, tuples
 from wattshed.schema import SNAPSHOT_SCHEMA
+from wattshed.sources.batch_log import BatchLog
 from wattshed.sources.sinks import row_counts
 from wattshed.sources.tables import load_table, local_frame
 from wattshed.sources.zones import Zones
 from wattshed.star.audit import integrity_problems
 from wattshed.star.tables import read_star
 from wattshed.streaming.arrivals import RawFileLander, SnapshotGate, watch_raw_folder
-from wattshed.streaming.base import BatchLog, watch, watch_feed
+from wattshed.streaming.base import watch, watch_feed
 from wattshed.streaming.catalogue import BrandReport, CurrentSpecs
 from wattshed.streaming.feed import CleanUpdates, HourlyQuality, RangeAlerts
 from wattshed.streaming.star import StarLoader
@@ -111,7 +112,7 @@ def test_brand_report(spark, tmp_path, watched):
         (brand, len(rows), mean(rows, CORE[1], 100), mean(rows, CORE[0], 10), max(row["range_km"] for row in rows))
         for brand, rows in brands.items()
     ]
-    assert_rows(_run_feed(BrandReport(spark, str(tmp_path / "job")), watched), expected)
+    assert_rows(_run_feed(BrandReport(spark, str(tmp_path / "job"), compact_every=2), watched), expected)
 
 
 @pytest.mark.parametrize("failing_table", ["sums", "vehicles", "report"])
@@ -149,6 +150,12 @@ def test_hourly_quality(spark, tmp_path, watched, memory):
     assert_rows(_run_feed(HourlyQuality(spark, str(tmp_path / "job"), remember_ids_for=memory), watched), expected)
 
 
+def test_messages_count_for_the_clock_hour_in_which_they_were_issued(spark, tmp_path, watched):
+    messages = [_message(number, hour) for number, hour in enumerate([0.25, 0.999, 1, 1.5, 1.75])]
+    hours = _run_feed(HourlyQuality(spark, str(tmp_path / "job")), watched, [messages])
+    assert_rows(hours.select("hour_start", "messages"), [(at(0), 2), (at(1), 3)])
+
+
 def test_range_alerts_are_added_and_cancelled_by_late_messages(spark, tmp_path, watched):
     vehicles = defaultdict(list)
     for row in LISTINGS:
@@ -159,12 +166,12 @@ def test_range_alerts_are_added_and_cancelled_by_late_messages(spark, tmp_path,
         for (previous_id, previous_km), (update_id, km) in pairwise(messages)
         if abs(km - previous_km) * 10 > previous_km
     ]
-    assert_rows(_run_feed(RangeAlerts(spark, str(tmp_path / "job")), watched), expected)
+    assert_rows(_run_feed(RangeAlerts(spark, str(tmp_path / "job"), compact_every=2), watched), expected)
 
 
 def test_star_loader_gives_each_member_one_lasting_key(spark, tmp_path, watched, data_folders):
     brands, models = (load_table(spark, data_folders["odd"], name) for name in ("stored_brands", "stored_models"))
-    job = StarLoader(spark, str(tmp_path / "job"))
+    job = StarLoader(spark, str(tmp_path / "job"), compact_every=3)
     job.seed(brands, models)
     early = tuples(_run_feed(job, watched, [FEED[:60]]).drop(*CORE))
     loaded = _run_feed(job, watched)
@@ -210,7 +217,28 @@ def test_raw_files_land_once_and_a_broken_one_stops_nothing(spark, tmp_path, wat
     assert_rows(job.result().groupBy().sum(), [(3, 1, 1, 3)])
 
 
-def test_refused_late_and_repeated_snapshots_never_displace_the_served_one(spark, tmp_path, watched):
+def test_empty_and_hidden_files_reach_the_ledger_once(spark, tmp_path, watched):
+    job = RawFileLander(spark, str(tmp_path / "job"))
+    deliveries = [({"a.csv": "brand\nA\n", "empty.csv": "", "_u.csv": "brand\nU\n"}, 2), ({".v.csv": "brand\nV\n"}, 3)]
+    for files, landed in deliveries:
+        for name, text in files.items():
+            (watched / name).write_text(text)
+        job.start(watch_raw_folder(spark, str(watched))).awaitTermination()
+        assert_rows(job.result().groupBy().sum(), [(landed, 1, 0, landed)])
+    assert_rows(job.records().select("file_name", "brand"), [("a.csv", "A"), ("_u.csv", "U"), (".v.csv", "V")])
+
+
+def test_a_bad_second_part_gets_the_whole_snapshot_refused(spark, tmp_path, watched):
+    job = SnapshotGate(spark, str(tmp_path / "job"), compact_every=2)
+    for hour, (name, speed) in enumerate([("a", 180), ("b", 180), ("b", 999)]):
+        row = {**SOUND_VEHICLE, "row_id": hour, "snapshot_name": name, "delivered_at": at(hour), "top_speed_kmh": speed}
+        _arrive(watched, "spec_snapshots", [row])
+        job.start(watch(spark, str(watched), SNAPSHOT_SCHEMA)).awaitTermination()
+    assert_rows(job.result(), [("a", 1, 1, True, "a", 1), ("b", 2, 2, False, "a", 1)])
+    assert_rows(row_counts(spark, Zones(job.folder).processed), [("processed_a", 1)])
+
+
+def test_refused_and_late_snapshots_never_displace_the_served_one(spark, tmp_path, watched):
     job = SnapshotGate(spark, str(tmp_path / "job"))
     arrivals = [("x", 1, 999), ("c", 2, 180), ("a", 3, 180), ("d", 4, 180), ("d", 1, 180)]
     for hour, (name, size, speed) in enumerate(arrivals):
@@ -220,11 +248,11 @@ def test_refused_late_and_repeated_snapshots_never_displace_the_served_one(spark
         _arrive(watched, "spec_snapshots", [row] * size)
         job.start(watch(spark, str(watched), SNAPSHOT_SCHEMA)).awaitTermination()
     served = [
-        ("x", 1, 1, False, None, None), ("c", 2, 2, True, "c", 2), ("a", 3, 3, True, "c", 2), ("d", 4, 4, True, "d", 4)
+        ("x", 1, 1, False, None, None), ("c", 2, 2, True, "c", 2), ("a", 3, 3, True, "c", 2), ("d", 4, 5, True, "d", 5)
     ]
     assert_rows(job.result(), served)
     zones = Zones(job.folder)
-    assert_rows(row_counts(spark, zones.processed), [("processed_c", 2), ("processed_a", 3), ("processed_d", 4)])
+    assert_rows(row_counts(spark, zones.processed), [("processed_c", 2), ("processed_a", 3), ("processed_d", 5)])
     assert Path(zones.validation_report("x")).exists()
 
 
@@ -237,4 +265,16 @@ def test_upsert_table_through_compactions_and_replays(spark, tmp_path):
         table.apply(local_frame(spark, changes.items(), table.schema), batch_id, deleted=F.isnull("value"))
         table.apply(local_frame(spark, [(99, 99)], table.schema), batch_id)
         assert_rows(table.read(), [row for row in expected.items() if row[1] is not None])
-    assert len(list(Path(table.path).glob("*/batch=*"))) <= 6
+    assert sorted(path.name for path in Path(table.path).glob("*_?")) == ["delta_0", "delta_1", "level_0", "level_1"]
+
+
+def test_a_log_is_compacted_and_a_few_keys_read_only_their_buckets(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "key long", ["key"], compact_every=2)
+    for batch_id in range(4):
+        log.append(spark.range(1000).toDF("key"), batch_id)
+    assert log.live_folders() == [str(tmp_path / "level_1")]
+    assert log.read().count() == 4000
+
+    nearby = log.read(through=2, near=local_frame(spark, [(7,)], "key int"))
+    assert_rows(nearby.filter("key = 7"), [(7, 0), (7, 1), (7, 2)])
+    assert nearby.select(F.input_file_name()).distinct().count() == 1 and nearby.count() < 200

@@ -8,67 +8,96 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.csv import LATIN_1
 from wattshed.functions.times import utc_date
+from wattshed.history.snapshots import all_names, only
+from wattshed.operators.top import latest_per_key
 from wattshed.plans.transform import gate_snapshots
 from wattshed.schema import SNAPSHOT, SPEC_SCHEMA
+from wattshed.sources import filesystem
+from wattshed.sources.batch_log import BATCH, BatchLog
 from wattshed.sources.csv_blocks import blocks_of_entries, blocks_of_files
 from wattshed.sources.csv_records import check_files, typed_records
 from wattshed.sources.filesystem import Entry
-from wattshed.sources.scratch import materialize
+from wattshed.sources.sinks import table_folder
 from wattshed.sources.tables import local_frame
-from wattshed.sources.zones import Zones
-from wattshed.streaming.base import ANY_FILE_AGE, BATCH, BatchLog, StreamJob
+from wattshed.sources.zones import PROCESSED_PREFIX, Zones
+from wattshed.streaming.base import ANY_FILE_AGE, StreamJob
 
 log = logging.getLogger(__name__)
 
+_FILE_SCHEMA = (
+    "file_name string, modified_at timestamp, encoding string, header array<string>, row_count long, fault string"
+)
+
+# Files come from Spark's stream, or from a sweep of the folder for those that it overlooks.
+_STREAMED, _SWEPT = "streamed", "swept"
+
 
 def watch_raw_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the ``path``, ``length`` and ``modificationTime`` of the CSV files that appear in a folder.
 
-    The contents are left to the job, which can then read a large file in ranges. Spark reports no empty files.
+    The contents are left to the job, which can then read a large file in ranges. Spark reports neither empty nor
+    hidden files, so the metadata of ``path`` tells the job in which ``folder`` to look for them.
     """
     reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     files = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    return files.option("pathGlobFilter", "*.csv").load(folder).drop("content")
+    files = files.option("pathGlobFilter", "*.csv").load(folder).drop("content")
+    return files.withMetadata("path", {"folder": folder})
 
 
 class RawFileLander(StreamJob):
-    """Land each arriving CSV file exactly once in one raw table, and keep a ledger of the files."""
+    """Land each arriving CSV file exactly once in one raw table, and keep a ledger of the files.
 
-    @property
-    def _records(self) -> BatchLog:
-        schema = f"file_name string, record_no long, {SPEC_SCHEMA.toDDL()}, record string"
-        return BatchLog(self.spark, self.path("records"), schema)
+    Empty and hidden files are picked up at every start and with every micro-batch.
+    """
 
-    @property
-    def _files(self) -> BatchLog:
-        schema = (
-            "file_name string, modified_at timestamp, encoding string, "
-            "header array<string>, row_count long, fault string"
-        )
-        return BatchLog(self.spark, self.path("files"), schema)
+    def _records(self, origin: str) -> BatchLog:
+        return self._log(f"{origin}_records", f"file_name string, record_no long, {SPEC_SCHEMA.toDDL()}, record string")
+
+    def _files(self, origin: str) -> BatchLog:
+        return self._log(f"{origin}_files", _FILE_SCHEMA)
 
     def start(self, files: DataFrame) -> StreamingQuery:
         """Start or resume on ``watch_raw_folder``, or on a stream of rows that hold their file's ``content``."""
-        return self._for_each_batch(files, self.handle)
+        if "content" in files.columns:
+            return self._for_each_batch(files, lambda rows, batch: self._land(blocks_of_files(rows), _STREAMED, batch))
+        folder = files.schema["path"].metadata["folder"]
+
+        def handle(listed: DataFrame, batch_id: int) -> None:
+            listing = listed.select("path", F.lit(False), "length", F.unix_millis("modificationTime"))
+            entries = [Entry.of(*row) for row in listing.collect()]
+            self._land(blocks_of_entries(self.spark, entries), _STREAMED, batch_id)
+            self._sweep(folder)
+
+        self._sweep(folder)
+        return self._for_each_batch(files, handle)
 
-    def handle(self, files: DataFrame, batch_id: int) -> None:
+    def _land(self, blocks: DataFrame, origin: str, batch_id: int) -> None:
         """Land the sound files whole, with each record's own text beside its typed columns, and note the others."""
-        if "content" in files.columns:
-            blocks = blocks_of_files(files)
-        else:
-            listing = files.select("path", F.lit(False), "length", F.unix_millis("modificationTime"))
-            blocks = blocks_of_entries(self.spark, [Entry.of(*row) for row in listing.collect()])
         scan = check_files(blocks)
-        self._records.append(typed_records(scan.sound_blocks(), SPEC_SCHEMA, keep=["record"]), batch_id)
-        self._files.append(scan.files, batch_id)
+        self._records(origin).append(typed_records(scan.sound_blocks(), SPEC_SCHEMA, keep=["record"]), batch_id)
+        self._files(origin).append(scan.files, batch_id)
+
+    def _sweep(self, folder: str) -> None:
+        """Land the overlooked files. A sweep notes its files first, so that it takes the same ones after a stop."""
+        entries = filesystem.list_folder(self.spark, folder, hidden=True)
+        overlooked = [entry for entry in entries if entry.name.endswith(".csv") and (entry.is_hidden or not entry.size)]
+        journal = self.path("_sweeps.json")
+        sweep_of = filesystem.read_json(self.spark, journal) or {}
+        last = max(sweep_of.values(), default=0)
+        for number in (last, last + 1):
+            due = [entry for entry in overlooked if sweep_of.get(entry.name, last + 1) == number]
+            if due and not self._files(_SWEPT).has(number):
+                sweep_of |= {entry.name: number for entry in due}
+                filesystem.write_json(self.spark, journal, sweep_of)
+                self._land(blocks_of_entries(self.spark, due), _SWEPT, number)
 
     def records(self) -> DataFrame:
         """The raw table."""
-        return self._records.read().drop(BATCH)
+        return self._records(_STREAMED).read().union(self._records(_SWEPT).read()).drop(BATCH)
 
     def files(self) -> DataFrame:
         """Every file seen, with its ``fault`` if it failed."""
-        return self._files.read().drop(BATCH)
+        return self._files(_STREAMED).read().union(self._files(_SWEPT).read()).drop(BATCH)
 
     def result(self) -> DataFrame:
         """The ledger per UTC day of the files' last change."""
@@ -85,14 +114,15 @@ class RawFileLander(StreamJob):
 class SnapshotGate(StreamJob):
     """Clean and gate snapshots as they arrive, and always serve the accepted one with the greatest name.
 
-    ``folder`` is a data root. A snapshot must appear all at once: as one file, or as a folder that is moved in.
-    Each name is handled once, so a corrected snapshot needs a new one.
+    ``folder`` is a data root. Whenever more rows of a snapshot arrive, all its rows are gated again. If they then
+    fail, the table of its earlier rows moves from the processed zone to the quarantine. Deliver a snapshot at once,
+    as one file or as a folder that is moved in, if no part of it is ever to be served alone.
     """
 
     @property
     def _arrivals(self) -> BatchLog:
         schema = f"{SNAPSHOT} string, delivered_at timestamp, kept_rows long, passed boolean"
-        return BatchLog(self.spark, self.path("arrivals"), schema)
+        return self._log("arrivals", schema)
 
     def start(self, snapshots: DataFrame) -> StreamingQuery:
         """Start or resume."""
@@ -100,23 +130,28 @@ class SnapshotGate(StreamJob):
 
     def handle(self, snapshots: DataFrame, batch_id: int) -> None:
         """Write each snapshot's report, and its processed table if it passes. A refusal stops nothing."""
-        deliveries = snapshots.groupBy(SNAPSHOT).agg(F.max("delivered_at").alias("delivered_at"))
-        earlier = self._arrivals.read(batch_id - 1).select(SNAPSHOT, BATCH)
-        deliveries = materialize(deliveries.join(earlier, SNAPSHOT, "left"), "deliveries")
-        repeated = [row[SNAPSHOT] for row in deliveries.dropna(subset=BATCH).select(SNAPSHOT).collect()]
-        if repeated:
-            log.warning("Ignoring further rows of snapshots that have already been handled: %s", repeated)
+        parts = self._log("parts", snapshots.schema.toDDL(), [SNAPSHOT])
+        parts.append(snapshots, batch_id)
+        snapshots = only(parts.read(batch_id, near=snapshots), all_names(snapshots)).drop(BATCH)
+
+        zones = Zones(self.folder)
+        reports = gate_snapshots(snapshots, zones)
+        for name in (report[SNAPSHOT] for report in reports if not report.success):
+            served = table_folder(zones.processed, PROCESSED_PREFIX + name)
+            if filesystem.exists(self.spark, served):
+                log.warning("Withdrawing the earlier part of snapshot %s", name)
+                filesystem.move(self.spark, served, table_folder(zones.quarantine, f"withdrawn_{batch_id}_{name}"))
 
-        reports = gate_snapshots(snapshots.filter(~F.col(SNAPSHOT).isin(repeated)), Zones(self.folder))
         verdicts = [(report[SNAPSHOT], report.checked_rows, report.success) for report in reports]
         ledger = local_frame(self.spark, verdicts, f"{SNAPSHOT} string, kept_rows long, passed boolean")
+        deliveries = snapshots.groupBy(SNAPSHOT).agg(F.max("delivered_at").alias("delivered_at"))
         self._arrivals.append(ledger.join(deliveries, SNAPSHOT), batch_id)
 
     def result(self) -> DataFrame:
-        """The ledger: one row per snapshot in order of arrival, with what was served once it had been handled."""
+        """The ledger: one row per snapshot in order of its last arrival, with what was served from then on."""
         by_arrival = Window.orderBy(BATCH, "delivered_at", SNAPSHOT)
         served = F.max(F.when(F.col("passed"), F.struct(SNAPSHOT, "kept_rows"))).over(by_arrival)
-        return self._arrivals.read().select(
+        return latest_per_key(self._arrivals.read(), [SNAPSHOT], [BATCH]).select(
             SNAPSHOT,
             F.row_number().over(by_arrival).alias("arrival_no"),
             "kept_rows",

@@ -1,22 +1,20 @@
-"""What the streaming jobs share: watched folders, triggers, and writes that a replayed micro-batch cannot repeat."""
+"""What the streaming jobs share: watched folders, the removal of repeated messages, and triggers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from wattshed.functions.specs import is_withdrawal
 from wattshed.operators.joins import shuffle_partitions
 from wattshed.schema import UPDATE_SCHEMA
 from wattshed.sources import filesystem
+from wattshed.sources.batch_log import BatchLog
 from wattshed.sources.scratch import materialize, scratch_scope
-from wattshed.sources.tables import local_frame
-
-BATCH = "batch"
+from wattshed.streaming.upserts import UpsertTable
 
 # Spark would otherwise ignore a file that is moved in with a modification time a week behind the others.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -37,19 +35,13 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return watch(spark, folder, UPDATE_SCHEMA, files_per_batch)
 
 
-def _is_first(ids: pd.Series) -> pd.Series:
-    return ~ids.duplicated()
-
-
 def first_deliveries(feed: DataFrame, remember_for: str | None = None) -> DataFrame:
     """Each message that lists a vehicle, once.
 
     The state holds every id, unless ``remember_for`` says how long after a message's arrival a repeat can follow.
     That time runs on the clock and not on the messages' own times, so no message is ever dropped for being late.
     """
-    # Streaming de-duplication shuffles every copy to one task, so each input task first drops those it can see.
-    first_in_task = F.pandas_udf(_is_first, BooleanType()).asNondeterministic()
-    listings = feed.filter(~is_withdrawal()).filter(first_in_task("update_id"))
+    listings = feed.filter(~is_withdrawal())
     if remember_for is None:
         return listings.dropDuplicates(["update_id"])
     stamped = listings.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember_for)
@@ -61,7 +53,8 @@ class StreamJob:
     """A job below ``folder``. It handles what has arrived and stops, or keeps running every ``interval``.
 
     ``state_partitions`` is fixed by the job's first start, and defaults to the session's shuffle partitions.
-    ``remember_ids_for``, such as '14 days', bounds the state of the jobs that drop repeated messages.
+    ``remember_ids_for``, such as '14 days', bounds the state of the jobs that drop repeated messages. The job's
+    tables are compacted every ``compact_every`` batches.
     """
 
     spark: SparkSession
@@ -69,6 +62,7 @@ class StreamJob:
     interval: str | None = None
     state_partitions: int | None = None
     remember_ids_for: str | None = None
+    compact_every: int = BatchLog.compact_every
 
     def path(self, name: str) -> str:
         """The place of one of the job's tables."""
@@ -79,6 +73,12 @@ class StreamJob:
         """Where Spark keeps the job's progress and state from its first start on."""
         return self.path("_checkpoint")
 
+    def _log(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchLog:
+        return BatchLog(self.spark, self.path(name), schema, key, self.compact_every)
+
+    def _table(self, name: str, schema: str, key: Sequence[str], read_by: Sequence[str] = ()) -> UpsertTable:
+        return UpsertTable(self.spark, self.path(name), schema, key, read_by, self.compact_every)
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         usual = shuffle_partitions(self.spark)
@@ -106,26 +106,3 @@ class StreamJob:
             handle(materialize(batch, "batch", self.spark), batch_id)
 
         return self._for_each_batch(stream, handle_written, mode)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only Parquet table with one partition per micro-batch."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows. On a replay a finished partition stays as it is, and an unfinished one is replaced."""
-        partition = filesystem.join(self.path, f"{BATCH}={batch_id}")
-        if not filesystem.exists(self.spark, filesystem.join(partition, "_SUCCESS")):
-            rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(partition)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows with their ``batch``, up to and including the given one."""
-        schema = f"{self.schema}, {BATCH} long"
-        if not filesystem.exists(self.spark, self.path):
-            return local_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(filesystem.literal(self.path))
-        return rows if through is None else rows.filter(F.col(BATCH) <= through)

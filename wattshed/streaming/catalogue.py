@@ -35,7 +35,7 @@ class CurrentSpecs(StreamJob):
 
     @property
     def _vehicles(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("vehicles"), _VEHICLE_SCHEMA, VEHICLE)
+        return self._table("vehicles", _VEHICLE_SCHEMA, VEHICLE)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
@@ -60,12 +60,12 @@ class BrandReport(CurrentSpecs):
     @property
     def _sums(self) -> UpsertTable:
         schema = "brand string, range_km int, vehicles long, battery decimal(28,6), speed long"
-        return UpsertTable(self.spark, self.path("sums"), schema, ["brand", RANGE])
+        return self._table("sums", schema, ["brand", RANGE], read_by=["brand"])
 
     @property
     def _report(self) -> UpsertTable:
         schema = "brand string, vehicles long, avg_battery double, avg_speed double, max_range_km int"
-        return UpsertTable(self.spark, self.path("report"), schema, ["brand"])
+        return self._table("report", schema, ["brand"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. Only plausible listings count."""

@@ -11,8 +11,9 @@ from wattshed.functions.times import seconds_between
 from wattshed.operators.joins import lookup
 from wattshed.operators.ordered import running
 from wattshed.schema import CLEANED_COLUMNS, RANGE, UPDATE_SCHEMA, VEHICLE
+from wattshed.sources.batch_log import BATCH, BatchLog
 from wattshed.sources.tables import local_frame
-from wattshed.streaming.base import BATCH, BatchLog, StreamJob, first_deliveries
+from wattshed.streaming.base import StreamJob, first_deliveries
 from wattshed.streaming.upserts import UpsertTable
 
 LATE_AFTER_SECONDS = 3600
@@ -44,7 +45,7 @@ class HourlyQuality(StreamJob):
     def _hours(self) -> UpsertTable:
         counters = ", ".join(f"{name} long" for name in ("messages", "late", "kept", *FAULT_COUNTERS.values()))
         schema = f"hour_start timestamp, {counters}, passed boolean"
-        return UpsertTable(self.spark, self.path("hours"), schema, ["hour_start"])
+        return self._table("hours", schema, ["hour_start"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume. Without a watermark each hour stays open for late messages, at one row of state."""
@@ -74,14 +75,14 @@ class RangeAlerts(StreamJob):
     @property
     def _messages(self) -> BatchLog:
         schema = "brand string, model string, issued_at timestamp, update_id long, range_km int"
-        return BatchLog(self.spark, self.path("messages"), schema)
+        return self._log("messages", schema, VEHICLE)
 
     @property
     def _alerts(self) -> UpsertTable:
         schema = (
             "update_id long, brand string, model string, range_km int, previous_update_id long, previous_range_km int"
         )
-        return UpsertTable(self.spark, self.path("alerts"), schema, ["update_id"])
+        return self._table("alerts", schema, ["update_id"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
@@ -91,7 +92,8 @@ class RangeAlerts(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Judge the new messages, and again those that now follow a new one."""
         self._messages.append(batch, batch_id)
-        history = lookup(self._messages.read(batch_id), batch.select(*VEHICLE).distinct(), VEHICLE, "left_semi")
+        vehicles = batch.select(*VEHICLE).distinct()
+        history = lookup(self._messages.read(batch_id, near=batch), vehicles, VEHICLE, "left_semi")
         message = F.struct("update_id", RANGE, BATCH)
         walked = running(history, VEHICLE, ["issued_at", "update_id"], previous={"previous": message})
 

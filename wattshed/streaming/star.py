@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.cleaning.vehicles import clean
 from wattshed.functions.specs import is_kept
-from wattshed.operators.joins import lookup
+from wattshed.operators.joins import broadcast_if_small, lookup
 from wattshed.schema import CORE_MEASURES, FACT_MEASURES, VEHICLE
 from wattshed.sources import filesystem
+from wattshed.sources.batch_log import BATCH, BatchLog
 from wattshed.sources.scratch import materialize
 from wattshed.star.build import BY_VEHICLE, build_facts, distinct_vehicles, with_brand_keys
 from wattshed.star.merge import greatest_key, new_brands, new_models
-from wattshed.streaming.base import BATCH, BatchLog, StreamJob, first_deliveries
+from wattshed.star.tables import TABLE_NAMES, publish_tables, read_manifest
+from wattshed.streaming.base import StreamJob, first_deliveries
 
 # The batch under which the members that existed before the stream are kept.
 _STORED = -1
@@ -28,23 +30,33 @@ class StarLoader(StreamJob):
 
     @property
     def _brands(self) -> BatchLog:
-        return BatchLog(self.spark, self.path("dim_brand.parquet"), "brand string, brand_id long")
+        return self._log("dim_brand", "brand string, brand_id long", ["brand"])
 
     @property
     def _models(self) -> BatchLog:
         schema = "model string, brand string, brand_id long, model_id long"
-        return BatchLog(self.spark, self.path("dim_model.parquet"), schema)
+        return self._log("dim_model", schema, VEHICLE)
 
     @property
     def _facts(self) -> BatchLog:
-        return BatchLog(self.spark, self.path("fact_vehicle_spec.parquet"), _FACT_SCHEMA)
+        return self._log("fact_vehicle_spec", _FACT_SCHEMA)
+
+    def _publish(self, batch_id: int, last_brand: int, last_model: int) -> None:
+        """Show readers all three tables as of a batch, and note the greatest keys so that no batch has to search."""
+        logs = zip(TABLE_NAMES, (self._brands, self._models, self._facts))
+        tables = {name: (log.stored_schema, log.live_folders()) for name, log in logs}
+        publish_tables(self.spark, self.folder, tables, batch=batch_id, last_keys=[last_brand, last_model])
 
     def seed(self, brands: DataFrame, models: DataFrame) -> None:
         """Copy existing dimensions into the star before its first start. Later calls change nothing."""
-        if filesystem.exists(self.spark, self.checkpoint):
+        if filesystem.exists(self.spark, self.checkpoint) or read_manifest(self.spark, self.folder):
             return
         self._brands.append(brands, _STORED)
         self._models.append(models, _STORED)
+        brands, models = self._brands.read(), self._models.read()
+        # Stored models may refer to brands that are gone; a new brand must not inherit such a key.
+        last_brand = greatest_key(brands.select("brand_id").union(models.select("brand_id")), "brand_id")
+        self._publish(_STORED, last_brand, greatest_key(models, "model_id"))
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume."""
@@ -52,23 +64,26 @@ class StarLoader(StreamJob):
         return self._for_each_stateful_batch(cleaned.select("update_id", *VEHICLE, *FACT_MEASURES), self.handle)
 
     def handle(self, cleaned: DataFrame, batch_id: int) -> None:
-        """Write new brands, then new models, then facts, so that no row ever refers to a missing member.
+        """Write new brands, new models and facts, and then publish them together.
 
         New keys depend only on the batch and on the batches before it, so a replay arrives at the same ones.
         """
+        published = read_manifest(self.spark, self.folder)
+        if published.get("batch", _STORED) >= batch_id:
+            return
+        last_brand, last_model = published.get("last_keys", (0, 0))
         vehicles = distinct_vehicles(cleaned, "update_id")
-        brands, models = self._brands.read(batch_id - 1), self._models.read(batch_id - 1)
-        # Stored models may refer to brands that are gone; a new brand must not inherit such a key.
-        last_brand = greatest_key(brands.select("brand_id").union(models.select("brand_id")), "brand_id")
-        self._brands.append(new_brands(vehicles, brands, last_brand), batch_id)
+        brands = new_brands(vehicles, self._brands.read(batch_id - 1, near=vehicles), last_brand)
+        self._brands.append(brands, batch_id)
 
-        # Narrowing the dimension to the batch's vehicles first spares it a shuffle whenever the batch is small.
-        known = materialize(lookup(models, vehicles.select(*VEHICLE), VEHICLE, "left_semi"), "known")
-        added = new_models(vehicles, known, greatest_key(models, "model_id"))
-        self._models.append(with_brand_keys(added, self._brands.read(batch_id)), batch_id)
+        models = self._models.read(batch_id - 1, near=vehicles)
+        known = materialize(models.join(broadcast_if_small(vehicles), list(VEHICLE), "left_semi"), "known")
+        added = new_models(vehicles, known, last_model)
+        self._models.append(with_brand_keys(added, self._brands.read(batch_id, near=vehicles)), batch_id)
 
         members = added.unionByName(known.select(*added.columns))
         self._facts.append(build_facts(cleaned, members, BY_VEHICLE, keep=["update_id"]), batch_id)
+        self._publish(batch_id, last_brand + brands.count(), last_model + added.count())
 
     def result(self) -> DataFrame:
         """Each loaded fact with the names and keys of its member, and whether the stream added that member."""

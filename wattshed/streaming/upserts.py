@@ -2,61 +2,45 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.operators.top import latest_per_key
-from wattshed.sources import filesystem
-from wattshed.streaming.base import BATCH, BatchLog
+from wattshed.sources.batch_log import BATCH, BatchLog
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table whose batches of changes are appended, and whose readers take each key's latest change.
+    """A log of changes whose readers take each key's latest change, and whose compaction forgets the earlier ones.
 
-    Every ``compact_every`` batches the current rows are written over the spare one of two folders, which then
-    becomes the live one. A pointer file names the live folder and its last batch; since it is replaced last, a stop
-    at any moment leaves the table as it was after some whole batch.
+    ``read_by`` are the key columns by which rows are looked up, if not all of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    compact_every: int = 64
+    read_by: Sequence[str] = ()
+    compact_every: int = BatchLog.compact_every
 
-    def _pointer(self) -> dict[str, Any]:
-        stored = filesystem.read_json(self.spark, filesystem.join(self.path, "_current.json"))
-        return stored or {"side": 0, "last_batch": -1, "batches": 0}
+    @property
+    def _log(self) -> BatchLog:
+        schema = f"{self.schema}, deleted boolean"
+        return BatchLog(self.spark, self.path, schema, self.read_by or self.key, self.compact_every, self._latest)
 
-    def _log(self, side: int) -> BatchLog:
-        return BatchLog(self.spark, filesystem.join(self.path, f"side_{side}"), f"{self.schema}, deleted boolean")
-
-    def has(self, batch_id: int) -> bool:
-        """Whether the batch has been applied."""
-        return batch_id <= self._pointer()["last_batch"]
+    def _latest(self, changes: DataFrame, is_whole: bool) -> DataFrame:
+        """A delete has to stay for as long as older changes lie elsewhere."""
+        latest = latest_per_key(changes, self.key, [BATCH])
+        return latest.filter(~F.col("deleted")) if is_whole else latest
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``keys``, which has some or all key columns."""
-        pointer = self._pointer()
-        changes = self._log(pointer["side"]).read(pointer["last_batch"])
+        """The current rows, or just those that match a row of ``keys``, from the buckets of those keys alone."""
+        changes = self._log.read(near=keys)
         if keys is not None:
             changes = changes.join(keys, keys.columns, "left_semi").select(*changes.columns)
-        return latest_per_key(changes, self.key, [BATCH]).filter(~F.col("deleted")).drop("deleted", BATCH)
+        return self._latest(changes, True).drop("deleted", BATCH)
 
     def apply(self, changes: DataFrame, batch_id: int, deleted: Column | bool = False) -> None:
         """Upsert one row per key, or delete the key where ``deleted`` holds. A replayed batch changes nothing."""
-        if self.has(batch_id):
-            return
-        pointer = self._pointer()
-        side, batches = pointer["side"], pointer["batches"]
-        if batches >= self.compact_every:
-            side, batches = 1 - side, 0
-            current = self.read().withColumns({"deleted": F.lit(False), BATCH: F.lit(pointer["last_batch"])})
-            writer = current.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(BATCH).parquet(self._log(side).path)
-        self._log(side).append(changes.withColumn("deleted", F.lit(deleted)), batch_id)
-        pointer = {"side": side, "last_batch": batch_id, "batches": batches + 1}
-        filesystem.write_json(self.spark, filesystem.join(self.path, "_current.json"), pointer)
+        self._log.append(changes.withColumn("deleted", F.lit(deleted)), batch_id)
