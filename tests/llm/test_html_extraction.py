@@ -32,7 +32,8 @@ LAYOUTS = {
 
 
 def pages(spark, rows):
-    return local_frame(spark, [(index, *row) for index, row in enumerate(rows)], "page_id long, url string, html string")
+    numbered = [(index, *row) for index, row in enumerate(rows)]
+    return local_frame(spark, numbered, "page_id long, url string, html string")
 
 
 def site(name, count):

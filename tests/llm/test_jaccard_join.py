@@ -52,7 +52,8 @@ def test_a_large_group_over_many_tiles_a_chain_and_odd_texts(spark, as_if_large)
 
 def test_supplied_documents(spark):
     folder = supplied_data("sf0.001")
-    assert in_order(similarity_classes(spark, folder)) == all_pairs([row["text"] for row in read_rows(folder, "documents")])
+    texts = [row["text"] for row in read_rows(folder, "documents")]
+    assert in_order(similarity_classes(spark, folder)) == all_pairs(texts)
 
 
 def test_pruning_follows_the_posterior_and_spares_true_links():

@@ -26,7 +26,8 @@ def test_every_stage_takes_effect_and_extra_columns_survive(spark, tmp_path):
     ids = {name: [row.doc_id for row in in_order(rows)] for name, rows in results.items()}
     assert ids["quality_rules"] == list(range(93))
     assert ids["near_duplicates"] == list(range(91))
-    assert [(row.text, row.n_chars) for row in in_order(results["decontamination"])] == list(zip(clean, map(len, clean)))
+    kept = in_order(results["decontamination"])
+    assert [(row.text, row.n_chars) for row in kept] == [(text, len(text)) for text in clean]
 
     mix = results["mixing"].orderBy("_metadata.file_name", "_metadata.row_index").collect()
     assert Counter(row.source for row in mix)[None] == 9 and 67 <= len(mix) - 9 <= 76

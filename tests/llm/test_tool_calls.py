@@ -123,7 +123,8 @@ def test_plain_chats_with_nulls_repeats_and_clashing_columns(spark):
 
 def test_canonical_json():
     numbers = "[1E30, 4.50, 2e-3, 1e-7, -0.0, 1e20, 333333333.33333329, 9007199254740993]"
-    assert canonical(parse(numbers)) == "[1e+30,4.5,0.002,1e-7,0,100000000000000000000,333333333.3333333,9007199254740993]"
+    spelled = "[1e+30,4.5,0.002,1e-7,0,100000000000000000000,333333333.3333333,9007199254740993]"
+    assert canonical(parse(numbers)) == spelled
     assert canonical(parse('{"\\uff5e": 1, "😀": true, "a": "\\u000f\\/"}')) == '{"a":"\\u000f/","😀":true,"～":1}'
     for broken in ('{"a": 1, "a": 2}', "NaN", "1e999", "{"):
         with pytest.raises(ValueError):

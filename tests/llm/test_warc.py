@@ -31,7 +31,8 @@ def records(spark, rows):
 
 def test_round_trip_of_odd_pages(spark, tmp_path):
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", prose(1, 300_000), *["hot"] * 30]
-    rows = [(index, (None, "http://a/\r\nPage-ID: 9", "http://é/")[index % 3], page) for index, page in enumerate(htmls)]
+    urls = None, "http://a/\r\nPage-ID: 9", "http://é/"
+    rows = [(index, urls[index % 3], page) for index, page in enumerate(htmls)]
     rows += [(None, "u", "hot"), (None, "u", "no id"), (99, "u", "twice"), (99, "u", "twice")]
     local_frame(spark, rows, PAGES).withColumn("payload", F.lit(1)).write.parquet(str(tmp_path / "pages.parquet"))
 
