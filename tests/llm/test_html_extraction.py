@@ -108,6 +108,7 @@ def test_odd_pages_clashing_columns_and_no_rows(spark):
         '<P title="a>b">caf&eacute; <b>b</b>old&nbsp;&#x1F600;<br>next<!-- <p>no --><script>"</p>"</script>!<p>two': (
             "café bold 😀 next!\n\ntwo"
         ),
+        '<h2 id="related-work">Work</h2><p id="3ad4f">kept<p class="ad2">advert': "Work\n\nkept",
         "</div></p><p>open<style>p{}": "open",
         "<div>" * 5000 + "deep": "deep",
         "<article>" + "<p>line</p><div>more</div>" * 20_000: "\n\n".join(["line", "more"] * 20_000),

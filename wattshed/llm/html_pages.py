@@ -48,7 +48,8 @@ _MARKUP = re.compile(
     )""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])")
 _HIDDEN = re.compile(r"\shidden(?![\w-])|display:\s*none")
 
 # A text belongs to the template if it never varied on this many pages, the one being read counting twice.
@@ -59,10 +60,12 @@ _ARTICLE_WEIGHT = 4
 
 
 def _label(tag: str, attributes: str) -> str:
+    """A tag with the words of its class, role and id. Generated names do not count, nor does a heading's anchor."""
     if not attributes:
         return tag
     attributes = attributes.lower()
-    words = set(re.findall("[a-z]+", " ".join(_NAMES.findall(attributes))))
+    names = [value for name, value in _NAMES.findall(attributes) if name != "id" or not tag[-1].isdigit()]
+    words = set(_WORD.findall(" ".join(names)))
     return ".".join([tag, *sorted(words | {"hidden"} if _HIDDEN.search(attributes) else words)])
 
 

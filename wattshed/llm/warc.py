@@ -20,6 +20,7 @@ from wattshed.sources import filesystem
 from wattshed.sources.scratch import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+RECORDS_PER_FILE = 10_000
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # Extension fields: the page that a record holds or revisits, and the length of a revisited payload.
@@ -137,10 +138,11 @@ def describe_records(records: DataFrame) -> DataFrame:
     )
 
 
-def write_warc_files(records: DataFrame, folder: str) -> None:
-    """Write a new folder with one gzipped WARC file per task. Spark's committer makes retries safe."""
-    content = records.select(F.concat("header", "payload").cast("string"))
-    content.write.option("zlib.compress.level", "BEST_SPEED").text(folder, compression="gzip", lineSep=_RECORD_END)
+def write_warc_files(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write a new folder of gzipped WARC files. Spark's committer makes retries safe."""
+    writer = records.select(F.concat("header", "payload").cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).option("zlib.compress.level", "BEST_SPEED")
+    writer.text(folder, compression="gzip", lineSep=_RECORD_END)
 
 
 def _parse_files(files: Iterator[tuple]) -> Iterator[tuple[bytes, bytes]]:
