@@ -133,12 +133,13 @@ def test_sample_meets_each_quota_however_the_rows_are_stored(spark):
     assert draw(rows.repartition(3).sortWithinPartitions(F.desc("id"))) == sample
 
 
-def test_components_of_a_long_chain_a_large_star_and_pairs(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 300, 10_000])
+def test_components_of_a_long_chain_a_large_star_and_pairs(spark, edges_per_task):
     groups = [range(600), range(1000, 3000), range(5000, 5002), range(-9, -6)]
     edges = [(a, a + 1) for group in (groups[0], *groups[2:]) for a in group[:-1]]
     edges += [(2000, leaf) for leaf in groups[1]]
     found = defaultdict(list)
-    for node, component in tuples(connected_components(local_frame(spark, edges, "a long, b long"))):
+    for node, component in tuples(connected_components(local_frame(spark, edges, "a long, b long"), edges_per_task)):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(list, groups))
 
@@ -172,8 +173,9 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_nearest_neighbours_are_exact(spark, rng, shape):
+@pytest.mark.parametrize(("shape", "max_depth"), [*[(shape, 16) for shape in SHAPES], ("grid with copies", 1)])
+def test_nearest_neighbours_are_exact(spark, rng, monkeypatch, shape, max_depth):
+    monkeypatch.setattr("wattshed.operators.neighbours.MAX_DEPTH", max_depth)
     rows = [(n * 7 - 50, *SHAPES[shape](rng, n)) for n in range(1500)]
     expected = []
     for key, group, x, y in rows:

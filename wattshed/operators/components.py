@@ -2,19 +2,27 @@
 
 In each step every node takes the name of the first node of its neighbourhood in a pseudo-random order, and nodes of
 one name merge. The graph shrinks by a constant factor in expectation, so even one long chain needs only a
-logarithmic number of ever cheaper steps. No neighbourhood is ever gathered into a list.
+logarithmic number of ever cheaper steps. No neighbourhood is ever gathered into a list. As in the paper, what is left
+once it has shrunk to a fixed size is finished by union-find in a task, which saves the many small last steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import broadcast_if_small
 from wattshed.sources.scratch import materialize
 
+# Union-find on this many edges takes about 100 MB.
+EDGES_PER_TASK = 1_000_000
+
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
+def _without_loops(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.filter(F.col("a") != F.col("b")).distinct(), "edges")
+    return ends.filter(F.col("a") != F.col("b"))
 
 
 def _new_names(edges: DataFrame, step: int) -> DataFrame:
@@ -34,21 +42,31 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     return edges
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map each ``node`` that the bigint columns ``a`` and ``b`` link to another to its ``component``.
 
     A component is named after one of its nodes.
     """
-    edges = _simple_graph(edges)
+    edges = materialize(_without_loops(edges), "edges")
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        names = _new_names(edges, len(steps))
-        steps.append(names)
-        edges = _simple_graph(_renamed(edges, names))
-    if not steps:
-        return edges.toDF("node", "component")
-
-    components = steps.pop().toDF("node", "component")
+    while edges.count() > edges_per_task:
+        steps.append(_new_names(edges, len(steps)))
+        edges = materialize(_without_loops(_renamed(edges, steps[-1])).distinct(), "edges")
+
+    components = materialize(edges.coalesce(1).mapInArrow(_union_find, "node long, component long"), "components")
     for names in reversed(steps):
         traced = names.join(broadcast_if_small(components.toDF("name", "component")), "name", "left")
         components = materialize(traced.select("node", F.coalesce("component", "name").alias("component")), "traced")
