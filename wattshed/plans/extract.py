@@ -133,7 +133,7 @@ def _land_large(dataset: Dataset, zone: str, parse: CsvParser) -> tuple[tuple, _
     landed = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
     shape = row_count, len(landed.columns)
     if log.isEnabledFor(logging.INFO):
-        preview = "\n".join(map(str, landed.take(PREVIEW_ROWS)))
+        preview = "\n".join(map(str, parsed.first_rows(PREVIEW_ROWS)))
         log.info("%s (%s): %d rows, %d columns\n%s", dataset.entry.name, encoding, *shape, preview)
     return (dataset.name, "landed", encoding, *shape), lambda lake: replace_table(landed, lake, table, row_count > 0)
 

@@ -45,8 +45,8 @@ def transform_snapshot(raw: DataFrame, name: str, zones: Zones, rules: Sequence[
         log.info("Schema of %s before cleaning:\n%s", name, raw.schema.treeString())
         log.info("Schema after cleaning:\n%s", cleaned.schema.treeString())
         log.info("First cleaned rows:\n%s", "\n".join(map(str, cleaned.take(PREVIEW_ROWS))))
-    enforce(cleaned, rules, zones.validation_report(name))
-    replace_table(cleaned, zones.processed, PROCESSED_PREFIX + name)
+    report = enforce(cleaned, rules, zones.validation_report(name))
+    replace_table(cleaned, zones.processed, PROCESSED_PREFIX + name, report.checked_rows > 0)
     return PROCESSED_PREFIX + name
 
 

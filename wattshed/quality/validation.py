@@ -77,10 +77,11 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def enforce(rows: DataFrame, rules: Sequence[Rule], report_path: str) -> None:
-    """The quality gate: write the report whatever it says, then raise if any rule is broken."""
+def enforce(rows: DataFrame, rules: Sequence[Rule], report_path: str) -> Row:
+    """The quality gate: write the report whatever it says, then raise if any rule is broken, or else return it."""
     report = validate(rows, rules).first()
     write_report(rows.sparkSession, report, rules, report_path)
     if not report.success:
         broken = ", ".join(f"{rule.column_name} {rule.expectation}" for rule in report.results if not rule.success)
         raise QualityGateError(f"Refused for breaking these rules: {broken}. See {report_path}")
+    return report

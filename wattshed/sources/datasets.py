@@ -4,11 +4,11 @@ A dataset is a single file or a folder of part files, and may be of any size.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -128,20 +128,26 @@ def _read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool) ->
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """A CSV dataset as a scratch table of text columns, from which it is typed, checked and written."""
+    """A CSV dataset as a scratch table, from which it is typed, checked and written.
+
+    ``texts`` has each row's ``place`` in the dataset, followed by a text column for each of ``names``.
+    """
 
     texts: DataFrame
+    names: Sequence[str]
     encoding: str
 
-    def typed(self, declared: StructType | None = None, keep_empty_text: bool = False) -> tuple[DataFrame, int]:
+    def typed(
+        self, declared: StructType | None = None, keep_empty_text: bool = False, in_order: bool = False
+    ) -> tuple[DataFrame, int]:
         """The rows, with the narrowest type that holds all values of each column, and their number.
 
         Columns of the ``declared`` schema keep their kind instead: text stays text, and numbers stay numbers, widened
         if the values need it and null where one cannot be read.
         """
         floors = {field.name.lower(): TYPE_LADDER.index(field.dataType.simpleString()) for field in declared or []}
-        names = list(map(quoted, self.texts.columns))
-        texts = self.texts if keep_empty_text else self.texts.selectExpr(*[f"nullif({n}, '') AS {n}" for n in names])
+        names, cell = list(map(quoted, self.names)), "{}" if keep_empty_text else "nullif({}, '')"
+        cells = [f"{cell.format(stored)} AS {name}" for stored, name in zip(self.texts.columns[1:], names)]
 
         def rank(name: str) -> Column:
             text, floor = F.col(quoted(name)), floors.get(name.lower())
@@ -153,10 +159,15 @@ class ParsedCsv:
             needed = F.when(text.try_cast("double").isNotNull(), F.least(type_rank(F.trim(text)), F.lit(double)))
             return F.greatest(F.max(needed), F.lit(floor))
 
-        row_count, *ranks = texts.agg(F.count("*"), *map(rank, texts.columns)).first()
+        row_count, *ranks = self.texts.selectExpr(*cells).agg(F.count("*"), *map(rank, self.names)).first()
         types = ["string" if found is None else TYPE_LADDER[found] for found in ranks]
+        texts = (self.texts.orderBy("place") if in_order else self.texts).selectExpr(*cells)
         return texts.selectExpr(*[f"try_cast({n} AS {kind}) AS {n}" for n, kind in zip(names, types)]), row_count
 
+    def first_rows(self, count: int) -> list[Row]:
+        """The dataset's first rows, as text."""
+        return self.texts.orderBy("place").limit(count).drop("place").toDF(*self.names).collect()
+
 
 CsvParser = Callable[[Entry], ParsedCsv]
 
@@ -164,16 +175,21 @@ CsvParser = Callable[[Entry], ParsedCsv]
 def parse_csv(spark: SparkSession, entry: Entry, keep_empty_text: bool = False) -> ParsedCsv:
     """Read a CSV dataset in two passes over its text: one checks the lines, and one parses them."""
     texts, encoding = _read_csv_text(spark, entry, keep_empty_text)
-    return ParsedCsv(materialize(texts, "parsed"), encoding)
+    cells = texts.toDF(*[f"c{index}" for index in range(len(texts.columns))])
+    placed = cells.select(F.monotonically_increasing_id().alias("place"), "*")
+    return ParsedCsv(materialize(placed, "parsed"), texts.columns, encoding)
 
 
 def read_dataset(
     spark: SparkSession, dataset: Dataset, declared: StructType | None = None, parse: CsvParser | None = None
 ) -> DataFrame:
-    """Read a dataset as typed CSV with a header, or as Parquet, by its suffix. Other formats are refused."""
+    """Read a dataset as typed CSV with a header, or as Parquet, by its suffix. Other formats are refused.
+
+    CSV rows come in the order of their file, unless they carry their order in a ``row_id`` and so need no sort.
+    """
     if dataset.suffix == ".parquet":
         return read_parquet(spark, dataset.entry.path)
     if dataset.suffix == ".csv":
         parsed = parse(dataset.entry) if parse else parse_csv(spark, dataset.entry)
-        return parsed.typed(declared, keep_empty_text=True)[0]
+        return parsed.typed(declared, keep_empty_text=True, in_order="row_id" not in parsed.names)[0]
     raise ValueError(f"{dataset.entry.path} is neither a '.csv' nor a '.parquet' dataset")
