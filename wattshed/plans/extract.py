@@ -6,7 +6,7 @@ types, however many files share it. Each large dataset gets a job of its own.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,7 +17,8 @@ from wattshed.functions.text import quoted
 from wattshed.operators.joins import lookup, shuffle_partitions
 from wattshed.session import SPARK_ERRORS, failing_items, run_concurrently
 from wattshed.sources import filesystem
-from wattshed.sources.csv_blocks import WHOLE_FILE_BYTES, blocks_of_entries, blocks_of_files
+from wattshed.sources.batch_log import read_parts
+from wattshed.sources.csv_blocks import WHOLE_FILE_BYTES, blocks_of_entries, blocks_of_files, is_top_level
 from wattshed.sources.csv_records import CsvScan, check_files, column_types, data_records, unique_names
 from wattshed.sources.datasets import BrokenCsvError, CsvParser, Dataset, list_datasets, parse_csv, signature
 from wattshed.sources.scratch import materialize, scratch_folder
@@ -30,54 +31,76 @@ log = logging.getLogger(__name__)
 SUMMARY_SCHEMA = "dataset string, status string, encoding string, row_count long, column_count int"
 PREVIEW_ROWS = 3
 
-# Writes tables that have landed to the zone it is given.
-_Copier = Callable[[str], object]
-
 
 class NoCsvFileError(FileNotFoundError):
     """The raw folder holds nothing to extract."""
 
 
+class _Publisher:
+    """Copies tables to the lake as they land. Its first error ends the publishing, but does not fail the extract."""
+
+    def __init__(self, spark: SparkSession, zones: Zones):
+        self.lake, self.has_failed = zones.lake_zone(spark, "raw"), False
+        if self.lake is None:
+            log.warning("No lake is configured (%s); the raw zone is not published", LAKE_SETTING)
+
+    def publish(self, write_to: Callable[[str], object]) -> None:
+        if self.lake is None or self.has_failed:
+            return
+        try:
+            write_to(self.lake)
+        except SPARK_ERRORS:
+            self.has_failed = True
+            log.exception("Publishing the raw zone to %s failed", self.lake)
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """The parsed records of all small datasets that share their columns and types, and each table's number of rows."""
+    """The small datasets that share their columns and types: their parsed records, and each table's number of rows."""
 
-    records: DataFrame
-    columns: Sequence[Column]
+    spark: SparkSession
+    staged: str
+    columns: Sequence[Row]
     sizes: Mapping[str, int]
 
-    def only(self, tables: Sequence[str]) -> "_Layout":
-        if len(tables) == len(self.sizes):
-            return self
-        records = self.records.filter(F.col(TABLE).isin(list(tables)))
-        return replace(self, records=records, sizes={table: self.sizes[table] for table in tables})
+    def land(self, zone: str, publisher: _Publisher) -> list[str]:
+        """Write and publish the tables, and return those that could not be saved."""
+        parts = [self.staged] if any(self.sizes.values()) else []
+        records = read_parts(self.spark, parts, f"`{TABLE}` string, fields array<string>")
+        names = unique_names([column.column_name for column in self.columns])
+        values = [
+            F.expr(f"cast(nullif(get(fields, {position - 1}), '') AS {kind}) AS {quoted(name)}")
+            for name, (position, _, kind) in zip(names, self.columns)
+        ]
 
-    def write(self, zone: str) -> None:
-        replace_tables(self.records, F.col(TABLE), self.columns, zone, self.sizes)
+        def write(tables: Sequence[str], target: str) -> None:
+            chosen = records if len(tables) == len(self.sizes) else records.filter(F.col(TABLE).isin(list(tables)))
+            replace_tables(chosen, F.col(TABLE), values, target, {table: self.sizes[table] for table in tables})
 
-    def land(self, zone: str) -> list[str]:
-        """Write the tables, and return those that could not be saved."""
-        return failing_items(self.records.sparkSession, lambda tables: self.only(tables).write(zone), list(self.sizes))
+        unsaved = failing_items(self.spark, partial(write, target=zone), list(self.sizes))
+        publisher.publish(partial(write, sorted(self.sizes.keys() - unsaved)))
+        return unsaved
 
 
 def _dataset_name() -> Column:
     return F.regexp_replace("file_name", r"\.csv\z", "")
 
 
-def _log_previews(scan: CsvScan, sound: DataFrame) -> None:
+def _log_previews(scan: CsvScan) -> None:
     if log.isEnabledFor(logging.INFO):
         preview = F.array_join(F.slice(csv.split_records(F.col("text")), 2, PREVIEW_ROWS), "\n").alias("preview")
-        previews = sound.filter(F.col("first_record_no") == 0).select("file_name", preview)
+        previews = scan.sound_blocks().filter(F.col("first_record_no") == 0).select("file_name", preview)
         shapes = scan.files.select("file_name", "encoding", "row_count", F.size("header"))
         for row in shapes.join(previews, "file_name").toLocalIterator():
             log.info("%s (%s): %d rows, %d columns\n%s", *row)
 
 
-def _layouts(scan: CsvScan, sound: DataFrame) -> list[_Layout]:
+def _layouts(scan: CsvScan) -> list[_Layout]:
     """Infer each file's types and stage the parsed records by layout, so that a layout's writes read only its own."""
-    spark = sound.sparkSession
+    spark = scan.files.sparkSession
     columns = F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type"))).alias("columns")
-    files = column_types(sound).groupBy("file_name", "row_count").agg(columns)
+    files = column_types(scan.blocks).groupBy("file_name").agg(columns)
+    files = files.join(scan.files.filter(F.isnull("fault")).select("file_name", "row_count"), "file_name")
     table = F.concat(F.lit(RAW_PREFIX), _dataset_name())
     files = materialize(files.withColumns({"layout": F.md5(F.to_json("columns")), TABLE: table}), "layouts")
 
@@ -86,42 +109,30 @@ def _layouts(scan: CsvScan, sound: DataFrame) -> list[_Layout]:
     blocks = blocks.select(*order, "text").repartitionByRange(shuffle_partitions(spark), *order)
     records = data_records(blocks.sortWithinPartitions(*order)).select(TABLE, "fields", "layout")
     records.write.partitionBy("layout").parquet(staged)
-    records = spark.read.schema(records.schema).parquet(filesystem.literal(staged))
 
-    def typed(layout: Row) -> _Layout:
-        names = unique_names([column.column_name for column in layout.columns])
-        values = [
-            F.expr(f"cast(nullif(get(fields, {position - 1}), '') AS {kind}) AS {quoted(name)}")
-            for name, (position, _, kind) in zip(names, layout.columns)
-        ]
-        return _Layout(records.filter(F.col("layout") == layout.layout), values, dict(layout.sizes))
-
-    sizes = F.collect_list(F.struct(TABLE, "row_count")).alias("sizes")
-    layouts = files.groupBy("layout", "columns").agg(sizes).collect()
-    return [typed(layout) for layout in sorted(layouts, key=lambda layout: -len(layout.sizes))]
+    layouts = files.groupBy("layout", "columns").agg(F.collect_list(F.struct(TABLE, "row_count"))).collect()
+    return [
+        _Layout(spark, filesystem.join(staged, f"layout={name}"), columns, dict(sizes))
+        for name, columns, sizes in sorted(layouts, key=lambda layout: -len(layout[-1]))
+    ]
 
 
-def _land_small(blocks: DataFrame, zone: str) -> tuple[DataFrame, list[_Copier]]:
-    scan = check_files(blocks)
-    sound = scan.sound_blocks()
+def _land_small(scan: CsvScan, zone: str, publisher: _Publisher) -> DataFrame:
     scan.log_faults()
-    _log_previews(scan, sound)
-
-    layouts = _layouts(scan, sound)
-    outcomes = run_concurrently(blocks.sparkSession, lambda layout: layout.land(zone), layouts)
-    unsaved = {table for outcome in outcomes for table in outcome}
-    has_landed = F.col("fault").isNull() & ~_dataset_name().isin([table.removeprefix(RAW_PREFIX) for table in unsaved])
-    summary = scan.files.select(
+    _log_previews(scan)
+    outcomes = run_concurrently(scan.files.sparkSession, lambda layout: layout.land(zone, publisher), _layouts(scan))
+    unsaved = [table.removeprefix(RAW_PREFIX) for outcome in outcomes for table in outcome]
+    has_landed = F.col("fault").isNull() & ~_dataset_name().isin(unsaved)
+    return scan.files.select(
         _dataset_name().alias("dataset"),
         F.when(has_landed, "landed").otherwise("failed").alias("status"),
         "encoding",
         F.when(has_landed, F.col("row_count")).alias("row_count"),
         F.when(has_landed, F.size("header")).alias("column_count"),
     )
-    return summary, [layout.only(sorted(layout.sizes.keys() - unsaved)).write for layout in layouts]
 
 
-def _land_large(dataset: Dataset, zone: str, parse: CsvParser) -> tuple[tuple, _Copier | None]:
+def _land_large(dataset: Dataset, zone: str, publisher: _Publisher, parse: CsvParser) -> tuple:
     encoding, table = None, RAW_PREFIX + dataset.name
     try:
         parsed = parse(dataset.entry)
@@ -129,36 +140,21 @@ def _land_large(dataset: Dataset, zone: str, parse: CsvParser) -> tuple[tuple, _
         path = replace_table(rows, zone, table, row_count > 0)
     except (BrokenCsvError, *SPARK_ERRORS) as error:
         log.warning("Skipping %s: %s", dataset.entry.name, error)
-        return (dataset.name, "failed", getattr(error, "encoding", encoding), None, None), None
-    landed = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
-    shape = row_count, len(landed.columns)
+        return dataset.name, "failed", getattr(error, "encoding", encoding), None, None
+    shape = row_count, len(rows.columns)
     if log.isEnabledFor(logging.INFO):
         preview = "\n".join(map(str, parsed.first_rows(PREVIEW_ROWS)))
         log.info("%s (%s): %d rows, %d columns\n%s", dataset.entry.name, encoding, *shape, preview)
-    return (dataset.name, "landed", encoding, *shape), lambda lake: replace_table(landed, lake, table, row_count > 0)
-
-
-def _publish(spark: SparkSession, zones: Zones, copiers: Sequence[_Copier]) -> bool:
-    """Return False if publishing failed. The lake's raw zone is only a copy, so that does not fail the extract."""
-    lake = zones.lake_zone(spark, "raw")
-    if lake is None:
-        log.warning("No lake is configured (%s); the raw zone is not published", LAKE_SETTING)
-        return True
-    try:
-        run_concurrently(spark, lambda copy: copy(lake), copiers)
-    except SPARK_ERRORS:
-        log.exception("Publishing the raw zone to %s failed", lake)
-        return False
-    return True
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+    publisher.publish(lambda lake: replace_table(landed, lake, table, row_count > 0))
+    return dataset.name, "landed", encoding, *shape
 
 
 def extract_files(files: DataFrame, zones: Zones) -> DataFrame:
     """Extract from a raw folder that is kept as a table of files. The result is that of ``run_extract``."""
-    summary, copiers = _land_small(blocks_of_files(files), zones.landed)
-    if not copiers and summary.isEmpty():
+    if files.filter(is_top_level(".csv")).isEmpty():
         raise NoCsvFileError("There is no CSV file among the raw files")
-    _publish(files.sparkSession, zones, copiers)
-    return summary
+    return _land_small(check_files(blocks_of_files(files)), zones.landed, _Publisher(files.sparkSession, zones))
 
 
 def _extract(
@@ -167,13 +163,13 @@ def _extract(
     small = [item.entry for item in datasets if not item.entry.is_folder and item.entry.size <= small_bytes]
     large = [item for item in datasets if item.entry.is_folder or item.entry.size > small_bytes]
 
-    outcomes = run_concurrently(spark, lambda dataset: _land_large(dataset, zones.landed, parse), large)
-    summary = local_frame(spark, [outcome for outcome, _ in outcomes], SUMMARY_SCHEMA)
-    copiers = [copy for _, copy in outcomes if copy]
+    publisher = _Publisher(spark, zones)
+    outcomes = run_concurrently(spark, lambda dataset: _land_large(dataset, zones.landed, publisher, parse), large)
+    summary = local_frame(spark, outcomes, SUMMARY_SCHEMA)
     if small:
-        of_small, more = _land_small(blocks_of_entries(spark, small, small_bytes), zones.landed)
-        summary, copiers = summary.union(of_small), copiers + more
-    return summary, _publish(spark, zones, copiers)
+        scan = check_files(blocks_of_entries(spark, small, small_bytes))
+        summary = summary.union(_land_small(scan, zones.landed, publisher))
+    return summary, not publisher.has_failed
 
 
 def run_extract(
