@@ -22,7 +22,7 @@ from wattshed.llm.columns import column, other_columns, spare_name, text_of
 from wattshed.llm.suffix_automaton import NONE, Automaton, build_automaton
 from wattshed.sources.scratch import materialize
 
-# Building the automaton of this much item text takes about 500 MB, and holding it about 60 MB.
+# Building the automaton of this much item text takes about 400 MB, and holding it about 35 MB.
 AUTOMATON_BYTES = 4 * 1024**2
 
 _SLICE_BYTES = 2 * 1024**2
