@@ -1,8 +1,11 @@
 """Token counts equal those of the tokenizer libraries on whole texts."""
 
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -11,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, write_corpus
 from wattshed.llm.batches import balanced_ranges
 from wattshed.llm.queries import token_counts
-from wattshed.llm.token_counts import count_tokens
+from wattshed.llm.token_counts import _count, _json_encoder, count_tokens
 from wattshed.llm.vocabularies import default_vocabulary
 
 
@@ -34,6 +37,22 @@ def test_counts_equal_those_of_whole_texts(spark, name):
     assert [(row.n_bytes, row.n_tokens) for row in rows] == [(len(a.encode()), len(b)) for a, b in zip(whole, encoded)]
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 200])
+def test_long_texts_without_white_space_are_encoded_in_short_pieces(batch_bytes):
+    draw, path = random.Random(8), default_vocabulary("byte_bpe_50k.json")
+    parts = [*"'{}:,.<|>19Aé東のー。，😀\t", "s", "ll", "the", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=20_000)), "東京の天気、晴れ。" * 2000, '{"key":[1,2.5]},' * 2000]
+    encoder, encoded = _json_encoder(Path(path).read_bytes()), []
+
+    def recording(pieces):
+        encoded.extend(pieces)
+        return encoder.lengths(pieces)
+
+    counts = _count(pa.array(texts), replace(encoder, lengths=recording), batch_bytes)
+    assert counts.tolist() == list(map(len, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)))
+    assert max(map(len, encoded)) < 1000
+
+
 def test_limit_of_the_context(spark, tmp_path):
     rows = in_order(token_counts(spark, write_corpus(tmp_path, [" a" * 1024, " a" * 1025, None])))
     assert rows == [(0, 2048, 1024, False), (1, 2050, 1025, True), (2, 0, 0, False)]

@@ -6,6 +6,7 @@ text nor its token ids are ever held by the tokenizer.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -28,14 +29,21 @@ BATCH_BYTES = 64 * 1024
 # The bytes in which a white-space character can end. A run of white space is never cut.
 _ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
+# Where a run of Latin, kana or Han letters or of digits ends without white space. No byte-level token spans it.
+_RUN_END = r"(?<=[A-Za-zぁ-んァ-ン一-龥])(?=[!-@\[-`{-~、。，！？])|(?<=[0-9])(?=[!-/:-~])"
+
 
 @dataclass(frozen=True)
 class _Encoder:
-    """How to count a batch of pieces, the bytes before which a text may be cut, and what each text gets in front."""
+    """How to count a batch of pieces, the bytes before which a text may be cut, and what each text gets in front.
+
+    ``inner_cut`` is a pattern for further safe boundaries, which only pieces longer than a batch are searched for.
+    """
 
     lengths: Callable[[list[str]], list[int]]
     cut_before: bytes
     prefix: str = ""
+    inner_cut: str = ""
 
 
 def _json_encoder(file: bytes) -> _Encoder:
@@ -55,7 +63,10 @@ def _json_encoder(file: bytes) -> _Encoder:
     def lengths(pieces: list[str]) -> list[int]:
         return list(map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
 
-    return _Encoder(lengths, b" \n" if splits_at_spaces else b"")
+    if not splits_at_spaces:
+        return _Encoder(lengths, b"")
+    special = re.escape(" " + "".join(added["content"] for added in described["added_tokens"]))
+    return _Encoder(lengths, b" \n", inner_cut=f"(?:{_RUN_END})(?<![{special}])(?![{special}])")
 
 
 def _sentencepiece_encoder(file: bytes) -> _Encoder:
@@ -84,11 +95,24 @@ def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray, cut_before: bytes
     return np.flatnonzero(is_cut)
 
 
+def _with_inner_cuts(data: np.ndarray, offsets: np.ndarray, inner_cut: str, batch_bytes: int) -> np.ndarray:
+    """Divide the pieces that are longer than a batch, such as minified code or Chinese prose."""
+    part = re.compile(rf".{{1,{batch_bytes}}}+.*?(?:{inner_cut}|\Z)", re.DOTALL)
+    cuts = []
+    for piece in np.flatnonzero(np.diff(offsets) > batch_bytes):
+        start, end = offsets[piece : piece + 2]
+        sizes = [len(found[0].encode()) for found in part.finditer(data[start:end].tobytes().decode())]
+        cuts.extend(start + np.cumsum(sizes)[:-1])
+    return np.insert(offsets, np.searchsorted(offsets, cuts), cuts) if cuts else offsets
+
+
 def _count(texts: pa.Array, encoder: _Encoder, batch_bytes: int) -> np.ndarray:
     if encoder.prefix:
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, encoder.prefix))
     data, text_offsets = text_bytes(texts)
     offsets = _piece_offsets(data, text_offsets, encoder.cut_before)
+    if encoder.inner_cut:
+        offsets = _with_inner_cuts(data, offsets, encoder.inner_cut, batch_bytes)
     pieces = cut_bytes(data, offsets).dictionary_encode()
 
     lengths = np.zeros(len(pieces.dictionary), np.int64)
