@@ -12,6 +12,7 @@ from wattshed.llm.mixing import mix_sources
 from wattshed.llm.quality_rules import judge_documents
 from wattshed.llm.secret_scan import find_secrets, span_list
 from wattshed.llm.sharding import assign_shards, rendezvous_shard
+from wattshed.llm.tables import load_for_all_cores
 from wattshed.llm.token_counts import count_tokens
 from wattshed.llm.warc import describe_records, page_records, read_warc_files, write_warc_files
 from wattshed.sources.scratch import scratch_folder, scratch_scope
@@ -48,7 +49,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its main text under the wrapper of its host."""
-    extracted = extract_main_text(load_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    extracted = extract_main_text(load_for_all_cores(spark, data_dir, "pages"), keep=["page_id", "url"])
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -71,7 +72,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repetition figures, what line cleaning removes, and whether it is kept."""
-    return judge_documents(_texts(spark, data_dir)).drop("text", "clean_text")
+    docs = load_for_all_cores(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_documents(docs).drop("text", "clean_text")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
