@@ -17,6 +17,7 @@ from wattshed.llm.mixing import mix_sources
 from wattshed.llm.numbering import stored_order
 from wattshed.llm.quality_rules import judge_documents
 from wattshed.llm.sharding import assign_shards
+from wattshed.llm.tables import load_for_all_cores
 from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import load_table
 
@@ -72,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = load_table(spark, sf_dir, "documents")
+    docs = load_for_all_cores(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
