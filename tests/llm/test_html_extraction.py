@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import in_order, prose
 from tests.support import read_rows, supplied_data
 from wattshed.llm.html_extraction import extract_main_text, infer_wrappers
-from wattshed.llm.html_pages import Page
+from wattshed.llm.html_pages import Page, article_blocks
 from wattshed.llm.queries import page_texts
 from wattshed.llm.wrappers import dump, generalise, load
 from wattshed.sources.tables import local_frame
@@ -99,6 +99,16 @@ def test_supplied_pages(spark):
         assert (row.text, row.n_chars) == (text := "\n\n".join(filter(None, blocks)), len(text))
 
 
+@pytest.mark.parametrize("depth", [1, 40, 3000])
+def test_chrome_is_left_out_at_any_depth(depth):
+    def nested(content):
+        return "<div>" * depth + content + "</div>" * depth
+
+    advert, comments = f'<div class="ad">{nested("Buy")}</div>', f'<div id="comments">{nested(prose(1, 90))}</div>'
+    page = Page(nested(f"<nav>{MENU}</nav><article><h1>Head</h1><p>One{advert}<p>Two</article>{comments}"))
+    assert [page.blocks[block] for block in article_blocks(page.wrapper)] == ["Head", "One", "Two"]
+
+
 def test_odd_pages_clashing_columns_and_no_rows(spark):
     cases = {
         None: "",

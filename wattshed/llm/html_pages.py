@@ -1,6 +1,7 @@
 """Reading one page: its tags and texts as a wrapper, and which of a wrapper's slots hold the article."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby
@@ -35,8 +36,8 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
     "option": ("option",),
 }
-# Elements nested deeper than this only separate blocks of text.
-_MAX_DEPTH = 60
+# An element with this many levels both above and below it hands its content to its parent, which bounds recursion.
+_KEPT_LEVELS = 30
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -75,7 +76,8 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[str] = []
         self.wrapper = Term("page", [])
-        self._open, self._tags = [self.wrapper], ["page"]
+        self._open, self._tags, self._heights = [self.wrapper], ["page"], [0]
+        self._unclosed: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = self._link_depth = 0
 
@@ -95,14 +97,16 @@ class Page:
             self._end_block()
             while self._tags[-1] == "p" or self._tags[-1] in _ENDS.get(tag, ()):
                 self._close()
-            if len(self._open) < _MAX_DEPTH:
-                self._open.append(Term(_label(tag, attributes), []))
-                self._tags.append(tag)
+            self._open.append(Term(_label(tag, attributes), []))
+            self._tags.append(tag)
+            self._heights.append(0)
+            self._unclosed[tag] += 1
         elif tag in ("a", "/a"):
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
         elif tag[0] == "/" and tag[1:] in _BLOCK_TAGS:
             self._end_block()
-            for _ in range(self._tags[::-1].index(tag[1:]) + 1 if tag[1:] in self._tags else 0):
+            others = max(0, self._unclosed[tag[1:]] - 1)
+            while self._unclosed[tag[1:]] > others:
                 self._close()
         elif tag == "br":
             self._pieces.append(" ")
@@ -119,13 +123,14 @@ class Page:
             self._pieces, self._link_chars = [], 0
 
     def _close(self) -> None:
-        term = self._open.pop()
-        self._tags.pop()
+        term, height = self._open.pop(), self._heights.pop()
+        self._unclosed[self._tags.pop()] -= 1
         if len(term.body) > 1:
             runs = [(prose, list(run)) for prose, run in groupby(term.body, lambda inner: inner.tag in PROSE_TAGS)]
             term.body = [inner for prose, run in runs for inner in (repeated_group(run) if prose and run[1:] else run)]
         if term.body and self._open:
-            self._open[-1].body.append(term)
+            self._open[-1].body += _dissolved(term) if min(height, len(self._open)) >= _KEPT_LEVELS else [term]
+            self._heights[-1] = max(self._heights[-1], height + 1)
         if self._link_depth > len(self._open):
             self._link_depth = 0
 
@@ -147,6 +152,12 @@ def _is_chrome(term: Term) -> bool:
     return is_marked and ("header" in words or not any(_headlines(term)))
 
 
+def _dissolved(term: Term) -> list[Term]:
+    if _is_chrome(term):
+        return []
+    return term.body if len(term.body) <= _KEPT_LEVELS else repeated_group(term.body)
+
+
 def _filled_slots(term: Term) -> Iterator[Term]:
     if term.blocks:
         yield term
