@@ -1,6 +1,7 @@
 """Pfair mixing against a slot-by-slot simulation."""
 
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import in_order, plan_of
 from tests.support import settings, supplied_data
 from wattshed.llm.mixing import mix_sources
+from wattshed.llm.pfair import Pfair
 from wattshed.llm.queries import mixing_schedule
 from wattshed.sources.tables import local_frame
 
@@ -58,6 +60,29 @@ def test_order_is_earliest_deadline_first(spark, percents, block_rows):
     assert_within_a_block(order, weights)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_independent_frames_give_the_sequential_schedule(spark, seed):
+    draw = random.Random(seed)
+    shares = [draw.randint(1, 4 ** draw.randint(1, 5) * 10 ** (seed // 4 * 13)) for _ in range(1 + 4 * seed)]
+    weights = {lane: Fraction(share, sum(shares)) for lane, share in enumerate(shares)}
+    order = simulate(weights, {lane: math.ceil(1500 * weight) for lane, weight in weights.items()})
+    expected = [(lane, order[:slot].count(lane), slot) for slot, lane in enumerate(order)]
+    assert in_order(Pfair(shares).schedule(spark, len(order), frame_slots=7), "slot") == expected
+
+
+def test_awkward_and_tiny_weights_are_met_within_a_block(spark):
+    shares = {"a": 7001, "b": 2003, "c": 1002, "tiny": 1}
+    mix = the_mix(mix_sources(corpus(spark, {name: 2 * share for name, share in shares.items()}), shares).collect())
+    assert len(mix) == 2 * 10_007
+    assert_within_a_block([row.source for row in mix], {name: share / 10_007 for name, share in shares.items()})
+
+
+def test_texts_are_shuffled_once(spark, as_if_large):
+    mixed = mix_sources(corpus(spark, {"a": 30, "b": 10}).withColumn("body", F.hex("doc_id")))
+    plan = spark._jvm.PythonSQLUtils.explainString(mixed._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*body#", plan)) == 1
+
+
 def test_default_weights_thin_a_hot_source_and_use_up_the_others(spark, as_if_large):
     docs = corpus(spark, {"hot": 6400, "a": 400, "b": 400, None: 100, "tiny": 4})
     rows = in_order(mix_sources(docs))
@@ -69,9 +94,9 @@ def test_default_weights_thin_a_hot_source_and_use_up_the_others(spark, as_if_la
         assert in_order(mix_sources(docs.repartition(5))) == rows
 
 
-def test_more_sources_than_slots_are_pooled(spark):
+def test_more_sources_than_lanes_are_pooled(spark):
     docs = corpus(spark, {"large": 100, **{f"s{index}": 1 for index in range(100)}})
-    mix = the_mix(mix_sources(docs, smoothing=1, cycle_slots=10).collect())
+    mix = the_mix(mix_sources(docs, smoothing=1, max_lanes=1).collect())
     assert len(mix) == 200
     assert_within_a_block([row.source == "large" for row in mix], {True: 0.5, False: 0.5})
 

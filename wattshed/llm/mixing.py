@@ -1,44 +1,24 @@
-"""Mixing sources to target weights by Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
+"""Mixing sources to target weights by Pfair scheduling, with DataFrame expressions alone.
 
-Block k of a source with weight w, counted from 0, is released at slot floor(k / w) and is due before slot
-ceil((k + 1) / w). Each slot goes to the released block with the earliest deadline. After any t slots, every source has
-then given more than wt - 1 and fewer than wt + 1 blocks.
-
-Weights are whole numbers of slots in a cycle of bounded length, after which the schedule repeats. So one cycle is
-scheduled, and every row finds its slot by arithmetic. All of it is DataFrame expressions.
+Each source is a lane of the schedule in ``pfair``. Its rows are numbered in a shuffled order and cut into blocks, and
+each block takes the slot that earliest-deadline-first gives it. At every point of the mix, every source is then less
+than one block away from its weight.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.llm.columns import column, let, other_columns, spare_name
+from wattshed.llm.columns import column, other_columns, spare_name
 from wattshed.llm.numbering import number_within, shuffled_order
-from wattshed.operators.joins import broadcast_if_small
+from wattshed.llm.pfair import Pfair, quotient
 from wattshed.sources.scratch import materialize
 
-# Whole percents, thirds and sixteenths are exact in a cycle of this many slots.
-CYCLE_SLOTS = 3600
-
-_POOLED, _UNWEIGHTED = "pooled", "unweighted"
-_ROUNDING_SLACK = 1e-9
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))
-
-
-def _release(block: Column, slots: Column, cycle: Column) -> Column:
-    return _div(block * cycle, slots)
-
-
-def _deadline(block: Column, slots: Column, cycle: Column) -> Column:
-    return _div((block + 1) * cycle + slots - 1, slots)
+MAX_LANES = 1000
 
-
-def _slot(block: Column, lane: Column) -> Column:
-    return _div(block, lane["slots"]) * lane["cycle"] + lane["turns"][(block % lane["slots"]).cast("int")]
+_NO_LANE = -1
 
 
 def _source_name(source: Column) -> Column:
@@ -57,33 +37,25 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | None, sm
     return sources.withColumn("weight", weight).filter(F.col("weight") > 0)
 
 
-def _timetable(lanes: DataFrame) -> DataFrame:
-    """Schedule one cycle, giving each lane its ``turns``. There are no more lanes than slots in the cycle."""
-    slots, cycle = F.col("lanes.slots"), F.col("cycle")
+def _with_lanes(sources: DataFrame, max_lanes: int) -> DataFrame:
+    """Number the heaviest sources by name. All others get the ``lane`` after theirs."""
+    names = sorted(row["name"] for row in sources.orderBy(F.desc("weight"), "name").take(max_lanes))
+    place = F.array_position(F.lit(names).cast("array<string>"), F.col("name"))
+    return sources.withColumn("lane", F.when(place > 0, place - 1).otherwise(len(names)).cast("int"))
 
-    def serve(state: Column, now: Column) -> Column:
-        def offer(block: Column, lane: Column) -> Column:
-            share = F.col("lanes")[lane]["slots"]
-            bid = F.struct(_deadline(block, share, cycle).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(block, share, cycle) <= now, bid)
 
-        def advance(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda blocks, lane: blocks + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["winners"], winner).alias("winners"))
+def _whole_shares(weights: Sequence[float]) -> list[int]:
+    """Weights as whole numbers of about twelve digits in all, in which decimals, thirds and sixteenths are exact."""
+    scale = 3600 * 10 ** (8 - math.floor(math.log10(sum(weights) or 1)))
+    return [max(1, round(weight * scale)) for weight in weights]
 
-        return let(F.array_min(F.transform(state["served"], offer))["lane"], advance)
 
-    idle = F.struct(F.array_repeat(F.lit(0), F.size("lanes")), F.array())
-    idle = idle.cast("struct<served array<int>, winners array<int>>")
-    winners = F.aggregate(F.sequence(F.lit(0), cycle - 1), idle, serve)["winners"]
-    turns = (
-        lanes.agg(F.sort_array(F.collect_list(F.struct(*lanes.columns))).alias("lanes"))
-        .withColumn("cycle", F.aggregate(slots, F.lit(0).cast("long"), lambda total, more: total + more))
-        .filter(cycle > 0)
-        .select(cycle, F.posexplode(F.transform(winners, lambda lane: F.col("lanes")[lane])).alias("turn", "winner"))
-    )
-    by_lane = turns.select("cycle", "turn", "winner.*").groupBy("cycle", *lanes.columns)
-    return by_lane.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+def _filled_slots(spark: SparkSession, pfair: Pfair, blocks: Sequence[int]) -> DataFrame:
+    """The schedule up to the first slot whose lane has run out of ``blocks``."""
+    schedule = materialize(pfair.schedule(spark, pfair.slots_to_exhaust(blocks)), "schedule")
+    is_unfilled = F.col("block") >= F.get(F.lit(blocks).cast("array<long>"), "lane")
+    horizon = schedule.filter(is_unfilled).agg(F.min("slot")).first()[0] or 0
+    return schedule.filter(F.col("slot") < horizon)
 
 
 def mix_sources(
@@ -94,57 +66,57 @@ def mix_sources(
     *,
     block_rows: int = 1,
     smoothing: float = 0.5,
-    cycle_slots: int = CYCLE_SLOTS,
+    max_lanes: int = MAX_LANES,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row its place in an interleaving of the sources, whose rows are shuffled by key and seed.
 
     Without ``weights``, a source's share follows its size to the power ``smoothing``, but is no more than it can give
-    without repeats: large sources are thinned and small ones are used up. Weights are rounded down to slots of the
-    cycle. Sources below one slot are pooled and scheduled as one.
+    without repeats: large sources are thinned and small ones are used up. No weight is too small to be scheduled.
+    Of more than ``max_lanes`` sources, the lightest are scheduled as one, with the sum of their weights.
 
     The added columns are the scheduled ``weight``, the row's ``block`` of ``block_rows`` rows in its source, that
     block's ``release``, ``deadline`` and ``slot``, the row's ``position``, and ``in_mix``. The mix lasts until a source
-    cannot fill its next block; its positions count from 0 without gaps. Later rows keep the places they would have
-    had, and rows without any weight have none.
+    cannot fill its next block; its positions count from 0 without gaps. Later rows have no slot or position, and rows
+    without any weight have no block either.
 
     Null is a source like any other, and weights of sources without rows are ignored. Every row is returned; those
-    with equal keys are neighbours in their source, in any order. Texts play no part. Input columns with the names of
-    added ones are replaced.
+    with equal keys are neighbours in their source, in any order. Texts play no part, and are shuffled once. Input
+    columns with the names of added ones are replaced.
     """
     if weights is not None and (not any(weights.values()) or min(weights.values()) < 0):
         raise ValueError("Weights must be 0 or more, and at least one above 0")
+    spark = docs.sparkSession
     named = docs.groupBy(_source_name(column(source)).alias("name")).agg(F.count("*").alias("size"))
-    sources = _weighted(materialize(named, "sources"), weights, smoothing)
-    total = F.lit(sources.agg(F.sum("weight")).first()[0])
-
-    def slots_for(weight: Column) -> Column:
-        return F.floor(weight * cycle_slots / total + _ROUNDING_SLACK)
-
-    sources = sources.withColumn("lane", F.when(slots_for(F.col("weight")) > 0, F.col("name")).otherwise(_POOLED))
-    lanes = sources.groupBy("lane").agg(
-        slots_for(F.sum("weight")).alias("slots"), _div(F.sum("size"), block_rows).alias("blocks")
-    )
-    timetable = _timetable(lanes.filter(F.col("slots") > 0)).select("lane", F.struct("*").alias("times"))
-    timetable = materialize(timetable, "timetable")
-    horizon = timetable.agg(F.min(_slot(F.col("times.blocks"), F.col("times")))).first()[0] or 0
-
-    name, lane, rank, times = (spare_name(docs, stem) for stem in ("name", "lane", "rank", "times"))
-    lane_of = broadcast_if_small(sources.select("name", "lane").toDF(name, lane))
+    sources = _with_lanes(_weighted(materialize(named, "sources"), weights, smoothing), max_lanes)
+    lanes = sorted(sources.groupBy("lane").agg(F.sum("weight"), F.sum("size")).collect())
+    pfair = Pfair(_whole_shares([weight for _, weight, _ in lanes]))
+    schedule = _filled_slots(spark, pfair, [size // block_rows for _, _, size in lanes])
+
+    name, lane, stretch, rank, turns = (spare_name(docs, stem) for stem in ("name", "lane", "part", "rank", "turns"))
+    # The broadcast has a row for each of the given weights at most, or else for each lane.
+    listed, other_lane = (sources, _NO_LANE) if weights else (sources.filter(F.col("lane") < max_lanes), max_lanes)
+    lane_of = F.broadcast(listed.select("name", "lane").toDF(name, lane))
     rows = docs.join(lane_of, _source_name(column(source)) == F.col(name), "left")
-    rows = rows.withColumn(lane, F.coalesce(lane, F.lit(_UNWEIGHTED)))
-    rows = number_within(rows, lane, shuffled_order(docs.sparkSession, column(key), seed=seed), rank)
+    rows = rows.withColumn(lane, F.coalesce(lane, F.lit(other_lane)))
+    rows = number_within(rows, lane, shuffled_order(spark, column(key), seed=seed), rank, stretch)
+
+    # Numbering has dealt the rows by lane and stretch, so each stretch is sent its slots and the rows stay put.
+    block = quotient(F.col(rank), block_rows)
+    wanted = rows.select(lane, stretch, block).toDF("lane", "stretch", "block").join(schedule, ["lane", "block"])
+    slots = F.struct(F.min("block").alias("first"), F.sort_array(F.collect_set("slot")).alias("slots"))
+    by_stretch = wanted.groupBy("lane", "stretch").agg(slots).toDF(lane, stretch, turns)
 
-    own, block = F.col(times), _div(F.col(rank), block_rows)
+    slot = F.get(F.col(turns)["slots"], (block - F.col(turns)["first"]).cast("int"))
     added = {
-        "weight": F.zeroifnull(own["slots"] / own["cycle"]),
-        "block": F.when(own.isNotNull(), block),
-        "release": _release(block, own["slots"], own["cycle"]),
-        "deadline": _deadline(block, own["slots"], own["cycle"]),
-        "slot": _slot(block, own),
-        "position": _slot(block, own) * block_rows + F.col(rank) % block_rows,
-        "in_mix": own.isNotNull() & (_slot(block, own) < horizon),
+        "weight": F.zeroifnull(pfair.weight(F.col(lane))),
+        "block": F.when(F.col(lane) != _NO_LANE, block),
+        "release": pfair.release(F.col(lane), block),
+        "deadline": pfair.deadline(F.col(lane), block),
+        "slot": slot,
+        "position": slot * block_rows + F.col(rank) % block_rows,
+        "in_mix": slot.isNotNull(),
     }
-    return rows.join(F.broadcast(timetable.toDF(lane, times)), lane, "left").select(
+    return rows.join(by_stretch.hint("shuffle_hash"), [lane, stretch], "left").select(
         *map(column, other_columns(docs, added)), *[value.alias(label) for label, value in added.items()]
     )

@@ -31,16 +31,18 @@ def stored_order() -> Order:
     return Order(split, F.monotonically_increasing_id())
 
 
-def number_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+def number_within(rows: DataFrame, group: str, order: Order, name: str, stretch: str | None = None) -> DataFrame:
     """Number each group's rows from 0 in the bigint column ``name``. The ``group`` column must not be null.
 
     Stretches are counted first, from the few columns that define them. The rows are then shuffled once, by group and
-    stretch, and numbered from the count of the stretches before theirs.
+    stretch, and numbered from the count of the stretches before theirs. ``stretch`` names a column in which each
+    row keeps its stretch, so that a join on group and stretch can follow without another shuffle.
     """
-    stretch, within, before = (spare_name(rows, stem) for stem in ("stretch", "within", "before"))
+    unnamed, within, before = (spare_name(rows, stem) for stem in ("stretch", "within", "before"))
+    stretch = stretch or unnamed
     rows = rows.withColumns({stretch: order.stretch, within: order.within})
     sizes = rows.groupBy(group, stretch).agg(F.count("*").alias(before))
     starts = sizes.withColumn(before, F.sum(before).over(Window.partitionBy(group).orderBy(stretch)) - F.col(before))
     place = F.row_number().over(Window.partitionBy(group, stretch).orderBy(within))
     numbered = rows.join(starts.hint("shuffle_hash"), [group, stretch]).withColumn(name, F.col(before) + place - 1)
-    return numbered.drop(stretch, within, before)
+    return numbered.drop(unnamed, within, before)
