@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_rows, read_rows, supplied_data
-from wattshed.llm import minhash
+from wattshed.llm import jaccard_join, minhash
 from wattshed.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from wattshed.llm.key_filter import split_by_keys
 from wattshed.llm.minhash import Similarity
@@ -50,6 +50,32 @@ def test_a_large_group_over_many_tiles_a_chain_and_odd_texts(spark, as_if_large)
     assert in_order(jaccard_classes(documents(spark, texts), block_nodes=16)) == all_pairs(texts)
 
 
+def test_dropping_from_crowds_keeps_the_classes_of_all_pairs(spark, as_if_large):
+    draw, words = random.Random(6), prose(1, 190).split()
+    first, bridge, second = (" ".join(words[start : start + 160]) for start in (0, 15, 30))
+    crowds = [f"{text} x{index}" for text in (first, second) for index in range(50)]
+    fringe = [edited(first, draw.randint(3, 6), draw) for _ in range(60)]
+    texts = [*crowds, *fringe, *[f"{text} end" for text in fringe[:20]], *ODD_TEXTS]
+    draw.shuffle(texts)
+    heads = sorted({name for _, name, _, _ in all_pairs([*texts, bridge])})
+    assert len(heads) < len({name for _, name, _, _ in all_pairs(texts)})
+    kept = drop_near_duplicates(documents(spark, [*texts, bridge]), block_nodes=8)
+    assert [row.doc_id for row in in_order(kept)] == heads
+
+
+def test_dropping_a_crowd_sends_each_text_to_two_tiles(spark, monkeypatch):
+    prune, sent = jaccard_join._prune, []
+
+    def counting(visits, similarity):
+        sent.append(visits.count())
+        return prune(visits, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_prune", counting)
+    texts = [f"{prose(1, 400)} x{index}" for index in range(600)]
+    assert drop_near_duplicates(documents(spark, texts), block_nodes=20).collect() == [(0, texts[0])]
+    assert sum(sent) == 2 * len(texts)
+
+
 def test_supplied_documents(spark):
     folder = supplied_data("sf0.001")
     texts = [row["text"] for row in read_rows(folder, "documents")]

@@ -8,10 +8,12 @@
    threshold. Only nodes with a surviving pair have their shingles fetched.
 5. A tile verifies its survivors exactly, and reports each node's number of links and one edge that keeps it connected.
 
-Pairs thus exist only as bits inside a tile, and never as rows.
+Pairs thus exist only as bits inside a tile, and never as rows. Counting links needs every tile. Dropping duplicates
+needs only the classes, so it first connects large groups along a chain of tiles and then skips the tiles within them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,23 +69,52 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(likely.join(shared, "bucket"), "members")
 
 
-def _tile_visits(members: DataFrame, block_nodes: int) -> DataFrame:
-    """The tiles in which each ``node`` has candidates, and whether it belongs to the tile's low block.
-
-    Nodes gather under an anchor, the first node of all their buckets; an anchor with too many is cut into blocks.
-    """
+def _anchors(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``weight`` and its ``anchor``, the first node of all its buckets."""
     weight = F.greatest(F.max("shingle_count") / _SHINGLES_PER_NODE, F.lit(1))
-    anchored = members.groupBy("node").agg(F.min("first").alias("anchor"), weight.alias("weight"))
-    anchored = materialize(anchored, "anchors")
+    return materialize(members.groupBy("node").agg(F.min("first").alias("anchor"), weight.alias("weight")), "anchors")
+
+
+def _crowds(anchored: DataFrame, block_nodes: int) -> DataFrame:
+    """Each ``anchor`` with too many nodes for one block, and the number of ``parts`` that it is cut into."""
     parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_nodes).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    blocks = lookup(anchored, parts.filter(F.col("parts") > 1), ["anchor"], "left").select("node", block)
+    return parts.filter(F.col("parts") > 1)
+
+
+def _blocks(anchored: DataFrame, block_nodes: int) -> DataFrame:
+    """Each ``node`` with its ``anchor``, its ``part`` of the anchor if that is a crowd, and its ``block``."""
+    part = F.pmod(F.xxhash64("node"), "parts")
+    sized = lookup(anchored, _crowds(anchored, block_nodes), ["anchor"], "left")
+    return sized.select("node", "anchor", part.alias("part"), F.xxhash64("anchor", part).alias("block"))
+
 
+def _visits(meetings: DataFrame) -> DataFrame:
+    """The tile in which a ``node`` of a ``block`` meets an ``other`` block, and whether its own is the low one."""
+    low, high = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+    return meetings.select("node", low, high, (F.col("block") <= F.col("other")).alias("is_low"))
+
+
+def _all_visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every node meets each block in which it has a candidate."""
     placed = members.join(blocks, "node").select("bucket", "node", "block")
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    low, high = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
-    is_low = (F.col("block") <= F.col("other")).alias("is_low")
-    return placed.join(present, "bucket").select("node", low, high, is_low).distinct()
+    return _visits(placed.join(present, "bucket")).distinct()
+
+
+def _chain_visits(blocks: DataFrame) -> DataFrame:
+    """Every node of a crowd meets the block before its own and the one after it."""
+    crowded = blocks.filter(F.col("part").isNotNull())
+    beside = F.array(*[F.xxhash64("anchor", F.col("part") + step) for step in (-1, 1)])
+    return _visits(crowded.withColumn("other", F.explode(beside)))
+
+
+def _remaining_visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``_all_visits`` without those within a negative anchor. Anchors are matched first, so these never become rows."""
+    placed = materialize(members.join(blocks, "node").select("bucket", "node", "anchor", "block"), "placed")
+    present = placed.select("bucket", F.col("anchor").alias("host"), F.col("block").alias("other"))
+    guests = placed.join(present.drop("other").distinct(), "bucket")
+    guests = guests.filter((F.col("anchor") >= 0) | (F.col("anchor") != F.col("host")))
+    return _visits(guests.join(present.distinct(), ["bucket", "host"])).distinct()
 
 
 def _prune(visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,13 +164,36 @@ def _verify(survivors: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return materialize(map_groups(members, _TILE, values, verify_tile, "node long, links long, root long"), "links")
 
 
-def _classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """A row for each ``fingerprint`` whose documents have any link, exact copies included."""
-    nodes = _nodes(sketches)
-    visits = _tile_visits(_bucket_members(nodes, similarity), block_nodes)
-    links = _verify(_prune(visits.join(nodes, "node"), similarity), texts, similarity)
-    components = connected_components(links.select("node", "root").toDF("a", "b"))
-    linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+def _links(visits: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return _verify(_prune(visits.join(nodes, "node"), similarity), texts, similarity)
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("node", "root").toDF("a", "b"))
+
+
+def _spanning_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], block_nodes: int) -> DataFrame:
+    """Enough links to give the same classes as all of them would.
+
+    A chain of tiles, at two visits a node, connects most of a crowd of near copies. Each component of more than a
+    block then gets an anchor of its own, a negative one, and is compared only with the nodes outside it.
+    """
+    anchored = _anchors(members)
+    blocks = _blocks(anchored, block_nodes)
+    if _crowds(anchored, block_nodes).isEmpty():
+        return compare(_all_visits(members, blocks))
+
+    chained = compare(_chain_visits(blocks))
+    connected = anchored.join(_components(chained), "node").withColumn("anchor", -1 - F.col("component"))
+    large = lookup(connected, _crowds(connected, block_nodes), ["anchor"]).select("node", F.col("anchor").alias("own"))
+    regrouped = anchored.join(large, "node", "left").withColumn("anchor", F.coalesce("own", "anchor")).drop("own")
+    blocks = _blocks(materialize(regrouped, "anchors"), block_nodes)
+    return chained.union(compare(_remaining_visits(members, blocks)))
+
+
+def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """A row for each ``fingerprint`` that has exact copies or any of the given links, which ``n_links`` counts."""
+    linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(_components(links), "node")
 
     members = nodes.join(linked, "node", "left").select(
         "fingerprint",
@@ -180,7 +234,10 @@ def jaccard_classes(
     """
     texts = _texts(docs, key, text)
     sketches = _sketches(texts, similarity)
-    classes = _classes(texts, sketches, similarity, block_nodes)
+    nodes = _nodes(sketches)
+    members = _bucket_members(nodes, similarity)
+    visits = _all_visits(members, _blocks(_anchors(members), block_nodes))
+    classes = _classes(nodes, _links(visits, nodes, texts, similarity))
     return lookup(sketches.select("id", "fingerprint"), classes, ["fingerprint"], "left").select(
         F.col("id").alias(key),
         F.coalesce("class_id", "id").alias("class_id"),
@@ -198,11 +255,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class of ``jaccard_classes``: one that has the smallest key.
 
-    Documents without any link are passed on where they lie.
+    Documents without any link are passed on where they lie. The work on a group of near copies grows in proportion to
+    its size, and not with its square.
     """
     texts = _texts(docs, key, text)
     sketches = _sketches(texts, similarity)
-    classes = _classes(texts, sketches, similarity, block_nodes)
+    nodes = _nodes(sketches)
+    compare = partial(_links, nodes=nodes, texts=texts, similarity=similarity)
+    classes = _classes(nodes, _spanning_links(_bucket_members(nodes, similarity), compare, block_nodes))
     likely, alone = split_by_keys(docs, column(key), sketches.join(classes, "fingerprint", "left_semi").select("id"))
 
     def identify(batch: pa.Array) -> list:
