@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order
 from wattshed.llm.json_values import canonical, check_supported, parse, violations
-from wattshed.llm.tool_calls import link_tool_calls, transcripts
+from wattshed.llm.tool_calls import CONVERSATION_BYTES, link_tool_calls, transcripts
 from wattshed.sources.tables import local_frame
 
 SCHEMA = (
@@ -27,6 +27,8 @@ WEATHER = {
 }
 TOOLS = {"weather": WEATHER, "any": True}
 
+in_tasks_and_across = pytest.mark.parametrize("limit", [CONVERSATION_BYTES, 0])
+
 
 def asks(turn, *calls, conversation=1):
     return conversation, turn, "assistant", None, [dict(zip(("id", "name", "arguments"), call)) for call in calls], None
@@ -62,7 +64,8 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     ]
 
 
-def test_every_fault_is_named_and_nothing_is_dropped(spark):
+@in_tasks_and_across
+def test_every_fault_is_named_and_nothing_is_dropped(spark, limit):
     rows = [
         answers(0, "early"),
         asks(1, ("a", "weather", "{}"), ("b", "nope", '"\\ud800"'), needing("c", "later"), ("early", "any", "")),
@@ -70,7 +73,7 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         *[answers(3 + index, call_id) for index, call_id in enumerate(["a", "a", "c", "x", "y", "later", None])],
         answers(1, "b", conversation=2),
     ]
-    events = link_tool_calls(local_frame(spark, rows, SCHEMA), TOOLS).orderBy("conv_id", "position").collect()
+    events = link_tool_calls(local_frame(spark, rows, SCHEMA), TOOLS, limit).orderBy("conv_id", "position").collect()
     assert [(event.kind, event.call_id, *event.problems) for event in events] == [
         ("call", "a", "invalid_argument $:required"),
         ("result", "a"),
@@ -93,7 +96,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     ]
 
 
-def test_one_huge_conversation_of_random_dependencies(spark, as_if_large):
+@in_tasks_and_across
+def test_one_huge_conversation_of_random_dependencies(spark, as_if_large, limit):
     draw, rows, needs = random.Random(5), [], {}
     for turn in range(150):
         ids = [f"{turn}.{index}" for index in range(8)]
@@ -101,7 +105,7 @@ def test_one_huge_conversation_of_random_dependencies(spark, as_if_large):
         draw.shuffle(ids)
         rows += [asks(2 * turn, *[needing(name, *needs[name]) for name in ids], conversation=None)]
         rows += [answers(2 * turn + 1, name, conversation=None) for name in ids]
-    linked = link_tool_calls(local_frame(spark, rows, SCHEMA), TOOLS)
+    linked = link_tool_calls(local_frame(spark, rows, SCHEMA), TOOLS, limit)
     events = in_order(linked, "position")
     places = {(event.kind, event.call_id): event.position for event in events if not event.problems}
     assert list(places.values()) == list(range(2400))
@@ -112,13 +116,35 @@ def test_one_huge_conversation_of_random_dependencies(spark, as_if_large):
     assert [line for part in parts for line in json.loads(part.json)] == [json.loads(event.json) for event in events]
 
 
-def test_plain_chats_with_nulls_repeats_and_clashing_columns(spark):
+def test_the_limit_of_a_task_changes_no_result(spark, as_if_large):
+    draw, rows, ids = random.Random(8), [], [None, *"abcdefgh"]
+    for conversation in [None] * 200 + [draw.randrange(40) for _ in range(400)]:
+        turn = draw.choice([None, *range(6)])
+        calls = [needing(draw.choice(ids), *draw.sample(ids[1:], draw.randrange(3))) for _ in range(draw.randrange(4))]
+        choices = [asks(turn, *calls, conversation=conversation), answers(turn, draw.choice(ids), conversation)]
+        rows += [draw.choice(choices)] * draw.choice([1, 1, 2])
+    chats = local_frame(spark, rows, SCHEMA)
+    across, mixed, within = (
+        link_tool_calls(chats, TOOLS, limit).orderBy("conv_id", "position").collect()
+        for limit in (0, 50_000, CONVERSATION_BYTES)
+    )
+    assert across == mixed == within
+    assert len({problem for event in within for problem in event.problems}) == 7
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    link_tool_calls(local_frame(spark, [asks(0, needing("a")), answers(1, "a")], SCHEMA), TOOLS).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@in_tasks_and_across
+def test_plain_chats_with_nulls_repeats_and_clashing_columns(spark, limit):
     rows = [("c", None, None, None), ("c", 1, "user", "x" * 500_000), ("c", 2, "user", ""), ("c", 2, "user", "")]
     chats = local_frame(spark, rows, "conv_id string, turn int, role string, text string").withColumn("json", F.lit(1))
-    events = in_order(link_tool_calls(chats, {}), "position")
+    events = in_order(link_tool_calls(chats, {}, limit), "position")
     assert [json.loads(event.json)["content"] for event in events] == [row[3] or "" for row in rows]
     assert [event.problems for event in events] == [["unknown_role"], [], [], []]
-    assert link_tool_calls(chats.limit(0), {}).count() == 0
+    assert link_tool_calls(chats.limit(0), {}, limit).count() == 0
 
 
 def test_canonical_json():

@@ -101,8 +101,9 @@ def map_groups(
     values: Sequence[str],
     convert: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
     schema: str,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
-    """Stream each group's ``values``, sorted by the first of them, through ``convert(key, tuples)``.
+    """Stream each group's ``values``, sorted by ``order`` or else by the first, through ``convert(key, tuples)``.
 
     Unlike a grouped Arrow function, this neither loads a group at once nor pays for a batch per tiny group.
     """
@@ -113,4 +114,4 @@ def map_groups(
             yield from convert(key, (row[width:] for row in group))
 
     dealt = rows.select(*keys, *values).repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return map_rows(dealt.sortWithinPartitions(*keys, values[0]), by_group, schema)
+    return map_rows(dealt.sortWithinPartitions(*keys, *(order or values[:1])), by_group, schema)

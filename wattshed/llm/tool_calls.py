@@ -4,8 +4,8 @@ Messages have ``conv_id``, ``turn``, ``role`` and ``text``. They may have ``tool
 ``name`` and its ``arguments`` as JSON text, and a message of the role 'tool' answers the call ``tool_call_id``. An
 argument ``{"$ref": "<call id>"}`` stands for the result of another call.
 
-Python only ever sees one message at a time. Linking and numbering are joins and sorts, so no conversation has to fit
-into a task.
+Conversations are weighed first. An ordinary one is shuffled once, and a task joins its calls and results in a hash
+table. One that is too heavy for a task is linked and numbered by Spark's joins and sorts, with the same result.
 """
 
 import heapq
@@ -16,16 +16,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import map_rows
+from wattshed.llm.batches import map_groups, map_rows
 from wattshed.llm.columns import text_of
 from wattshed.llm.json_values import Schema, canonical, check_supported, parse, references, violations
+from wattshed.llm.key_filter import split_by_keys
 from wattshed.operators.ordered import running
 from wattshed.sources.scratch import materialize
 
 ROLES = ("system", "developer", "user", "assistant", "tool")
 EVENTS_PER_PART = 512
 
+# The heaviest conversation that one task links. Each message and call weighs a fixed amount besides its texts.
+CONVERSATION_BYTES = 4 * 1024**2
+_BYTES_PER_EVENT = 512
+
 _OPTIONAL_COLUMNS = {"tool_calls": "array<struct<id string, name string, arguments string>>", "tool_call_id": "string"}
+_CONTENT = ["role", "text", *_OPTIONAL_COLUMNS]
 _LINK = ["conversation", "call_id"]
 
 
@@ -36,6 +42,21 @@ class _Call(NamedTuple):
     json: str
 
 
+class _Event(NamedTuple):
+    step: int
+    kind: str
+    call_id: str | None
+    needs: list[str]
+    problems: list[str]
+    json: str
+
+
+class _Place(NamedTuple):
+    message: int
+    step: int
+    turn: int | None
+
+
 def _read_call(call: Mapping[str, str | None], tools: Mapping[str, Schema]) -> _Call:
     event = {"type": "call", "id": call["id"], "name": call["name"]}
     problems = [] if call["name"] in tools else ["unknown_tool"]
@@ -71,29 +92,98 @@ def _in_dependency_order(calls: Sequence[_Call]) -> Iterator[_Call]:
             yield call._replace(problems=[*call.problems, "cyclic_dependency"])
 
 
+def _split(content: Sequence, tools: Mapping[str, Schema]) -> Iterator[_Event]:
+    """The events of one message: its text or result, and then its calls."""
+    role, text, calls, answered = content
+    calls = [_read_call(call, tools) for call in calls or () if call]
+    if role == "tool":
+        yield _Event(0, "result", answered, [], [], canonical({"type": "result", "id": answered, "content": text}))
+    elif text or not calls:
+        line = canonical({"type": "message", "role": role, "content": text})
+        yield _Event(0, "message", None, [], [] if role in ROLES else ["unknown_role"], line)
+    for step, call in enumerate(_in_dependency_order(calls), 1):
+        yield _Event(step, "call", *call)
+
+
+def _messages(rows: DataFrame) -> DataFrame:
+    missing = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_COLUMNS.items() if name not in rows.columns}
+    uniform = rows.withColumns({**missing, "turn": F.col("turn").cast("long"), "text": text_of("text")})
+    return uniform.select("conv_id", "turn", *_CONTENT)
+
+
+def _id_field(messages: DataFrame) -> str:
+    return f"conv_id {messages.schema['conv_id'].dataType.simpleString()}"
+
+
+def _heavy_conversations(messages: DataFrame, limit: int) -> DataFrame:
+    def weight(*texts: Column | str) -> Column:
+        return F.octet_length(F.concat_ws("", *texts)).cast("long") + _BYTES_PER_EVENT
+
+    def with_call(total: Column, call: Column) -> Column:
+        return total + weight(call["id"], call["name"], call["arguments"])
+
+    of_calls = F.zeroifnull(F.aggregate("tool_calls", F.lit(0).cast("long"), with_call))
+    weighed = messages.groupBy("conv_id").agg(F.sum(weight("role", "text", "tool_call_id") + of_calls).alias("weight"))
+    return weighed.filter(F.col("weight") > limit).select("conv_id")
+
+
+def _link_problems(place: _Place, event: _Event, first: Mapping[tuple, _Place]) -> list[str]:
+    """What only other events reveal, given the ``first`` place of each kind and call id in the conversation."""
+    if event.kind == "message":
+        return []
+    call, result = first.get(("call", event.call_id)), first.get(("result", event.call_id))
+    if event.kind == "call":
+        needed = [first.get(("call", call_id)) for call_id in event.needs]
+        faults = {
+            "duplicate_call": call not in (None, place),
+            "missing_result": result is None,
+            "unknown_dependency": any(other is None or other.message > place.message for other in needed),
+        }
+    else:
+        faults = {
+            "duplicate_result": result not in (None, place),
+            "orphan_result": call is None,
+            "result_before_call": call and None not in (call.turn, place.turn) and call.turn > place.turn,
+        }
+    return [name for name, applies in faults.items() if applies]
+
+
+def _link_within_tasks(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    def link(conversation: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        events, first = {}, {}
+        for message, (turn, *content) in enumerate(rows):
+            for event in _split(content, tools):
+                events[place := _Place(message, event.step, turn)] = event
+                if event.call_id is not None:
+                    first.setdefault((event.kind, event.call_id), place)
+
+        def anchored(place: _Place) -> tuple[_Place, bool]:
+            is_result = events[place].kind == "result"
+            return first.get(("call", events[place].call_id), place) if is_result else place, is_result
+
+        for position, place in enumerate(sorted(events, key=anchored)):
+            event = events[place]
+            problems = event.problems + _link_problems(place, event, first)
+            yield *conversation, position, place.turn, event.kind, event.call_id, problems, event.json
+
+    fields = "position long, turn long, kind string, call_id string, problems array<string>, json string"
+    order = [F.col("turn"), F.xxhash64(*_CONTENT)]
+    return map_groups(messages, ["conv_id"], ["turn", *_CONTENT], link, f"{_id_field(messages)}, {fields}", order)
+
+
 def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """A row per message, call and result, with a ``place`` that is unique and sorts as the input does."""
 
     def split(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *origin, role, text, calls, answered in rows:
-            calls = [_read_call(call, tools) for call in calls or () if call]
-            if role == "tool":
-                line = canonical({"type": "result", "id": answered, "content": text})
-                yield *origin, 0, "result", answered, [], [], line
-            elif text or not calls:
-                line = canonical({"type": "message", "role": role, "content": text})
-                yield *origin, 0, "message", None, [], [] if role in ROLES else ["unknown_role"], line
-            for step, call in enumerate(_in_dependency_order(calls), 1):
-                yield *origin, step, "call", *call
-
-    missing = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_COLUMNS.items() if name not in messages.columns}
-    content = [F.col("role"), text_of("text").alias("text"), *map(F.col, _OPTIONAL_COLUMNS)]
-    origin = ["conv_id", F.col("turn").cast("long"), F.xxhash64(*content), F.monotonically_increasing_id()]
+        for row in rows:
+            yield from ((*row[: -len(_CONTENT)], *event) for event in _split(row[-len(_CONTENT) :], tools))
+
+    origin = ["conv_id", "turn", F.xxhash64(*_CONTENT), F.monotonically_increasing_id()]
     schema = (
-        f"conv_id {messages.schema['conv_id'].dataType.simpleString()}, turn long, tie_break long, message long, "
+        f"{_id_field(messages)}, turn long, tie_break long, message long, "
         "step int, kind string, call_id string, needs array<string>, problems array<string>, json string"
     )
-    events = map_rows(messages.withColumns(missing).select(*origin, *content), split, schema)
+    events = map_rows(messages.select(*origin, *_CONTENT), split, schema)
     # In a struct, a null id joins with itself.
     keys = {"conversation": F.struct("conv_id"), "place": F.struct("turn", "tie_break", "message", "step")}
     return materialize(events, "events").withColumns(keys)
@@ -140,7 +230,25 @@ def _linked(events: DataFrame) -> DataFrame:
     )
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def _link_across_tasks(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    events = _events(messages, tools)
+    order = ["anchor", "is_result", "place"]
+    numbered = running(_linked(events), ["conversation"], order, totals={"number": F.lit(1)})
+    numbered = numbered.select("place.message", "place.step", "number", "link_problems")
+    return events.join(numbered, ["message", "step"]).select(
+        "conv_id",
+        (F.col("number") - 1).alias("position"),
+        "turn",
+        "kind",
+        "call_id",
+        F.concat("problems", "link_problems").alias("problems"),
+        "json",
+    )
+
+
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Schema], conversation_bytes: int = CONVERSATION_BYTES
+) -> DataFrame:
     """One row per event: ``conv_id``, ``position``, ``turn``, ``kind``, ``call_id``, ``problems`` and ``json``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. An event's kind is 'message', 'call' or
@@ -154,22 +262,17 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Null text is empty, and null or empty arguments are an empty object. Null turns come first, equal turns are ordered
     by a hash of their content, and repeated rows give repeated events. Null conversation ids form one conversation,
     while a null call id links to nothing. Other columns are ignored.
+
+    No task holds a conversation of more than ``conversation_bytes``. That limit changes the plan, never the result.
     """
     for schema in tools.values():
         check_supported(schema)
-    events = _events(messages, tools)
-    order = ["anchor", "is_result", "place"]
-    numbered = running(_linked(events), ["conversation"], order, totals={"number": F.lit(1)})
-    numbered = numbered.select("place.message", "place.step", "number", "link_problems")
-    return events.join(numbered, ["message", "step"]).select(
-        "conv_id",
-        (F.col("number") - 1).alias("position"),
-        "turn",
-        "kind",
-        "call_id",
-        F.concat("problems", "link_problems").alias("problems"),
-        "json",
-    )
+    messages = _messages(messages)
+    heavy = materialize(_heavy_conversations(messages, conversation_bytes), "heavy")
+    if heavy.isEmpty():
+        return _link_within_tasks(messages, tools)
+    maybe_heavy, light = split_by_keys(messages, F.col("conv_id"), heavy)
+    return _link_within_tasks(light, tools).unionByName(_link_across_tasks(maybe_heavy, tools))
 
 
 def transcripts(events: DataFrame, events_per_part: int = EVENTS_PER_PART) -> DataFrame:
