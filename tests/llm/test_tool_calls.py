@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import in_order
+from tests.llm.corpus import in_order, plan_of
 from wattshed.llm.json_values import canonical, check_supported, parse, violations
 from wattshed.llm.tool_calls import CONVERSATION_BYTES, link_tool_calls, transcripts
 from wattshed.sources.tables import local_frame
@@ -132,9 +132,9 @@ def test_the_limit_of_a_task_changes_no_result(spark, as_if_large):
     assert len({problem for event in within for problem in event.problems}) == 7
 
 
-def test_ordinary_conversations_are_shuffled_once(spark, capsys):
-    link_tool_calls(local_frame(spark, [asks(0, needing("a")), answers(1, "a")], SCHEMA), TOOLS).explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+def test_ordinary_conversations_are_shuffled_once(spark):
+    events = link_tool_calls(local_frame(spark, [asks(0, needing("a")), answers(1, "a")], SCHEMA), TOOLS)
+    assert plan_of(events).count("Exchange") == 1
 
 
 @in_tasks_and_across
