@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, write_corpus
 from tests.support import read_rows, supplied_data
 from wattshed.llm.decontamination import find_contamination, without_spans
 from wattshed.llm.queries import benchmark_overlap
-from wattshed.sources.tables import local_frame
+from wattshed.sources.tables import load_table, local_frame
 
 
 def words_of(text):
@@ -60,6 +60,19 @@ def test_random_texts_over_few_words(spark, shortest, min_words, min_coverage, a
     assert [row.longest_match for row in rows] == [max(map(len, runs_of(words_of(text)) & known)) for text in texts]
 
 
+@pytest.mark.parametrize(("per_pass", "keep"), [(1, ["doc_id"]), (2, None), (4, None)])
+def test_passes_share_automata_and_join_their_spans(spark, tmp_path, per_pass, keep):
+    items = benchmark(spark, ["a b c", "c d é", "f g", "x y z w"])
+    docs = load_table(spark, write_corpus(tmp_path, ["a b c d é, f g h x y z w", None]), "documents")
+    found = find_contamination(docs, items, automaton_bytes=8, automata_per_pass=per_pass, keep=keep)
+    assert [row[-5:] for row in in_order(found)] == [
+        (12, 4, 11, ["0", "1", "2", "3"], [(0, 14), (17, 24)]),
+        (0, 0, 0, [], []),
+    ]
+    is_one_pass = found.inputFiles() == docs.inputFiles()
+    assert is_one_pass == (per_pass == 4)
+
+
 def test_report_on_the_supplied_corpus_and_a_long_text(spark, tmp_path):
     folder = supplied_data("sf0.01")
     texts, items = ([row["text"] for row in read_rows(folder, table)] for table in ("documents", "benchmark"))

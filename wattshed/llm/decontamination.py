@@ -1,29 +1,35 @@
 """Finding and removing passages of test items in training documents.
 
-The items go into a suffix automaton that is broadcast, and every document is streamed through it where it lies.
+Tasks build suffix automata of the items, each from a measured amount of text. A bounded number of them is broadcast
+at a time, and every document is streamed through these where it lies.
+
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, so neither punctuation
 nor spacing hides a passage.
 """
 
 import math
-from collections import defaultdict
+import pickle
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattshed.llm.batches import annotate, cut_bytes, text_bytes
+from wattshed.llm.batches import Kernel, annotate, cut_bytes, text_bytes
 from wattshed.llm.columns import column, other_columns, spare_name, text_of
 from wattshed.llm.suffix_automaton import NONE, Automaton, build_automaton
 from wattshed.sources.scratch import materialize
 
 # Building the automaton of this much item text takes about 400 MB, and holding it about 35 MB.
 AUTOMATON_BYTES = 4 * 1024**2
+AUTOMATA_PER_PASS = 8
 
 _SLICE_BYTES = 2 * 1024**2
 _IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte) in ascii_letters + digits for byte in range(256))
@@ -44,6 +50,7 @@ class _Words:
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         self.first = np.searchsorted(edges, self.text_offsets, "right") // 2
+        self.counts = np.diff(self.first)
         self.spellings = cut_bytes(self.data, np.append(edges, len(lowered))).take(np.arange(0, len(edges), 2))
 
     def in_code_points(self, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,53 +101,74 @@ class _Matcher:
         states[places], lengths[places] = np.array(self.automaton.stream(stream.tolist()), np.int32)[:, steps]
         return states, lengths
 
-    def _hits(self, words: _Words, states: np.ndarray, lengths: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-        """Per row with any, each window that occurs and the number of the word after it."""
+    def search(self, words: _Words) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray, set]]]:
+        """The matching length at every word, and for each row with a hit its hit words and their items' ids."""
+        states, lengths = self._stream(words)
+        return lengths, self._hits(words, states, lengths)
+
+    def _hits(self, words: _Words, states: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, set]]:
         places = np.flatnonzero(np.frombuffer(self.automaton.state_window, np.int32)[states] != NONE)
         rows = np.searchsorted(words.first, places, "right") - 1
-        hits = defaultdict(list)
         found = np.stack([rows, places + 1 - words.first[rows], states[places], lengths[places]], axis=1)
-        for row, end, state, length in found.tolist():
-            hits[row].extend((window, end) for window in self.automaton.windows(state, length))
-        return hits
-
-    def __call__(self, texts: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array) -> tuple:
-        """Add this automaton's findings to those of the automata before it."""
-        words = _Words(texts)
-        states, lengths = self._stream(words)
-        counts = np.diff(words.first)
-        longest_here = np.maximum.reduceat(np.append(lengths, 0), words.first[:-1]) * (counts > 0)
-
-        hits = self._hits(words, states, lengths)
-        item_ids, spans, hit_counts = item_ids.to_pylist(), spans.to_pylist(), np.zeros(len(texts), np.int64)
-        for row in {*hits, *(row for row, earlier in enumerate(spans) if earlier)}:
-            starts, ends = words.in_code_points(row)
-            is_hit = np.zeros(counts[row], bool)
-            for span in spans[row]:
-                is_hit[slice(*np.searchsorted(starts, [span["start"], span["end"]]))] = True
-            for window, end in hits[row]:
-                is_hit[end - self.automaton.window_length[window] : end] = True
-            windows = {window for window, _ in hits[row]}
-            named = {self.item_ids[item] for window in windows for item in self.automaton.owners(window)}
+        for row, matches in groupby(found.tolist(), itemgetter(0)):
+            is_hit, windows = np.zeros(words.counts[row], bool), set()
+            for _, end, state, length in matches:
+                for window in self.automaton.windows(state, length):
+                    is_hit[end - self.automaton.window_length[window] : end] = True
+                    windows.add(window)
+            if windows:
+                yield row, is_hit, {self.item_ids[item] for window in windows for item in self.automaton.owners(window)}
+
+
+def _findings(
+    matchers: Sequence[_Matcher], texts: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array
+) -> tuple:
+    """Add what the automata of this pass find to the findings of the passes before it."""
+    words = _Words(texts)
+    item_ids, spans = item_ids.to_pylist(), spans.to_pylist()
+    hits = {row: np.zeros(words.counts[row], bool) for row, earlier in enumerate(spans) if earlier}
+    lengths = np.zeros(len(words.starts) + 1, np.int32)
+    for matcher in matchers:
+        matched, rows = matcher.search(words)
+        np.maximum(lengths[:-1], matched, out=lengths[:-1])
+        for row, is_hit, named in rows:
+            hits[row] = is_hit | hits.get(row, False)
             item_ids[row] = sorted({*named, *item_ids[row]} - {None})
-            runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2)
-            spans[row] = [{"start": starts[first], "end": ends[end - 1]} for first, end in runs]
-            hit_counts[row] = is_hit.sum()
-        return counts, np.maximum(longest.to_numpy(), longest_here), hit_counts, item_ids, spans
 
+    hit_counts = np.zeros(len(texts), np.int64)
+    for row, is_hit in hits.items():
+        starts, ends = words.in_code_points(row)
+        for span in spans[row]:
+            is_hit[slice(*np.searchsorted(starts, [span["start"], span["end"]]))] = True
+        runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2)
+        spans[row] = [{"start": starts[first], "end": ends[end - 1]} for first, end in runs]
+        hit_counts[row] = is_hit.sum()
+    longest_here = np.maximum.reduceat(lengths, words.first[:-1]) * (words.counts > 0)
+    return words.counts, np.maximum(longest.to_numpy(), longest_here), hit_counts, item_ids, spans
+
+
+def _automata(items: DataFrame, part_bytes: int, min_words: int, min_coverage: float) -> tuple[DataFrame, int]:
+    """The pickled ``index`` of each ``part`` of about ``part_bytes`` of the distinct items, and the number of parts."""
+
+    def build(part: pa.Table) -> pa.Table:
+        return pa.table({"part": part["part"][:1], "index": [pickle.dumps(_index(part, min_words, min_coverage))]})
 
-def _item_parts(items: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, measured and then fetched in parts of about ``part_bytes``."""
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0] or 1
     parts = math.ceil(size / part_bytes)
-    for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        yield pa.table({name: pa.array([row[name] for row in rows], pa.string()) for name in items.columns})
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int"))
+    built = dealt.repartitionById(parts, "part").groupBy("part").applyInArrow(build, "part int, index binary")
+    return materialize(built, "automata"), parts
+
+
+def _match(docs: DataFrame, inputs: Sequence[Column], automata: DataFrame, keep: Sequence[str]) -> DataFrame:
+    share = docs.sparkSession.sparkContext.broadcast
+    indexes = [share(pickle.loads(row["index"])) for row in automata.toLocalIterator()]
 
+    def start() -> Kernel:
+        return partial(_findings, [_Matcher(index.value) for index in indexes])
 
-def _match(docs: DataFrame, inputs: Sequence[Column], index: Broadcast, keep: Sequence[str]) -> DataFrame:
-    return annotate(docs, inputs, _FINDINGS, lambda: _Matcher(index.value), keep, _SLICE_BYTES)
+    return annotate(docs, inputs, _FINDINGS, start, keep, _SLICE_BYTES)
 
 
 def find_contamination(
@@ -153,6 +181,7 @@ def find_contamination(
     min_words: int = 10,
     min_coverage: float = 1.0,
     automaton_bytes: int = AUTOMATON_BYTES,
+    automata_per_pass: int = AUTOMATA_PER_PASS,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add what each document shares with the test items.
@@ -161,8 +190,8 @@ def find_contamination(
     ``n_words``, ``longest_match`` (in words, whether it counts or not), ``n_hit`` (words in matches that count),
     ``item_ids`` (their items, as sorted texts) and ``spans`` (each run of hit words, in code points, end exclusive).
 
-    Items beyond ``automaton_bytes`` are divided among several automata, at one pass over the documents each and with
-    the same result. Documents are never shuffled.
+    Items beyond ``automaton_bytes`` are divided among several automata, of which one pass over the documents serves
+    ``automata_per_pass``. Both limits bound memory and change no result. Documents are never shuffled.
 
     Null and empty texts have no words, on either side. Items that share an id are listed once, and those without an
     id hit words but are not listed. Every document is returned, repeats included, with its ``keep`` columns (all by
@@ -171,19 +200,23 @@ def find_contamination(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A match needs at least one word, and a coverage above 0 and up to 1")
     items = items.select(column(item_id).cast("string").alias("id"), text_of(item_text).alias("text"))
+    automata, parts = _automata(items, automaton_bytes, min_words, min_coverage)
     *earlier, last = [
-        docs.sparkSession.sparkContext.broadcast(_index(part, min_words, min_coverage))
-        for part in _item_parts(items, automaton_bytes)
+        automata.filter(F.col("part").between(first, first + automata_per_pass - 1))
+        for first in range(0, parts, automata_per_pass)
     ]
 
-    carried, whole = other_columns(docs, [], keep), spare_name(docs, "text")
-    docs = docs.withColumn(whole, text_of(text))
+    # Later passes need the text. If the result does not keep it, it travels under a spare name.
+    carried = between_passes = other_columns(docs, StructType.fromDDL(_FINDINGS).names, keep)
+    if text not in carried:
+        spare = spare_name(docs, "text")
+        docs, text, between_passes = docs.withColumn(spare, column(text)), spare, [*carried, spare]
     none = F.array().cast("array<string>")
-    inputs = [F.col(whole), F.lit(0), none, none]
-    for index in earlier:
-        docs = materialize(_match(docs, inputs, index, [*carried, whole]), "matched")
-        inputs = list(map(F.col, [whole, "longest_match", "item_ids", "spans"]))
-    return _match(docs, inputs, last, carried)
+    so_far = [F.lit(0), none, none]
+    for some in earlier:
+        docs = materialize(_match(docs, [text_of(text), *so_far], some, between_passes), "matched")
+        so_far = list(map(F.col, ["longest_match", "item_ids", "spans"]))
+    return _match(docs, [text_of(text), *so_far], last, carried)
 
 
 def without_spans(text: Column, spans: Column, filler: str = "\n") -> Column:
