@@ -109,6 +109,26 @@ def test_chrome_is_left_out_at_any_depth(depth):
     assert [page.blocks[block] for block in article_blocks(page.wrapper)] == ["Head", "One", "Two"]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<h1>Head</h1><article class="post category-social tag-cookies"><p>One<p>Two</article>',
+        '<h1>Head</h1><div class="content has-sidebar overflow-hidden noAds"><p>One<p>Two</div>',
+        '<div class="page fixed-header"><nav>Start</nav><article><h1>Head</h1><p>One<p>Two</article></div>',
+        '<div class="sidebar-left"><aside>More</aside><main><h2>Head</h2><p>One<p>Two</main></div>',
+        "<form><nav>Start</nav><article><h2>Head</h2><p>One<p>Two</article></form>",
+        '<h1>Head</h1><p title="a hidden cost">One<p><a href="/find?id=ad">Two</a>',
+        '<article><h1>Head</h1><p>One<div class="adSlot">Buy</div><p>Two<div class="CommentList">Hi</div></article>',
+        '<article><h1>Head</h1><div role="alert">Offline</div><p class="alert">One<p class="xAdQz">Two</article>',
+        '<h1>Head</h1><p>O<span hidden>n<span>o</span>!</span>ne<ins class="ad">Buy<p><img class="ad">Two',
+        '<h1>Head</h1><p>One<p>Two<section id="comments"><article>Nice piece, thank you</article></section>',
+    ],
+)
+def test_names_mark_chrome_but_not_the_article_that_they_wrap(markup):
+    page = Page(markup)
+    assert [page.blocks[block] for block in article_blocks(page.wrapper)] == ["Head", "One", "Two"]
+
+
 def test_odd_pages_clashing_columns_and_no_rows(spark):
     cases = {
         None: "",

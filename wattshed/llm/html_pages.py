@@ -17,14 +17,20 @@ LAYOUT_TAGS = frozenset(
 )
 # Elements, and words of class names, ids and roles, that mark what surrounds an article.
 CHROME_TAGS = frozenset("nav header footer aside menu dialog form button select".split())
-CHROME_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+CHROME_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer header "
+    "hidden masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
+    "sidebar social subscribe widget".split()
 )
+# Roles of notices and controls. As class names, these words may well mark content.
+WIDGET_ROLES = frozenset("alert alertdialog dialog menubar search toolbar".split())
+# First words of class names that tell what an element has or is about, not what it is: 'has-sidebar', 'tag-cookies'.
+MODIFIER_WORDS = frozenset("category has no overflow tag with without".split())
 
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS | CHROME_TAGS
 _ARTICLE_TAGS = ("article", "main")
+_INLINE_BOX_TAGS = ("a", "ins", "label", "small", "span")
 _REGION_TAGS = LAYOUT_TAGS - {"h1"} | {"form", "tr"}
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDS = {
@@ -49,9 +55,10 @@ _MARKUP = re.compile(
     )""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_CAMEL_CASE = re.compile(r"(?<![A-Za-z0-9])[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+|Ad)++(?![A-Za-z])")
 _WORD = re.compile(r"(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])")
-_HIDDEN = re.compile(r"\shidden(?![\w-])|display:\s*none")
+_NOT_DISPLAYED = re.compile(r"(?i)display\s*:\s*none")
 
 # A text belongs to the template if it never varied on this many pages, the one being read counting twice.
 _TEMPLATE_PAGES = 3
@@ -60,14 +67,24 @@ _TEMPLATE_WEIGHT = 0.05
 _ARTICLE_WEIGHT = 4
 
 
-def _label(tag: str, attributes: str) -> str:
-    """A tag with the words of its class, role and id. Generated names do not count, nor does a heading's anchor."""
+def _name_words(name: str) -> list[str]:
+    """The words of 'comment-list' or 'commentList'. Generated names and modifiers have none."""
+    words = _WORD.findall(_CAMEL_CASE.sub(lambda found: re.sub("(?=[A-Z])", "-", found[0]), name).lower())
+    return [] if words[1:] and words[0] in MODIFIER_WORDS else words
+
+
+def _marks(tag: str, attributes: str) -> set[str]:
+    """The words of an element's class, role and id, and whether it is hidden. A heading's id is only an anchor."""
     if not attributes:
-        return tag
-    attributes = attributes.lower()
-    names = [value for name, value in _NAMES.findall(attributes) if name != "id" or not tag[-1].isdigit()]
-    words = set(_WORD.findall(" ".join(names)))
-    return ".".join([tag, *sorted(words | {"hidden"} if _HIDDEN.search(attributes) else words)])
+        return set()
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    naming = ("class", "role") if tag[-1].isdigit() else ("class", "role", "id")
+    words = {word for attribute in naming for name in values.get(attribute, "").split() for word in _name_words(name)}
+    if values.get("role", "").lower() in WIDGET_ROLES:
+        words.add("widget")
+    if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
+        words.add("hidden")
+    return words
 
 
 class Page:
@@ -80,10 +97,11 @@ class Page:
         self._unclosed: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = self._link_depth = 0
+        self._muted_by: list[str] = []
 
         parts = _MARKUP.split(html)
         for text, tag, attributes in zip(parts[::4], [*parts[2::4], None], [*parts[3::4], None]):
-            if text:
+            if text and not self._muted_by:
                 self._pieces.append(unescape(text))
                 self._link_chars += len(text) if self._link_depth else 0
             if tag:
@@ -92,12 +110,23 @@ class Page:
         while self._open:
             self._close()
 
+    def _mute(self, tag: str, attributes: str) -> None:
+        """Pass over the text of a hidden or advertising inline element, until it ends or its block does."""
+        if not self._muted_by:
+            if tag in _INLINE_BOX_TAGS and not _marks(tag, attributes).isdisjoint(("hidden", *ADVERT_WORDS)):
+                self._muted_by.append(tag)
+        elif tag == self._muted_by[0]:
+            self._muted_by.append(tag)
+        elif tag == f"/{self._muted_by[0]}":
+            self._muted_by.pop()
+
     def _read_tag(self, tag: str, attributes: str) -> None:
+        self._mute(tag, attributes)
         if tag in _BLOCK_TAGS:
             self._end_block()
             while self._tags[-1] == "p" or self._tags[-1] in _ENDS.get(tag, ()):
                 self._close()
-            self._open.append(Term(_label(tag, attributes), []))
+            self._open.append(Term(".".join([tag, *sorted(_marks(tag, attributes))]), []))
             self._tags.append(tag)
             self._heights.append(0)
             self._unclosed[tag] += 1
@@ -114,6 +143,7 @@ class Page:
             self._end_block()
 
     def _end_block(self) -> None:
+        self._muted_by.clear()
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             if text:
@@ -143,13 +173,26 @@ def _headlines(term: Term) -> Iterator[Term]:
             yield from _headlines(inner)
 
 
+def _elements(term: Term) -> Iterator[Term]:
+    yield term
+    for inner in term.body:
+        if inner.body and inner.tag not in ("nav", "footer", "aside"):
+            yield from _elements(inner)
+
+
 def _is_chrome(term: Term) -> bool:
-    """A form or class name does not count if it wraps headline and body, as in 'content with-sidebar'."""
+    """A form or class name does not count if it wraps the article, as in 'page fixed-header'."""
     tag, *words = term.label.split(".")
     if tag in CHROME_TAGS and tag != "form":
         return True
-    is_marked = tag == "form" or not CHROME_WORDS.isdisjoint(words)
-    return is_marked and ("header" in words or not any(_headlines(term)))
+    is_named = not CHROME_WORDS.isdisjoint(words)
+    if not is_named and tag != "form":
+        return False
+    # Comments and teasers are often articles too, but without a headline.
+    for inner in _elements(term):
+        if inner.tag == "main" or (inner.tag == "article" and (not is_named or any(_headlines(inner)))):
+            return False
+    return "header" in words or not any(_headlines(term))
 
 
 def _dissolved(term: Term) -> list[Term]:
