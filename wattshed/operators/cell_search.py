@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from wattshed.operators.kdtree import Cell, KdTree, Visits, depth_for, place_in_run, squared_lengths
 
@@ -50,8 +51,8 @@ class _Residents:
         is_other = labels[row] != self.labels[members[column]]
         return row[is_other], members[column[is_other]]
 
-    def nearest(self, visitors: pd.DataFrame, k: int) -> pd.DataFrame:
-        """Each visitor's ``k`` nearest residents of other labels within its squared ``reach``."""
+    def nearest(self, visitors: pd.DataFrame, k: int) -> pa.RecordBatch:
+        """Each visitor's ``k`` nearest residents of other labels within its squared ``reach``, if there are any."""
         points, labels = np.ascontiguousarray(visitors[self.axes]), visitors["label"].to_numpy()
         reach = visitors["reach"].to_numpy(copy=True)
 
@@ -76,17 +77,20 @@ class _Residents:
             best = improve(best, self.tree.first_visits(points, labels, k))
             asker, resident = improve(best, self.tree.further_visits(points, labels, k, reach))
         squared = squared_lengths(points[asker] - self.points[resident])
-        return pd.DataFrame({"id": visitors["id"].iloc[asker], "neighbour": self.ids[resident], "squared": squared})
+        served, starts = np.unique(asker, return_index=True)
+        pairs = pa.StructArray.from_arrays([squared, self.ids[resident]], ["squared", "neighbour"])
+        carried = {name: visitors[name].to_numpy()[served] for name in ("id", "label", *self.axes)}
+        return pa.record_batch({**carried, "found": pa.ListArray.from_arrays(np.append(starts, len(asker)), pairs)})
 
-    def search(self, visitors: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    def search(self, visitors: pd.DataFrame, k: int) -> Iterator[pa.RecordBatch]:
         """``nearest`` in portions of visitors that lie close together, which bounds the memory it takes."""
         visitors = visitors.iloc[self.tree.locate(visitors[self.axes].to_numpy()).argsort()]
         for start in range(0, len(visitors), _SEARCHED_AT_ONCE):
             yield self.nearest(visitors.iloc[start : start + _SEARCHED_AT_ONCE], k)
 
 
-def search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, axes: list[str], k: int) -> pd.DataFrame:
-    """Each visitor's ``id`` with the ``neighbour`` and ``squared`` distance of its nearest residents."""
+def search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, axes: list[str], k: int) -> Iterator[pa.RecordBatch]:
+    """The visitors that ``found`` any, with the ``squared`` distance and ``neighbour`` of their nearest residents."""
     parts = [(visitors, residents)]
     counts = residents["label"].value_counts()
     if 2 * counts.max() > len(residents):
@@ -94,6 +98,6 @@ def search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, axes: list[str]
         is_major = visitors["label"] == counts.idxmax()
         others = residents[residents["label"] != counts.idxmax()]
         parts = [(visitors[is_major], others), (visitors[~is_major], residents)]
-    parts = [(seekers, candidates) for seekers, candidates in parts if len(seekers) and len(candidates)]
-    found = [portion for seekers, candidates in parts for portion in _Residents(candidates, axes).search(seekers, k)]
-    return pd.concat(found) if found else pd.DataFrame()
+    for seekers, candidates in parts:
+        if len(seekers) and len(candidates):
+            yield from _Residents(candidates, axes).search(seekers, k)

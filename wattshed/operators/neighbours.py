@@ -12,9 +12,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wattshed.operators.cell_search import search_cell
 from wattshed.operators.joins import ROWS_PER_SALT, lookup, salt_hot_keys, shuffle_partitions
@@ -32,6 +35,8 @@ SAMPLED_PER_CELL = 64
 # Distances are given to twelve places, so that equal ones tie instead of being ordered by floating-point noise.
 _STEPS_PER_UNIT = 1e12
 
+_FOUND = "found array<struct<squared double, neighbour long>>"
+
 
 def _shared(spark: SparkSession, tree: KdTree) -> Callable[[], KdTree]:
     """Send the tree to each executor once, with its class, and return how a task gets at it."""
@@ -39,11 +44,15 @@ def _shared(spark: SparkSession, tree: KdTree) -> Callable[[], KdTree]:
     return lambda: pickle.loads(packed.value)
 
 
-def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) -> tuple[KdTree, DataFrame]:
-    """Cut space along a sample, give every point its ``cell``, and record in the tree what each cell holds."""
+def _cut_space(points: DataFrame, axes: list[str], count: int, per_cell: float) -> KdTree:
+    """A tree from a sample, which decides only how even the cells are."""
     depth = min(MAX_DEPTH, depth_for(count, per_cell))
     sample = points.select(*axes).sample(min(1.0, SAMPLED_PER_CELL * 2**depth / max(1, count)), seed=0)
-    tree = KdTree(sample.toArrow().to_pandas().to_numpy(float), depth)
+    return KdTree(sample.toArrow().to_pandas().to_numpy(float), depth)
+
+
+def _settle(points: DataFrame, tree: KdTree, axes: list[str]) -> DataFrame:
+    """Give every point its ``cell``, and record in the tree what each cell holds."""
     get_tree = _shared(points.sparkSession, tree)
 
     @F.pandas_udf("long")
@@ -64,7 +73,7 @@ def _divide(points: DataFrame, axes: list[str], count: int, per_cell: float) ->
         F.sum("count") - F.max("count"),
     )
     tree.record(Cell(*row) for row in cells.collect())
-    return tree, placed
+    return placed
 
 
 def _route(seekers: DataFrame, get_tree: Callable[[], KdTree], axes: list[str], k: int, first: bool) -> DataFrame:
@@ -86,8 +95,12 @@ def _route(seekers: DataFrame, get_tree: Callable[[], KdTree], axes: list[str],
 def _search(
     visitors: DataFrame, residents: DataFrame, axes: list[str], k: int, per_task: int, parts: int
 ) -> DataFrame:
-    def in_cell(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
-        return search_cell(visiting, living, axes, k)
+    """A row for each visit that ``found`` a neighbour. It keeps the seeker's spot, so that no join has to fetch it."""
+    schema = StructType.fromDDL(", ".join(["id long", "label long", *[f"{axis} double" for axis in axes], _FOUND]))
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_cell(visiting: pa.Table, living: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search_cell(visiting.to_pandas(), living.to_pandas(), axes, k), arrow_schema)
 
     if parts > 1:
         first_part = F.col("cell") * parts
@@ -98,7 +111,17 @@ def _search(
     tasks = shuffle_partitions(visitors.sparkSession)
     sides = [side.withColumn("task", (sum(map(F.col, keys)) % tasks).cast("int")) for side in sides]
     left, right = (side.repartitionById(tasks, "task").groupBy("task", *keys) for side in sides)
-    return left.cogroup(right).applyInPandas(in_cell, "id long, neighbour long, squared double")
+    return left.cogroup(right).applyInArrow(in_cell, schema)
+
+
+def _gathered(visits: DataFrame, axes: list[str]) -> DataFrame:
+    """One row per seeker with all that it ``found``, which is at most k from each cell that it visited."""
+    return visits.groupBy("id", "label", *axes).agg(F.flatten(F.collect_list("found")).alias("found"))
+
+
+def _with_distance(found: Column) -> Column:
+    distance = F.rint(F.sqrt(found["squared"]) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+    return F.struct(distance.alias("distance"), found["neighbour"].alias("neighbour"))
 
 
 def nearest_of_other_groups(
@@ -126,7 +149,8 @@ def nearest_of_other_groups(
     seekers = copies.filter(F.col("copy") == 1).drop("copy")
     count = copies.count()
     per_cell = np.clip(count / shuffle_partitions(rows.sparkSession), *cell_sizes)
-    tree, residents = _divide(top_per_group(copies, axes, ["id"], 2 * k, "copy"), axes, count, per_cell)
+    tree = _cut_space(copies, axes, count, per_cell)
+    residents = _settle(top_per_group(copies, axes, ["id"], 2 * k, "copy").drop("copy"), tree, axes)
     parts = max(1, math.ceil(count / tree.cells / cell_sizes[1]))
     per_task = max(ROWS_PER_SALT, 4 * count // (tree.cells * parts))
     get_tree = _shared(rows.sparkSession, tree)
@@ -135,14 +159,13 @@ def nearest_of_other_groups(
         return _search(_route(seeking, get_tree, axes, k, first), residents, axes, k, per_task, parts)
 
     unbounded = seekers.withColumn("reach", F.lit(math.inf))
-    near = materialize(search(unbounded, first=True), "near")
+    near = materialize(_gathered(search(unbounded, first=True), axes), "near")
     # A seeker that found fewer than k has already seen every row of the other groups.
-    kth = top_per_group(near, ["id"], ["squared"], k).filter(F.col("position") == k)
-    bounded = seekers.join(kth.select("id", F.col("squared").alias("reach")), "id")
-    further = search(bounded, first=False)
-
-    distance = F.rint(F.sqrt("squared") * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
-    found = near.unionByName(further).select("id", "neighbour", distance.alias("distance"))
-    best = top_per_group(found, ["id"], ["distance", "neighbour"], k)
-    answers = lookup(points, materialize(best.join(seekers, "id").drop("id"), "neighbours"), [*axes, "label"])
-    return answers.select(F.col("id").alias(key), "position", "neighbour", "distance")
+    kth = F.sort_array(F.col("found")["squared"])[k - 1]
+    further = search(near.filter(F.size("found") >= k).withColumn("reach", kth).drop("found"), first=False)
+
+    nearest = F.slice(F.sort_array(F.transform("found", _with_distance)), 1, k).alias("nearest")
+    best = materialize(_gathered(near.unionByName(further), axes).select(*axes, "label", nearest), "neighbours")
+    answers = lookup(points, best, [*axes, "label"]).select("id", F.posexplode("nearest").alias("place", "other"))
+    position = (F.col("place") + 1).alias("position")
+    return answers.select(F.col("id").alias(key), position, "other.neighbour", "other.distance")
