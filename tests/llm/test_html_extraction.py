@@ -55,6 +55,18 @@ def site(name, count):
         yield f"https://{name}.example/{number}", page, "\n\n".join([parts["title"], *(text for _, text in blocks)])
 
 
+def commented_page(number, comments):
+    """An unmarked page whose menu, article, comments and imprint are sibling divs, and its main text."""
+    title, *paragraphs = (prose(f"{number}/{part}", words) for part, words in enumerate([4, 60, 60]))
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    thread = "".join(
+        f"<div><div>{prose(f'{number} by {index}', 2)}</div><div>{prose(f'{number} on {index}', 12)}</div></div>"
+        for index in range(comments)
+    )
+    page = f"<div>{MENU}</div><h1>{title}</h1><div>{body}</div>{thread}<div>{prose(0, 200)}</div>"
+    return page, "\n\n".join([title, *paragraphs])
+
+
 @pytest.mark.parametrize(
     ("samples", "expression"),
     [
@@ -91,6 +103,16 @@ def test_wrappers_cover_all_pages_however_stored_and_read_new_ones(spark):
     assert extract_main_text(pages(spark, [new[:2]]), wrappers=wrappers).first().text == new[2]
 
 
+@pytest.mark.parametrize("seen", [(1, 2, 3), (900, 1000, 950)])
+@pytest.mark.parametrize("comments", [5, 1000])
+def test_the_number_of_sibling_comments_does_not_change_the_text(seen, comments):
+    wrapper = reduce(generalise, [Page(commented_page(*sample)[0]).wrapper for sample in enumerate(seen)])
+    markup, text = commented_page(9, comments)
+    page = Page(markup)
+    blocks = article_blocks(generalise(load(dump(wrapper)), page.wrapper))
+    assert [page.blocks[block] for block in blocks] == text.split("\n\n")
+
+
 def test_supplied_pages(spark):
     folder = supplied_data("sf0.01")
     for page, row in zip(read_rows(folder, "pages"), in_order(page_texts(spark, folder), "page_id"), strict=True):

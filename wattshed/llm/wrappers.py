@@ -5,15 +5,19 @@ a surplus that repeats its neighbours becomes a repeated group, and any other su
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from operator import add
 
+import numpy as np
+
 TEXT = "#text"
 
-# The longest group whose repetition is looked for, and the most pairs of siblings that are aligned one by one.
+# The longest group whose repetition is looked for.
 _MAX_GROUP = 4
-_MAX_PAIRS = 2500
+# Two alike neighbours may be an article and its teaser; it takes this many to make a list.
+_LIST_RECORDS = 3
 
 Tally = Callable[[int, int], int]
 
@@ -125,24 +129,69 @@ def _alike(one: Term, other: Term) -> bool:
 
 
 def _best_pairs(left: list[Term], right: list[Term]) -> list[tuple[int, int]]:
-    """The matching of equal labels, in order, whose terms are most alike in structure and constant texts."""
-    scores = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    """The matching of equal labels, in order, whose terms are most alike in structure and constant texts.
+
+    Each left term is scored against all right ones at once, and two bits of each pair are kept for the way back.
+    """
+    labels = {term.label for term in left} & {term.label for term in right}
+    places, sizes = defaultdict(list), np.zeros(len(right))
+    for j, other in enumerate(right):
+        if other.label in labels:
+            sizes[j] = len(features := _features(other, with_texts=True))
+            for feature in features:
+                places[feature].append(j)
+    holders = {feature: np.array(found) for feature, found in places.items()}
+
+    scores, gains = np.zeros(len(right) + 1), []
     for i, one in enumerate(left):
-        for j, other in enumerate(right):
-            paired = scores[i][j] + 0.1 + _likeness(one, other, with_texts=True) if one.label == other.label else 0
-            scores[i + 1][j + 1] = max(paired, scores[i][j + 1], scores[i + 1][j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if scores[i][j] == scores[i - 1][j]:
-            i -= 1
-        elif scores[i][j] == scores[i][j - 1]:
+        if one.label in labels:
+            features = _features(one, with_texts=True)
+            found = np.concatenate([holders[feature] for feature in features if feature in holders])
+            shared = np.bincount(found, minlength=len(right))
+            paired = np.where(shared, scores[:-1] + 0.1 + shared / (len(features) + sizes - shared), 0)
+            above, scores = scores, np.zeros(len(scores))
+            np.maximum.accumulate(np.maximum(paired, above[1:]), out=scores[1:])
+            gains.append((i, *(np.packbits(scores[1:] > less).tobytes() for less in (above[1:], scores[:-1]))))
+
+    pairs, j = [], len(right) - 1
+    for i, needs_left, needs_right in reversed(gains):
+        while j >= 0 and needs_left[j // 8] & (bit := 128 >> j % 8):
+            is_pair = needs_right[j // 8] & bit
             j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
+            if is_pair:
+                pairs.append((i, j + 1))
+                break
     return pairs[::-1]
 
 
+def _slot_surplus(term: Term) -> int:
+    """By how many characters a term's slots outweigh its constant texts."""
+    return (term.chars if term.digest is None else -term.chars) + sum(map(_slot_surplus, term.body))
+
+
+def fold_lists(terms: list[Term]) -> list[Term]:
+    """Make each run of adjacent alike records one repeated term, if its length or most of its text has varied.
+
+    A record has several parts, as a comment has an author and a text. A run that never varied is left as it is,
+    because folding would turn the template's constant texts into slots.
+    """
+    runs: list[list[Term]] = []
+    for before, term in zip([None, *terms], terms):
+        if before and not term.joined and min(len(before.body), len(term.body)) > 1 and _alike(before, term):
+            runs[-1].append(term)
+        else:
+            runs.append([term])
+    for run in runs:
+        if len(run) >= _LIST_RECORDS and (
+            any(term.repeated for term in run) or all(_slot_surplus(term) > 0 for term in run)
+        ):
+            for repeat in run[1:]:
+                generalise(run[0], repeat, max)
+            run[0].repeated = True
+            del run[1:]
+    return [term for run in runs for term in run]
+
+
 def _fold_square(terms: list[Term], is_surplus: list[bool]) -> None:
     """If the terms end in two alike runs of which one had no counterpart, make them one repeated group."""
     for width in range(1, min(_MAX_GROUP, len(terms) // 2) + 1):
@@ -160,8 +209,6 @@ def _align(left: list[Term], right: list[Term], tally: Tally) -> list[Term]:
     labels = [term.label for term in left]
     if labels == [term.label for term in right] and (len(set(labels)) == len(labels) or all(map(_alike, left, right))):
         return [generalise(one, other, tally) for one, other in zip(left, right)]
-    if len(left) * len(right) > _MAX_PAIRS:
-        return repeated_group([*repeated_group(left), *repeated_group(right)], tally)
 
     terms: list[Term] = []
     is_surplus: list[bool] = []
@@ -181,4 +228,4 @@ def _align(left: list[Term], right: list[Term], tally: Tally) -> list[Term]:
     for index, term in enumerate(terms):
         term.optional |= is_surplus[index]
         term.joined &= index > 0 and terms[index - 1].repeated
-    return terms
+    return fold_lists(terms)
