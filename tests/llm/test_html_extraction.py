@@ -4,6 +4,7 @@ import html
 import random
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,28 @@ def test_the_number_of_sibling_comments_does_not_change_the_text(seen, comments)
     assert [page.blocks[block] for block in blocks] == text.split("\n\n")
 
 
+def assert_all_are_inferred_and_read(spark, samples):
+    table = pages(spark, [("https://large.example/", markup) for markup, _ in samples])
+    assert [row.n_pages for row in infer_wrappers(table).collect()] == [len(samples)]
+    assert [row.text for row in in_order(extract_main_text(table), "page_id")] == [text for _, text in samples]
+
+
+@pytest.mark.parametrize("counts", [(1000,) * 4, (700, 800, 900, 1000)])
+def test_a_host_whose_pages_all_have_thousands_of_terms(spark, counts):
+    samples = [commented_page(*sample) for sample in enumerate(counts)]
+    assert all(Page(markup).wrapper.size() > 2000 for markup, _ in samples)
+    assert_all_are_inferred_and_read(spark, samples)
+
+
+def test_each_of_a_hosts_many_layouts_has_its_template_found(spark):
+    samples = []
+    for name, number in product(map("".join, product("qxz", repeat=3)), range(4)):
+        markup, text = commented_page(f"{name}{number}", number)
+        directory = "".join(f"<div>{name} {entry}</div>" for entry in range(50))
+        samples.append((f'<div class="{name}">{markup}<div>{directory}</div></div>', text))
+    assert_all_are_inferred_and_read(spark, samples)
+
+
 def test_supplied_pages(spark):
     folder = supplied_data("sf0.01")
     for page, row in zip(read_rows(folder, "pages"), in_order(page_texts(spark, folder), "page_id"), strict=True):

@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from wattshed.llm.batches import annotate, map_groups, map_rows
 from wattshed.llm.columns import other_columns, spare_name, text_of
 from wattshed.llm.html_pages import Page, article_blocks
-from wattshed.llm.wrappers import Term, dump, generalise, load
+from wattshed.llm.wrappers import Term, dump, fold_lists, generalise, load
 from wattshed.operators.joins import lookup
 from wattshed.sources.scratch import materialize
 
-MAX_WRAPPER_TERMS = 2000
-
 _SALTS = 64
 _TERMS_PER_TASK = 200_000
 _PARTS = "host string, shape long, wrapper string"
@@ -50,32 +48,29 @@ def _fold_by_shape(pages: Iterator[tuple]) -> Iterator[tuple]:
     yield from ((*key, dump(wrapper)) for key, wrapper in folded.items())
 
 
-def _merged(parts: Iterable[tuple], max_terms: int) -> str | None:
-    """Align wrappers one after another, passing over any that would make the result too large."""
-    stored = None
-    for _, equals in groupby(parts, itemgetter(0)):
-        wrapper = reduce(generalise, (load(part) for _, part in equals))
-        wrapper = generalise(load(stored), wrapper) if stored else wrapper
-        if wrapper.size() <= max_terms:
-            stored = dump(wrapper)
-    return stored
+def _with_lists_folded(term: Term) -> Term:
+    term.body = fold_lists(list(map(_with_lists_folded, term.body)))
+    return term
 
 
-def infer_wrappers(
-    pages: DataFrame, url: str = "url", html: str = "html", max_terms: int = MAX_WRAPPER_TERMS
-) -> DataFrame:
+def _merged(parts: Iterable[tuple]) -> str:
+    """Align wrappers one after another. Those of one structure come together first, to show which texts vary."""
+    shapes = (reduce(generalise, (load(part) for _, part in equals)) for _, equals in groupby(parts, itemgetter(0)))
+    return dump(reduce(generalise, map(_with_lists_folded, shapes)))
+
+
+def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One row per ``host``: its ``wrapper`` as JSON, the same as a readable ``expression``, and its ``n_pages``.
 
-    A structure that would take a wrapper beyond ``max_terms`` is left out of it. Its pages are still extracted
-    whole, since reading a page aligns it with the wrapper anew.
+    Every page takes part, whatever its size. Lists of records are folded, and each further layout adds its own
+    elements to the wrapper as optional ones.
     """
 
     def merge_salt(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
-        if stored := _merged(parts, max_terms):
-            yield *key, stored
+        yield *key, _merged(parts)
 
     def merge_host(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
-        wrapper = load(stored := _merged(parts, max_terms))
+        wrapper = load(stored := _merged(parts))
         yield *key, stored, wrapper.expression(), wrapper.pages
 
     hosted = pages.select(host_of(text_of(url)).alias("host"), text_of(html).alias("html"))

@@ -209,15 +209,27 @@ def _filled_slots(term: Term) -> Iterator[Term]:
             yield from _filled_slots(inner)
 
 
+def _layout_pages(wrapper: Term) -> int:
+    """How many pages are laid out like the one being read: those that have a text where its longest varying one is."""
+    # Copies of one page also make a slot of their paragraphs, but all put the same number of characters into it.
+    varying = [
+        slot
+        for slot in _filled_slots(wrapper)
+        if slot.digest is None and (slot.count == slot.pages or slot.chars % slot.pages)
+    ]
+    return max(varying, key=lambda slot: (slot.chars - slot.link_chars) / slot.pages, default=wrapper).pages
+
+
 def article_blocks(wrapper: Term) -> list[int]:
     """The article's blocks, in order, of the page that was last aligned with its host's wrapper.
 
     The article is the innermost element that holds most of the host's varying, unlinked text. A repeated record,
     such as a comment, counts only once. Within the article, constant texts, lists of links and chrome are left out.
     """
+    template_pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * _layout_pages(wrapper))
 
     def is_template(slot: Term) -> bool:
-        return slot.digest is not None and slot.pages >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * wrapper.pages)
+        return slot.digest is not None and slot.pages >= template_pages
 
     def weight(term: Term) -> float:
         if term.blocks:

@@ -8,7 +8,8 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from operator import add
+from heapq import merge
+from operator import add, attrgetter
 
 import numpy as np
 
@@ -220,7 +221,8 @@ def _align(left: list[Term], right: list[Term], tally: Tally) -> list[Term]:
 
     next_left = next_right = 0
     for i, j in [*_best_pairs(left, right), (len(left), len(right))]:
-        for term in [*left[next_left:i], *right[next_right:j]]:
+        # Merging by label puts a host's layouts in one order whichever came first, so that they can be paired later.
+        for term in merge(left[next_left:i], right[next_right:j], key=attrgetter("label")):
             append(term, True)
         if i < len(left):
             append(generalise(left[i], right[j], tally), False)
