@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order, plan_of
 from tests.support import settings, supplied_data
+from wattshed.llm.deadlines import schedule_by_halving
 from wattshed.llm.mixing import mix_sources
 from wattshed.llm.pfair import Pfair
 from wattshed.llm.queries import mixing_schedule
@@ -94,13 +95,35 @@ def test_default_weights_thin_a_hot_source_and_use_up_the_others(spark, as_if_la
         assert in_order(mix_sources(docs.repartition(5))) == rows
 
 
-def test_more_sources_than_lanes_are_pooled(spark):
+def test_many_small_sources_together_keep_pace_with_a_large_one(spark):
     docs = corpus(spark, {"large": 100, **{f"s{index}": 1 for index in range(100)}})
     mix = the_mix(mix_sources(docs, smoothing=1, max_lanes=1).collect())
     assert len(mix) == 200
     assert_within_a_block([row.source == "large" for row in mix], {True: 0.5, False: 0.5})
 
 
+def test_each_of_over_a_thousand_sources_keeps_its_own_weight(spark):
+    shares = {f"s{index}": 2 + index % 3 for index in range(1100)} | {"bulk": 1}
+    sizes = dict.fromkeys(shares, 2) | {"bulk": 3000}
+    total = sum(shares.values())
+    rows = mix_sources(corpus(spark, sizes), shares).collect()
+    assert len(rows) == sum(sizes.values())
+    assert all(row.weight == pytest.approx(shares[row.source] / total) for row in rows)
+    order = [row.source for row in the_mix(rows)]
+    assert len(order) > len(shares)
+    assert_within_a_block(order, {name: share / total for name, share in shares.items()})
+
+
+def test_halving_gives_the_sequential_schedule_across_slices(spark):
+    draw = random.Random(0)
+    shares = [draw.randint(1, 4 ** draw.randint(1, 6)) for _ in range(40)]
+    weights = {lane: Fraction(share, sum(shares)) for lane, share in enumerate(shares)}
+    order = simulate(weights, {lane: math.ceil(1500 * weight) for lane, weight in weights.items()})
+    expected = [(lane, order[:slot].count(lane), slot) for slot, lane in enumerate(order)]
+    lanes = local_frame(spark, enumerate(shares), "lane long, share long")
+    assert in_order(schedule_by_halving(lanes, sum(shares), len(order), slice_rows=300), "slot") == expected
+
+
 def test_unweighted_sources_odd_keys_clashing_columns_and_no_rows(spark):
     rows = [(None, "a"), (None, "a"), (1, None), (1, None), (2, "other")]
     docs = local_frame(spark, rows, "doc_id long, source string").withColumns({"slot": F.lit("x"), "_lane": F.lit(3)})

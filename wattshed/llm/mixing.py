@@ -6,20 +6,21 @@ than one block away from its weight.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.columns import column, other_columns, spare_name
+from wattshed.llm.deadlines import schedule_by_halving
 from wattshed.llm.numbering import number_within, shuffled_order
-from wattshed.llm.pfair import Pfair, quotient
+from wattshed.llm.pfair import Pfair, deadline, quotient, release
+from wattshed.operators.ordered import number_rows
 from wattshed.sources.scratch import materialize
+from wattshed.sources.tables import local_frame
 
 MAX_LANES = 1000
 
-_NO_LANE = -1
-
 
 def _source_name(source: Column) -> Column:
     """A source as a text that is never null, so that it can be joined on."""
@@ -30,32 +31,40 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | None, sm
     if weights is None:
         smoothed = F.pow("size", smoothing)
         rows, total = sources.agg(F.sum("size"), F.sum(smoothed)).first()
-        weight = F.least("size", smoothed * F.lit(rows) / F.lit(total))
+        weighted = sources.withColumn("weight", F.least("size", smoothed * F.lit(rows) / F.lit(total)))
     else:
-        entries = [part for name, value in weights.items() for part in (_source_name(F.lit(name)), F.lit(float(value)))]
-        weight = F.try_element_at(F.create_map(*entries), F.col("name"))
-    return sources.withColumn("weight", weight).filter(F.col("weight") > 0)
-
-
-def _with_lanes(sources: DataFrame, max_lanes: int) -> DataFrame:
-    """Number the heaviest sources by name. All others get the ``lane`` after theirs."""
-    names = sorted(row["name"] for row in sources.orderBy(F.desc("weight"), "name").take(max_lanes))
-    place = F.array_position(F.lit(names).cast("array<string>"), F.col("name"))
-    return sources.withColumn("lane", F.when(place > 0, place - 1).otherwise(len(names)).cast("int"))
+        entries = [(name, float(value)) for name, value in weights.items()]
+        given = local_frame(sources.sparkSession, entries, "name string, weight double")
+        weighted = sources.join(given.withColumn("name", _source_name(F.col("name"))), "name")
+    return weighted.filter(F.col("weight") > 0)
 
 
-def _whole_shares(weights: Sequence[float]) -> list[int]:
-    """Weights as whole numbers of about twelve digits in all, in which decimals, thirds and sixteenths are exact."""
-    scale = 3600 * 10 ** (8 - math.floor(math.log10(sum(weights) or 1)))
-    return [max(1, round(weight * scale)) for weight in weights]
+def _lanes(sources: DataFrame, block_rows: int) -> DataFrame:
+    """Each source's ``lane`` in the order of the names, its number of full ``blocks``, and its ``share``.
 
-
-def _filled_slots(spark: SparkSession, pfair: Pfair, blocks: Sequence[int]) -> DataFrame:
-    """The schedule up to the first slot whose lane has run out of ``blocks``."""
-    schedule = materialize(pfair.schedule(spark, pfair.slots_to_exhaust(blocks)), "schedule")
-    is_unfilled = F.col("block") >= F.get(F.lit(blocks).cast("array<long>"), "lane")
-    horizon = schedule.filter(is_unfilled).agg(F.min("slot")).first()[0] or 0
-    return schedule.filter(F.col("slot") < horizon)
+    Shares are whole numbers of about twelve digits in all, in which decimals, thirds and sixteenths are exact.
+    """
+    # Rounding keeps the order of a floating-point sum from deciding the scale at a power of ten.
+    digits = math.floor(round(math.log10(sources.agg(F.sum("weight")).first()[0] or 1), 9))
+    share = F.greatest(F.lit(1), F.rint(F.col("weight") * float(3600 * 10 ** (8 - digits))).cast("long"))
+    shared = sources.select("name", quotient(F.col("size"), block_rows).alias("blocks"), share.alias("share"))
+    return number_rows(shared, ["name"], "lane", after=-1)
+
+
+def _filled_slots(lanes: DataFrame, max_lanes: int) -> tuple[DataFrame, int]:
+    """The schedule up to the first slot whose lane has run out of ``blocks``, and the total of the shares."""
+    scarcest = F.min_by(F.struct("blocks", "share"), (F.col("blocks") + 1) / F.col("share"))
+    count, total, scarcest = lanes.agg(F.count("*"), F.coalesce(F.sum("share"), F.lit(1)), scarcest).first()
+    slots = -(-(scarcest.blocks + 1) * total // scarcest.share) if count else 0
+    if count > max_lanes:
+        schedule = schedule_by_halving(lanes, total, slots)
+    else:
+        shares = [share for _, share in sorted(lanes.select("lane", "share").collect())]
+        schedule = Pfair(shares).schedule(lanes.sparkSession, slots)
+    schedule = materialize(schedule, "schedule")
+    unfilled = schedule.join(lanes.withColumnRenamed("blocks", "block"), ["lane", "block"], "left_semi")
+    horizon = unfilled.agg(F.min("slot")).first()[0] or 0
+    return schedule.filter(F.col("slot") < horizon), total
 
 
 def mix_sources(
@@ -73,7 +82,8 @@ def mix_sources(
 
     Without ``weights``, a source's share follows its size to the power ``smoothing``, but is no more than it can give
     without repeats: large sources are thinned and small ones are used up. No weight is too small to be scheduled.
-    Of more than ``max_lanes`` sources, the lightest are scheduled as one, with the sum of their weights.
+    Every source has its own lane. Up to ``max_lanes`` of them are scheduled in frames and more by halving, which
+    changes the cost but not the result.
 
     The added columns are the scheduled ``weight``, the row's ``block`` of ``block_rows`` rows in its source, that
     block's ``release``, ``deadline`` and ``slot``, the row's ``position``, and ``in_mix``. The mix lasts until a source
@@ -88,35 +98,33 @@ def mix_sources(
         raise ValueError("Weights must be 0 or more, and at least one above 0")
     spark = docs.sparkSession
     named = docs.groupBy(_source_name(column(source)).alias("name")).agg(F.count("*").alias("size"))
-    sources = _with_lanes(_weighted(materialize(named, "sources"), weights, smoothing), max_lanes)
-    lanes = sorted(sources.groupBy("lane").agg(F.sum("weight"), F.sum("size")).collect())
-    pfair = Pfair(_whole_shares([weight for _, weight, _ in lanes]))
-    schedule = _filled_slots(spark, pfair, [size // block_rows for _, _, size in lanes])
-
-    name, lane, stretch, rank, turns = (spare_name(docs, stem) for stem in ("name", "lane", "part", "rank", "turns"))
-    # The broadcast has a row for each of the given weights at most, or else for each lane.
-    listed, other_lane = (sources, _NO_LANE) if weights else (sources.filter(F.col("lane") < max_lanes), max_lanes)
-    lane_of = F.broadcast(listed.select("name", "lane").toDF(name, lane))
-    rows = docs.join(lane_of, _source_name(column(source)) == F.col(name), "left")
-    rows = rows.withColumn(lane, F.coalesce(lane, F.lit(other_lane)))
-    rows = number_within(rows, lane, shuffled_order(spark, column(key), seed=seed), rank, stretch)
-
-    # Numbering has dealt the rows by lane and stretch, so each stretch is sent its slots and the rows stay put.
-    block = quotient(F.col(rank), block_rows)
-    wanted = rows.select(lane, stretch, block).toDF("lane", "stretch", "block").join(schedule, ["lane", "block"])
-    slots = F.struct(F.min("block").alias("first"), F.sort_array(F.collect_set("slot")).alias("slots"))
-    by_stretch = wanted.groupBy("lane", "stretch").agg(slots).toDF(lane, stretch, turns)
+    lanes = _lanes(_weighted(materialize(named, "sources"), weights, smoothing), block_rows)
+    schedule, total = _filled_slots(lanes, max_lanes)
 
+    name, stretch, rank, turns = (spare_name(docs, stem) for stem in ("name", "part", "rank", "turns"))
+    rows = docs.withColumn(name, _source_name(column(source)))
+    rows = number_within(rows, name, shuffled_order(spark, column(key), seed=seed), rank, stretch)
+
+    # Numbering has dealt the rows by source and stretch, so each stretch is sent its share and slots and they stay put.
+    block = quotient(F.col(rank), block_rows)
+    spans = rows.groupBy(name, stretch).agg(F.min(block), F.max(block)).toDF("name", "stretch", "first", "last")
+    wanted = spans.join(lanes, "name").withColumn("block", F.explode(F.sequence("first", "last")))
+    served = wanted.join(schedule, ["lane", "block"], "left")
+    sent = F.min("share").alias("share"), F.min("first").alias("first")
+    slots = F.struct(*sent, F.sort_array(F.collect_list("slot")).alias("slots"))
+    by_stretch = served.groupBy("name", "stretch").agg(slots).toDF(name, stretch, turns)
+
+    share = F.col(turns)["share"]
     slot = F.get(F.col(turns)["slots"], (block - F.col(turns)["first"]).cast("int"))
     added = {
-        "weight": F.zeroifnull(pfair.weight(F.col(lane))),
-        "block": F.when(F.col(lane) != _NO_LANE, block),
-        "release": pfair.release(F.col(lane), block),
-        "deadline": pfair.deadline(F.col(lane), block),
+        "weight": F.zeroifnull(share / total),
+        "block": F.when(share.isNotNull(), block),
+        "release": release(block, share, total),
+        "deadline": deadline(block, share, total),
         "slot": slot,
         "position": slot * block_rows + F.col(rank) % block_rows,
         "in_mix": slot.isNotNull(),
     }
-    return rows.join(by_stretch.hint("shuffle_hash"), [lane, stretch], "left").select(
+    return rows.join(by_stretch.hint("shuffle_hash"), [name, stretch], "left").select(
         *map(column, other_columns(docs, added)), *[value.alias(label) for label, value in added.items()]
     )

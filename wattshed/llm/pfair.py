@@ -32,6 +32,21 @@ def _product(one: Column, other: Column | int) -> Column:
     return one.cast("decimal(18)") * F.lit(other).cast("decimal(18)")
 
 
+def release(block: Column, share: Column, total: int) -> Column:
+    """The first slot that a block may take in a lane with this share of the total."""
+    return quotient(_product(block, total), share)
+
+
+def deadline(block: Column, share: Column, total: int) -> Column:
+    """The slot after the last that a block may take in a lane with this share of the total."""
+    return quotient(_product(block + 1, total) + (share - 1), share)
+
+
+def released_before(slot: Column, share: Column, total: int) -> Column:
+    """How many blocks a lane with this share of the total releases before a slot."""
+    return quotient(_product(slot, share) + (total - 1), total)
+
+
 class Pfair:
     """Lanes, numbered from 0, whose weights are in proportion to positive whole ``shares`` that total below 10^18."""
 
@@ -39,22 +54,13 @@ class Pfair:
         self.shares, self.total = list(shares), sum(shares) or 1
         self._shares = F.lit(self.shares).cast("array<long>")
 
-    def weight(self, lane: Column) -> Column:
-        """A lane's share of all slots; null if there is no such lane."""
-        return F.get(self._shares, lane) / self.total
-
     def release(self, lane: Column, block: Column) -> Column:
         """The first slot that a block may take."""
-        return quotient(_product(block, self.total), F.get(self._shares, lane))
+        return release(block, F.get(self._shares, lane), self.total)
 
     def deadline(self, lane: Column, block: Column) -> Column:
         """The slot after the last that a block may take."""
-        share = F.get(self._shares, lane)
-        return quotient(_product(block + 1, self.total) + (share - 1), share)
-
-    def slots_to_exhaust(self, blocks: Sequence[int]) -> int:
-        """A number of slots within which some lane is asked for more than its ``blocks``."""
-        return min((-(-(count + 1) * self.total // share) for count, share in zip(blocks, self.shares)), default=0)
+        return deadline(block, F.get(self._shares, lane), self.total)
 
     def _block(self, lane: Column, number: Column) -> Column:
         return F.struct(self.deadline(lane, number), lane, self.release(lane, number), number).cast(_BLOCK)
@@ -63,7 +69,7 @@ class Pfair:
         return self._block(block["lane"], block["number"] + 1)
 
     def _released_before(self, slot: Column, share: Column) -> Column:
-        return quotient(_product(slot, share) + (self.total - 1), self.total)
+        return released_before(slot, share, self.total)
 
     def _backlogs(self, start: Column, end: Column) -> Column:
         """The backlog's ``size`` wherever it may be least: at the ``slot`` of each release from start, and at end."""
