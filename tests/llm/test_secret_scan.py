@@ -18,7 +18,7 @@ FORMS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "
 
 def spans_by_form(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -39,6 +39,14 @@ def test_forms_match_a_plain_search(spark, tmp_path):
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in wanted) for kind, *_ in FORMS)
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = ["😀 passwd=hunter22", f'token = "{"0a" * 12}"', "secret: qZ8xK2vB9mW4tY7rL1pD5hG3", "password=short"]
+    rows = in_order(secret_spans(spark, write_corpus(tmp_path, texts)))
+    wanted = ["assign:2:17", "assign:0:33,hex:9:33", "assign:0:32", ""]
+    assert [row.spans for row in rows] == wanted
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in wanted]
+
+
 def test_random_strings_are_found_without_a_label(spark):
     draw = random.Random(2)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(20, 60))) for _ in range(300)]

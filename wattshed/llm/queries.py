@@ -27,12 +27,15 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many secrets of each kind it has and where. The digest covers those found by their form."""
+    """Per document, how many secrets of each kind it has and where. The digest covers those found by their form.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(_texts(spark, data_dir), keep=["doc_id"]).select(
+    return find_secrets(_texts(spark, data_dir), with_names=True, keep=["doc_id"]).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(span_list(F.filter("secrets", lambda span: span.kind != "random")), 256).alias("base_sha256"),

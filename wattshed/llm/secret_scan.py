@@ -75,18 +75,21 @@ def _is_known(match: re.Match) -> bool:
     return bool(labelled or _HARMLESS.fullmatch(_UUID.sub("", match[0].rstrip("="))))
 
 
-def _scan(texts: pa.Array, min_length: int, is_random: Callable[[str], bool]) -> list[list[dict]]:
-    found: list[dict[Span, list[str]]] = [{} for _ in range(len(texts))]
+def _scan(texts: pa.Array, min_length: int, is_random: Callable[[str], bool], with_names: bool) -> list[list[dict]]:
+    # Per secret, each kind that it is of and where that kind's span starts.
+    found: list[dict[Span, list[tuple[str, int]]]] = [{} for _ in range(len(texts))]
     for kind, (pattern, least) in _FORMS.items():
         for row, match in _matches(texts, pattern):
             if len(match[1]) >= least:
-                found[row].setdefault(match.span(1), []).append(kind)
+                found[row].setdefault(match.span(1), []).append((kind, match.start(0 if with_names else 1)))
     for row, match in _matches(texts, rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"):
         if match.span() not in found[row] and not _is_known(match) and is_random(match[0]):
-            found[row][match.span()] = ["random"]
+            found[row][match.span()] = [("random", match.start())]
 
-    def in_order(spans: dict[Span, list[str]]) -> list[dict]:
-        listed = [{"kind": kind, "start": start, "end": end} for (start, end), kinds in spans.items() for kind in kinds]
+    def in_order(spans: dict[Span, list[tuple[str, int]]]) -> list[dict]:
+        listed = [
+            {"kind": kind, "start": start, "end": end} for (_, end), kinds in spans.items() for kind, start in kinds
+        ]
         return sorted(listed, key=lambda span: (span["start"], KINDS.index(span["kind"])))
 
     return list(map(in_order, found))
@@ -99,6 +102,7 @@ def find_secrets(
     vocabulary: str | None = None,
     min_length: int = 20,
     max_chars_per_token: float = 1.9,
+    with_names: bool = False,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` in code points of each, by start and then kind.
@@ -106,6 +110,7 @@ def find_secrets(
     The kinds are 'assign' (the value given to a password, secret, token or API key), 'access' (an access key id),
     'hex' (24 or more lower-case hex digits) and 'random' (any other string of ``min_length`` or more characters that
     fails the token test under the tiktoken rank file ``vocabulary``). Spans of different kinds may overlap.
+    ``with_names`` makes an 'assign' span the whole assignment, from the name to the end of the value.
 
     Null and empty texts have no secrets, and texts of any length are scanned whole. Every row is kept, repeats
     included, with its ``keep`` columns (all by default) other than an earlier ``secrets``. Nothing is shuffled.
@@ -121,7 +126,7 @@ def find_secrets(
             pieces = (string[first : first + _PIECE_CHARS] for first in range(0, len(string), _PIECE_CHARS))
             return len(string) <= max_chars_per_token * sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
 
-        return lambda texts: [_scan(texts, min_length, is_random)]
+        return lambda texts: [_scan(texts, min_length, is_random, with_names)]
 
     return annotate(docs, [text_of(text)], "secrets array<struct<kind string, start long, end long>>", start, keep)
 
