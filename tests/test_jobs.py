@@ -85,6 +85,51 @@ class TestExtract:
         assert_rows(summary, [("a", "landed"), (too_long, "failed"), ("z", "landed")])
         assert_rows(table(spark, f"{zones.lake}/raw", "raw_z"), [(1,)])
 
+    def test_more_layouts_take_no_more_jobs(self, spark, zones):
+        def jobs(layouts):
+            for number in range(layouts):
+                Path(zones.raw, f"{number}.csv").write_text(f"c{number}\n" + "1\n" * (number % 2))
+            group = f"{zones.root} {layouts}"
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+            try:
+                assert run_extract(spark, zones).filter("status = 'landed'").count() == layouts
+            finally:
+                spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+        assert jobs(10) + 10 > jobs(40)
+
+    def test_tasks_and_sparks_writer_give_equal_tables_and_replace_each_other(self, spark, zones, monkeypatch):
+        contents = {
+            "numbers": "i,l,d,s\n+7,+2147483648,1e999,+x\n-007,-9223372036854775808,+.5,\n,,5.\n0,1,-1E-999,\"\"\n1",
+            "wide": f"d\n{'9' * 30}\n0.1000000000000000055511151231257827\n4.9e-324\n{'0' * 30}1",
+            "padded": f"i\n{'0' * 30}1\n-0",
+            "names": 'a,A,,"b. c",table\n1,2,3,4,5',
+            "header": "x,y",
+            "blocks": "n\n" + "\n".join(map(str, range(600))),
+        }
+
+        def landed():
+            run_extract(spark, zones)
+            places = [(zone, f"raw_{name}") for zone in (zones.landed, f"{zones.lake}/raw") for name in contents]
+            return [(rows.dtypes, sorted(map(repr, rows.collect()))) for rows in (table(spark, *p) for p in places)]
+
+        for name, text in contents.items():
+            Path(zones.raw, f"{name}.csv").write_text(text)
+        by_tasks = landed()
+        assert tuples(table(spark, zones.landed, "raw_blocks")) == [(n,) for n in range(600)]
+        with monkeypatch.context() as patch:
+            patch.setattr("wattshed.plans.extract.SMALL_TABLE_FIELDS", -1)
+            assert landed() == by_tasks
+        assert landed() == by_tasks
+
+    def test_a_mounted_lake_that_cannot_be_written_is_logged_and_tried_again(self, spark, zones, caplog):
+        deliver(zones, "a.csv", "Alpha,One,180")
+        Path(zones.lake).write_text("not a folder")
+        for _ in range(2):
+            assert run_extract(spark, zones, only_changed=True).first().status == "landed"
+        assert f"Publishing the raw zone to {zones.lake}/raw failed" in caplog.text
+
     def test_the_lake_is_optional(self, spark, zones, caplog):
         deliver(zones, "a.csv", "Alpha,One,180")
         run_extract(spark, Zones(zones.root))

@@ -1,14 +1,19 @@
 """Extract: land every CSV dataset of the raw folder, uncleaned, as its own Parquet table, and publish the raw zone.
 
-Small files are read, checked and typed together and written with one Spark job per distinct list of columns and
-types, however many files share it. Each large dataset gets a job of its own.
+Small files are read, checked and typed together. In mounted folders the tasks of one Spark job write them all,
+whatever their columns. In other stores, and for files of many rows, there is one job per distinct list of columns
+and types, however many files share it. Each large dataset gets a job of its own.
 """
 
+import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,7 @@ from wattshed.sources.csv_records import CsvScan, check_files, column_types, dat
 from wattshed.sources.datasets import BrokenCsvError, CsvParser, Dataset, list_datasets, parse_csv, signature
 from wattshed.sources.scratch import materialize, scratch_folder
 from wattshed.sources.sinks import TABLE, replace_table, replace_tables
+from wattshed.sources.small_tables import has_other_files, parquet_bytes, replace_file, typed_table
 from wattshed.sources.tables import local_frame
 from wattshed.sources.zones import LAKE_SETTING, RAW_PREFIX, Zones
 
@@ -31,6 +37,11 @@ log = logging.getLogger(__name__)
 SUMMARY_SCHEMA = "dataset string, status string, encoding string, row_count long, column_count int"
 PREVIEW_ROWS = 3
 
+# A table with more fields than this, over all its rows, is left to Spark's writer, which shares it among tasks.
+SMALL_TABLE_FIELDS = 2_000_000
+
+_OUTCOME_SCHEMA = f"`{TABLE}` string, zone_error string, lake_error string"
+
 
 class NoCsvFileError(FileNotFoundError):
     """The raw folder holds nothing to extract."""
@@ -86,6 +97,10 @@ def _dataset_name() -> Column:
     return F.regexp_replace("file_name", r"\.csv\z", "")
 
 
+def _table_name() -> Column:
+    return F.concat(F.lit(RAW_PREFIX), _dataset_name())
+
+
 def _log_previews(scan: CsvScan) -> None:
     if log.isEnabledFor(logging.INFO):
         preview = F.array_join(F.slice(csv.split_records(F.col("text")), 2, PREVIEW_ROWS), "\n").alias("preview")
@@ -95,14 +110,67 @@ def _log_previews(scan: CsvScan) -> None:
             log.info("%s (%s): %d rows, %d columns\n%s", *row)
 
 
-def _layouts(scan: CsvScan) -> list[_Layout]:
-    """Infer each file's types and stage the parsed records by layout, so that a layout's writes read only its own."""
-    spark = scan.files.sparkSession
+def _typed_files(scan: CsvScan) -> DataFrame:
+    """Each sound file with its table, its ``row_count``, its ``columns`` with inferred types, and their ``layout``."""
     columns = F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type"))).alias("columns")
     files = column_types(scan.blocks).groupBy("file_name").agg(columns)
     files = files.join(scan.files.filter(F.isnull("fault")).select("file_name", "row_count"), "file_name")
-    table = F.concat(F.lit(RAW_PREFIX), _dataset_name())
-    files = materialize(files.withColumns({"layout": F.md5(F.to_json("columns")), TABLE: table}), "layouts")
+    return materialize(files.withColumns({"layout": F.md5(F.to_json("columns")), TABLE: _table_name()}), "layouts")
+
+
+def _write_tables(batches: Iterator[pa.RecordBatch], zone: str, lake: str | None) -> Iterator[tuple]:
+    """Write and publish the tables whose blocks pass by in order, and give each one's name and its two errors."""
+    blocks = (block for batch in batches for block in zip(batch[TABLE].to_pylist(), batch["columns"], batch["records"]))
+    for table, own in groupby(blocks, itemgetter(0)):
+        if any(has_other_files(target, table) for target in (zone, lake) if target):
+            continue
+        _, layouts, records = zip(*own)
+        names, kinds = zip(*map(itemgetter("column_name", "data_type"), json.loads(layouts[0].as_py())))
+        rows = typed_table(pa.concat_arrays([block.values for block in records]), unique_names(names), kinds)
+        content = parquet_bytes(rows)
+        error = replace_file(content, zone, table)
+        yield table, error, replace_file(content, lake, table) if lake and not error else None
+
+
+def _land_in_tasks(scan: CsvScan, files: DataFrame, zone: str, publisher: _Publisher) -> DataFrame:
+    """Write and publish the small tables in one job, and list them, with the ``zone_error`` of those not saved.
+
+    Tables are left out unless zone and lake are mounted folders, and so are those that Spark's writer wrote last,
+    since only it clears away their earlier parts.
+    """
+    spark = files.sparkSession
+    folder, lake = filesystem.mounted_path(spark, zone), None
+    if folder is None or (publisher.lake and not (lake := filesystem.mounted_path(spark, publisher.lake))):
+        return local_frame(spark, [], _OUTCOME_SCHEMA)
+    lake = None if publisher.has_failed else lake
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(_write_tables(batches, folder, lake), 1024):
+            columns = [pa.array(values, pa.string()) for values in zip(*some)]
+            yield pa.RecordBatch.from_arrays(columns, [TABLE, "zone_error", "lake_error"])
+
+    small = files.filter(F.col("row_count") * F.size("columns") <= SMALL_TABLE_FIELDS)
+    small = small.select("file_name", TABLE, F.to_json("columns").alias("columns"))
+    # Repeated headers compress so well that Spark would take the files for small enough to broadcast.
+    blocks = scan.blocks.join(small.hint("merge"), "file_name").repartition(shuffle_partitions(spark), TABLE)
+    records = F.filter(csv.split_records(F.col("text")), lambda _, index: F.col("first_record_no") + index > 0)
+    records = F.transform(records, lambda record: csv.split_fields(record))
+    blocks = blocks.sortWithinPartitions(TABLE, "first_record_no").select(TABLE, "columns", records.alias("records"))
+    outcomes = materialize(blocks.mapInArrow(write, _OUTCOME_SCHEMA), "outcomes")
+
+    for table, error in outcomes.select(TABLE, "zone_error").dropna().toLocalIterator():
+        log.warning("Saving %s failed: %s", table, error)
+    if unpublished := outcomes.select("lake_error").dropna().first():
+        publisher.has_failed = True
+        log.error("Publishing the raw zone to %s failed: %s", publisher.lake, unpublished.lake_error)
+    return outcomes
+
+
+def _layouts(scan: CsvScan, files: DataFrame) -> list[_Layout]:
+    """Stage the files' parsed records by layout, so that a layout's writes read only its own."""
+    spark = files.sparkSession
+    if files.isEmpty():
+        return []
 
     staged, order = scratch_folder(spark, "staged"), ("layout", TABLE, "first_record_no")
     blocks = lookup(scan.blocks, files.select("file_name", "layout", TABLE), ["file_name"])
@@ -120,10 +188,14 @@ def _layouts(scan: CsvScan) -> list[_Layout]:
 def _land_small(scan: CsvScan, zone: str, publisher: _Publisher) -> DataFrame:
     scan.log_faults()
     _log_previews(scan)
-    outcomes = run_concurrently(scan.files.sparkSession, lambda layout: layout.land(zone, publisher), _layouts(scan))
-    unsaved = [table.removeprefix(RAW_PREFIX) for outcome in outcomes for table in outcome]
-    has_landed = F.col("fault").isNull() & ~_dataset_name().isin(unsaved)
-    return scan.files.select(
+    spark, files = scan.files.sparkSession, _typed_files(scan)
+    written = _land_in_tasks(scan, files, zone, publisher)
+    layouts = _layouts(scan, files.join(written, TABLE, "left_anti"))
+    outcomes = run_concurrently(spark, lambda layout: layout.land(zone, publisher), layouts)
+    unsaved = local_frame(spark, [(table,) for outcome in outcomes for table in outcome], "unsaved string")
+    unsaved = unsaved.union(written.filter(F.isnotnull("zone_error")).select(TABLE))
+    has_landed = F.isnull("fault") & F.isnull("unsaved")
+    return scan.files.join(unsaved, F.col("unsaved") == _table_name(), "left").select(
         _dataset_name().alias("dataset"),
         F.when(has_landed, "landed").otherwise("failed").alias("status"),
         "encoding",

@@ -14,6 +14,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from wattshed.session import SPARK_ERRORS
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -70,6 +72,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it lies in a store that only Spark's connectors reach."""
+    try:
+        uri = qualified(spark, path)
+    except SPARK_ERRORS:
+        return None
+    return uri.removeprefix("file:") if re.match("file:/(?!/)", uri) else None
+
+
 def _ask_all(spark: SparkSession, statuses: JavaObject, getter: str) -> list[str]:
     """What a getter says of every file status. The JVM runs the loop, unless the statuses' class is not public."""
     commons = spark._jvm.org.apache.commons
