@@ -17,6 +17,7 @@ from wattshed.operators.neighbours import nearest_of_other_groups
 from wattshed.operators.ordered import as_of_join, exact_quantiles, number_rows, running
 from wattshed.operators.sampling import sample_per_group
 from wattshed.operators.typos import one_edit_pairs
+from wattshed.sources.scratch import materialize
 from wattshed.sources.tables import local_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -183,3 +184,26 @@ def test_nearest_neighbours_are_exact(spark, rng, monkeypatch, shape, max_depth)
         expected += [(key, place, other, distance) for place, (distance, other) in enumerate(others[:5], 1)]
     table = local_frame(spark, rows, "key long, g string, x double, y double")
     assert_rows(nearest_of_other_groups(table, "key", "g", ["x", "y"], 5, cell_sizes=(50, 100)), expected)
+
+
+def test_nearest_neighbours_travel_in_blocks(spark, monkeypatch):
+    stored = []
+
+    def store_and_count(rows, label):
+        table = materialize(rows, label)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("wattshed.operators.neighbours.materialize", store_and_count)
+    line = spark.range(20_000, numPartitions=2).selectExpr("id AS key", "id % 2 AS g", "id AS x")
+    found = nearest_of_other_groups(line, "key", "g", ["x"], 1)
+    assert sorted(tuples(found)) == [(key, 1, abs(key - 1), 1.0) for key in range(20_000)]
+    assert sum(stored) < 1_000
+
+
+def test_nearest_neighbours_of_a_crowded_spot_and_of_repeated_rows(spark):
+    rows = spark.range(150_000, numPartitions=3).selectExpr("id AS key", "id % 2 AS g", "greatest(id, 140000) AS x")
+    found = nearest_of_other_groups(rows.union(rows.filter("key = 149999")), "key", "g", ["x"], 2)
+    crowd = found.filter("key <= 140000").groupBy("position", "neighbour", "distance").count()
+    assert_rows(crowd, [(1, 0, 0.0, 70_000), (2, 2, 0.0, 70_000), (1, 1, 0.0, 70_001), (2, 3, 0.0, 70_001)])
+    assert_rows(found.filter("key = 149999"), [(149_999, 1, 149_998, 1.0), (149_999, 2, 149_996, 3.0)] * 2)

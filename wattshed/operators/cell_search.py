@@ -1,15 +1,15 @@
 """What one task of the nearest-neighbour join does: search one cell's residents for the points that visit it."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
 from wattshed.operators.kdtree import Cell, KdTree, Visits, depth_for, place_in_run, squared_lengths
+from wattshed.operators.point_blocks import found_type
 
 _POINTS_PER_LEAF = 512
-_SEARCHED_AT_ONCE = 16_384
+_SAMPLED_ONE_IN = 6
+_SEARCHED_AT_ONCE = 8_192
+_SCORES_AT_ONCE = 2**17
 _SLACK = 1e-12
 
 
@@ -17,54 +17,96 @@ def _indices_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return pd.Series(values).groupby(values).indices
 
 
-class _Residents:
-    """A cell's points, divided again into small leaves and searched in the same two steps as the cells are."""
+def describe(number: int, points: np.ndarray) -> Cell:
+    """What a cell with these points holds."""
+    labels, counts = np.unique(points["label"], return_counts=True)
+    low, high = points["spot"].min(axis=0).tolist(), points["spot"].max(axis=0).tolist()
+    return Cell(number, low, high, int(labels[counts.argmax()]), len(points) - int(counts.max()))
+
 
-    def __init__(self, rows: pd.DataFrame, axes: list[str]):
-        self.axes, self.points = axes, np.ascontiguousarray(rows[axes])
-        self.labels, self.ids = rows["label"].to_numpy(), rows["id"].to_numpy()
-        self.tree = KdTree(self.points, depth_for(len(rows), _POINTS_PER_LEAF))
-        self.leaves = _indices_by_value(self.tree.locate(self.points))
-        self.tree.record(self._describe(number, members) for number, members in self.leaves.items())
+def can_be_found(points: np.ndarray, k: int) -> np.ndarray:
+    """Of the points at one spot, k per label and 2k in all are enough to offer every label its k least other keys."""
+    hashes = pd.util.hash_pandas_object(pd.DataFrame(points["spot"]), index=False)
+    spots = pd.factorize(hashes)[0]
+    is_needed = np.bincount(spots)[spots] <= k
+    crowded = np.flatnonzero(~is_needed)
+    crowded = crowded[points["id"][crowded].argsort()]
+    copies = pd.DataFrame(points["spot"][crowded], crowded)
+    axes = list(copies.columns)
+    copies = copies.assign(label=points["label"][crowded]).groupby([*axes, "label"], sort=False).head(k)
+    is_needed[copies.groupby(axes, sort=False).head(2 * k).index] = True
+    return is_needed
 
-    def _describe(self, number: int, members: np.ndarray) -> Cell:
-        labels, counts = np.unique(self.labels[members], return_counts=True)
-        low, high = self.points[members].min(axis=0), self.points[members].max(axis=0)
-        return Cell(number, low, high, labels[counts.argmax()], len(members) - counts.max())
 
-    def _shortlist(self, leaf: int, points: np.ndarray, labels: np.ndarray, reach: np.ndarray, k: int) -> Visits:
-        """Pair the points with those of a leaf that may count among their nearest.
+class _Leaf:
+    """A few residents, set up so that one matrix product gives all distances to them."""
 
-        One matrix product gives all distances, but only roughly, so the limits get a little slack.
+    def __init__(self, members: np.ndarray, residents: np.ndarray):
+        self.members, self.labels, self.origin = members, residents["label"][members], residents["spot"][members[0]]
+        offsets = residents["spot"][members] - self.origin
+        norms = squared_lengths(offsets)
+        self.weights = np.ascontiguousarray(np.vstack([-2 * offsets.T, norms, np.ones(len(members))]))
+        self.extent = norms.max()
+
+    def shortlist(self, points: np.ndarray, labels: np.ndarray, reach: np.ndarray, k: int) -> Visits:
+        """Pair the points with the members that may count among their nearest.
+
+        The product gives each squared distance less the reach, but only roughly, so the limits get a little slack.
         """
-        members = self.leaves[leaf]
-        a, b = points - self.points[members[0]], self.points[members] - self.points[members[0]]
-        a_norms, b_norms = (a * a).sum(axis=1), (b * b).sum(axis=1)
-        scores = a @ (-2 * b.T)
-        scores += b_norms
-        slack = _SLACK * (a_norms + b_norms.max())
-        close = scores <= (reach - a_norms + slack)[:, None]
-        if np.count_nonzero(close) > k * len(points):
-            scores[labels[:, None] == self.labels[members]] = np.inf
+        offsets = points - self.origin
+        norms = np.einsum("ij,ij->i", offsets, offsets)
+        farthest = 2 * (norms + self.extent)
+        slack = _SLACK * farthest
+        terms = np.column_stack([offsets, np.ones(len(points)), norms - np.minimum(reach, farthest) - slack])
+        scores = terms @ self.weights
+        close = scores <= 0
+        if np.count_nonzero(close) > 2 * k * len(points):
+            np.putmask(scores, labels[:, None] == self.labels, np.inf)
             close &= scores <= (np.partition(scores, k - 1)[:, k - 1] + slack)[:, None]
-        row, column = np.divmod(np.flatnonzero(close), len(members))
-        is_other = labels[row] != self.labels[members[column]]
-        return row[is_other], members[column[is_other]]
+        row, column = np.divmod(np.flatnonzero(close), len(self.members))
+        is_other = labels[row] != self.labels[column]
+        return row[is_other], self.members[column[is_other]]
+
 
-    def nearest(self, visitors: pd.DataFrame, k: int) -> pa.RecordBatch:
+class _Residents:
+    """A cell's points, divided again into small leaves and searched in the same two steps as the cells are."""
+
+    def __init__(self, residents: np.ndarray):
+        residents = residents.take(residents["id"].argsort())
+        self.points, self.ids = residents["spot"].copy(), residents["id"].copy()
+        self.tree = KdTree(self._sample(), depth_for(len(residents), _POINTS_PER_LEAF))
+        members = _indices_by_value(self.tree.locate(self.points))
+        self.leaves = {number: _Leaf(some, residents) for number, some in members.items()}
+        self.tree.record(describe(number, residents.take(some)) for number, some in members.items())
+
+    def _sample(self) -> np.ndarray:
+        return np.random.default_rng(0).choice(self.points, len(self.points) // _SAMPLED_ONE_IN)
+
+    def _ranked(self, asker: np.ndarray, squared: np.ndarray, resident: np.ndarray) -> np.ndarray:
+        """The order of pairs by asker, distance and key. One sort of a joint number is far faster than three sorts."""
+        rank = np.unique(squared, return_inverse=True)[1]
+        shape = _SEARCHED_AT_ONCE, len(rank) + 1, len(self.ids)
+        return np.ravel_multi_index((asker, rank, resident), shape).argsort()
+
+    def nearest(self, visitors: np.ndarray, k: int) -> np.ndarray:
         """Each visitor's ``k`` nearest residents of other labels within its squared ``reach``, if there are any."""
-        points, labels = np.ascontiguousarray(visitors[self.axes]), visitors["label"].to_numpy()
-        reach = visitors["reach"].to_numpy(copy=True)
+        points, labels, reach = (visitors[name].copy() for name in ("spot", "label", "reach"))
+
+        def squared_distances(asker: np.ndarray, resident: np.ndarray) -> np.ndarray:
+            return squared_lengths(points.take(asker, axis=0) - self.points.take(resident, axis=0))
 
         def improve(best: Visits, visits: Visits) -> Visits:
             pairs = [best]
-            for leaf, picked in _indices_by_value(visits[1]).items():
-                askers = visits[0][picked]
-                row, resident = self._shortlist(leaf, points[askers], labels[askers], reach[askers], k)
-                pairs.append((askers[row], resident))
+            for number, picked in _indices_by_value(visits[1]).items():
+                leaf = self.leaves[number]
+                step = max(1, _SCORES_AT_ONCE // len(leaf.members))
+                for start in range(0, len(picked), step):
+                    askers = visits[0][picked[start : start + step]]
+                    row, resident = leaf.shortlist(points.take(askers, axis=0), labels[askers], reach[askers], k)
+                    pairs.append((askers[row], resident))
             asker, resident = map(np.concatenate, zip(*pairs))
-            squared = squared_lengths(points[asker] - self.points[resident])
-            order = np.lexsort((self.ids[resident], squared, asker))
+            squared = squared_distances(asker, resident)
+            order = self._ranked(asker, squared, resident)
             place = place_in_run(asker[order])
             kept, last = order[place < k], order[place == k - 1]
             reach[asker[last]] = squared[last]
@@ -76,28 +118,31 @@ class _Residents:
         else:
             best = improve(best, self.tree.first_visits(points, labels, k))
             asker, resident = improve(best, self.tree.further_visits(points, labels, k, reach))
-        squared = squared_lengths(points[asker] - self.points[resident])
-        served, starts = np.unique(asker, return_index=True)
-        pairs = pa.StructArray.from_arrays([squared, self.ids[resident]], ["squared", "neighbour"])
-        carried = {name: visitors[name].to_numpy()[served] for name in ("id", "label", *self.axes)}
-        return pa.record_batch({**carried, "found": pa.ListArray.from_arrays(np.append(starts, len(asker)), pairs)})
+        found, place = np.zeros(len(visitors), found_type(visitors.dtype, k)), place_in_run(asker)
+        found["point"], found["squared"] = visitors, np.inf
+        found["squared"][asker, place] = squared_distances(asker, resident)
+        found["neighbour"][asker, place] = self.ids[resident]
+        return found.take(asker[place == 0])
 
-    def search(self, visitors: pd.DataFrame, k: int) -> Iterator[pa.RecordBatch]:
+    def search(self, visitors: np.ndarray, k: int) -> list[np.ndarray]:
         """``nearest`` in portions of visitors that lie close together, which bounds the memory it takes."""
-        visitors = visitors.iloc[self.tree.locate(visitors[self.axes].to_numpy()).argsort()]
-        for start in range(0, len(visitors), _SEARCHED_AT_ONCE):
-            yield self.nearest(visitors.iloc[start : start + _SEARCHED_AT_ONCE], k)
+        order = self.tree.locate(visitors["spot"]).argsort()
+        starts = range(0, len(visitors), _SEARCHED_AT_ONCE)
+        return [self.nearest(visitors.take(order[start : start + _SEARCHED_AT_ONCE]), k) for start in starts]
 
 
-def search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, axes: list[str], k: int) -> Iterator[pa.RecordBatch]:
-    """The visitors that ``found`` any, with the ``squared`` distance and ``neighbour`` of their nearest residents."""
+def search_cell(visitors: np.ndarray, residents: np.ndarray, k: int) -> np.ndarray:
+    """The visitors that found any, with the ``squared`` distance and ``neighbour`` of their nearest residents."""
+    residents = residents.compress(can_be_found(residents, k))
     parts = [(visitors, residents)]
-    counts = residents["label"].value_counts()
+    counts = pd.Series(residents["label"]).value_counts()
     if 2 * counts.max() > len(residents):
         # The label that fills most of the cell would mostly search itself, so it gets a tree of just the others.
         is_major = visitors["label"] == counts.idxmax()
-        others = residents[residents["label"] != counts.idxmax()]
-        parts = [(visitors[is_major], others), (visitors[~is_major], residents)]
+        others = residents.compress(residents["label"] != counts.idxmax())
+        parts = [(visitors.compress(is_major), others), (visitors.compress(~is_major), residents)]
+    found = [np.empty(0, found_type(visitors.dtype, k))]
     for seekers, candidates in parts:
         if len(seekers) and len(candidates):
-            yield from _Residents(candidates, axes).search(seekers, k)
+            found += _Residents(candidates).search(seekers, k)
+    return np.concatenate(found)

@@ -11,7 +11,10 @@ Visits = tuple[np.ndarray, np.ndarray]
 
 
 class Cell(NamedTuple):
-    """What a cell holds: its bounding box, its commonest label, and how many points have another label."""
+    """What a cell holds: its bounding box, one of its labels, and at least how many points differ from any label.
+
+    ``others`` is zero only if all points have the one label.
+    """
 
     number: int
     low: list[float]
@@ -32,7 +35,8 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 def place_in_run(sorted_keys: np.ndarray) -> np.ndarray:
     """For sorted keys, each one's place from 0 among its equals."""
-    return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
+    places = np.arange(len(sorted_keys))
+    return places - np.maximum.accumulate(places * (sorted_keys != np.roll(sorted_keys, 1)))
 
 
 class KdTree:
@@ -83,10 +87,14 @@ class KdTree:
         """Walk down through the nodes that hold another label and that ``choose(point, squared gap)`` keeps."""
         point, node = np.arange(len(points)), np.ones(len(points), int)
         for _ in range(self.depth):
-            point, node = np.repeat(point, 2), (2 * node[:, None] + [0, 1]).ravel()
-            useful = np.isfinite(self.low[node, 0]) & (self.mixed[node] | (self.label[node] != labels[point]))
-            point, node = point[useful], node[useful]
-            gaps = points[point] - np.clip(points[point], self.low[node], self.high[node])
+            point, node = np.repeat(point, 2), np.repeat(2 * node, 2)
+            node[1::2] += 1
+            if not self.mixed[node].all():
+                useful = np.isfinite(self.low[node, 0]) & (self.mixed[node] | (self.label[node] != labels[point]))
+                point, node = point[useful], node[useful]
+            gaps, closest = points.take(point, axis=0), self.low.take(node, axis=0)
+            np.maximum(closest, gaps, out=closest)
+            gaps -= np.minimum(closest, self.high.take(node, axis=0), out=closest)
             chosen = choose(point, squared_lengths(gaps))
             point, node = point[chosen], node[chosen]
         return point, node - self.cells

@@ -1,9 +1,10 @@
 """An exact k-nearest-neighbour self-join between rows of different groups.
 
 Space is divided into cells of about equal population. Each point first searches its own cell, which bounds how far
-away its k-th neighbour can be, and is then shuffled only to the other cells that lie within this reach. Copies of a
-point search once, and a cell that attracts too many points is served by several tasks. Where the tree has
-reached its greatest depth, cells are searched in parts, so that no task holds more points at any scale.
+away its k-th neighbour can be, and is then shuffled only to the other cells that lie within this reach. Points travel
+in blocks. Only a few copies of a point are offered as neighbours, and a cell that attracts too many points is served
+by several tasks. Where the tree has reached its greatest depth, cells are searched in parts, so that no task holds
+more points at any scale.
 """
 
 import math
@@ -14,16 +15,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattshed.operators.cell_search import search_cell
-from wattshed.operators.joins import ROWS_PER_SALT, lookup, salt_hot_keys, shuffle_partitions
+from wattshed.operators.cell_search import can_be_found, describe, search_cell
+from wattshed.operators.joins import ROWS_PER_SALT, salt_hot_keys, shuffle_partitions
 from wattshed.operators.kdtree import Cell, KdTree, depth_for
-from wattshed.operators.top import top_per_group
+from wattshed.operators.point_blocks import (
+    POINTS_PER_BLOCK,
+    POINTS_PER_CHUNK,
+    chunks,
+    found_type,
+    pack,
+    point_type,
+    split,
+    unpack,
+)
 from wattshed.sources.scratch import materialize
+from wattshed.sources.tables import local_frame
 
 # Fewer and larger cells mean fewer visits, so there are only as many as give every task one, within these sizes.
 POINTS_PER_CELL = (2_000, 200_000)
@@ -35,7 +46,10 @@ SAMPLED_PER_CELL = 64
 # Distances are given to twelve places, so that equal ones tie instead of being ordered by floating-point noise.
 _STEPS_PER_UNIT = 1e12
 
-_FOUND = "found array<struct<squared double, neighbour long>>"
+_PLACED = "block binary, is_resident boolean, cell long, low array<double>, high array<double>, label long, others long"
+_VISITS = "cell long, block binary"
+_FOUND = "bucket long, block binary"
+_ANSWERS = "id long, position int, neighbour long, distance double"
 
 
 def _shared(spark: SparkSession, tree: KdTree) -> Callable[[], KdTree]:
@@ -48,80 +62,129 @@ def _cut_space(points: DataFrame, axes: list[str], count: int, per_cell: float)
     """A tree from a sample, which decides only how even the cells are."""
     depth = min(MAX_DEPTH, depth_for(count, per_cell))
     sample = points.select(*axes).sample(min(1.0, SAMPLED_PER_CELL * 2**depth / max(1, count)), seed=0)
-    return KdTree(sample.toArrow().to_pandas().to_numpy(float), depth)
+    return KdTree(sample.toArrow().to_pandas().drop_duplicates().to_numpy(float), depth)
 
 
-def _settle(points: DataFrame, tree: KdTree, axes: list[str]) -> DataFrame:
-    """Give every point its ``cell``, and record in the tree what each cell holds."""
+def _settle(points: DataFrame, tree: KdTree, axes: list[str], k: int) -> DataFrame:
+    """Pack the points into blocks by ``cell``, spare copies apart, and record in the tree what each cell holds."""
     get_tree = _shared(points.sparkSession, tree)
+    schema = to_arrow_schema(StructType.fromDDL(_PLACED))
 
-    @F.pandas_udf("long")
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = get_tree()
-        return (pd.Series(cuts.locate(coordinates.to_numpy())) for coordinates in batches)
-
-    placed = materialize(points.withColumn("cell", locate(F.struct(*axes))), "cells")
-    by_label = placed.groupBy("cell", "label").agg(
-        F.count("*").alias("count"),
-        *[F.min(axis).alias(f"low_{axis}") for axis in axes],
-        *[F.max(axis).alias(f"high_{axis}") for axis in axes],
-    )
-    cells = by_label.groupBy("cell").agg(
-        F.array(*[F.min(f"low_{axis}") for axis in axes]),
-        F.array(*[F.max(f"high_{axis}") for axis in axes]),
-        F.max_by("label", "count"),
-        F.sum("count") - F.max("count"),
+        for chunk in chunks(batches, POINTS_PER_CHUNK):
+            records = np.empty(len(chunk), point_type(len(axes)))
+            records["spot"], records["reach"] = np.column_stack([chunk[axis].to_numpy() for axis in axes]), np.inf
+            for name in ("row", "id", "label"):
+                records[name] = chunk[name].combine_chunks().to_numpy()
+            is_resident = can_be_found(records, k)
+            blocks = [
+                (block.tobytes(), resides, *describe(cell, block))
+                for resides, some in ((True, records.compress(is_resident)), (False, records.compress(~is_resident)))
+                for cell, block in split(some, cuts.locate(some["spot"]))
+            ]
+            yield pa.record_batch(list(map(list, zip(*blocks))), schema=schema)
+
+    placed = materialize(points.withColumn("row", F.monotonically_increasing_id()).mapInArrow(place, _PLACED), "cells")
+    cells = placed.filter("is_resident").groupBy("cell").agg(
+        F.array(*[F.min(F.col("low")[index]) for index in range(len(axes))]),
+        F.array(*[F.max(F.col("high")[index]) for index in range(len(axes))]),
+        F.min("label"),
+        F.greatest(F.sum("others"), F.count_distinct("label") - 1),
     )
     tree.record(Cell(*row) for row in cells.collect())
     return placed
 
 
-def _route(seekers: DataFrame, get_tree: Callable[[], KdTree], axes: list[str], k: int, first: bool) -> DataFrame:
-    """Repeat each seeker for every ``cell`` that it visits in the first step, or in the second."""
+def _route(seekers: DataFrame, record: np.dtype, visits: Callable[[np.ndarray], pa.Table]) -> DataFrame:
+    """Repeat each seeker for every ``cell`` that it ``visits``."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in chunks(batches, POINTS_PER_CHUNK // POINTS_PER_BLOCK // 4):
+            yield from visits(unpack(blocks, record)).to_batches()
+
+    return materialize(seekers.select("block").mapInArrow(route, _VISITS), "visits")
+
+
+def _first_visits(placed: DataFrame, tree: KdTree, point: np.dtype, k: int) -> DataFrame:
+    """Blocks stay in their cell, unless it may have fewer than ``k`` points to offer them."""
+    staying, starved = placed.select("cell", "block"), np.flatnonzero(tree.others[tree.cells :] < k).tolist()
+    if not starved:
+        return staying
+    get_tree = _shared(placed.sparkSession, tree)
+
+    def visits(seekers: np.ndarray) -> pa.Table:
+        seeker, cell = get_tree().first_visits(seekers["spot"].copy(), seekers["label"], k)
+        return pack(seekers.take(seeker), cell, "cell")
+
+    cells = F.broadcast(local_frame(placed.sparkSession, zip(starved), "cell long"))
+    leaving = _route(staying.join(cells, "cell", "left_semi"), point, visits)
+    return staying.join(cells, "cell", "left_anti").unionByName(leaving)
 
-    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = get_tree()
-        for batch in batches:
-            points, labels = batch[axes].to_numpy(), batch["label"].to_numpy()
-            if first:
-                seeker, cell = tree.first_visits(points, labels, k)
-            else:
-                seeker, cell = tree.further_visits(points, labels, k, batch["reach"].to_numpy())
-            yield batch.iloc[seeker].assign(cell=cell)
 
-    return materialize(seekers.mapInPandas(visits, seekers.withColumn("cell", F.lit(0).cast("long")).schema), "visits")
+def _further_visits(near: DataFrame, tree: KdTree, point: np.dtype, k: int) -> DataFrame:
+    """Send each seeker to the other cells that are no farther than the k-th neighbour that it has found."""
+    get_tree = _shared(near.sparkSession, tree)
+
+    def visits(found: np.ndarray) -> pa.Table:
+        # A seeker that found fewer than k has already seen every row of the other groups.
+        reach = found["squared"].max(axis=1)
+        seekers = found["point"].compress(np.isfinite(reach))
+        seekers["reach"] = reach = reach[np.isfinite(reach)]
+        seeker, cell = get_tree().further_visits(seekers["spot"].copy(), seekers["label"], k, reach)
+        return pack(seekers.take(seeker), cell, "cell")
+
+    return _route(near, found_type(point, k), visits)
+
+
+def _dealt(blocks: DataFrame, keys: list[str]) -> GroupedData:
+    """The work is in the points and not in the bytes, so the groups are dealt out evenly to a fixed number of tasks."""
+    tasks = shuffle_partitions(blocks.sparkSession)
+    blocks = blocks.withColumn("task", (sum(map(F.col, keys)) % tasks).cast("int"))
+    return blocks.repartitionById(tasks, "task").groupBy("task", *keys)
 
 
 def _search(
-    visitors: DataFrame, residents: DataFrame, axes: list[str], k: int, per_task: int, parts: int
+    visitors: DataFrame, residents: DataFrame, point: np.dtype, k: int, per_task: int, parts: int, buckets: int
 ) -> DataFrame:
-    """A row for each visit that ``found`` a neighbour. It keeps the seeker's spot, so that no join has to fetch it."""
-    schema = StructType.fromDDL(", ".join(["id long", "label long", *[f"{axis} double" for axis in axes], _FOUND]))
-    arrow_schema = to_arrow_schema(schema)
+    """The visits that found a neighbour, in blocks by ``bucket``. All those of one seeker share a bucket."""
 
     def in_cell(visiting: pa.Table, living: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(search_cell(visiting.to_pandas(), living.to_pandas(), axes, k), arrow_schema)
+        found = search_cell(unpack(visiting, point), unpack(living, point), k)
+        return pack(found, pd.util.hash_array(found["point"]["row"]) % buckets, "bucket")
 
     if parts > 1:
         first_part = F.col("cell") * parts
-        residents = residents.withColumn("cell", first_part + F.pmod(F.xxhash64("id"), F.lit(parts)))
+        residents = residents.withColumn("cell", first_part + F.pmod(F.xxhash64("block"), F.lit(parts)))
         visitors = visitors.withColumn("cell", F.explode(F.sequence(first_part, first_part + parts - 1)))
-    # The work is in the search and not in the bytes, so the cells are dealt out evenly to a fixed number of tasks.
-    *sides, keys = salt_hot_keys(visitors, residents, ["cell"], per_task)
-    tasks = shuffle_partitions(visitors.sparkSession)
-    sides = [side.withColumn("task", (sum(map(F.col, keys)) % tasks).cast("int")) for side in sides]
-    left, right = (side.repartitionById(tasks, "task").groupBy("task", *keys) for side in sides)
-    return left.cogroup(right).applyInArrow(in_cell, schema)
+    *sides, keys = salt_hot_keys(visitors, residents, ["cell"], per_task // POINTS_PER_BLOCK)
+    # Both sides may come from one table, and a cogroup needs them to have columns of their own.
+    left, right = (_dealt(side.toDF(*side.columns), keys) for side in sides)
+    return left.cogroup(right).applyInArrow(in_cell, _FOUND)
 
 
-def _gathered(visits: DataFrame, axes: list[str]) -> DataFrame:
-    """One row per seeker with all that it ``found``, which is at most k from each cell that it visited."""
-    return visits.groupBy("id", "label", *axes).agg(F.flatten(F.collect_list("found")).alias("found"))
+def _distances(squared: np.ndarray) -> np.ndarray:
+    return np.rint(np.sqrt(squared) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
 
 
-def _with_distance(found: Column) -> Column:
-    distance = F.rint(F.sqrt(found["squared"]) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
-    return F.struct(distance.alias("distance"), found["neighbour"].alias("neighbour"))
+def _best(squared: np.ndarray, neighbour: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` of each row's neighbours by distance and then key."""
+    order = np.lexsort((neighbour, _distances(squared)))[:, :k]
+    return np.take_along_axis(squared, order, 1), np.take_along_axis(neighbour, order, 1)
+
+
+def _gathered(blocks: pa.Table, point: np.dtype, k: int) -> np.ndarray:
+    """One record per seeker of a bucket, with the best of what it found in all the cells that it visited."""
+    found = unpack(blocks, found_type(point, k))
+    seeker = pd.factorize(found["point"]["row"])[0]
+    turns = pd.Series(seeker).groupby(seeker).cumcount().to_numpy()
+    best = found.compress(turns == 0)
+    for turn in range(1, turns.max() + 1):
+        visit = np.flatnonzero(turns == turn)
+        place = seeker[visit]
+        both = (np.hstack([best[name][place], found[name][visit]]) for name in ("squared", "neighbour"))
+        best["squared"][place], best["neighbour"][place] = _best(*both, k)
+    return best
 
 
 def nearest_of_other_groups(
@@ -137,35 +200,39 @@ def nearest_of_other_groups(
     The result has the unique bigint ``key``, a ``position`` from 1, the ``neighbour``'s key and the ``distance``.
     Neighbours at the same distance are ordered by key.
     """
-    axes = [f"x{index}" for index in range(len(features))]
+    axes, point = [f"x{index}" for index in range(len(features))], point_type(len(features))
     points = rows.select(
         F.col(key).alias("id"),
         F.xxhash64(group).alias("label"),
         *[F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)],
     )
 
-    # Of the rows at one spot, k per group and 2k in all are enough to offer every group its k smallest other keys.
-    copies = materialize(top_per_group(points, [*axes, "label"], ["id"], k, "copy"), "copies")
-    seekers = copies.filter(F.col("copy") == 1).drop("copy")
-    count = copies.count()
+    count = points.count()
     per_cell = np.clip(count / shuffle_partitions(rows.sparkSession), *cell_sizes)
-    tree = _cut_space(copies, axes, count, per_cell)
-    residents = _settle(top_per_group(copies, axes, ["id"], 2 * k, "copy").drop("copy"), tree, axes)
+    tree = _cut_space(points, axes, count, per_cell)
+    placed = _settle(points, tree, axes, k)
+    residents = placed.filter("is_resident").select("cell", "block")
     parts = max(1, math.ceil(count / tree.cells / cell_sizes[1]))
     per_task = max(ROWS_PER_SALT, 4 * count // (tree.cells * parts))
-    get_tree = _shared(rows.sparkSession, tree)
-
-    def search(seeking: DataFrame, first: bool) -> DataFrame:
-        return _search(_route(seeking, get_tree, axes, k, first), residents, axes, k, per_task, parts)
-
-    unbounded = seekers.withColumn("reach", F.lit(math.inf))
-    near = materialize(_gathered(search(unbounded, first=True), axes), "near")
-    # A seeker that found fewer than k has already seen every row of the other groups.
-    kth = F.sort_array(F.col("found")["squared"])[k - 1]
-    further = search(near.filter(F.size("found") >= k).withColumn("reach", kth).drop("found"), first=False)
-
-    nearest = F.slice(F.sort_array(F.transform("found", _with_distance)), 1, k).alias("nearest")
-    best = materialize(_gathered(near.unionByName(further), axes).select(*axes, "label", nearest), "neighbours")
-    answers = lookup(points, best, [*axes, "label"]).select("id", F.posexplode("nearest").alias("place", "other"))
-    position = (F.col("place") + 1).alias("position")
-    return answers.select(F.col("id").alias(key), position, "other.neighbour", "other.distance")
+
+    def search(visitors: DataFrame) -> DataFrame:
+        return _search(visitors, residents, point, k, per_task, parts, max(1, round(count / per_cell)))
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        best = _gathered(blocks, point, k)
+        return pack(best, np.full(len(best), blocks["bucket"][0].as_py()), "bucket")
+
+    def answer(blocks: pa.Table) -> pa.Table:
+        best = _gathered(blocks, point, k)
+        squared, neighbour = _best(best["squared"], best["neighbour"], k)
+        seeker, place = filled = np.nonzero(np.isfinite(squared))
+        columns = best["point"]["id"][seeker], np.int32(place + 1), neighbour[filled], _distances(squared[filled])
+        return pa.Table.from_arrays(columns, ["id", "position", "neighbour", "distance"])
+
+    near = search(_first_visits(placed, tree, point, k))
+    if parts > 1 or (tree.others[tree.cells :] < k).any():
+        # Only then has any seeker made more than one visit.
+        near = _dealt(near, ["bucket"]).applyInArrow(gather, _FOUND)
+    near = materialize(near, "near")
+    found = near.unionByName(search(_further_visits(near, tree, point, k)))
+    return _dealt(found, ["bucket"]).applyInArrow(answer, _ANSWERS).withColumnRenamed("id", key)
