@@ -2,11 +2,13 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +73,22 @@ def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its jobs have ``read`` from files and those that they have ``shuffled``."""
+    context, group, rows = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, stages):
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def supplied_data(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -19,7 +19,7 @@ from wattshed.plans.transform import run_transform
 from wattshed.quality.rules import GATE_RULES, Rule
 from wattshed.quality.validation import QualityGateError
 from wattshed.sources import filesystem
-from wattshed.sources.datasets import CsvParser, parse_csv, signature
+from wattshed.sources.datasets import CsvParser, list_datasets, parse_csv, signature
 from wattshed.sources.scratch import scratch_scope
 from wattshed.sources.sinks import TABLE, row_counts
 from wattshed.sources.tables import local_frame
@@ -61,8 +61,7 @@ class DailyRun:
             journal = {"signature": current, "complete": False, "tables": {}}
             filesystem.write_json(self.spark, self.zones.journal, journal)
 
-        # The transform job takes over the snapshot that the extract job has parsed.
-        parse = cache(partial(parse_csv, self.spark, keep_empty_text=self.keep_empty_text))
+        parse = self._parser()
         steps = {
             "extract": partial(self._extract, parse),
             "transform": partial(self._transform, parse),
@@ -92,6 +91,11 @@ class DailyRun:
         inputs = [entry for entry in entries if not entry.is_hidden or entry.name.endswith(".csv")]
         return signature(self.spark, inputs, *settings)
 
+    def _parser(self) -> CsvParser:
+        """The transform job takes over the latest snapshot as the extract job has parsed it. The others only land."""
+        latest = [dataset.entry for dataset in list_datasets(self.spark, self.zones.raw)[-1:]]
+        return cache(lambda entry: parse_csv(self.spark, entry, self.keep_empty_text, read_once=entry not in latest))
+
     def _with_retries(self, stage: str, step: Callable[[], list[str]]) -> list[str]:
         retries_left = self.retries
         while True:

@@ -258,7 +258,7 @@ def run_extract(
     that a day costs its new deliveries and not the whole folder. ``parse`` lets a later job share the large
     datasets that this one has parsed.
     """
-    parse = parse or partial(parse_csv, spark)
+    parse = parse or partial(parse_csv, spark, read_once=True)
     datasets = [dataset for dataset in list_datasets(spark, zones.raw, hidden=True) if dataset.suffix == ".csv"]
     if not datasets:
         raise NoCsvFileError(f"There is no CSV file in {zones.raw}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wattshed.functions import csv
+from wattshed.functions.logic import any_of
 from wattshed.functions.numbers import TYPE_LADDER, type_rank
 from wattshed.functions.text import quoted
 from wattshed.sources import filesystem
@@ -29,6 +30,12 @@ SUFFIXES = (".csv", ".parquet")
 # A noncharacter: as the reader's token for null, it leaves a quoted empty field empty text.
 _NEVER_IN_TEXT = chr(0xFDD0)
 
+# Characters that the CSV reader or ``from_csv`` may take for null, for a byte-order mark or for a line end.
+_READER_MARKS = (_NEVER_IN_TEXT, chr(0xFEFF), chr(0xFFFF))
+
+# A CSV dataset's number of rows, followed by the rank in ``TYPE_LADDER`` that each column's values need.
+Profile = Sequence[int | None]
+
 
 class BrokenCsvError(ValueError):
     """A CSV dataset has no header, an unclosed quote, a record longer than its header, or parts that disagree."""
@@ -88,13 +95,46 @@ def _read_irregular_csv(spark: SparkSession, entry: Entry, encoding: str, keep_e
     return records.select(*fields).toDF(*unique_names(header))
 
 
-def _read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool) -> tuple[DataFrame, str]:
+def _check_lines(lines: DataFrame, header: bytes, width: int, with_profile: bool) -> Row:
+    """In one pass: whether all files and whether any are UTF-8, whether all lines are plain, and a ``Profile``.
+
+    The profile is null unless it is asked for and Spark's CSV reader is sure to see the same fields: each file must
+    have the header as its first line and nowhere else, and none of ``_READER_MARKS``.
+    """
+    line, is_plain = F.col("value"), F.col("is_plain")
+    is_header, has_text = line.cast("binary") == header, ~line.isin("", "\r")
+    lines = lines.select(line, "_metadata.file_name", "_metadata.file_block_start")
+    lines = lines.withColumn("is_plain", csv.is_plain_line(line, F.lit(width)))
+    per_file = [
+        F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
+        (F.bool_and(is_plain) & F.bool_or(is_header)).alias("is_plain"),
+    ]
+    profile = F.lit(None)
+    if with_profile:
+        cells = {f"c{index}": F.col(f"record.c{index}") for index in range(width)}
+        record = F.from_csv(F.replace(line, F.lit("\r")), ",".join(f"{name} string" for name in cells), {"escape": '"'})
+        lines = lines.withColumn("record", F.when(is_plain & has_text & ~is_header, record))
+        header_leads = F.first(F.when(has_text & (F.col("file_block_start") == 0), is_header), ignorenulls=True)
+        has_marks = F.bool_or(any_of(map(line.contains, _READER_MARKS)))
+        per_file += [
+            (header_leads.eqNullSafe(True) & (F.count_if(is_header) == 1) & ~has_marks).alias("reads_alike"),
+            F.count("record").alias("row_count"),
+            *[F.max(F.when(cell != "", type_rank(cell))).alias(name) for name, cell in cells.items()],
+        ]
+        profile = F.when(F.bool_and("reads_alike"), F.array(F.sum("row_count"), *map(F.max, cells)))
+    files = lines.groupBy("file_name").agg(*per_file)
+    return files.agg(F.bool_and("is_utf8"), F.bool_or("is_utf8"), F.bool_and("is_plain"), profile).first()
+
+
+def _read_csv_text(
+    spark: SparkSession, entry: Entry, keep_empty_text: bool, with_profile: bool
+) -> tuple[DataFrame, str, Profile | None]:
     """A CSV dataset with every column as text, and its encoding: UTF-8, or Latin-1 if any byte is invalid.
 
     One pass over the lines settles the encoding and whether every line is a sound record of its own. If so, Spark's
-    CSV reader takes the dataset. Otherwise the records are put together from byte ranges, since the reader's
-    multi-line mode would give each file to a single task. Empty fields are null, even quoted ones unless
-    ``keep_empty_text`` is set.
+    CSV reader takes the dataset, and that pass can give its profile too. Otherwise the records are put together from
+    byte ranges, since the reader's multi-line mode would give each file to a single task. Empty fields are null, even
+    quoted ones unless ``keep_empty_text`` is set.
     """
     lines, line = load_entries(spark, [entry], "text", lineSep="\n"), F.col("value")
     content = line.cast("binary")
@@ -103,15 +143,11 @@ def _read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool) ->
     if first is None:
         raise BrokenCsvError(entry.path, "no_header", csv.UTF_8)
 
-    width = F.lit(len(first[csv.LATIN_1] or [""]))
-    parts = lines.groupBy("_metadata.file_name").agg(
-        F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-        (F.bool_and(csv.is_plain_line(line, width)) & F.bool_or(content == first.content)).alias("is_plain"),
-    )
-    all_utf8, any_utf8, plain = parts.agg(F.bool_and("is_utf8"), F.bool_or("is_utf8"), F.bool_and("is_plain")).first()
+    width = len(first[csv.LATIN_1] or [""])
+    all_utf8, any_utf8, plain, profile = _check_lines(lines, first.content, width, with_profile)
     encoding = csv.UTF_8 if all_utf8 else csv.LATIN_1
     if not plain or all_utf8 != any_utf8:
-        return _read_irregular_csv(spark, entry, encoding, keep_empty_text), encoding
+        return _read_irregular_csv(spark, entry, encoding, keep_empty_text), encoding, None
 
     rows = load_entries(
         spark,
@@ -123,19 +159,22 @@ def _read_csv_text(spark: SparkSession, entry: Entry, keep_empty_text: bool) ->
         encoding="UTF-8" if all_utf8 else "ISO-8859-1",
         nullValue=_NEVER_IN_TEXT if keep_empty_text else "",
     )
-    return rows, encoding
+    # Partition folders add columns that the lines do not hold.
+    return rows, encoding, profile if len(rows.columns) == width else None
 
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """A CSV dataset as a scratch table, from which it is typed, checked and written.
+    """A CSV dataset as text, from which it is typed, checked and written.
 
-    ``texts`` has each row's ``place`` in the dataset, followed by a text column for each of ``names``.
+    ``texts`` has each row's ``place`` in the dataset, followed by a text column for each of ``names``. It reads the
+    CSV files themselves if their ``profile`` is known, and a scratch table otherwise.
     """
 
     texts: DataFrame
     names: Sequence[str]
     encoding: str
+    profile: Profile | None = None
 
     def typed(
         self, declared: StructType | None = None, keep_empty_text: bool = False, in_order: bool = False
@@ -159,25 +198,33 @@ class ParsedCsv:
             needed = F.when(text.try_cast("double").isNotNull(), F.least(type_rank(F.trim(text)), F.lit(double)))
             return F.greatest(F.max(needed), F.lit(floor))
 
-        row_count, *ranks = self.texts.selectExpr(*cells).agg(F.count("*"), *map(rank, self.names)).first()
+        if self.profile and not declared and not keep_empty_text:
+            row_count, *ranks = self.profile
+        else:
+            row_count, *ranks = self.texts.selectExpr(*cells).agg(F.count("*"), *map(rank, self.names)).first()
         types = ["string" if found is None else TYPE_LADDER[found] for found in ranks]
         texts = (self.texts.orderBy("place") if in_order else self.texts).selectExpr(*cells)
         return texts.selectExpr(*[f"try_cast({n} AS {kind}) AS {n}" for n, kind in zip(names, types)]), row_count
 
     def first_rows(self, count: int) -> list[Row]:
         """The dataset's first rows, as text."""
-        return self.texts.orderBy("place").limit(count).drop("place").toDF(*self.names).collect()
+        in_order = self.texts if self.profile else self.texts.orderBy("place")
+        return in_order.limit(count).drop("place").toDF(*self.names).collect()
 
 
 CsvParser = Callable[[Entry], ParsedCsv]
 
 
-def parse_csv(spark: SparkSession, entry: Entry, keep_empty_text: bool = False) -> ParsedCsv:
-    """Read a CSV dataset in two passes over its text: one checks the lines, and one parses them."""
-    texts, encoding = _read_csv_text(spark, entry, keep_empty_text)
+def parse_csv(spark: SparkSession, entry: Entry, keep_empty_text: bool = False, read_once: bool = False) -> ParsedCsv:
+    """Read a CSV dataset in two passes over its text: one checks the lines, and one parses them into a scratch table.
+
+    Rows that will be ``read_once``, with inferred types, need no such table. The check then finds their types and
+    their number as well, and the second pass is left to whoever reads them.
+    """
+    texts, encoding, profile = _read_csv_text(spark, entry, keep_empty_text, with_profile=read_once)
     cells = texts.toDF(*[f"c{index}" for index in range(len(texts.columns))])
     placed = cells.select(F.monotonically_increasing_id().alias("place"), "*")
-    return ParsedCsv(materialize(placed, "parsed"), texts.columns, encoding)
+    return ParsedCsv(placed if profile else materialize(placed, "parsed"), texts.columns, encoding, profile)
 
 
 def read_dataset(
