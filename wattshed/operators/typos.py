near_duplicate_model_names: compare names in small blocks

Symptom: Finding mistyped model names shuffled 551 MB for 0.03 GB of input.
Evidence: One hash was shuffled for every character of every name (22.6 million rows, 356 MB), of which 3% met another. All names were then shuffled twice more to label the pairs (92 MB).
Fix: Group the names that agree outside one of three parts, and compare small groups directly. Only large and hot groups go on to the per-character joins, and only for the part in which they can differ.
Effect: at 1 GB of input CPU 792 -> 652 s, shuffle 5.75 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.16 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 268 -> 303 MB; at 6 GB of input CPU 3572 -> 2675 s, shuffle 35.53 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 9.00 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 794 -> 635 s, shuffle 5.78 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.19 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -1,27 +1,98 @@
-"""All pairs of texts that are exactly one edit apart, found by equi-joins instead of comparing texts pairwise.
+"""All pairs of texts that are exactly one edit apart, without comparing all the texts of a group pairwise.
 
-Take one character out of a text and call what stands before and after it a gap. Two texts differ by a replacement
-if they have the same gap, and by an insertion if closing a gap of one gives the other. Only texts that are nearly
-equal ever meet, so the work grows with the characters read and the pairs found, not with the square of a group.
+Cut a text into a few parts. One edit falls into one of them, so both texts of a pair agree on all that lies outside
+that part. Texts that agree in this way form a block. Those of a small block are simply compared.
+
+Large blocks take equi-joins instead. Take one character out of a text and call what stands before and after it a gap.
+Two texts differ by a replacement if they have the same gap, and by an insertion if closing a gap of one gives the
+other. So the work grows with the characters read and the pairs found, not with the square of a group or a block.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import broadcast_if_small, shuffle_partitions
+from wattshed.operators.joins import SALT, broadcast_if_small, salt_hot_keys, shuffle_partitions
 from wattshed.sources.scratch import materialize
 
 # Long texts are handled piece by piece, with what lies outside a piece hashed once instead of once per character.
 PIECE_LENGTH = 64
 
+# More parts and shorter steps of length make smaller blocks, but a text is shuffled once for each of its parts.
+PARTS = 3
+LENGTH_STEP = 4
+
+# Comparing the texts of a block takes time with the square of their total length.
+SMALL_BLOCK_CHARACTERS = 1024
+
 
 def _without(text: Column, place: Column) -> Column:
     """The text without its character at a place from 1; unchanged for place 0."""
     return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
 
+def _parts(common: Column) -> list[Column]:
+    """The numbers of the parts of two texts with so many characters in common; each ``LENGTH_STEP`` has its own."""
+    step = (common / LENGTH_STEP).cast("int")
+    return [step * PARTS + index for index in range(PARTS)]
+
+
+def _outside(part: Column) -> tuple[Column, Column]:
+    """How many characters at the start of a text, and how many at its end, lie outside a part."""
+    places, index = (part / PARTS).cast("int") * LENGTH_STEP + 1, part % PARTS
+    return (places * index / PARTS).cast("int"), places - (places * (index + 1) / PARTS).cast("int")
+
+
+def _edited_part(longer: Column, shorter: Column) -> Column:
+    """The part in which a pair's texts begin to differ. They may share several blocks; only this one reports them."""
+    edited, *later = _parts(F.length(longer) - 1)
+    for part in later:
+        head, _ = _outside(part)
+        edited = F.when(shorter.startswith(F.left(longer, head)), part).otherwise(edited)
+    return edited
+
+
+def _blocks(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """The ``_part`` and ``rows`` of each block of several texts: together if it ``is_small``, and else one by one."""
+    whole, (head, tail) = F.col(text), _outside(F.col("_part"))
+    # An edit leaves all of a text's characters in common or one fewer, which mostly comes to the same parts.
+    parts = F.sequence(_parts(F.length(whole) - 1)[0], _parts(F.length(whole))[-1])
+    block = F.xxhash64(group, "_part", F.left(whole, head), F.right(whole, tail))
+    members = texts.withColumn("_part", F.explode(parts)).withColumn("_block", block)
+    # Only a hot block has a salt above 0. It is known to be large, so its members need not meet to be counted.
+    members, _, keys = salt_hot_keys(members, members, ["_block"], spread_by=F.lit(1))
+    is_hot = F.col(SALT) > 0 if SALT in keys else F.lit(False)
+    block = F.when(is_hot, F.xxhash64(block, whole)).otherwise(block)
+    # Hashes do not compress, so they are computed again after the shuffle instead of being sent along.
+    members = members.repartition(shuffle_partitions(texts.sparkSession), block).withColumn("_block", block)
+
+    in_block = Window.partitionBy("_block")
+    marks = {
+        "is_shared": is_hot | (F.count("*").over(in_block) > 1),
+        "is_small": ~is_hot & (F.sum(F.length(whole)).over(in_block) <= SMALL_BLOCK_CHARACTERS),
+    }
+    return (
+        members.withColumns(marks)
+        .filter("is_shared")
+        .groupBy("_block", "_part", "is_small", F.when(~F.col("is_small"), whole))
+        .agg(F.collect_list(F.struct(*texts.columns)).alias("rows"))
+        .select("_part", "is_small", "rows")
+    )
+
+
+def _compared_pairs(blocks: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows ``a`` and ``b`` that are one edit apart in small blocks. The text of ``a`` is never the shorter."""
+    pairs = blocks.withColumn("a", F.explode("rows")).withColumn("b", F.explode("rows"))
+    first, second = F.col("a")[text], F.col("b")[text]
+    one_way = F.struct(F.length(first), F.col("a")[key]) > F.struct(F.length(second), F.col("b")[key])
+    one_edit = F.levenshtein(first, second, threshold=1) == 1
+    return pairs.filter(one_way & one_edit & (F.col("_part") == _edited_part(first, second))).select("a", "b")
+
+
 def _gaps(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
-    """The hash of what is left of each text without the character at each ``place``, and at place 0 of all of it."""
+    """The hash of what is left of each text without the character at each ``place``, and at place 0 of all of it.
+
+    Only the places from a text's ``_first`` to its ``_last`` are needed.
+    """
     whole, start, piece, offset = F.col(text), F.col("start"), F.col("piece"), F.col("offset")
     context = F.struct(
         F.xxhash64(group, F.left(whole, start)).alias("before"),
@@ -31,11 +102,12 @@ def _gaps(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
     )
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(whole), F.lit(PIECE_LENGTH))))
     # Generated code would put off plain columns until the innermost loop; a generator's are computed once.
-    pieces = starts.select(F.col(key).alias("id"), start, F.inline(F.array(context)))
+    pieces = starts.select(F.col(key).alias("id"), start, "_first", "_last", F.inline(F.array(context)))
 
     untouched = F.xxhash64("before", F.left(piece, F.lit(PIECE_LENGTH - 1)), "after_if_shorter")
     closed = F.xxhash64("before", _without(piece, offset), "after")
-    return pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(piece)))).select(
+    span = [F.least(F.greatest(F.col(end) - start, F.lit(0)), F.length(piece)) for end in ("_first", "_last")]
+    return pieces.withColumn("offset", F.explode(F.array_union(F.array(F.lit(0)), F.sequence(*span)))).select(
         F.when(offset == 0, untouched).otherwise(closed).alias("rest"),
         F.when(offset == 0, 0).otherwise(start + offset).alias("place"),
         "id",
@@ -53,24 +125,42 @@ def _matches(gaps: DataFrame) -> DataFrame:
     return matches.toDF("id_a", "id_b", "place_a", "place_b")
 
 
+def _joined_pairs(blocks: DataFrame, key: str, group: str, text: str) -> DataFrame:
+    """The rows ``a`` and ``b`` that are one edit apart in large blocks. The text of ``a`` is never the shorter."""
+    head, tail = _outside(F.col("_part"))
+    by_text = blocks.select("_part", F.explode("rows").alias("row")).groupBy("row")
+    members = by_text.agg(
+        F.collect_list("_part").alias("parts"),
+        F.min(head + 1).alias("_first"),
+        F.max(F.length(F.col("row")[text]) - tail).alias("_last"),
+    )
+    members = materialize(members, "members")
+    gaps = _gaps(members.select("row.*", "_first", "_last"), key, group, text)
+    places = [F.max(name).alias(name) for name in ("place_a", "place_b")]
+    pairs = _matches(gaps).groupBy("id_a", "id_b").agg(*places)
+
+    rows = broadcast_if_small(members.select(F.col("row")[key].alias("id"), "row", "parts"))
+    for side in "ab":
+        pairs = pairs.join(rows.toDF(f"id_{side}", side, f"parts_{side}"), f"id_{side}")
+    first, second = F.col("a")[text], F.col("b")[text]
+    # Checking the texts themselves rules out hash collisions.
+    same_rest = _without(first, F.col("place_a")) == _without(second, F.col("place_b"))
+    return pairs.filter(same_rest & F.array_contains("parts_b", _edited_part(first, second))).select("a", "b")
+
+
 def one_edit_pairs(texts: DataFrame, key: str, group: str, text: str) -> DataFrame:
     """Pair the rows of one ``group`` whose ``text`` differs by one inserted, deleted or replaced code point.
 
-    ``texts`` has one row per group and text, with a unique ``key``. The result has the two rows as structs ``a`` and
-    ``b``, the smaller text first.
+    ``texts`` has one row per group and text, with a unique ``key``; a null in any of the three pairs with nothing.
+    The result has the two rows as structs ``a`` and ``b``, the smaller text first.
     """
-    texts = materialize(texts.repartition(shuffle_partitions(texts.sparkSession), key), "texts")
-    places = [F.max(name).alias(name) for name in ("place_a", "place_b")]
-    pairs = _matches(_gaps(texts, key, group, text)).groupBy("id_a", "id_b").agg(*places)
+    texts = materialize(texts.filter(F.isnotnull(key) & F.isnotnull(group) & F.isnotnull(text)), "texts")
+    blocks = materialize(_blocks(texts, group, text), "blocks")
+    small, large = blocks.filter(F.col("is_small")), blocks.filter(~F.col("is_small"))
+    pairs = _compared_pairs(small, key, text).union(_joined_pairs(large, key, group, text))
 
-    rows = broadcast_if_small(texts.select(key, F.struct(*texts.columns).alias("row")))
-    for side in "ab":
-        pairs = pairs.join(rows.toDF(f"id_{side}", side), f"id_{side}")
     first, second = F.col("a"), F.col("b")
-    # Checking the texts themselves rules out hash collisions.
-    same_rest = _without(first[text], F.col("place_a")) == _without(second[text], F.col("place_b"))
-    pairs = pairs.filter((first[group] == second[group]) & same_rest)
     in_order = first[text] < second[text]
-    return pairs.select(
+    return pairs.filter(first[group] == second[group]).select(
         F.when(in_order, first).otherwise(second).alias("a"), F.when(in_order, second).otherwise(first).alias("b")
     )
