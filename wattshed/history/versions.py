spec_version_history: shuffle each listing once, by vehicle

Symptom: Building and extending the version history shuffled 245 MB for 0.04 GB of input.
Evidence: Listings were shuffled by vehicle and snapshot (87 MB), which removed under 4% of them, and again by vehicle with two snapshot names in every row (111 MB). Extending the history did the same.
Fix: One shuffle by vehicle, with a snapshot number in place of the names, now both picks the last listing and joins the periods. A counting scan finds partitions crowded with repeats, such as a hot vehicle's, and only those are still reduced first.
Effect: at 1 GB of input CPU 596 -> 477 s, shuffle 2.55 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.82 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 579 -> 235 MB; at 6 GB of input CPU 2289 -> 1504 s, shuffle 15.19 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 4.93 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 613 -> 481 s, shuffle 2.55 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.82 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 579 -> 235 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.vehicles import kept_rows
 from wattshed.functions.logic import any_of
 from wattshed.history.snapshots import all_names, only
+from wattshed.operators.joins import shuffle_partitions
 from wattshed.schema import BATTERY, CORE_MEASURES, RANGE, SNAPSHOT, SPEED, VEHICLE
 from wattshed.sources import filesystem
 from wattshed.sources.batch_log import BATCH, BatchLog, read_parts
@@ -31,33 +32,72 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.select(*VEHICLE, change.alias("change"), *sides).dropna(subset="change")
 
 
-def _periods(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each vehicle's last kept row in each of the snapshots of these sorted names, lasting until the next one."""
-    measures = [F.max_by(name, "row_id").alias(name) for name in CORE_MEASURES]
-    periods = kept_rows(snapshots).groupBy(*VEHICLE, F.col(SNAPSHOT).alias("valid_from")).agg(*measures)
-    in_order = F.lit(list(names)).cast("array<string>")
-    return periods.withColumn("valid_to", F.get(in_order, F.array_position(in_order, F.col("valid_from")).cast("int")))
+def _thin_out(listings: DataFrame) -> DataFrame:
+    """Make listings fit for a shuffle by vehicle: where they crowd a partition, keep only the last of each snapshot.
+
+    That takes a shuffle of its own, so it is spent only on the partitions that it would more than halve, such as a
+    hot vehicle's. The estimate affects only the cost, never the result.
+    """
+    partition = F.pmod(F.hash(*VEHICLE), F.lit(shuffle_partitions(listings.sparkSession)))
+    distinct = F.approx_count_distinct(F.xxhash64(*VEHICLE, "place"), rsd=0.1)
+    partitions = listings.groupBy(partition).agg((F.count("*") > 2 * distinct).alias("is_crowded"))
+    crowded = [row[0] for row in partitions.filter("is_crowded").collect()]
+    if not crowded:
+        return listings
+    last = [F.max_by(name, "row_id").alias(name) for name in ("row_id", *CORE_MEASURES)]
+    thinned = listings.filter(partition.isin(crowded)).groupBy(*VEHICLE, "place").agg(*last)
+    return listings.filter(~partition.isin(crowded)).unionByName(thinned)
+
+
+def _periods(snapshots: DataFrame, names: Sequence[str], latest: DataFrame | None = None) -> DataFrame:
+    """Each vehicle's last kept row in each of the snapshots of these sorted names, lasting until the next one.
+
+    ``place`` numbers the names from 1. The ``latest`` versions from before them share the one shuffle at place 0,
+    and last until the first name if they are still open.
+    """
+    in_order, place = F.lit(list(names)).cast("array<string>"), F.col("place")
+    listings = kept_rows(snapshots).select(
+        *VEHICLE,
+        F.zeroifnull(F.array_position(in_order, F.col(SNAPSHOT))).cast("int").alias("place"),
+        "row_id",
+        # A row without an id lists its vehicle, but cannot be the one that gives its measures.
+        *[F.when(F.isnotnull("row_id"), F.col(name)).alias(name) for name in CORE_MEASURES],
+    )
+    rows, span = _thin_out(listings), {"valid_from": F.get(in_order, place - 1), "valid_to": F.get(in_order, place)}
+    if latest is not None:
+        rows = latest.withColumn("place", F.lit(0)).unionByName(rows, allowMissingColumns=True)
+        span = {name: F.coalesce(name, value) for name, value in span.items()}
+    following = F.lead(place).over(Window.partitionBy(*VEHICLE).orderBy(place, "row_id"))
+    last_rows = rows.withColumn("is_last", ~place.eqNullSafe(following)).filter("is_last")
+    return last_rows.withColumns(span).drop("row_id", "is_last")
 
 
 def _coalesce(periods: DataFrame) -> DataFrame:
     """Join a vehicle's periods where they touch and agree, counting on from the ``version`` that its first may have.
 
-    Its window holds at most one row per snapshot. ``is_latest`` marks each vehicle's last version.
+    Its window holds at most one row per snapshot. A run's first period stands for it and learns its end from the next
+    run, so the periods are neither shuffled nor sorted again. ``is_latest`` marks each vehicle's last version.
     """
-    in_order = Window.partitionBy(*VEHICLE).orderBy("valid_from")
-    start = F.struct(F.col("valid_from").alias("at"), *CORE_MEASURES)
-    end = F.struct(F.col("valid_to").alias("at"), *CORE_MEASURES)
-    marks = {"is_new": ~start.eqNullSafe(F.lag(end).over(in_order)), "is_latest": F.lead(start).over(in_order).isNull()}
+    in_order = Window.partitionBy(*VEHICLE).orderBy("place")
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous_end = F.lag("valid_to").over(in_order)
+    differences = [~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in CORE_MEASURES]
+    marks = {
+        "is_new": F.coalesce(F.col("valid_from") != previous_end, F.lit(True)) | any_of(differences),
+        "previous_end": previous_end,
+        "last_end": F.last("valid_to").over(throughout),
+    }
+    runs = periods.withColumns(marks).filter("is_new")
+
+    is_latest = F.lead("place").over(in_order).isNull()
     earlier = F.zeroifnull(F.max("version").over(in_order) - 1) if "version" in periods.columns else 0
-    return (
-        periods.withColumns(marks)
-        .withColumn("version", (F.count_if("is_new").over(in_order) + earlier).cast("int"))
-        .groupBy(*VEHICLE, "version", *CORE_MEASURES)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.bool_or("is_latest").alias("is_latest"),
-        )
+    return runs.select(
+        *VEHICLE,
+        (F.row_number().over(in_order) + earlier).alias("version"),
+        *CORE_MEASURES,
+        "valid_from",
+        F.when(is_latest, F.col("last_end")).otherwise(F.lead("previous_end").over(in_order)).alias("valid_to"),
+        is_latest.alias("is_latest"),
     )
 
 
@@ -108,8 +148,7 @@ def update_history(snapshots: DataFrame, folder: str) -> DataFrame:
     if new or not covered:
         if covered and new[0] > max(covered):
             archive().append(head().filter(~F.col("is_latest")), state["step"])
-            latest = head().filter("is_latest").withColumn("valid_to", F.coalesce("valid_to", F.lit(new[0])))
-            periods = latest.unionByName(_periods(only(snapshots, new), new), allowMissingColumns=True)
+            periods = _periods(only(snapshots, new), new, head().filter("is_latest"))
         elif covered <= set(given):
             periods, state["archive"] = _periods(snapshots, given), f"archive_{step}"
         else:
